@@ -1,0 +1,174 @@
+"""Keeping tables in step with the ledger's change log.
+
+The journal is the one place that deals with repeats and disorder. Each table that follows it
+stores, with its own rows, the journal version that it has absorbed. A job may therefore stop at
+any point, or be handed a batch twice, and every change still counts once.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stashlens.functions import rules
+from stashlens.functions.money import exact_sum
+from stashlens.operators.changes import latest_changes
+from stashlens.operators.prefilter import narrow_to
+from stashlens.sources.published import KeyedTable, Table
+
+VALUES = ("plan_id", "owner_id", "amount_minor", "txn_at")
+
+
+class ChangeJournal:
+    """The changes that took effect on a ledger snapshot, each with the row before and after.
+
+    ``before`` is null for a transaction that did not exist, and ``after`` for one deleted.
+    """
+
+    def __init__(self, snapshot: DataFrame, path: str):
+        self.snapshot = snapshot.select("txn_id", *VALUES)
+        self._table = Table(snapshot.sparkSession, path)
+
+    def version(self) -> int:
+        return self._table.head().version
+
+    def entries_since(self, version: int) -> DataFrame:
+        return self._table.appended_since(version)
+
+    def record(self, changes: DataFrame) -> None:
+        """Add each transaction's latest change in the batch, unless a later one is recorded."""
+        row = F.struct(*VALUES)
+        originals = narrow_to(self.snapshot, changes, "txn_id")
+        entries = (
+            latest_changes(changes, "txn_id", VALUES)
+            .select("txn_id", "change_id", F.when(~F.col("removes"), row).alias("after"))
+            .join(originals.select("txn_id", row.alias("before")), "txn_id", "left")
+        )
+        if self.version():
+            recorded = latest_entries(narrow_to(self._table.read(), changes, "txn_id"))
+            is_first = F.col("last_id").isNull()
+            before = F.when(is_first, F.col("before")).otherwise(F.col("last_row"))
+            entries = (
+                entries.join(recorded.toDF("txn_id", "last_id", "last_row"), "txn_id", "left")
+                .filter(is_first | (F.col("change_id") > F.col("last_id")))
+                .select("txn_id", "change_id", "after", before.alias("before"))
+            )
+        self._table.append(entries)
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Each transaction's last ``change_id`` and ``after`` among some journal entries."""
+    return entries.groupBy("txn_id").agg(
+        F.max("change_id").alias("change_id"), F.max_by("after", "change_id").alias("after")
+    )
+
+
+class JournalFollower(ABC):
+    """A keyed table that starts from the snapshot and then absorbs journal entries."""
+
+    def __init__(self, journal: ChangeJournal, path: str, key: Sequence[str]):
+        self.journal = journal
+        self.table = KeyedTable(journal.snapshot.sparkSession, path, key)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in one batch of the change log."""
+        self.journal.record(changes)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Start the table if it is missing, and absorb the entries that it has not seen."""
+        if not self.table.exists():
+            self.table.replace(self._opening_rows(), {"journal": 0})
+        absorbed, latest = self.table.head().marks["journal"], self.journal.version()
+        if absorbed < latest:
+            rows, is_gone = self._changed_rows(self.journal.entries_since(absorbed))
+            self.table.upsert(rows, is_gone, {"journal": latest})
+
+    @abstractmethod
+    def _opening_rows(self) -> DataFrame:
+        """The table's rows before any change."""
+
+    @abstractmethod
+    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows to upsert for these entries, and the test for those to remove."""
+
+
+class MergedLedger(JournalFollower):
+    """The ledger itself with all recorded changes applied."""
+
+    def __init__(self, journal: ChangeJournal, path: str):
+        super().__init__(journal, path, ["txn_id"])
+
+    def _opening_rows(self) -> DataFrame:
+        return self.journal.snapshot
+
+    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
+        return latest_entries(entries).select("txn_id", "after.*", "after"), F.isnull("after")
+
+
+def _measures() -> dict[str, Column]:
+    """The totals that a change can be taken back from."""
+    return {
+        "txn_count": F.count("*"),
+        "inflow_count": F.count_if(rules.is_inflow()),
+        "deposits_minor": exact_sum(rules.inflow_amount()),
+        "balance_minor": exact_sum(F.col("amount_minor")),
+    }
+
+
+class LedgerTotals(JournalFollower):
+    """Counts and sums per key, adjusted by taking back old rows and adding new ones.
+
+    ``key`` names expressions over a ledger row; rows with a null key are left out. With
+    ``keep_opening``, each measure's snapshot value stays beside it as ``opening_<measure>``.
+    A key is dropped once all its figures are 0.
+    """
+
+    def __init__(
+        self,
+        journal: ChangeJournal,
+        path: str,
+        key: Mapping[str, Column],
+        measures: Sequence[str],
+        keep_opening: bool = False,
+    ):
+        super().__init__(journal, path, list(key))
+        self._key = key
+        self._measures = {name: total for name, total in _measures().items() if name in measures}
+        self._opening = {f"opening_{name}": F.col(name) for name in measures if keep_opening}
+
+    def _totals(self, txns: DataFrame, *extra_keys: str) -> DataFrame:
+        keyed = txns.withColumns(dict(self._key)).dropna(subset=list(self._key))
+        return keyed.groupBy(*self._key, *extra_keys).agg(
+            *(total.alias(name) for name, total in self._measures.items())
+        )
+
+    def _opening_rows(self) -> DataFrame:
+        totals = self._totals(self.journal.snapshot).filter(~_all_zero(self._measures))
+        return totals.withColumns(self._opening)
+
+    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
+        sides = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
+        signed = entries.select(F.explode(sides).alias("sign", "row")).dropna(subset="row")
+        shifts = {name: f"shift_{name}" for name in self._measures}
+        adjustments = (
+            self._totals(signed.select("sign", "row.*"), "sign")
+            .groupBy(*self._key)
+            .agg(*(F.sum(F.col(name) * F.col("sign")).alias(to) for name, to in shifts.items()))
+            .filter(~_all_zero(shifts.values()))
+        )
+        adjusted = adjustments.join(self.read(), list(self._key), "left").withColumns(
+            {name: F.zeroifnull(name) + F.col(shift) for name, shift in shifts.items()}
+            | {name: F.zeroifnull(name) for name in self._opening}
+        )
+        return adjusted, _all_zero([*self._measures, *self._opening])
+
+
+def _all_zero(names) -> Column:
+    return reduce(and_, (F.col(name) == 0 for name in names))

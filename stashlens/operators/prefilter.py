@@ -1,0 +1,26 @@
+"""Keeping a large table out of the shuffle when a join needs few of its rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter never has more rows than this, whatever the number of keys: under 100 MB broadcast.
+_FILTER_WORDS = 1 << 21
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few more, to be followed by an exact join.
+
+    The wanted keys form a blocked Bloom filter: each sets three bits in one 64-bit word. It turns
+    away over 95% of other rows for up to 16 million keys, and fewer as it fills beyond that.
+    """
+    digest = F.xxhash64(key)
+    word = digest.bitwiseAND(_FILTER_WORDS - 1)
+    one = F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, offset).bitwiseAND(63).cast("int"))
+        for offset in (32, 40, 48)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
