@@ -52,7 +52,7 @@ def top_depositors_monthly(customers: DataFrame, txns: DataFrame, places: int =
     """The customers who deposited most in each month, with their share of all customers' sum."""
     owners = as_owners(customers).select("owner_id", rules.full_name().alias("name"))
     monthly = (
-        txns.filter(rules.is_inflow() & F.col("txn_at").isNotNull())
+        txns.filter(rules.is_inflow() & rules.has("txn_at"))
         .groupBy(month_start("txn_at").alias("txn_month"), "owner_id")
         .agg(exact_sum(F.col("amount_minor")).alias("deposits_minor"))
         .join(owners, "owner_id", "left_semi")

@@ -17,8 +17,7 @@ from stashlens.sources.tables import LEDGER
 def deposit_streaks(txns: DataFrame, run_date: date | None = None) -> DataFrame:
     """Every unbroken run of an owner's months with an inflow, by first and last month number."""
     months = (
-        txns.filter(rules.is_inflow_before(run_date))
-        .dropna(subset="owner_id")
+        txns.filter(rules.is_inflow_before(run_date) & rules.has("owner_id"))
         .select("owner_id", month_number("txn_at").alias("month"))
         .distinct()
         .withColumn("ordinal", F.row_number().over(Window.partitionBy("owner_id").orderBy("month")))

@@ -48,7 +48,7 @@ def frequency_tier_migration(
     customers: DataFrame, txns: DataFrame, run_date: date | None = None
 ) -> DataFrame:
     """Customers per move between tiers from one year to the next, up to the last whole year."""
-    dated = txns.dropna(subset="txn_at").withColumn("year", F.year("txn_at"))
+    dated = txns.filter(rules.has("txn_at")).withColumn("year", F.year("txn_at"))
     yearly = (
         totals_with_months(
             dated, ["owner_id", "year"], {"txn_count": F.count("*")}, {"active_months": F.lit(True)}

@@ -103,5 +103,5 @@ def run_clv_incremental_refresh(
     totals = owner_deposit_totals(journal, f"{folder}/totals")
     totals.catch_up()
     changes = open_feed(spark, data_dir, TXN_CHANGES, folder, batches)
-    drain(changes, folder, lambda batch, _: totals.apply(batch))
+    drain(changes, folder, totals.apply)
     return refreshed_clv(CUSTOMERS.read(spark, data_dir), totals.read(), run_date)

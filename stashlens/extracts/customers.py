@@ -75,7 +75,7 @@ def run_depositor_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_largest_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all owners by their total deposits, largest first."""
-    totals = deposit_totals(LEDGER.read(spark, data_dir)).dropna(subset="owner_id")
+    totals = deposit_totals(LEDGER.read(spark, data_dir)).filter(rules.has("owner_id"))
     return totals.orderBy(F.desc("total_deposits"), "owner_id")
 
 
@@ -103,7 +103,7 @@ def run_owner_plan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     # Two distinct counts in one aggregation would copy every ledger row; this copies none.
     return (
         LEDGER.read(spark, data_dir)
-        .dropna(subset="plan_id")
+        .filter(rules.has("plan_id"))
         .groupBy("owner_id", "plan_id")
         .agg(*(F.bool_or(applies).alias(name) for name, applies in uses.items()))
         .groupBy("owner_id")

@@ -48,7 +48,7 @@ def run_inflow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_undated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions that have an amount but no time, which no period's figures include."""
-    return LEDGER.read(spark, data_dir).filter(F.isnull("txn_at") & F.isnotnull("amount_minor"))
+    return LEDGER.read(spark, data_dir).filter(F.isnull("txn_at") & rules.has("amount_minor"))
 
 
 def run_withdrawal_amounts(

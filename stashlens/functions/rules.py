@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ TIERS = (HIGH, MEDIUM, LOW)
 NO_ACTIVITY = "No Activity"
 
 
+def has(*columns: str) -> Column:
+    """None of these columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def is_inflow() -> Column:
     """A transaction that brought money in."""
     return F.col("amount_minor") > 0

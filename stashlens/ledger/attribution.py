@@ -37,7 +37,7 @@ def owner_attribution_gap(plans: DataFrame, txns: DataFrame) -> DataFrame:
     return (
         payments(plans, txns)
         .select("deposits_minor", F.inline(sides))
-        .dropna(subset="owner_id")
+        .filter(rules.has("owner_id"))
         .groupBy("owner_id")
         .agg(
             total(pays).alias("paid"),

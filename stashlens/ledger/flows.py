@@ -64,8 +64,7 @@ def peak_inflow_velocity(txns: DataFrame, window_days: int = 30) -> DataFrame:
     time = F.col("txn_at")
     both = F.array(event(time, 1), event(time + duration(timedelta(days=window_days)), -1))
     events = (
-        txns.filter(rules.is_inflow())
-        .dropna(subset=["owner_id", "txn_at"])
+        txns.filter(rules.is_inflow() & rules.has("owner_id", "txn_at"))
         .select("owner_id", "amount_minor", F.hash("txn_id").alias("tie_break"), F.inline(both))
     )
     step = F.col("step")

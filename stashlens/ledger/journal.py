@@ -144,7 +144,7 @@ class LedgerTotals(JournalFollower):
         self._opening = {f"opening_{name}": F.col(name) for name in measures if keep_opening}
 
     def _totals(self, txns: DataFrame, *extra_keys: str) -> DataFrame:
-        keyed = txns.withColumns(dict(self._key)).dropna(subset=list(self._key))
+        keyed = txns.withColumns(dict(self._key)).filter(rules.has(*self._key))
         return keyed.groupBy(*self._key, *extra_keys).agg(
             *(total.alias(name) for name, total in self._measures.items())
         )
@@ -155,7 +155,7 @@ class LedgerTotals(JournalFollower):
 
     def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
         sides = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
-        signed = entries.select(F.explode(sides).alias("sign", "row")).dropna(subset="row")
+        signed = entries.select(F.explode(sides).alias("sign", "row")).filter(rules.has("row"))
         shifts = {name: f"shift_{name}" for name in self._measures}
         adjustments = (
             self._totals(signed.select("sign", "row.*"), "sign")

@@ -23,8 +23,7 @@ HEAVY_SHARE = 0.005
 def monthly_saver_sketches(txns: DataFrame) -> DataFrame:
     """Per month: the number of inflows and a HyperLogLog sketch, at most 33 kB, of their owners."""
     return (
-        txns.filter(rules.is_inflow())
-        .dropna(subset=["owner_id", "txn_at"])
+        txns.filter(rules.is_inflow() & rules.has("owner_id", "txn_at"))
         .groupBy(month_start("txn_at").alias("txn_month"))
         .agg(
             F.count("*").alias("inflow_count"),
@@ -70,7 +69,7 @@ def heavy_owners(txns: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         "approx_top_k", F.col("owner_id"), F.lit(int(2 / share)), F.lit(int(20 / share))
     )
     return (
-        txns.dropna(subset=["owner_id", "txn_at"])
+        txns.filter(rules.has("owner_id", "txn_at"))
         .groupBy(F.year("txn_at").alias("tx_year"))
         .agg(F.count("*").alias("year_rows"), sketch.alias("leaders"))
         .select("tx_year", F.inline("leaders").alias("owner_id", "estimated_count"), "year_rows")
@@ -85,11 +84,11 @@ def product_overlap(plans: DataFrame, txns: DataFrame) -> DataFrame:
         return F.theta_sketch_agg(F.when(kind, F.col("owner_id")), _LOG_SKETCH_SIZE)
 
     plan_years = (
-        txns.filter(rules.is_inflow() & F.isnotnull("txn_at"))
+        txns.filter(rules.is_inflow() & rules.has("txn_at"))
         .select("plan_id", F.year("txn_at").alias("tx_year"))
         .distinct()
     )
-    owned = plans.filter(F.isnotnull("owner_id") & (rules.is_savings() | rules.is_investment()))
+    owned = plans.filter(rules.has("owner_id") & (rules.is_savings() | rules.is_investment()))
     savers, investors = F.theta_sketch_estimate("savers"), F.theta_sketch_estimate("investors")
     either = F.theta_sketch_estimate(F.theta_union("savers", "investors", _LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("savers", "investors"))

@@ -11,6 +11,7 @@ from stashlens.functions.dates import duration
 from stashlens.functions.money import to_major_units
 from stashlens.operators.ordered import (
     OrderedGroups,
+    following,
     group_max,
     group_sum,
     previous,
@@ -30,12 +31,14 @@ def double_posting_review(txns: DataFrame, within_seconds: int = REPEAT_SECONDS)
     Such inflows form a chain, which may outlast ``within_seconds``; each names the chain's first.
     """
     alike = ["plan_id", "owner_id", "amount_minor"]
-    inflows = txns.filter(rules.is_inflow()).dropna(subset=["plan_id", "owner_id", "txn_at"])
-    limit = F.col("previous_at") + duration(timedelta(seconds=within_seconds))
-    is_repeat = F.col("previous_at").isNotNull() & (F.col("txn_at") <= limit)
+    inflows = txns.filter(rules.is_inflow() & rules.has("plan_id", "owner_id", "txn_at"))
+    at, gap = F.col("txn_at"), duration(timedelta(seconds=within_seconds))
+    is_repeat = rules.has("previous_at") & (at <= F.col("previous_at") + gap)
+    is_repeated = F.col("next_at") <= at + gap
     return (
         OrderedGroups.of(inflows, alike, ["txn_at", "txn_id"])
-        .with_columns(previous_at=previous(F.col("txn_at")))
+        .with_columns(previous_at=previous(at), next_at=following(at))
+        .filter(is_repeat | is_repeated)
         .with_columns(chain_start=running_max(F.when(~is_repeat, F.struct("txn_at", "txn_id"))))
         .rows()
         .filter(is_repeat)
@@ -58,7 +61,7 @@ def unusual_deposits(
     judges, so nothing is joined back to the ledger.
     """
     amount, usual = F.col("amount_minor"), F.col("usual_minor")
-    inflows = txns.filter(rules.is_inflow()).dropna(subset="owner_id")
+    inflows = txns.filter(rules.is_inflow() & rules.has("owner_id"))
     is_median = F.col("place") == F.expr("(inflow_count + 1) div 2")
     return (
         OrderedGroups.of(inflows, ["owner_id"], ["amount_minor", "txn_id"])

@@ -52,7 +52,7 @@ def _features() -> dict:
         **backtest.history_features(),
         "log_tenure": F.log("tenure_days"),
         "log_previous": F.log1p("previous_deposits"),
-        "has_deposited": F.isnotnull("days_since_last"),
+        "has_deposited": rules.has("days_since_last"),
         "yet_to_start": F.when(F.isnull("days_since_last"), F.exp(-F.col("tenure_days") / 180)),
     }
 

@@ -40,7 +40,7 @@ def tier_transitions(txns: DataFrame, run_date: date | None = None) -> DataFrame
         move(idle, resumes_as, F.least(gap, F.lit(1)), F.lit(0)),
     )
     return (
-        txns.filter(F.isnotnull("owner_id") & (F.col("txn_at") < midnight(run_date)))
+        txns.filter(rules.has("owner_id") & (F.col("txn_at") < midnight(run_date)))
         .groupBy("owner_id", month_number("txn_at").alias("month"))
         .agg(
             rules.frequency_tier(F.count("*")).alias("tier"),

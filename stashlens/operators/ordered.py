@@ -17,10 +17,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stashlens.operators.skew import PROBE_ROWS_PER_SHARE, probe
 
-# The slice of a row whose group is not cut is null.
+_POSITION = "_position"
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -123,18 +124,12 @@ class OrderedGroups:
         """
         group = F.xxhash64(*by) if by else F.lit(0)
         position = F.struct(group.alias("_group"), *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _choose_cuts(positions)
+        cuts = _choose_cuts(rows.select(position.alias(_POSITION)))
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(None).cast("int")), by, order, None)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), by, order, None)
         is_cut = group.isin(sorted({cut_group for cut_group, _ in cuts}))
-        cut_array = F.from_json(
-            F.lit(f"[{','.join(text for _, text in cuts)}]"),
-            f"array<{positions.dtypes[0][1]}>",
-            _EXACT_TIMES,
-        )
-        slice_number = F.when(is_cut, _cuts_passed(cut_array, len(cuts), position))
-        return cls(rows.withColumn(_SLICE, slice_number), by, order, is_cut)
+        placed = rows.withColumn(_POSITION, F.when(is_cut, position))
+        return cls(_number_slices(placed, [text for _, text in cuts]), by, order, is_cut)
 
     def with_columns(self, **values: OrderedValue) -> OrderedGroups:
         """Add window columns. Chained calls share one shuffle and may use earlier columns."""
@@ -177,23 +172,29 @@ class OrderedGroups:
 
 def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     """Group hash and JSON position of each cut, in order: one for every share a group fills."""
-    position = F.col("position")
+    position = F.col(_POSITION)
     number = F.row_number().over(Window.partitionBy(position["_group"]).orderBy(position))
     chosen = (
         probe(positions)
         .withColumn("ends_share", number % PROBE_ROWS_PER_SHARE == 0)
         .filter("ends_share")
         .agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-        .select(F.explode("cuts").alias("position"))
+        .select(F.explode("cuts").alias(_POSITION))
     )
     return chosen.select(position["_group"], F.to_json(position, _EXACT_TIMES)).collect()
 
 
-def _cuts_passed(cuts: Column, cut_count: int, position: Column) -> Column:
-    """How many of the sorted cuts lie at or before ``position``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _number_slices(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Replace each row's position by the number of sorted cuts that lie at or before it.
+
+    This is a binary search with one projection per step, each adding one bit of the number. Spark
+    compiles those, whereas a search inside a higher-order function would be interpreted.
+    """
+    cut_array = ArrayType(placed.schema[_POSITION].dataType)
+    rows = placed.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[(1 << bit) - 1 :: 2 << bit])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cut_array, _EXACT_TIMES), _SLICE)
+        is_past = F.when(midpoint <= F.col(_POSITION), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past)
+    return rows.drop(_POSITION)

@@ -116,7 +116,7 @@ class AlertRegister:
         """Alerts open before this run, and any other entry that an earlier try of it made."""
         is_retry = F.col("run_date") == as_of_date(run_date)
         old_days = F.when(is_retry, F.col("old_days")).otherwise(F.col("new_days"))
-        entries = self.read().filter(is_retry | F.col("new_days").isNotNull())
+        entries = self.read().filter(is_retry | rules.has("new_days"))
         return entries.select("plan_id", old_days.alias("old_days"))
 
 

@@ -19,7 +19,7 @@ def plan_running_balance(txns: DataFrame) -> DataFrame:
     """Each transaction's number and balance within its plan: undated first, then by time and id."""
     amount = F.zeroifnull("amount_minor").cast(MINOR_TOTAL)
     return (
-        OrderedGroups.of(txns.dropna(subset="plan_id"), ["plan_id"], ["txn_at", "txn_id"])
+        OrderedGroups.of(txns.filter(rules.has("plan_id")), ["plan_id"], ["txn_at", "txn_id"])
         .with_columns(entry_no=running_sum(F.lit(1)), balance=running_sum(amount))
         .rows()
         .select("txn_id", "plan_id", "entry_no", to_major_units(F.col("balance")).alias("balance"))

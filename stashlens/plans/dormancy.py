@@ -21,7 +21,7 @@ def inflow_gaps(txns: DataFrame, run_date: date | None = None) -> DataFrame:
     revived_on = F.lead("last_inflow_date").over(days)
     gap_end = F.coalesce(revived_on, as_of_date(run_date))
     return (
-        txns.filter(rules.is_inflow_before(run_date) & F.col("plan_id").isNotNull())
+        txns.filter(rules.is_inflow_before(run_date) & rules.has("plan_id"))
         .groupBy("plan_id", F.to_date("txn_at").alias("last_inflow_date"))
         .agg(exact_sum(F.col("amount_minor")).alias("deposits_minor"))
         .select(

@@ -18,7 +18,7 @@ def plan_activity(txns: DataFrame) -> DataFrame:
     """The ledger reduced to one row per plan. Spark computes only the columns that are used."""
     inflow_at = F.when(rules.is_inflow(), F.col("txn_at"))
     return (
-        txns.dropna(subset="plan_id")
+        txns.filter(rules.has("plan_id"))
         .groupBy("plan_id")
         .agg(
             F.count_if(rules.is_inflow()).alias("inflow_count"),

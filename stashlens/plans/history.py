@@ -69,7 +69,7 @@ def inflows_to_closed_plans(
     )
     steps = plan_steps(plans, plan_changes)
     timeline = materialize(steps.unionByName(deposits, allowMissingColumns=True)).withColumn(
-        "is_deposit", F.col("txn_id").isNotNull()
+        "is_deposit", rules.has("txn_id")
     )
     step = F.when(~F.col("is_deposit"), F.struct("change_id", "state"))
     latest = F.col("latest_step")

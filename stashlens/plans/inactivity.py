@@ -28,7 +28,7 @@ def days_idle(run_date: date | None) -> Column:
 
 def last_inflow(txns: DataFrame) -> DataFrame:
     """The time of each funded plan's latest inflow; null if all its inflows are undated."""
-    inflows = txns.filter(rules.is_inflow() & F.col("plan_id").isNotNull())
+    inflows = txns.filter(rules.is_inflow() & rules.has("plan_id"))
     return inflows.groupBy("plan_id").agg(F.max("txn_at").alias("last_inflow_at"))
 
 

@@ -13,6 +13,9 @@ class Location:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,4 +49,4 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"Another writer has already made {self._path}.")
+            raise FileExistsError(f"Another writer has already made {self}.")

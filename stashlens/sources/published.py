@@ -148,10 +148,11 @@ class Table(_ParquetOutput):
     def appended_since(self, version: int) -> DataFrame:
         """The rows added after ``version``, without reading any older file."""
         head = self._published()
-        seen = set(self.commit_at(version).folders) if version else set()
+        seen = self.commit_at(version).folders if version else []
+        if head.folders[: len(seen)] != seen:
+            raise ValueError(f"{self.path} has been replaced since version {version}.")
         schema = StructType.fromJson(head.schema)
-        added = [folder for folder in head.folders if folder not in seen]
-        return self._scan(added, schema).select(*schema.names)
+        return self._scan(head.folders[len(seen) :], schema).select(*schema.names)
 
 
 class PartitionedTable(_ParquetOutput):

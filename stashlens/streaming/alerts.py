@@ -36,7 +36,7 @@ def track_inactivity_alerts(
             .select("plan_id", "owner_id", "last_inflow_at", "alert_date")
         )
 
-    def update_alerts(changed: DataFrame, _: int) -> None:
+    def update_alerts(changed: DataFrame) -> None:
         inflows.upsert(changed)
         alerts.upsert(with_alert_date(inflows.last_upsert(), "inner"), remove_if=~is_open)
 

@@ -1,19 +1,21 @@
 """Streams over the ledger's change log: landing it, daily inflows and live plan balances."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.functions import rules
-from stashlens.functions.dates import duration
+from stashlens.functions.dates import as_of_date, duration
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.ledger.journal import ChangeJournal, LedgerTotals
 from stashlens.operators.changes import is_insert
+from stashlens.operators.prefilter import narrow_to
 from stashlens.plans.funding import with_plan_type
-from stashlens.sources.published import KeyedTable
+from stashlens.sources.published import KeyedTable, Table
 from stashlens.sources.tables import LEDGER, PLANS, TXN_CHANGES
-from stashlens.streaming.feeds import BATCHES, drain, open_feed, catch_up
+from stashlens.streaming.feeds import BATCHES, drain, open_feed
 from stashlens.workspace import job_folder
 
 LATE_AFTER = timedelta(hours=24)
@@ -22,20 +24,30 @@ _DAY_KEY = ["txn_date", "type"]
 _DAY_FIGURES = ["inflow_count", "deposits", "late_count", "late_deposits"]
 
 
-def land_changes(changes: DataFrame, folder: str) -> DataFrame:
-    """Append each change once to a table partitioned by commit date, and return that table.
+def _with_commit_date(changes: DataFrame) -> DataFrame:
+    commit_date = F.to_date("committed_at").alias("commit_date")
+    return changes.select("change_id", "change_kind", "committed_at", commit_date, *LEDGER.columns)
+
+
+def _append_unseen(landed: Table, batch: DataFrame) -> None:
+    """Append the changes that the table lacks, which also makes a repeated batch harmless.
 
-    A repeat may come at any distance, so the state store keeps every change id, and only that.
-    Spark's file sink commits each batch with its checkpoint, which covers restarts.
+    A repeat may come at any distance, so a state store would have to keep every id for ever. It
+    has its original's commit date, though, so only those dates of the table need searching.
     """
-    spark, path = changes.sparkSession, f"{folder}/landed"
-    log_columns = ["change_id", "change_kind", "committed_at"]
-    landed = changes.dropDuplicates(["change_id"]).select(
-        *log_columns, F.to_date("committed_at").alias("commit_date"), *LEDGER.columns
-    )
-    writer = landed.writeStream.format("parquet").partitionBy("commit_date").option("path", path)
-    catch_up(spark, writer, folder)
-    return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)
+    dates = batch.agg(F.collect_set("commit_date")).first()[0]
+    nearby = landed.read().filter(F.col("commit_date").isin([as_of_date(day) for day in dates]))
+    seen = narrow_to(nearby, batch, "change_id")
+    landed.append(batch.distinct().join(seen, "change_id", "left_anti"))
+
+
+def land_changes(changes: DataFrame, folder: str) -> DataFrame:
+    """Append each change once to a table partitioned by commit date, and return that table."""
+    dated = _with_commit_date(changes)
+    landed = Table(changes.sparkSession, f"{folder}/landed", ["commit_date"])
+    landed.create(dated.schema)
+    drain(dated, folder, partial(_append_unseen, landed))
+    return landed.read()
 
 
 def daily_inflows(plans: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -58,25 +70,26 @@ def daily_inflows(plans: DataFrame, deposits: DataFrame) -> DataFrame:
 
 def track_daily_inflows(plans: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Keep a table of ``daily_inflows`` over the inserts in a change stream, and return it."""
-    days = KeyedTable(changes.sparkSession, f"{folder}/days", _DAY_KEY)
-    days.create(daily_inflows(plans, changes).schema.add("batch_id", "long"))
-
-    def add_batch(deposits: DataFrame, batch_id: int) -> None:
-        stored = days.read().select(*_DAY_KEY, "batch_id", F.struct(*_DAY_FIGURES).alias("stored"))
-        # A day remembers the last batch added to it, so a repeated batch leaves it alone.
-        days.upsert(
-            daily_inflows(plans, deposits)
-            .join(stored, _DAY_KEY, "left")
-            .filter(F.isnull("batch_id") | (F.col("batch_id") < batch_id))
-            .withColumns(
-                {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _DAY_FIGURES}
-            )
-            .withColumn("batch_id", F.lit(batch_id))
-        )
-
-    booked = changes.filter(is_insert() & rules.is_inflow() & F.isnotnull("txn_at"))
-    drain(booked.dropDuplicates(["change_id"]), folder, add_batch)
-    return days.read().drop("batch_id")
+    spark = changes.sparkSession
+    booked = _with_commit_date(changes).filter(
+        is_insert() & rules.is_inflow() & rules.has("txn_at")
+    )
+    deposits = Table(spark, f"{folder}/deposits")
+    deposits.create(booked.schema)
+    days = KeyedTable(spark, f"{folder}/days", _DAY_KEY)
+    days.create(daily_inflows(plans, booked).schema)
+
+    def add_batch(batch: DataFrame) -> None:
+        _append_unseen(deposits, batch)
+        # The days record how far they have counted, so a stop between the two writes is made up.
+        uncounted = deposits.appended_since(days.head().marks.get("counted", 0))
+        stored = days.read().select(*_DAY_KEY, F.struct(*_DAY_FIGURES).alias("stored"))
+        sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _DAY_FIGURES}
+        updated = daily_inflows(plans, uncounted).join(stored, _DAY_KEY, "left").withColumns(sums)
+        days.upsert(updated, marks={"counted": deposits.head().version})
+
+    drain(booked, folder, add_batch)
+    return days.read()
 
 
 def track_plan_balances(snapshot: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
@@ -88,7 +101,7 @@ def track_plan_balances(snapshot: DataFrame, changes: DataFrame, folder: str) ->
         ["txn_count", "deposits_minor", "balance_minor"],
     )
     balances.catch_up()
-    drain(changes, folder, lambda batch, _: balances.apply(batch))
+    drain(changes, folder, balances.apply)
     return balances.read().select(
         "plan_id",
         "txn_count",

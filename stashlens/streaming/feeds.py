@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from stashlens.sources.files import Location
 from stashlens.sources.published import Output
@@ -14,8 +14,12 @@ from stashlens.sources.tables import InvalidSource, SourceTable
 BATCHES = 3
 
 _FEED_FILE_BYTES = 8 << 20
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def open_feed(
@@ -41,7 +45,7 @@ def _split_file(
     source, pieces = Location(spark, table.path(data_dir)), Output(spark, path)
     if not pieces.exists():
         files = batches * math.ceil(source.size() / batches / _FEED_FILE_BYTES)
-        rows = table.read(spark, data_dir).repartition(files)
+        rows = table.read(spark, data_dir).repartitionByRange(files, F.col("_metadata.row_index"))
         pieces.publish(rows.write.parquet, {"source": source.stamp()})
     if pieces.head().marks["source"] != source.stamp():
         raise InvalidSource(f"{table.name} was rewritten after it had been streamed to {path}.")
@@ -49,35 +53,34 @@ def _split_file(
 
 
 def drain(
-    stream: DataFrame,
-    folder: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, folder: str, handle_batch: Callable[[DataFrame], None], mode: str = "append"
 ) -> None:
-    """Pass every batch that is waiting to ``handle_batch``, which must cope with a repeat."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-    catch_up(stream.sparkSession, writer, folder)
+    """Resume from the checkpoint in ``folder``, handle every batch that is waiting and stop.
 
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Resume from the checkpoint in ``folder``, process all waiting input and stop."""
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_on_disk(spark):
+    After a failure the last batch comes again, so ``handle_batch`` must cope with a repeat.
+    """
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, _: handle_batch(batch))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+    )
+    with _state_on_disk(stream.sparkSession):
         query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Unless the user chose a state store, keep state that grows with the data off the heap."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

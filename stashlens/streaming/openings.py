@@ -34,7 +34,7 @@ _SPAN_BEGINS, _OPENING, _SPAN_ENDS = range(3)
 def funding_events(plan_changes: DataFrame, txn_changes: DataFrame) -> DataFrame:
     """Openings, which have a ``change_id``, and deposits, which have a ``txn_id``, by ``week``."""
     openings = plan_changes.filter(is_insert()).select("plan_id", "committed_at", "change_id")
-    deposits = txn_changes.filter(~is_delete() & rules.is_inflow() & F.isnotnull("plan_id"))
+    deposits = txn_changes.filter(~is_delete() & rules.is_inflow() & rules.has("plan_id"))
     week = F.floor(F.unix_date(F.to_date("committed_at")) / WEEK.days)
     return openings.unionByName(
         deposits.select("plan_id", "committed_at", "txn_id"), allowMissingColumns=True
@@ -118,14 +118,14 @@ def track_new_plan_funding(
         nearby = {week + offset for week in weeks for offset in offsets}
         return events.read().filter(F.col("week").isin(nearby))
 
-    def match_batch(batch: DataFrame, _: int) -> None:
+    def match_batch(batch: DataFrame) -> None:
         version = events.head().version
         events.append(batch)
         arrived = events.appended_since(version)
         weeks = arrived.agg(F.collect_set("week")).first()[0]
-        openings = in_weeks(weeks, range(-1, 1)).dropna(subset="change_id")
+        openings = in_weeks(weeks, range(-1, 1)).filter(rules.has("change_id"))
         openings = narrow_to(openings, arrived, "plan_id")
-        deposits = in_weeks(weeks, range(-1, 2)).dropna(subset="txn_id")
+        deposits = in_weeks(weeks, range(-1, 2)).filter(rules.has("txn_id"))
         funding.upsert(first_week_funding(openings, narrow_to(deposits, openings, "plan_id")))
 
     drain(funding_events(plan_changes, txn_changes), folder, match_batch)

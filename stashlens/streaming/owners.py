@@ -27,7 +27,7 @@ def owner_frequency(txns: DataFrame) -> DataFrame:
     dated_months = F.size(F.collect_set(month_number("txn_at")))
     undated_month = F.bool_or(F.isnull("txn_at")).cast("bigint")
     return (
-        txns.dropna(subset="owner_id")
+        txns.filter(rules.has("owner_id"))
         .groupBy("owner_id")
         .agg(F.count("*").alias("txn_count"), (dated_months + undated_month).alias("active_months"))
         .withColumn("rate", per_month())
@@ -40,7 +40,7 @@ def track_frequency_segments(txns: DataFrame, folder: str) -> DataFrame:
     frequency = owner_frequency(txns)
     segments = KeyedTable(txns.sparkSession, f"{folder}/segments", ["owner_id"])
     segments.create(frequency.schema)
-    drain(frequency, folder, lambda owners, _: segments.upsert(owners), "update")
+    drain(frequency, folder, segments.upsert, "update")
     return segments.read()
 
 
@@ -74,11 +74,11 @@ def track_clv_leaders(
     spark = txns.sparkSession
     totals = KeyedTable(spark, f"{folder}/totals", ["owner_id"])
     leaders = Table(spark, f"{folder}/leaders")
-    running_totals = inflow_totals(txns.dropna(subset="owner_id"))
+    running_totals = inflow_totals(txns.filter(rules.has("owner_id")))
     totals.create(running_totals.schema)
     leaders.replace(_leaders(_valued(customers, totals.read(), run_date), places))
 
-    def rank_batch(changed: DataFrame, _: int) -> None:
+    def rank_batch(changed: DataFrame) -> None:
         totals.upsert(changed)
         contenders = (
             _leaders(_valued(customers, totals.last_upsert(), run_date), places)
@@ -122,7 +122,7 @@ def track_multi_product_owners(
     progress = KeyedTable(txns.sparkSession, f"{folder}/progress", ["owner_id"])
     progress.create(first_fundings(customers, plans, txns).schema)
 
-    def add_batch(batch: DataFrame, _: int) -> None:
+    def add_batch(batch: DataFrame) -> None:
         found = first_fundings(customers, plans, batch)
         stored = progress.read().select("owner_id", F.struct("*").alias("stored"))
         updated = (
@@ -133,7 +133,7 @@ def track_multi_product_owners(
         progress.upsert(updated.filter(~F.struct(*found.columns).eqNullSafe(F.col("stored"))))
 
     drain(txns, folder, add_batch)
-    qualified_at = F.when(F.isnotnull(times[0]) & F.isnotnull(times[1]), F.greatest(*times))
+    qualified_at = F.when(rules.has(*times), F.greatest(*times))
     qualified = progress.read().filter(F.col("saves") & F.col("invests"))
     return qualified.select("owner_id", *times, qualified_at.alias("qualified_at"))
 

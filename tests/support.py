@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stashlens.jobs import Job, plain_sql
 from stashlens.sources.tables import IMPORT_LINES, PLAN_CHANGES, SNAPSHOT, TXN_CHANGES, SourceTable
 
 ALL_TABLES = (*SNAPSHOT, TXN_CHANGES, PLAN_CHANGES, IMPORT_LINES)
@@ -23,6 +24,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
@@ -48,10 +53,10 @@ def frame(spark: SparkSession, table: SourceTable, rows: Iterable[Sequence]) ->
 
 
 def write_tables(folder: Path, contents: Mapping[SourceTable, Iterable[Sequence]]) -> str:
-    """Make a data folder with every source table as one file; those not given are empty."""
+    """Make a data folder in which each of the given source tables is one file."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in ALL_TABLES:
-        pq.write_table(arrow_table(table, contents.get(table, [])), table.path(str(folder)))
+    for table, rows in contents.items():
+        pq.write_table(arrow_table(table, rows), table.path(str(folder)))
     return str(folder)
 
 
@@ -72,12 +77,26 @@ def sql_result(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(result: DataFrame | pa.Table, job: Job, data_dir: str) -> None:
+    """Hold a job's result to its plain SQL, in order if that SQL ends by sorting."""
+    sql = plain_sql(job)
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    is_sorted = sql.splitlines()[-1].startswith("ORDER BY")
+    assert_same_table(table, sql_result(sql, data_dir), ordered=is_sorted)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def stored_rows(folder: Path) -> list[tuple]:
+    """The rows of all Parquet files below a folder, taking the files by name."""
+    files = sorted(folder.rglob("part-*.parquet"))
+    return [row for file in files for row in rows_of(pq.ParquetFile(file).read())]
+
+
 def in_any_order(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows in one fixed order, which tiny differences between floats do not disturb."""
     if isinstance(rows, DataFrame | pa.Table):
