@@ -5,31 +5,27 @@ one and what they did in the year that ended at the later. It then scores subjec
 at the later cutoff, and the year after that is used only to measure it.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import exact_sum, to_major_units
+from stashlens.models.store import Measures
 from stashlens.sources.literals import from_rows
-from stashlens.sources.published import Output
 from stashlens.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 YEAR = timedelta(days=365)
 LOOKBACK_DAYS = (30, 90, 180, 365)
 
-Measures = dict[str, float | None]
-
 
 @dataclass(frozen=True)
 class Backtest:
@@ -40,23 +36,6 @@ class Backtest:
     measures: Measures
 
 
-class StoredModel:
-    """The latest published version of a model, together with its measures."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._output = Output(spark, path)
-
-    def save(self, model: PipelineModel, measures: Measures) -> None:
-        folder = self._output.publish(model.save, {"measures": measures})
-        logger.info("Stored the model at %s with measures %s", folder, measures)
-
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self._output.current_folder())
-
-    def measures(self) -> Measures:
-        return self._output.head().marks["measures"]
-
-
 def days_before(cutoff: date) -> Column:
     """A transaction's age at the cutoff: 1 on the day before it, 0 or less from the cutoff on."""
     return days_between(as_of_date(cutoff), "txn_at")
@@ -126,12 +105,15 @@ def regression(family: str, label: str, prediction: str, weight: str = "weight")
 def fit(training: DataFrame, features: Sequence[str], *stages: Estimator) -> PipelineModel:
     """Fit the stages to the features and the remaining, numeric, columns of ``training``.
 
-    A prior worth one example, split between all zeros and all ones, keeps the fit defined when the
-    history is empty or shows only one outcome.
+    A prior worth one example, in which features say nothing about outcomes, keeps the fit defined
+    when the history is empty, shows only one outcome or has a constant feature.
     """
     examples = training.select(*(F.col(name).cast("double") for name in training.columns))
     examples = examples.withColumn("weight", F.lit(1.0))
-    prior = [[value] * len(training.columns) + [0.5] for value in (0.0, 1.0)]
+    prior = [
+        [*(feature if name in features else outcome for name in training.columns), 0.25]
+        for feature, outcome in product((0.0, 1.0), repeat=2)
+    ]
     examples = examples.union(from_rows(training.sparkSession, prior, examples.schema))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return Pipeline(stages=[assembler, *stages]).fit(examples)

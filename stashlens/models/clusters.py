@@ -13,7 +13,7 @@ from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, month_start
 from stashlens.functions.money import exact_sum, to_major_units
-from stashlens.models.backtest import StoredModel
+from stashlens.models.store import StoredModel
 from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
 from stashlens.workspace import job_folder, materialize
 
@@ -44,7 +44,8 @@ def fit_saver_clusters(behaviour: DataFrame, segments: int = SEGMENTS) -> Pipeli
     stages = [
         VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="logarithms"),
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=1),
+        # The default solver fails where there are fewer different points than segments.
+        KMeans(k=segments, predictionCol="segment", solver="row", maxIter=100, tol=0.01, seed=1),
     ]
     return Pipeline(stages=stages).fit(behaviour)
 

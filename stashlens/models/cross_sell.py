@@ -10,7 +10,8 @@ from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.models import backtest
-from stashlens.models.backtest import YEAR, Backtest, StoredModel
+from stashlens.models.backtest import YEAR, Backtest
+from stashlens.models.store import StoredModel
 from stashlens.operators.skew import lookup
 from stashlens.sources.tables import SNAPSHOT, read_tables
 from stashlens.workspace import job_folder

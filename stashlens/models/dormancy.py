@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.models import backtest
-from stashlens.models.backtest import YEAR, Backtest, StoredModel
+from stashlens.models.backtest import YEAR, Backtest
+from stashlens.models.store import StoredModel
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 from stashlens.workspace import job_folder
 

@@ -17,7 +17,8 @@ from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.functions.money import MONEY, exact_sum, to_major_units
 from stashlens.models import backtest
-from stashlens.models.backtest import YEAR, Backtest, StoredModel
+from stashlens.models.backtest import YEAR, Backtest
+from stashlens.models.store import StoredModel
 from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
 from stashlens.workspace import job_folder
 
