@@ -55,7 +55,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
             help="default: %(default)s",
         )
     result = parser.add_argument_group("result")
-    result.add_argument("--save", metavar="FOLDER", help="write all rows, in order, to a new folder")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows in order to a new folder")
     result.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print if not saving")
 

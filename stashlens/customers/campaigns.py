@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
@@ -16,7 +15,7 @@ from stashlens.plans.funding import with_activity
 from stashlens.plans.inactivity import active_plans, days_idle
 from stashlens.sources.delimited import read_delimited, write_delimited
 from stashlens.sources.published import Output
-from stashlens.sources.tables import CUSTOMERS, LEDGER, SNAPSHOT, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder, materialize
 
 SCORE_LEVELS = 5

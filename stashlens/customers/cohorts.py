@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_owners
 from stashlens.customers.holdings import funded_counts
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
@@ -18,7 +17,7 @@ from stashlens.functions.dates import (
 )
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.plans.funding import with_activity
-from stashlens.sources.tables import CUSTOMERS, LEDGER, SNAPSHOT, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, SNAPSHOT, as_owners, read_tables
 
 
 def onboarding_funnel(customers: DataFrame, plans: DataFrame, txns: DataFrame) -> DataFrame:

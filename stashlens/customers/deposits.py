@@ -7,17 +7,7 @@ from stashlens.defaults import MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.dates import month_start
 from stashlens.functions.money import exact_sum, to_major_units
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
-
-
-def as_owners(customers: DataFrame) -> DataFrame:
-    """Customers keyed by ``owner_id``, the name that plans and transactions know them by."""
-    return customers.withColumnRenamed("customer_id", "owner_id")
-
-
-def as_customers(per_owner: DataFrame) -> DataFrame:
-    """Rows of owners keyed by ``customer_id``, ready to join to customers."""
-    return per_owner.withColumnRenamed("owner_id", "customer_id")
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
 
 
 def inflow_totals(txns: DataFrame) -> DataFrame:

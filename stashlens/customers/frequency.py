@@ -7,12 +7,11 @@ amount, and an owner's undated transactions form one more month.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_owners
 from stashlens.defaults import HIGH_RATE, MEDIUM_RATE
 from stashlens.functions import rules
 from stashlens.functions.money import exact_sum, guarded_divide
 from stashlens.operators.months import totals_with_months
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
 
 
 def per_month(count: str = "txn_count", months: str = "active_months") -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_owners, deposit_totals
+from stashlens.customers.deposits import deposit_totals
 from stashlens.functions import rules
 from stashlens.functions.money import MONEY
 from stashlens.plans.funding import funded_plans, with_activity
-from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, read_tables
+from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, as_owners, read_tables
 
 
 def funded_counts() -> list[Column]:

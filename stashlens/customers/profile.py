@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.customers.frequency import owner_activity, per_month
 from stashlens.customers.holdings import funded_counts
 from stashlens.customers.value import estimated_clv
@@ -15,7 +14,7 @@ from stashlens.functions.money import to_major_units
 from stashlens.plans.funding import with_activity
 from stashlens.plans.inactivity import days_idle
 from stashlens.sources.published import Table
-from stashlens.sources.tables import SNAPSHOT, read_tables
+from stashlens.sources.tables import SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
 

@@ -1,8 +1,8 @@
 WITH valued AS (
     SELECT customer_id,
            date_diff('month', joined_at - INTERVAL 1 MICROSECOND, DATE '2025-02-01') AS tenure,
-           if(tenure > 0, (24 * coalesce(sum(amount_minor), 0) + 1000 * tenure) // (2000 * tenure), 0)
-               AS cents
+           coalesce(sum(amount_minor), 0) AS minor,
+           if(tenure > 0, (24 * minor + 1000 * tenure) // (2000 * tenure), 0) AS cents
     FROM account_holders
     LEFT JOIN ledger_txns ON owner_id = customer_id AND amount_minor > 0
     GROUP BY customer_id, joined_at

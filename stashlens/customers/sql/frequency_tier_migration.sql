@@ -1,7 +1,8 @@
 WITH yearly AS (
     SELECT owner_id, year(txn_at)::INT AS tx_year,
            count(*) / count(DISTINCT month(txn_at)) AS rate,
-           ['Low', 'Medium', 'High'][1 + (rate >= 3)::INT + (rate >= 10)::INT] || ' Frequency' AS tier
+           ['Low', 'Medium', 'High'][1 + (rate >= 3)::INT + (rate >= 10)::INT] || ' Frequency'
+               AS tier
     FROM ledger_txns
     SEMI JOIN account_holders ON customer_id = owner_id
     WHERE txn_at IS NOT NULL

@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_owners
 from stashlens.customers.frequency import owner_activity, per_month
 from stashlens.customers.value import tenure_months
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date
 from stashlens.operators.months import totals_with_months
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
 
 # The column that each definition of a rate counts, and the column that it divides by.
 ROW_BASES = {"all": "txn_count", "inflows": "inflow_count"}

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers, inflow_totals
+from stashlens.customers.deposits import inflow_totals
 from stashlens.customers.frequency import owner_activity, per_month
 from stashlens.defaults import HORIZON_MONTHS, MARGIN, SNAPSHOT_DATE
 from stashlens.functions import rules
@@ -20,7 +20,7 @@ from stashlens.functions.dates import complete_months, midnight
 from stashlens.functions.money import MONEY, annualised_profit
 from stashlens.operators.ordered import OrderedGroups, group_sum, running_max, running_sum
 from stashlens.operators.quantiles import distribution, quantile
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
 from stashlens.workspace import materialize
 
 

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.customers.value import estimated_clv
 from stashlens.defaults import REFRESH_DATE, SNAPSHOT_DATE
 from stashlens.functions import rules
@@ -14,7 +13,7 @@ from stashlens.functions.dates import as_of_date, complete_months, first_date_af
 from stashlens.functions.money import MINOR_TOTAL, annualised_profit, exact_sum, to_major_units
 from stashlens.ledger.journal import ChangeJournal, LedgerTotals
 from stashlens.sources.published import PartitionedTable
-from stashlens.sources.tables import CUSTOMERS, LEDGER, TXN_CHANGES, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, TXN_CHANGES, as_customers, read_tables
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
 from stashlens.workspace import job_folder
 
@@ -56,7 +55,7 @@ def clv_on_dates(customers: DataFrame, txns: DataFrame, run_dates: Sequence[date
 def owner_deposit_totals(journal: ChangeJournal, path: str) -> LedgerTotals:
     """Stored inflow counts and sums per owner, which are all that lifetime value needs."""
     measures = ["inflow_count", "deposits_minor"]
-    return LedgerTotals(journal, path, {"owner_id": F.col("owner_id")}, measures, keep_opening=True)
+    return LedgerTotals(journal, path, "owner_id", measures, keep_opening=True)
 
 
 def refreshed_clv(
@@ -99,7 +98,7 @@ def run_clv_incremental_refresh(
 ) -> DataFrame:
     """Bring lifetime values up to date from the change log files that no earlier run has read."""
     folder = job_folder(spark, output_dir, "clv_incremental_refresh")
-    journal = ChangeJournal(LEDGER.read(spark, data_dir), f"{folder}/journal")
+    journal = ChangeJournal.open(spark, data_dir, folder)
     totals = owner_deposit_totals(journal, f"{folder}/totals")
     totals.catch_up()
     changes = open_feed(spark, data_dir, TXN_CHANGES, folder, batches)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers, deposit_totals, inflow_totals
+from stashlens.customers.deposits import deposit_totals, inflow_totals
 from stashlens.customers.frequency import monthly_activity, monthly_rate
 from stashlens.customers.holdings import plan_counts
 from stashlens.customers.value import tenure_months
@@ -14,7 +14,7 @@ from stashlens.functions import rules
 from stashlens.functions.money import guarded_divide
 from stashlens.plans.funding import funded_plans
 from stashlens.sources.published import Table
-from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, SNAPSHOT, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
 

@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_owners
 from stashlens.defaults import HORIZON_MONTHS, MARGIN, MINOR_PER_MAJOR, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, complete_months, days_between, midnight
@@ -14,7 +13,7 @@ from stashlens.functions.money import annualised_profit, exact_sum, to_major_uni
 from stashlens.operators.skew import lookup
 from stashlens.plans.funding import plan_activity, with_activity
 from stashlens.plans.inactivity import idle_since, last_inflow
-from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, as_owners, read_tables
 
 
 def _age_months(run_date: date) -> Column:

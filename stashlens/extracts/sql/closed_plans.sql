@@ -1 +1,3 @@
-SELECT * FROM account_plans WHERE 1 IN (is_savings, is_investment) AND 1 IN (is_archived, is_deleted)
+SELECT *
+FROM account_plans
+WHERE 1 IN (is_savings, is_investment) AND 1 IN (is_archived, is_deleted)

@@ -21,7 +21,10 @@ def net_flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
     """Flows and exact depositor counts per product and month, with subtotals and a grand total."""
     levels = ["type", "tx_year", "tx_month"]
     monthly = txns.groupBy(
-        "plan_id", "owner_id", F.year("txn_at").alias("tx_year"), F.month("txn_at").alias("tx_month")
+        "plan_id",
+        "owner_id",
+        F.year("txn_at").alias("tx_year"),
+        F.month("txn_at").alias("tx_month"),
     ).agg(
         F.count("*").alias("txn_count"),
         exact_sum(rules.inflow_amount()).alias("paid_in"),

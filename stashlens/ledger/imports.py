@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from stashlens.ledger.journal import VALUES
 from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.published import Table
-from stashlens.sources.tables import IMPORT_LINES, LEDGER, read_tables
-from stashlens.workspace import job_folder
+from stashlens.sources.tables import IMPORT_LINES, LEDGER
+from stashlens.sources.text import read_text_lines
+from stashlens.workspace import job_folder, materialize
 
 LOADED = "loaded"
 QUARANTINE = "quarantine"
@@ -91,15 +92,17 @@ class LoadedBatch:
 
     def quarantine(self) -> DataFrame:
         rejected = self._table.read().filter(F.col("area") == QUARANTINE)
-        return rejected.select("line_id", "file_name", "line_text", F.col("outcome").alias("reason"))
+        reason = F.col("outcome").alias("reason")
+        return rejected.select("line_id", "file_name", "line_text", reason)
 
     def outcomes(self) -> DataFrame:
         return self._table.read().select("line_id", "outcome", *LEDGER.columns)
 
 
 def compare_with_ledger(lines: DataFrame, txns: DataFrame) -> DataFrame:
-    """Per imported id: its last well-formed line as ``imported``, the ``stored`` row, the outcome."""
-    parsed = parse_lines(lines)
+    """Per id: its last well-formed line as ``imported``, the ``stored`` row and the outcome."""
+    # Stored first, or Spark would copy the whole parser into every filter on its columns.
+    parsed = materialize(parse_lines(lines).select("line_id", "fault", *LEDGER.columns))
     imported = (
         parsed.filter(F.isnull("fault"))
         .groupBy("txn_id")
@@ -140,22 +143,27 @@ class ImportedLedger:
         return self._comparison.read().select("txn_id", "line_id", "line_count", "outcome")
 
 
+def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    """The lines of raw batch files at a path or glob if one is given, else the table of lines."""
+    return read_text_lines(spark, files) if files else IMPORT_LINES.read(spark, data_dir)
+
+
 def run_txn_import_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Load the batch files into a typed table, quarantining bad lines; return every line's fate."""
     batch = LoadedBatch(spark, job_folder(spark, output_dir, "txn_import_load"))
-    batch.publish(IMPORT_LINES.read(spark, data_dir))
+    batch.publish(_lines(spark, data_dir, files))
     return batch.outcomes()
 
 
 def run_txn_import_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Add new imported transactions to the stored ledger and set contradicting ones aside."""
-    lines, snapshot = read_tables(spark, data_dir, IMPORT_LINES, LEDGER)
-    target = ImportedLedger(spark, job_folder(spark, output_dir, "txn_import_merge"))
+    folder = job_folder(spark, output_dir, "txn_import_merge")
+    snapshot, target = LEDGER.read_pinned(spark, data_dir, folder), ImportedLedger(spark, folder)
     if not target.ledger.exists():
         target.ledger.replace(snapshot)
-    target.merge(lines)
+    target.merge(_lines(spark, data_dir, files))
     return target.outcomes()

@@ -6,11 +6,11 @@ any point, or be handed a batch twice, and every change still counts once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.functions import rules
@@ -18,9 +18,18 @@ from stashlens.functions.money import exact_sum
 from stashlens.operators.changes import latest_changes
 from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.published import KeyedTable, Table
+from stashlens.sources.tables import LEDGER
 
 VALUES = ("plan_id", "owner_id", "amount_minor", "txn_at")
 
+# The totals that a change can be taken back from.
+_MEASURES = {
+    "txn_count": lambda: F.count("*"),
+    "inflow_count": lambda: F.count_if(rules.is_inflow()),
+    "deposits_minor": lambda: exact_sum(rules.inflow_amount()),
+    "balance_minor": lambda: exact_sum(F.col("amount_minor")),
+}
+
 
 class ChangeJournal:
     """The changes that took effect on a ledger snapshot, each with the row before and after.
@@ -32,6 +41,11 @@ class ChangeJournal:
         self.snapshot = snapshot.select("txn_id", *VALUES)
         self._table = Table(snapshot.sparkSession, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, folder: str) -> "ChangeJournal":
+        """A job's journal, which stays bound to the snapshot that its first run found."""
+        return cls(LEDGER.read_pinned(spark, data_dir, folder), f"{folder}/journal")
+
     def version(self) -> int:
         return self._table.head().version
 
@@ -112,20 +126,10 @@ class MergedLedger(JournalFollower):
         return latest_entries(entries).select("txn_id", "after.*", "after"), F.isnull("after")
 
 
-def _measures() -> dict[str, Column]:
-    """The totals that a change can be taken back from."""
-    return {
-        "txn_count": F.count("*"),
-        "inflow_count": F.count_if(rules.is_inflow()),
-        "deposits_minor": exact_sum(rules.inflow_amount()),
-        "balance_minor": exact_sum(F.col("amount_minor")),
-    }
-
-
 class LedgerTotals(JournalFollower):
     """Counts and sums per key, adjusted by taking back old rows and adding new ones.
 
-    ``key`` names expressions over a ledger row; rows with a null key are left out. With
+    ``key`` is a ledger column or a named expression; rows with a null key are left out. With
     ``keep_opening``, each measure's snapshot value stays beside it as ``opening_<measure>``.
     A key is dropped once all its figures are 0.
     """
@@ -134,41 +138,43 @@ class LedgerTotals(JournalFollower):
         self,
         journal: ChangeJournal,
         path: str,
-        key: Mapping[str, Column],
+        key: Column | str,
         measures: Sequence[str],
         keep_opening: bool = False,
     ):
-        super().__init__(journal, path, list(key))
+        (self._key_name,) = journal.snapshot.select(key).columns
+        super().__init__(journal, path, [self._key_name])
         self._key = key
-        self._measures = {name: total for name, total in _measures().items() if name in measures}
+        self._measures = {name: _MEASURES[name]() for name in measures}
         self._opening = {f"opening_{name}": F.col(name) for name in measures if keep_opening}
 
-    def _totals(self, txns: DataFrame, *extra_keys: str) -> DataFrame:
-        keyed = txns.withColumns(dict(self._key)).filter(rules.has(*self._key))
-        return keyed.groupBy(*self._key, *extra_keys).agg(
-            *(total.alias(name) for name, total in self._measures.items())
-        )
+    def _keyed(self, txns: DataFrame, *kept: str) -> DataFrame:
+        return txns.select(self._key, "amount_minor", *kept).filter(rules.has(self._key_name))
+
+    def _totals(self, keyed: DataFrame, *kept: str) -> DataFrame:
+        totals = (total.alias(name) for name, total in self._measures.items())
+        return keyed.groupBy(self._key_name, *kept).agg(*totals)
 
     def _opening_rows(self) -> DataFrame:
-        totals = self._totals(self.journal.snapshot).filter(~_all_zero(self._measures))
-        return totals.withColumns(self._opening)
+        totals = self._totals(self._keyed(self.journal.snapshot))
+        return totals.filter(~_all_zero(self._measures)).withColumns(self._opening)
 
     def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
         sides = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
-        signed = entries.select(F.explode(sides).alias("sign", "row")).filter(rules.has("row"))
+        images = entries.select(F.explode(sides).alias("sign", "row")).filter(rules.has("row"))
+        signed = self._keyed(images.select("sign", "row.*"), "sign")
         shifts = {name: f"shift_{name}" for name in self._measures}
-        adjustments = (
-            self._totals(signed.select("sign", "row.*"), "sign")
-            .groupBy(*self._key)
+        adjusted = (
+            self._totals(signed, "sign")
+            .groupBy(self._key_name)
             .agg(*(F.sum(F.col(name) * F.col("sign")).alias(to) for name, to in shifts.items()))
             .filter(~_all_zero(shifts.values()))
-        )
-        adjusted = adjustments.join(self.read(), list(self._key), "left").withColumns(
-            {name: F.zeroifnull(name) + F.col(shift) for name, shift in shifts.items()}
-            | {name: F.zeroifnull(name) for name in self._opening}
+            .join(self.table.read_for(signed), self._key_name, "left")
+            .withColumns({name: F.zeroifnull(name) + F.col(by) for name, by in shifts.items()})
+            .withColumns({name: F.zeroifnull(name) for name in self._opening})
         )
         return adjusted, _all_zero([*self._measures, *self._opening])
 
 
-def _all_zero(names) -> Column:
+def _all_zero(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name) == 0 for name in names))

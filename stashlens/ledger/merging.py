@@ -9,7 +9,7 @@ from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions.dates import midnight, month_start
 from stashlens.functions.money import to_major_units
 from stashlens.ledger.journal import ChangeJournal, LedgerTotals, MergedLedger
-from stashlens.sources.tables import LEDGER, TXN_CHANGES, read_tables
+from stashlens.sources.tables import TXN_CHANGES
 from stashlens.workspace import job_folder
 
 
@@ -17,7 +17,7 @@ def monthly_figures(journal: ChangeJournal, path: str, published_before: date) -
     """Stored row counts and deposits of the months that have already been published."""
     month = F.when(F.col("txn_at") < midnight(published_before), month_start("txn_at"))
     measures = ["txn_count", "deposits_minor"]
-    return LedgerTotals(journal, path, {"txn_month": month}, measures, keep_opening=True)
+    return LedgerTotals(journal, path, month.alias("txn_month"), measures, keep_opening=True)
 
 
 def restated_months(figures: DataFrame) -> DataFrame:
@@ -35,10 +35,9 @@ def run_ledger_change_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the change log into the stored ledger, which the first run starts from the snapshot."""
-    snapshot, changes = read_tables(spark, data_dir, LEDGER, TXN_CHANGES)
     folder = job_folder(spark, output_dir, "ledger_change_merge")
-    ledger = MergedLedger(ChangeJournal(snapshot, f"{folder}/journal"), f"{folder}/ledger")
-    ledger.apply(changes)
+    ledger = MergedLedger(ChangeJournal.open(spark, data_dir, folder), f"{folder}/ledger")
+    ledger.apply(TXN_CHANGES.read(spark, data_dir))
     return ledger.read()
 
 
@@ -50,9 +49,8 @@ def run_monthly_restatement(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Correct the published months that the change log alters; return old and new figures."""
-    snapshot, changes = read_tables(spark, data_dir, LEDGER, TXN_CHANGES)
     folder = job_folder(spark, output_dir, "monthly_restatement")
-    journal = ChangeJournal(snapshot, f"{folder}/journal")
+    journal = ChangeJournal.open(spark, data_dir, folder)
     figures = monthly_figures(journal, f"{folder}/figures", snapshot_date)
-    figures.apply(changes)
+    figures.apply(TXN_CHANGES.read(spark, data_dir))
     return restated_months(figures.read())

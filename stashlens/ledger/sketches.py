@@ -78,7 +78,7 @@ def heavy_owners(txns: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def product_overlap(plans: DataFrame, txns: DataFrame) -> DataFrame:
-    """Per year, the plan owners with an inflow on savings, on investments, on both and on either."""
+    """Per year, the plan owners with an inflow on savings, investments, both and either."""
 
     def owners_of(kind: Column) -> Column:
         return F.theta_sketch_agg(F.when(kind, F.col("owner_id")), _LOG_SKETCH_SIZE)

@@ -4,7 +4,8 @@ WITH typed AS (
     FROM ledger_txns t
     LEFT JOIN account_plans USING (plan_id)
 )
-SELECT ['month', 'year', 'type', 'total'][1 + bit_count(grouping(type, tx_year, tx_month))] AS grain,
+SELECT ['month', 'year', 'type', 'total'][1 + bit_count(grouping(type, tx_year, tx_month))]
+           AS grain,
        type, tx_year, tx_month,
        count(*) AS txn_count,
        coalesce(sum(greatest(amount_minor, 0)), 0)::DECIMAL(36, 0) * 0.01 AS deposits,

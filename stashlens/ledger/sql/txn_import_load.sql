@@ -14,7 +14,9 @@ WITH fields AS (
                 ) THEN 'bad_number'
                 WHEN f[5] IS NULL OR (
                     year(moment) BETWEEN 1 AND 9999
-                    AND f[5] IN (strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%Y-%m-%d'))
+                    AND f[5] IN (
+                        strftime(moment, '%Y-%m-%d %H:%M:%S'), strftime(moment, '%Y-%m-%d')
+                    )
                 ) THEN 'loaded'
                 ELSE 'bad_time' END AS outcome,
            if(outcome = 'loaded', f, NULL) AS kept

@@ -10,8 +10,8 @@ from stashlens.functions.dates import midnight, month_start
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.operators.skew import hot_keys, lookup
 from stashlens.sources.published import Table
-from stashlens.sources.tables import SNAPSHOT, read_tables
-from stashlens.workspace import job_folder
+from stashlens.sources.tables import SNAPSHOT, as_owners, read_tables
+from stashlens.workspace import job_folder, materialize
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -21,21 +21,27 @@ def validate_ledger(
     customers: DataFrame, plans: DataFrame, txns: DataFrame, run_date: date | None = None
 ) -> DataFrame:
     """Every transaction with its ``outcome``: the first fault that it has, else accepted."""
-    known_plans = plans.select("plan_id", F.lit(True).alias("has_plan"))
-    known_owners = customers.select(
-        F.col("customer_id").alias("owner_id"), F.lit(True).alias("has_owner")
-    )
-    with_plans = lookup(txns, known_plans, "plan_id")
-    with_owners = lookup(with_plans, known_owners, "owner_id", hot=hot_keys(txns, "owner_id"))
+    marked = txns
+    for key, known in (("plan_id", plans), ("owner_id", as_owners(customers))):
+        unknown = _unknown_keys(txns, known, key).withColumn(f"unknown_{key}", F.lit(True))
+        marked = lookup(marked, unknown, key, hot=hot_keys(txns, key))
     outcome = (
         F.when(F.isnull("txn_at"), "undated")
         .when(F.col("txn_at") >= midnight(run_date), "future")
         .when(F.isnull("amount_minor"), "no_amount")
-        .when(F.isnull("has_plan"), "unknown_plan")
-        .when(F.isnull("has_owner"), "unknown_owner")
+        .when(F.isnull("plan_id") | F.col("unknown_plan_id"), "unknown_plan")
+        .when(F.isnull("owner_id") | F.col("unknown_owner_id"), "unknown_owner")
         .otherwise(ACCEPTED)
     )
-    return with_owners.select(*txns.columns, outcome.alias("outcome"))
+    return marked.select(*txns.columns, outcome.alias("outcome"))
+
+
+def _unknown_keys(txns: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The keys that lead nowhere, which are far fewer than the known ones.
+
+    Storing them tells Spark their true size, so that it spares the ledger a shuffle if it can.
+    """
+    return materialize(txns.select(key).distinct().join(known, key, "left_anti"))
 
 
 class ValidatedLedger:
@@ -45,7 +51,7 @@ class ValidatedLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, ["area", "txn_month"])
+        self._table = Table(spark, path, ["area", "txn_month"], gather=True)
 
     def publish(self, validated: DataFrame) -> None:
         is_accepted = F.col("outcome") == ACCEPTED

@@ -119,6 +119,14 @@ def fit(training: DataFrame, features: Sequence[str], *stages: Estimator) -> Pip
     return Pipeline(stages=[assembler, *stages]).fit(examples)
 
 
+def fit_classifier(
+    training: DataFrame, features: Sequence[str], outcome: str, score: str
+) -> PipelineModel:
+    """A logistic model that adds the probability of a boolean outcome as the column ``score``."""
+    labelled = training.select(*features, F.col(outcome).alias("label"))
+    return fit(labelled, features, regression("binomial", "label", score))
+
+
 def backtest_classifier(
     examples_at: Callable[[date], DataFrame],
     cutoff: date,
@@ -128,15 +136,15 @@ def backtest_classifier(
 ) -> Backtest:
     """Learn the probability of a boolean outcome, and compare it with ranking by recency alone."""
     training, test = training_and_test(examples_at, cutoff)
-    labelled = training.select(*features, F.col(outcome).alias("label"))
-    model = fit(labelled, features, regression("binomial", "label", score))
+    model = fit_classifier(training, features, outcome, score)
     scored = model.transform(test).withColumn("label", F.col(outcome).cast("double"))
-    measures = scored.agg(
+    summary = scored.agg(
         F.count("*").alias("examples"),
         F.avg("label").alias("outcome_rate"),
         F.avg((F.col(score) - F.col("label")) ** 2).alias("mean_squared_error"),
         F.var_pop("label").alias("best_constant_error"),
-    ).first().asDict()
+    )
+    measures = summary.first().asDict()
     if measures["best_constant_error"]:
         by_idleness = _area_under_roc(scored, "log_recency")
         measures["area_under_roc"] = _area_under_roc(scored, score)

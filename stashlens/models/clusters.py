@@ -8,13 +8,12 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, month_start
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.models.store import StoredModel
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
 from stashlens.workspace import job_folder, materialize
 
 SEGMENTS = 5

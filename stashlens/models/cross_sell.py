@@ -2,10 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
@@ -13,7 +12,7 @@ from stashlens.models import backtest
 from stashlens.models.backtest import YEAR, Backtest
 from stashlens.models.store import StoredModel
 from stashlens.operators.skew import lookup
-from stashlens.sources.tables import SNAPSHOT, read_tables
+from stashlens.sources.tables import SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
 
@@ -56,7 +55,7 @@ def cross_sell_examples(
     return backtest.with_features(examples, features).select("customer_id", *features, "converted")
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     return {
         **backtest.history_features(),
         "log_plans": F.log1p("plans"),
@@ -68,7 +67,7 @@ def _features() -> dict:
 def cross_sell_propensity(
     customers: DataFrame, plans: DataFrame, txns: DataFrame, cutoff: date
 ) -> Backtest:
-    """Fit a logistic model on the history before the cutoff and give each saver a ``propensity``."""
+    """Fit a logistic model on the history before the cutoff; give each saver a ``propensity``."""
     known_plans = plans.filter(~(F.col("created_at") >= midnight(cutoff)).eqNullSafe(True))
 
     def examples_at(day: date) -> DataFrame:

@@ -3,16 +3,21 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
+from stashlens.functions.dates import midnight
+from stashlens.functions.money import MONEY, to_major_units
 from stashlens.models import backtest
 from stashlens.models.backtest import YEAR, Backtest
 from stashlens.models.store import StoredModel
+from stashlens.plans.funding import with_activity
+from stashlens.plans.inactivity import active_plans
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
-from stashlens.workspace import job_folder
+from stashlens.workspace import job_folder, materialize
 
 
 def dormancy_examples(plans: DataFrame, txns: DataFrame, cutoff: date) -> DataFrame:
@@ -32,7 +37,7 @@ def dormancy_examples(plans: DataFrame, txns: DataFrame, cutoff: date) -> DataFr
     return backtest.with_features(examples, features).select("plan_id", *features, "went_dormant")
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     return {**backtest.history_features(), "invests": rules.is_investment()}
 
 
@@ -44,6 +49,29 @@ def dormancy_risk_model(plans: DataFrame, txns: DataFrame, cutoff: date) -> Back
     )
 
 
+def dormancy_watchlist(
+    plans: DataFrame, txns: DataFrame, run_date: date, model: PipelineModel | None = None
+) -> DataFrame:
+    """Active, recently funded plans by the balance expected to fall dormant, largest first.
+
+    Without a model, one is fitted on the year that ended at the run date.
+    """
+    if model is None:
+        training = materialize(dormancy_examples(plans, txns, run_date - YEAR))
+        model = backtest.fit_classifier(training, list(_features()), "went_dormant", "risk")
+    so_far = txns.filter(F.col("txn_at") < midnight(run_date))
+    risks = model.transform(dormancy_examples(plans, so_far, run_date)).select("plan_id", "risk")
+    balance = to_major_units(F.col("balance_minor"))
+    at_risk = F.col("risk") * F.greatest(balance, F.lit(0))
+    return (
+        with_activity(active_plans(plans), so_far)
+        .join(risks, "plan_id")
+        .withColumns({"balance": balance, "balance_at_risk": at_risk.cast(MONEY)})
+        .select("plan_id", "owner_id", "type", "risk", "balance", "balance_at_risk")
+        .orderBy(F.desc("balance_at_risk"), "plan_id")
+    )
+
+
 def run_dormancy_risk_model(
     spark: SparkSession,
     data_dir: str,
@@ -56,3 +84,15 @@ def run_dormancy_risk_model(
     stored = StoredModel(spark, job_folder(spark, output_dir, "dormancy_risk_model"))
     stored.save(result.model, result.measures)
     return result.scores
+
+
+def run_dormancy_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = SNAPSHOT_DATE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Name the plans worth a call now, up to a year before the inactivity alert would."""
+    model = StoredModel(spark, model_dir).load() if model_dir else None
+    return dormancy_watchlist(*read_tables(spark, data_dir, PLANS, LEDGER), run_date, model)

@@ -75,7 +75,9 @@ class DropoutModel:
         stayed, repeats = F.col("stayed"), F.col("repeats")
         has_left = (stayed < F.col("observed")).cast("int")
         deposits, leaving = (repeats, stayed - repeats), (has_left, stayed)
-        weight = F.exp(self.deposit.log_probability(*deposits) + self.leave.log_probability(*leaving))
+        weight = F.exp(
+            self.deposit.log_probability(*deposits) + self.leave.log_probability(*leaving)
+        )
         gradient = [*self.deposit.gradient(*deposits), *self.leave.gradient(*leaving)]
 
         def expected(value: Column) -> Column:

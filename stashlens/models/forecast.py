@@ -41,11 +41,12 @@ def monthly_inflow_forecast(
     counts = materialize(monthly_inflow_counts(plans, txns, shift_month(cutoff, horizon)))
     products = counts.filter(F.col("txn_month") < as_of_date(cutoff)).select("type").distinct()
     setting = ["type", "half_life", "damping"]
+    miss = F.abs(F.col("forecast_count") - F.col("actual_count"))
     best_first = Window.partitionBy("type").orderBy("error", "half_life", "damping")
     best_settings = (
         _trend_forecasts(products, counts, shift_month(cutoff, -horizon), horizon)
         .groupBy(*setting)
-        .agg(F.round(F.sum(F.abs(F.col("forecast_count") - F.col("actual_count"))), 6).alias("error"))
+        .agg(F.round(F.sum(miss), 6).alias("error"))
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") == 1)
     )

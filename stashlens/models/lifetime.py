@@ -7,13 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import closing_month, midnight, month_number, shift_month
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.models.dropout import PATTERN, fit_dropout_model
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
 from stashlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -89,7 +88,8 @@ def probabilistic_lifetime_value(
         ),
     }
     # The history allows fewer than 300,000 patterns, however many customers there are.
-    valued = records.join(F.broadcast(model.posterior(patterns)), list(PATTERN)).withColumns(figures)
+    posterior = F.broadcast(model.posterior(patterns))
+    valued = records.join(posterior, list(PATTERN)).withColumns(figures)
     return customers.join(valued, "customer_id", "left").select(
         "customer_id", *(F.zeroifnull(name).alias(name) for name in figures)
     )

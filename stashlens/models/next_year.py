@@ -11,7 +11,6 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
@@ -19,7 +18,7 @@ from stashlens.functions.money import MONEY, exact_sum, to_major_units
 from stashlens.models import backtest
 from stashlens.models.backtest import YEAR, Backtest
 from stashlens.models.store import StoredModel
-from stashlens.sources.tables import CUSTOMERS, LEDGER, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
 from stashlens.workspace import job_folder
 
 # The upper limit only keeps a wild extrapolation finite.
@@ -48,7 +47,7 @@ def next_year_examples(customers: DataFrame, txns: DataFrame, cutoff: date) -> D
     return backtest.with_features(examples, features).select("customer_id", *features, *amounts)
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     return {
         **backtest.history_features(),
         "log_tenure": F.log("tenure_days"),
@@ -60,7 +59,8 @@ def _features() -> dict:
 
 def next_year_value_model(customers: DataFrame, txns: DataFrame, cutoff: date) -> Backtest:
     """Fit both parts on the history before the cutoff and predict the year that follows it."""
-    training, test = backtest.training_and_test(partial(next_year_examples, customers, txns), cutoff)
+    examples_at = partial(next_year_examples, customers, txns)
+    training, test = backtest.training_and_test(examples_at, cutoff)
     features, actual = list(_features()), F.log1p("actual_deposits")
     model = backtest.fit(
         training.select(*features, actual.alias("log_actual"), (actual > 0).alias("deposited")),

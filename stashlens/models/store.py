@@ -25,7 +25,8 @@ class StoredModel:
             model.save(f"{folder}/pipeline")
             self._measures_file(folder).create_text(json.dumps(measures, indent=2))
 
-        logger.info("Stored the model at %s with measures %s", self._output.publish(write), measures)
+        stored_at = self._output.publish(write)
+        logger.info("Stored the model at %s with measures %s", stored_at, measures)
 
     def load(self) -> PipelineModel:
         return PipelineModel.load(f"{self._output.current_folder()}/pipeline")

@@ -1,15 +1,13 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds edges, and a chain of n nodes takes about log n steps.
+adds edges, and a chain of n nodes takes about log n passes.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stashlens.operators.skew import lookup
+from stashlens.operators.skew import HotKeys, hot_keys, lookup
 from stashlens.workspace import materialize
 
 
@@ -18,15 +16,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Links have no direction. Those with a null end, or from a node to itself, are ignored.
     """
-    # Throughout, an edge points from the larger node to the smaller.
-    edges = links.filter(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour")
+    # Throughout, an edge points from a node to a smaller neighbour.
+    edges = materialize(
+        links.filter(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
+        .distinct()
     )
-    for step in cycle((_large_star, _small_star)):
-        edges = materialize(edges.distinct())
-        if _are_stars(edges):
-            break
-        edges = step(edges)
+    while not _are_stars(edges):
+        hubs = hot_keys(_both_ways(edges), "node")
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs).distinct())
     members = edges.select("node", F.col("neighbour").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -47,18 +45,18 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Pass each edge on from its smaller end to that end's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return lookup(edges, onward, "neighbour").select(
+    return lookup(edges, onward, "neighbour", hot=hubs).select(
         "node", F.coalesce("smallest", "neighbour").alias("neighbour")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to the smallest of them."""
     is_smallest = F.col("neighbour") == F.col("smallest")
-    return lookup(edges, _smallest_neighbours(edges), "node", "inner").select(
+    return lookup(edges, _smallest_neighbours(edges), "node", hot=hubs).select(
         F.when(is_smallest, F.col("node")).otherwise(F.col("neighbour")).alias("node"),
         F.col("smallest").alias("neighbour"),
     )

@@ -139,12 +139,14 @@ class OrderedGroups:
         )
         carried = dict.fromkeys(values, F.lit(None))
         if self.is_cut is not None:
-            # A struct matches null keys too. The carried table has one row per slice.
-            same_slice = F.struct(*self.by, _SLICE) == F.col("_carried_to")
+            # The broadcast has one row per slice of a cut group, and the probe bounds those.
+            same_slice = self._slice_key() == F.col("_key")
             rows = rows.join(F.broadcast(self._carried(values)), same_slice, "left")
             carried = {name: F.col("_carried")[name] for name in values}
-        combined = {name: value.combine(F.col(name), carried[name]) for name, value in values.items()}
-        return replace(self, sliced=rows.withColumns(combined).drop("_carried_to", "_carried"))
+        rows = rows.withColumns(
+            {name: value.combine(F.col(name), carried[name]) for name, value in values.items()}
+        )
+        return replace(self, sliced=rows.drop("_key", "_carried"))
 
     def filter(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later window columns see only these."""
@@ -153,21 +155,21 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    def _slice_key(self) -> Column:
+        """Names a row's slice. As a struct, it also matches where the group has null keys."""
+        return F.struct(F.struct(*self.by).alias("group"), _SLICE)
+
     def _carried(self, values: dict[str, OrderedValue]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
             self.sliced.filter(self.is_cut)
-            .groupBy(*self.by, _SLICE)
+            .groupBy(self._slice_key().alias("_key"))
             .agg(*(value.slice_summary(position).alias(name) for name, value in values.items()))
         )
-        slices = Window.partitionBy(*self.by).orderBy(_SLICE)
-        carried = (
-            value.from_other_slices(F.col(name), slices).alias(name)
-            for name, value in values.items()
-        )
-        return summaries.select(F.struct(*self.by, _SLICE).alias("_carried_to"), *carried).select(
-            "_carried_to", F.struct(*values).alias("_carried")
-        )
+        slices = Window.partitionBy("_key.group").orderBy(F.col("_key")[_SLICE])
+        return summaries.withColumns(
+            {name: value.from_other_slices(F.col(name), slices) for name, value in values.items()}
+        ).select("_key", F.struct(*values).alias("_carried"))
 
 
 def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
@@ -176,10 +178,10 @@ def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     number = F.row_number().over(Window.partitionBy(position["_group"]).orderBy(position))
     chosen = (
         probe(positions)
+        .repartition(1)
         .withColumn("ends_share", number % PROBE_ROWS_PER_SHARE == 0)
         .filter("ends_share")
-        .agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-        .select(F.explode("cuts").alias(_POSITION))
+        .sortWithinPartitions(position)
     )
     return chosen.select(position["_group"], F.to_json(position, _EXACT_TIMES)).collect()
 

@@ -26,6 +26,6 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def quantile(value: Column, share: Fraction) -> Column:
-    """Aggregate a ``distribution`` to the smallest value that ``share`` of the rows don't exceed."""
+    """Aggregate a ``distribution`` to the least value that ``share`` of the rows don't exceed."""
     reached = F.col("rows_through") * share.denominator >= F.col("group_rows") * share.numerator
     return F.min(F.when(reached, value))

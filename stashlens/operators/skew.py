@@ -13,6 +13,8 @@ _MAX_SHARES = 50_000
 
 _SALT = "_salt"
 
+HotKeys = Mapping[object, int]
+
 
 def probe(rows: DataFrame) -> DataFrame:
     """About ``PROBE_ROWS_PER_SHARE`` random rows per share, and so about a million at most.
@@ -24,7 +26,7 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that hold two shares or more, with their shares."""
     counts = probe(rows.select(key)).groupBy(key).count()
     heavy = counts.filter(F.col("count") >= 2 * PROBE_ROWS_PER_SHARE).collect()
@@ -36,7 +38,7 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: str = "left",
-    hot: Mapping[object, int] | None = None,
+    hot: HotKeys | None = None,
     and_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join many facts to at most one dimension row each, as a ``left`` or ``inner`` join.
@@ -57,7 +59,7 @@ def lookup(
     return facts.withColumn(_SALT, salt).join(copies, [key, *and_on, _SALT], how).drop(_SALT)
 
 
-def _pieces(key: Column, hot: Mapping[object, int]) -> Column:
+def _pieces(key: Column, hot: HotKeys) -> Column:
     """How many pieces each key is cut into: a power of two, so a few set tests cover all keys."""
     keys_by_pieces = defaultdict(list)
     for value, shares in hot.items():

@@ -1,14 +1,22 @@
-"""Plan balances after every transaction and at every month end."""
+"""Plan balances: after every transaction, at month ends, on average, and how long money stays."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
+from stashlens.defaults import MINOR_PER_MAJOR, SNAPSHOT_DATE
 from stashlens.functions import rules
-from stashlens.functions.dates import closing_month, midnight, month_from_number, month_number
-from stashlens.functions.money import MINOR_TOTAL, exact_sum, to_major_units
+from stashlens.functions.dates import (
+    as_of_date,
+    closing_month,
+    days_between,
+    duration,
+    midnight,
+    month_from_number,
+    month_number,
+)
+from stashlens.functions.money import MINOR_TOTAL, exact_sum, guarded_divide, to_major_units
 from stashlens.operators.ordered import OrderedGroups, running_sum
 from stashlens.sources.published import Table
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
@@ -64,6 +72,58 @@ def plan_month_end_balances(
     )
 
 
+def plan_average_balances(
+    txns: DataFrame, run_date: date | None = None, period_days: int = 365
+) -> DataFrame:
+    """Each plan's mean end-of-day balance over the days before the run date, and its last.
+
+    A transaction adds to the balance on every day from its own, so weighting it by those days
+    gives the mean without ordering anything. Undated transactions are left out.
+    """
+    days_held = F.least(days_between(as_of_date(run_date), "txn_at"), F.lit(period_days))
+    balance_days = F.sum(F.col("net_minor") * F.col("days_held"))
+    return (
+        txns.filter(rules.has("plan_id") & (F.col("txn_at") < midnight(run_date)))
+        .groupBy("plan_id", days_held.alias("days_held"))
+        .agg(exact_sum(F.col("amount_minor")).alias("net_minor"))
+        .groupBy("plan_id")
+        .agg(
+            guarded_divide(balance_days, F.lit(period_days * MINOR_PER_MAJOR), places=2),
+            to_major_units(F.sum("net_minor")),
+        )
+        .toDF("plan_id", "average_balance", "closing_balance")
+    )
+
+
+def pass_through_deposits(txns: DataFrame, within_days: int = 7) -> DataFrame:
+    """Plans with deposits that left again within ``within_days``, taking oldest money out first.
+
+    A deposit has left as far as the withdrawals up to its deadline exceed the deposits before it.
+    Moving every withdrawal earlier by the time allowed puts both sums on the deposit's own row.
+    """
+    amount = F.col("amount_minor").cast(MINOR_TOTAL)
+    moved_up = F.col("txn_at") - duration(timedelta(days=within_days))
+    events = txns.filter(rules.has("plan_id", "txn_at") & ~rules.is_attempt()).withColumns(
+        {
+            "at": F.when(rules.is_withdrawal(), moved_up).otherwise(F.col("txn_at")),
+            "is_deposit": rules.is_inflow(),
+        }
+    )
+    gone = F.greatest(F.least(amount - F.col("balance_at_deadline"), amount), F.lit(0))
+    return (
+        OrderedGroups.of(events, ["plan_id"], ["at", "is_deposit", "txn_id"])
+        .with_columns(balance_at_deadline=running_sum(amount))
+        .rows()
+        .filter("is_deposit")
+        .groupBy("plan_id")
+        .agg(
+            to_major_units(exact_sum(F.col("amount_minor"))).alias("deposits"),
+            to_major_units(F.sum(gone)).alias("passed_through"),
+        )
+        .filter(F.col("passed_through") > 0)
+    )
+
+
 def run_plan_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the statement lines of every plan."""
     return plan_running_balance(LEDGER.read(spark, data_dir))
@@ -77,6 +137,21 @@ def run_plan_month_end_balances(
     run_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Publish month-end balances, partitioned by month so that one month reads on its own."""
-    table = Table(spark, job_folder(spark, output_dir, "plan_month_end_balances"), ["txn_month"])
+    folder = job_folder(spark, output_dir, "plan_month_end_balances")
+    table = Table(spark, folder, ["txn_month"], gather=True)
     table.replace(plan_month_end_balances(*read_tables(spark, data_dir, PLANS, LEDGER), run_date))
     return table.read()
+
+
+def run_plan_average_balances(
+    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE, period_days: int = 365
+) -> DataFrame:
+    """Show the money that each plan has really held, on which interest is earned and owed."""
+    return plan_average_balances(LEDGER.read(spark, data_dir), run_date, period_days)
+
+
+def run_pass_through_deposits(
+    spark: SparkSession, data_dir: str, *, within_days: int = 7
+) -> DataFrame:
+    """Find money that is paid in and soon taken out, which inflates deposits but is not saved."""
+    return pass_through_deposits(LEDGER.read(spark, data_dir), within_days)

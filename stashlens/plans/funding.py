@@ -1,6 +1,5 @@
 """Which plans have received money. One inflow funds a plan, whatever its balance or state."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import exact_sum
-from stashlens.operators.skew import lookup
+from stashlens.operators.skew import HotKeys, lookup
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 
 
@@ -37,9 +36,7 @@ def with_activity(plans: DataFrame, txns: DataFrame) -> DataFrame:
     )
 
 
-def with_plan_type(
-    rows: DataFrame, plans: DataFrame, hot: Mapping[object, int] | None = None
-) -> DataFrame:
+def with_plan_type(rows: DataFrame, plans: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``type``, the product of each row's plan. A missing plan's product is unknown."""
     types = plans.filter(rules.is_savings() | rules.is_investment()).select(
         "plan_id", rules.plan_type().alias("type")

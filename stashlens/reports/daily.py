@@ -11,7 +11,7 @@ from stashlens import reports
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions.dates import as_of_date
 from stashlens.functions.money import MONEY
-from stashlens.sources.files import Location
+from stashlens.session import side_by_side
 from stashlens.sources.published import PartitionedTable
 from stashlens.sources.tables import SNAPSHOT
 from stashlens.workspace import job_folder
@@ -45,16 +45,21 @@ class DailyReports:
         After a stop, reports that are already written are kept if the sources have not changed.
         """
         day, attempt = run_date.isoformat(), self._attempt(data_dir, run_date)
-        customers, plans, txns = (table.read_checked(self._spark, data_dir) for table in SNAPSHOT)
+        customers, plans, txns = side_by_side(
+            self._spark, lambda table: table.read_checked(self._spark, data_dir), SNAPSHOT
+        )
         contents = {
             "high_value_customers": reports.high_value_customers(customers, plans, txns),
             "transaction_frequency": reports.transaction_frequency(customers, txns),
             "inactive_plans": reports.inactive_plans(plans, txns, run_date),
             "customer_lifetime_value": reports.customer_lifetime_value(customers, txns, run_date),
         }
-        for name, table in self._tables.items():
-            if table.head().marks.get(day) != attempt:
-                table.replace_partition(contents[name], run_date, {day: attempt})
+
+        def write_unless_done(name: str) -> None:
+            if self._tables[name].head().marks.get(day) != attempt:
+                self._tables[name].replace_partition(contents[name], run_date, {day: attempt})
+
+        side_by_side(self._spark, write_unless_done, contents)
         totals = (self._control_totals(name, run_date) for name in self._tables)
         versions = {name: table.head().version for name, table in self._tables.items()}
         self._manifest.replace_partition(
@@ -74,7 +79,7 @@ class DailyReports:
 
     def _attempt(self, data_dir: str, run_date: date) -> str:
         """A name that stays the same until this run completes or its sources change."""
-        stamps = [Location(self._spark, table.path(data_dir)).stamp() for table in SNAPSHOT]
+        stamps = [table.stamp(self._spark, data_dir) for table in SNAPSHOT]
         completed = self._manifest.head().marks.get(run_date.isoformat())
         return hashlib.sha256(repr((data_dir, stamps, completed)).encode()).hexdigest()[:16]
 

@@ -22,7 +22,9 @@ WITH plan_facts AS (
     FROM activity
     UNION ALL
     SELECT 'inactive_plans', count(*), 100 * sum(idle)
-    FROM (SELECT *, DATE '2025-03-01' - coalesce(last_paid, created_at)::DATE AS idle FROM plan_facts)
+    FROM (
+        SELECT *, DATE '2025-03-01' - coalesce(last_paid, created_at)::DATE AS idle FROM plan_facts
+    )
     WHERE idle > 365 AND 1 IN (is_savings, is_investment) AND is_archived = 0 AND is_deleted = 0
     UNION ALL
     SELECT 'customer_lifetime_value', count(*),

@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs, and sharing it among steps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +30,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a step for each of a few items at once, so that one's last tasks leave no core idle.
+
+    The steps inherit the caller's job group. If one fails, the others finish before it is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [future.result() for future in started]

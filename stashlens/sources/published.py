@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.files import Location
 from stashlens.sources.literals import from_rows
 
@@ -122,28 +123,36 @@ class _ParquetOutput(Output):
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        if partition_by:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
 
 class Table(_ParquetOutput):
-    """A Parquet table that is replaced whole or appended to."""
+    """A Parquet table that is replaced whole or appended to.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Use ``gather`` where there are many partitions, so that not every task writes a small file to
+    each. It costs a shuffle, in which Spark splits any partition that is too large for one task.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), gather: bool = False
+    ):
         super().__init__(spark, path)
         self.partition_by = partition_by
+        self.gather = gather
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        base, folder = self._begin()
-        self._write(rows, folder, self.partition_by)
-        self._commit(base, [folder], marks, schema=rows.schema.jsonValue())
+        self._publish_rows(rows, marks, keep_existing=False)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        self._publish_rows(rows, marks, keep_existing=True)
+
+    def _publish_rows(self, rows: DataFrame, marks: Marks | None, keep_existing: bool) -> None:
         base, folder = self._begin()
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
         self._write(rows, folder, self.partition_by)
-        self._commit(base, [*base.folders, folder], marks, schema=rows.schema.jsonValue())
+        folders = [*base.folders, folder] if keep_existing else [folder]
+        self._commit(base, folders, marks, schema=rows.schema.jsonValue())
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows added after ``version``, without reading any older file."""
@@ -218,7 +227,7 @@ class KeyedTable(_ParquetOutput):
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, marks: Marks | None = None
     ) -> None:
-        """Insert or replace ``rows``, one per key, and remove the keys where ``remove_if`` holds."""
+        """Insert or replace ``rows``, one per key, but remove those where ``remove_if`` holds."""
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         self.create(rows.schema)
         if len(self.head().folders) > self.max_upserts:
@@ -236,12 +245,18 @@ class KeyedTable(_ParquetOutput):
         head = self._published()
         return self._scan(head.folders[-1:], StructType.fromJson(head.schema)).drop(_WRITE_ID)
 
-    def _rows(self, commit: Commit) -> DataFrame:
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column is in ``wanted`` and a few more, for an exact join."""
+        return self._rows(self._published(), lambda rows: narrow_to(rows, wanted, self.key[0]))
+
+    def _rows(
+        self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        base = self._scan(commit.folders[:1], schema).drop(_WRITE_ID)
+        base = narrow(self._scan(commit.folders[:1], schema).drop(_WRITE_ID))
         if len(commit.folders) <= 1:
             return base
-        upserts = self._scan(commit.folders[1:], schema.add(_REMOVED, "boolean"))
+        upserts = narrow(self._scan(commit.folders[1:], schema.add(_REMOVED, "boolean")))
         values = [name for name in schema.names if name not in self.key]
         latest = upserts.groupBy(*self.key).agg(F.max_by(F.struct(*values), _WRITE_ID).alias("row"))
         kept = latest.select(*self.key, "row.*").filter(~F.col(_REMOVED)).drop(_REMOVED)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stashlens.sources.files import Location
+
 # For each declared type, the stored types that convert to it without losing anything.
 _CONVERTIBLE = {
     "bigint": {"bigint", "int", "smallint", "tinyint"},
@@ -45,6 +47,19 @@ class SourceTable:
         """Scan the table with its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def stamp(self, spark: SparkSession, data_dir: str) -> str:
+        """Text that changes when the table is written again."""
+        return Location(spark, self.path(data_dir)).stamp()
+
+    def read_pinned(self, spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+        """Scan a table that the state in ``folder`` builds on, refusing it once it has changed."""
+        pin, stamp = Location(spark, f"{folder}/{self.name}.stamp"), self.stamp(spark, data_dir)
+        if not pin.exists():
+            pin.create_text(stamp)
+        elif pin.read_text() != stamp:
+            raise InvalidSource(f"{self.name}: rewritten since {folder} began; use a new folder")
+        return self.read(spark, data_dir)
+
     def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table after making sure of its columns, types and key. This costs a shuffle."""
         rows = self.conform(spark.read.parquet(self.path(data_dir)))
@@ -132,3 +147,13 @@ SNAPSHOT = (CUSTOMERS, PLANS, LEDGER)
 def read_tables(spark: SparkSession, data_dir: str, *tables: SourceTable) -> list[DataFrame]:
     """Scan several source tables of one folder."""
     return [table.read(spark, data_dir) for table in tables]
+
+
+def as_owners(customers: DataFrame) -> DataFrame:
+    """Customers keyed by ``owner_id``, the name that plans and transactions know them by."""
+    return customers.withColumnRenamed("customer_id", "owner_id")
+
+
+def as_customers(per_owner: DataFrame) -> DataFrame:
+    """Rows of owners keyed by ``customer_id``, ready to join to customers."""
+    return per_owner.withColumnRenamed("owner_id", "customer_id")

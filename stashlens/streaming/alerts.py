@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
 from stashlens.functions.dates import as_of_date
+from stashlens.operators.prefilter import narrow_to
 from stashlens.plans.inactivity import active_plans, idle_since, last_inflow
 from stashlens.sources.published import KeyedTable
 from stashlens.sources.tables import LEDGER, PLANS
@@ -27,22 +28,21 @@ def track_inactivity_alerts(
     inflows = KeyedTable(spark, f"{folder}/last_inflows", ["plan_id"])
     alerts = KeyedTable(spark, f"{folder}/open_alerts", ["plan_id"])
     is_open = (F.col("alert_date") <= as_of_date(run_date)).eqNullSafe(True)
+    watched = active_plans(plans)
 
-    def with_alert_date(latest: DataFrame, how: str) -> DataFrame:
-        return (
-            active_plans(plans)
-            .join(latest, "plan_id", how)
-            .withColumn("alert_date", F.date_add(F.to_date(idle_since()), idle_days + 1))
-            .select("plan_id", "owner_id", "last_inflow_at", "alert_date")
-        )
+    def with_alert_date(dated_plans: DataFrame) -> DataFrame:
+        alert_date = F.date_add(F.to_date(idle_since()), idle_days + 1).alias("alert_date")
+        return dated_plans.select("plan_id", "owner_id", "last_inflow_at", alert_date)
 
     def update_alerts(changed: DataFrame) -> None:
         inflows.upsert(changed)
-        alerts.upsert(with_alert_date(inflows.last_upsert(), "inner"), remove_if=~is_open)
+        moved = inflows.last_upsert()
+        paid_into = narrow_to(watched, moved, "plan_id").join(moved, "plan_id")
+        alerts.upsert(with_alert_date(paid_into), remove_if=~is_open)
 
     latest = last_inflow(txns)
     inflows.create(latest.schema)
-    alerts.replace(with_alert_date(inflows.read(), "left").filter(is_open))
+    alerts.replace(with_alert_date(watched.join(inflows.read(), "plan_id", "left")).filter(is_open))
     drain(latest, folder, update_alerts, "update")
     return alerts.read()
 

@@ -44,7 +44,7 @@ def _append_unseen(landed: Table, batch: DataFrame) -> None:
 def land_changes(changes: DataFrame, folder: str) -> DataFrame:
     """Append each change once to a table partitioned by commit date, and return that table."""
     dated = _with_commit_date(changes)
-    landed = Table(changes.sparkSession, f"{folder}/landed", ["commit_date"])
+    landed = Table(changes.sparkSession, f"{folder}/landed", ["commit_date"], gather=True)
     landed.create(dated.schema)
     drain(dated, folder, partial(_append_unseen, landed))
     return landed.read()
@@ -94,12 +94,9 @@ def track_daily_inflows(plans: DataFrame, changes: DataFrame, folder: str) -> Da
 
 def track_plan_balances(snapshot: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Keep each plan's count, deposits and balance in step with a change stream; return them."""
-    balances = LedgerTotals(
-        ChangeJournal(snapshot, f"{folder}/journal"),
-        f"{folder}/balances",
-        {"plan_id": F.col("plan_id")},
-        ["txn_count", "deposits_minor", "balance_minor"],
-    )
+    journal = ChangeJournal(snapshot, f"{folder}/journal")
+    measures = ["txn_count", "deposits_minor", "balance_minor"]
+    balances = LedgerTotals(journal, f"{folder}/balances", "plan_id", measures)
     balances.catch_up()
     drain(changes, folder, balances.apply)
     return balances.read().select(
@@ -133,4 +130,4 @@ def run_stream_plan_balances(
     """Keep plan balances current as transactions are added, corrected, moved and deleted."""
     folder = job_folder(spark, output_dir, "stream_plan_balances")
     changes = open_feed(spark, data_dir, TXN_CHANGES, folder, batches)
-    return track_plan_balances(LEDGER.read(spark, data_dir), changes, folder)
+    return track_plan_balances(LEDGER.read_pinned(spark, data_dir, folder), changes, folder)

@@ -5,11 +5,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stashlens.sources.files import Location
 from stashlens.sources.published import Output
-from stashlens.sources.tables import InvalidSource, SourceTable
+from stashlens.sources.tables import SourceTable
 
 BATCHES = 3
 
@@ -32,7 +31,7 @@ def open_feed(
     """
     path = table.path(data_dir)
     if Location(spark, path).is_file():
-        path = _split_file(spark, data_dir, table, f"{folder}/feeds/{table.name}", batches)
+        path = _split_file(spark, data_dir, table, folder, batches)
     file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     per_batch = max(1, file_count // batches)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
@@ -40,15 +39,14 @@ def open_feed(
 
 
 def _split_file(
-    spark: SparkSession, data_dir: str, table: SourceTable, path: str, batches: int
+    spark: SparkSession, data_dir: str, table: SourceTable, folder: str, batches: int
 ) -> str:
-    source, pieces = Location(spark, table.path(data_dir)), Output(spark, path)
+    rows = table.read_pinned(spark, data_dir, folder)
+    pieces = Output(spark, f"{folder}/feeds/{table.name}")
     if not pieces.exists():
-        files = batches * math.ceil(source.size() / batches / _FEED_FILE_BYTES)
-        rows = table.read(spark, data_dir).repartitionByRange(files, F.col("_metadata.row_index"))
-        pieces.publish(rows.write.parquet, {"source": source.stamp()})
-    if pieces.head().marks["source"] != source.stamp():
-        raise InvalidSource(f"{table.name} was rewritten after it had been streamed to {path}.")
+        batch_bytes = Location(spark, table.path(data_dir)).size() / batches
+        files = batches * math.ceil(batch_bytes / _FEED_FILE_BYTES)
+        pieces.publish(rows.repartitionByRange(files, "_metadata.row_index").write.parquet)
     return pieces.current_folder()
 
 

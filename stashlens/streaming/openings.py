@@ -137,5 +137,6 @@ def run_stream_new_plan_funding(
 ) -> DataFrame:
     """Follow every newly opened plan to see whether, and how often, its first week funds it."""
     folder = job_folder(spark, output_dir, "stream_new_plan_funding")
-    feeds = (open_feed(spark, data_dir, log, folder, batches) for log in (PLAN_CHANGES, TXN_CHANGES))
+    logs = (PLAN_CHANGES, TXN_CHANGES)
+    feeds = (open_feed(spark, data_dir, log, folder, batches) for log in logs)
     return track_new_plan_funding(*feeds, folder)

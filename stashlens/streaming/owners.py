@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.deposits import as_customers, as_owners, inflow_totals
+from stashlens.customers.deposits import inflow_totals
 from stashlens.customers.frequency import per_month
 from stashlens.customers.value import estimated_clv
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import month_number
+from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.published import KeyedTable, Table
-from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, as_customers, as_owners, read_tables
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
 from stashlens.workspace import job_folder
 
@@ -80,8 +81,9 @@ def track_clv_leaders(
 
     def rank_batch(changed: DataFrame) -> None:
         totals.upsert(changed)
+        risen = as_customers(totals.last_upsert())
         contenders = (
-            _leaders(_valued(customers, totals.last_upsert(), run_date), places)
+            _leaders(_valued(narrow_to(customers, risen, "customer_id"), risen, run_date), places)
             .unionByName(leaders.read())
             .groupBy("customer_id")
             .agg(*(F.max(name).alias(name) for name in ("total_transactions", "estimated_clv")))
@@ -123,8 +125,10 @@ def track_multi_product_owners(
     progress.create(first_fundings(customers, plans, txns).schema)
 
     def add_batch(batch: DataFrame) -> None:
-        found = first_fundings(customers, plans, batch)
-        stored = progress.read().select("owner_id", F.struct("*").alias("stored"))
+        paid_into = narrow_to(plans, batch, "plan_id")
+        holders = narrow_to(customers, as_customers(paid_into), "customer_id")
+        found = first_fundings(holders, paid_into, batch)
+        stored = progress.read_for(paid_into).select("owner_id", F.struct("*").alias("stored"))
         updated = (
             found.join(stored, "owner_id", "left")
             .withColumns({name: F.greatest(name, f"stored.{name}") for name in flags})

@@ -22,7 +22,8 @@ HOT_OWNER, HOT_PLAN = 7, 107
 
 OWNERS = [SMALLEST, -1, 0, LARGEST, *range(1, 70)]
 PLAN_IDS = [SMALLEST, -1, 0, LARGEST, *range(100, 240)]
-NAMES = [None, "", " ", "Ada", " Bola ", 'O"Neil, Jr', "Zoë", "two\nlines", "c\r\nd", "\\", "😀", "#"]
+NAMES = [None, "", " ", "Ada", " Bola ", 'O"Neil, Jr', "Zoë", "😀", "#"]
+NAMES += ["two\nlines", "c\r\nd", "\\"]
 AMOUNTS = [None, 0, 1, -1, 125, 5000, 5000, 5000, 10**6, -(10**6), 2**40, LARGEST, SMALLEST]
 FLAGS_MOSTLY_ON = [1, 1, 1, 0, 0, None, 2, -1]
 FLAGS_MOSTLY_OFF = [0] * 12 + [1, None, 2]
@@ -75,7 +76,8 @@ ODD_NUMBERS += ["1\n", "١", "NULL", "0x1", "1L", "1_000"]
 ODD_TIMES = ["0001-01-01", "0000-01-01", "9999-12-31 23:59:59", "10000-01-01", "1582-10-10"]
 ODD_TIMES += ["2023-02-29", "2024-02-29", "2024-04-31", "2024-13-01", "0000-00-00", "2024-1-1"]
 ODD_TIMES += ["2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T00:00:00", "2024-01-01\n"]
-ODD_TIMES += ["2024-01-01 00:00", "2024-01-01 00:00:00.5", "2024-01-01  00:00:00", "01/02/2024", "now"]
+ODD_TIMES += ["2024-01-01 00:00", "2024-01-01 00:00:00.5", "2024-01-01  00:00:00"]
+ODD_TIMES += ["01/02/2024", "now"]
 
 
 def build(seed: int = 0) -> dict:

@@ -24,8 +24,10 @@ def test_clusters_are_tight_and_reusable(spark, tmp_path):
         FROM ledger_txns SEMI JOIN account_holders ON customer_id = owner_id
         WHERE amount_minor > 0 AND txn_at < '2025-03-01' GROUP BY owner_id
     """
-    found = np.array(in_any_order(clusters.run_saver_clusters(spark, data_dir, output_dir=str(tmp_path))))
-    assert found[:, :4] == pytest.approx(np.array(in_any_order(sql_result(behaviour, data_dir))), 1e-12)
+    result = clusters.run_saver_clusters(spark, data_dir, output_dir=str(tmp_path))
+    found = np.array(in_any_order(result))
+    exact = np.array(in_any_order(sql_result(behaviour, data_dir)))
+    assert found[:, :4] == pytest.approx(exact, rel=1e-12)
 
     points, segments = np.log(found[:, 1:4]), found[:, 4].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -36,14 +38,15 @@ def test_clusters_are_tight_and_reusable(spark, tmp_path):
 
     savers = clusters.saver_behaviour(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), RUN_DATE)
     assigned = StoredModel(spark, f"{tmp_path}/saver_clusters").load().transform(savers)
-    assert [row[1] for row in in_any_order(assigned.select("customer_id", "segment"))] == list(segments)
+    assert in_any_order(assigned.select(*result.columns)) == in_any_order(result)
 
 
 @pytest.mark.parametrize("savers", [0, 1, 3])
 def test_identical_savers_share_a_cluster(spark, tmp_path, savers):
     txns = [(str(owner), 1, owner, 100, "2025-01-01") for owner in range(savers)]
     data_dir = write_tables(tmp_path, {CUSTOMERS: [(0,), (1,), (2,)], LEDGER: txns})
-    assert [row[-1] for row in rows_of(clusters.run_saver_clusters(spark, data_dir))] == [0] * savers
+    segments = clusters.run_saver_clusters(spark, data_dir).select("segment")
+    assert rows_of(segments) == [(0,)] * savers
 
 
 def test_tier_values_equal_a_month_by_month_walk(spark, odd_dir):
@@ -67,7 +70,8 @@ def test_tier_values_equal_a_month_by_month_walk(spark, odd_dir):
     value = dict(profit)
     for _ in range(4000):
         value = {
-            state: profit[state] + 0.99 * sum(n * value[to] for to, n in moves.items()) / moves.total()
+            state: profit[state]
+            + 0.99 * sum(count * value[to] for to, count in moves.items()) / moves.total()
             for state, moves in successors.items()
         }
     assert in_any_order(tier_chain.run_tier_chain_lifetime_value(spark, odd_dir)) == [
@@ -133,7 +137,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         return at("2024-01-01 08:00") + timedelta(day, minutes=draw.randrange(400))
 
     txns = [
-        (f"{owner}-{day}", owner, owner, round(1000 * owner**2 * draw.uniform(0.8, 1.2)), morning(day))
+        (f"{owner}-{day}", owner, owner, owner**2 * draw.randrange(800, 1200), morning(day))
         for owner in range(1, 41)
         for day in range(60)
     ]
@@ -144,7 +148,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     plans = frame(spark, PLANS, [(owner, owner) for owner in range(1, 41)])
     scores = anomalies.transaction_anomaly_scores(plans, frame(spark, LEDGER, txns))
     ranked = sorted(rows_of(scores.select("anomaly_score", "txn_id", "main_reason", "is_flagged")))
-    assert {row[1:3] for row in ranked[-3:]} == {(kind, kind) for kind in ("amount", "timing", "plan")}
+    planted = {(kind, kind) for kind in ("amount", "timing", "plan")}
+    assert {row[1:3] for row in ranked[-3:]} == planted
     assert ranked[-1][3] and not any(row[3] for row in ranked[:-3])
 
 

@@ -1,8 +1,10 @@
 """The command line."""
 
 import inspect
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +27,11 @@ def test_every_job_is_a_command_with_a_summary():
         assert inspect.getdoc(job)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())
+
+
 def test_the_run_date_defaults_to_today():
     assert build_parser().parse_args(["inactive_plans", "somewhere"]).run_date == date.today()
 

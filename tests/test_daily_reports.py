@@ -44,14 +44,14 @@ def write_counts(output: Path) -> list[int]:
         (CUSTOMERS, lambda rows: arrow_table(CUSTOMERS, [(None,)]), "customer_id is null"),
     ],
 )
-def test_bad_sources_are_refused_before_any_write(daily, data_dir, output, table, damage, complaint):
+def test_bad_sources_are_refused_before_writing(daily, data_dir, output, table, damage, complaint):
     pq.write_table(damage(arrow_table(table, TABLES[table])), table.path(data_dir))
     with pytest.raises(InvalidSource, match=complaint):
         daily.publish(data_dir, RUN_DATE)
     assert not output.exists()
 
 
-def test_a_stopped_run_shows_nothing_and_resumes(spark, daily, data_dir, output, stop_before_commit):
+def test_a_stopped_run_is_hidden_and_resumes(spark, daily, data_dir, output, stop_before_commit):
     stop_before_commit("inactive_plans")
     with pytest.raises(Stopped):
         daily.publish(data_dir, RUN_DATE)
@@ -77,7 +77,8 @@ def test_a_rerun_replaces_only_its_date_and_all_at_once(daily, data_dir, stop_be
     next_day = date(2025, 3, 2)
 
     def customers_reported() -> list[int]:
-        return [daily.report("customer_lifetime_value", day).count() for day in (RUN_DATE, next_day)]
+        days = (RUN_DATE, next_day)
+        return [daily.report("customer_lifetime_value", day).count() for day in days]
 
     daily.publish(data_dir, RUN_DATE)
     daily.publish(data_dir, next_day)

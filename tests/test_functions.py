@@ -48,7 +48,8 @@ def test_annualised_profit_on_and_beside_half_cents(spark):
         (125 * months * odd + nudge, months)
         for months, odd, nudge in product([1, 7, 24, 661, 24289], [1, 3, 10**15 + 1], [-1, 0, 1])
     ]
-    rows = from_rows(spark, [(Decimal(a), b) for a, b in cases], "minor decimal(32,0), months bigint")
+    schema = "minor decimal(32,0), months bigint"
+    rows = from_rows(spark, [(Decimal(minor), months) for minor, months in cases], schema)
     profits = rows_of(rows.select(money.annualised_profit(F.col("minor"), F.col("months"))))
     expected = [half_away_from_zero(Fraction(12 * a, 100_000 * b), 2) for a, b in cases]
     assert [Fraction(profit) for (profit,) in profits] == expected

@@ -33,7 +33,9 @@ def test_the_alert_backfill_completes_only_missing_dates(spark, odd_dir, tmp_pat
 
     plans, txns = read_tables(spark, odd_dir, PLANS, LEDGER)
     back_then = inactive_plans(
-        plans.filter("created_at < '2024-03-01'"), txns.filter("txn_at < '2024-03-01'"), date(2024, 3, 1)
+        plans.filter("created_at < '2024-03-01'"),
+        txns.filter("txn_at < '2024-03-01'"),
+        date(2024, 3, 1),
     )
     stored = PartitionedTable(spark, f"{tmp_path}/inactivity_backfill", "run_date").read()
     on_that_day = stored.filter("run_date = '2024-03-01'").drop("run_date")

@@ -1,17 +1,25 @@
 """What the ledger jobs store: merged changes, restated months, imports and quarantines."""
 
+import os
 from datetime import date
 
 import pytest
 
 from stashlens.customers.value_history import owner_deposit_totals
-from stashlens.ledger.imports import ImportedLedger, LoadedBatch
+from stashlens.ledger.imports import ImportedLedger, LoadedBatch, run_txn_import_load
 from stashlens.ledger.journal import ChangeJournal, MergedLedger
 from stashlens.ledger.merging import monthly_figures, restated_months
 from stashlens.ledger.validation import ValidatedLedger, validate_ledger
-from stashlens.sources.tables import IMPORT_LINES, LEDGER, SNAPSHOT, TXN_CHANGES, read_tables
+from stashlens.sources.tables import (
+    IMPORT_LINES,
+    LEDGER,
+    SNAPSHOT,
+    TXN_CHANGES,
+    InvalidSource,
+    read_tables,
+)
 from tests.example import RUN_DATE
-from tests.support import Stopped, at, frame, in_any_order
+from tests.support import Stopped, at, frame, in_any_order, write_tables
 
 JANUARY, FEBRUARY, MARCH = at("2024-01-10"), at("2024-02-10"), at("2024-03-10")
 SNAPSHOT_ROWS = [("a", 1, 1, 100, JANUARY), ("b", 1, 1, 200, FEBRUARY), ("c", 2, 2, 300, MARCH)]
@@ -63,7 +71,8 @@ def test_totals_follow_a_reassigned_inflow_once(journal, changes, tmp_path):
 
 def test_only_restated_months_are_written(journal, changes, tmp_path):
     figures = monthly_figures(journal, f"{tmp_path}/figures", RUN_DATE)
-    figures.apply(changes((1, "update", "a", 1, 1, 100, FEBRUARY), (2, "update", "c", 7, 7, 300, MARCH)))
+    redated, reassigned = ("a", 1, 1, 100, FEBRUARY), ("c", 7, 7, 300, MARCH)
+    figures.apply(changes((1, "update", *redated), (2, "update", *reassigned)))
     written = [row[0] for row in in_any_order(figures.table.last_upsert())]
     assert written == [date(2024, 1, 1), date(2024, 2, 1)]
 
@@ -74,7 +83,9 @@ def test_only_restated_months_are_written(journal, changes, tmp_path):
 def test_a_load_quarantines_lines_with_their_reason(spark, lines, tmp_path):
     batch = LoadedBatch(spark, str(tmp_path))
     # The last two lines are damaged on purpose.
-    batch.publish(lines("txn_id,plan_id", " X , 01,,-5,2024-01-10\r", "y,1.5,,,", "z,,,,2023-02-29"))
+    batch.publish(
+        lines("txn_id,plan_id", " X , 01,,-5,2024-01-10\r", "y,1.5,,,", "z,,,,2023-02-29")
+    )
     assert in_any_order(batch.loaded()) == [(1, "X", 1, None, -5, JANUARY)]
     assert in_any_order(batch.quarantine()) == [
         (0, "f.csv", "txn_id,plan_id", "header"),
@@ -113,3 +124,23 @@ def test_validation_parts_the_ledger_without_altering_a_row(spark, odd_dir, tmp_
     assert quarantine.filter("outcome = 'accepted'").isEmpty()
     months = {f"txn_month={row[0]}" for row in in_any_order(accepted.select("txn_month"))}
     assert {path.name for path in tmp_path.glob("*/area=accepted/*")} == months
+
+
+def test_raw_batch_files_are_numbered_in_order_of_receipt(spark, tmp_path):
+    files = {"z.csv": "a,1,1,1,\r\n\nb,,,,", "m.csv": "c,,,,\n"}
+    for received, (name, text) in enumerate(files.items()):
+        (tmp_path / name).write_bytes(text.encode())
+        os.utime(tmp_path / name, (received, received))
+    outcomes = run_txn_import_load(spark, str(tmp_path), files=f"{tmp_path}/*.csv")
+    assert [row[:3] for row in in_any_order(outcomes)] == [
+        (1, "loaded", "a"),
+        (2, "blank", None),
+        (3, "loaded", "b"),
+        (4, "loaded", "c"),
+    ]
+
+
+def test_a_journal_refuses_a_different_snapshot(spark, tmp_path):
+    ChangeJournal.open(spark, write_tables(tmp_path, {LEDGER: SNAPSHOT_ROWS}), f"{tmp_path}/job")
+    with pytest.raises(InvalidSource, match="rewritten"):
+        ChangeJournal.open(spark, write_tables(tmp_path, {LEDGER: []}), f"{tmp_path}/job")

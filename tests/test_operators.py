@@ -26,7 +26,12 @@ def skewed(spark):
     draw = random.Random(0)
     keys = draw.choices([1, None, *range(2, 302)], [200, 100, *[1] * 300], k=ROWS)
     rows = [
-        (key, draw.choice([5, 5, 5, None, draw.randrange(9)]), f'é"{n}', draw.choice([None, n % 97]))
+        (
+            key,
+            draw.choice([5, 5, 5, None, draw.randrange(9)]),
+            f'é"{n}',
+            draw.choice([None, n % 97]),
+        )
         for n, key in enumerate(keys)
     ]
     return from_rows(spark, rows, "key bigint, time int, id string, value bigint")
@@ -55,11 +60,11 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("by", [["key"], ["key", "time"], ["id"], []])
 def test_ordered_groups_equal_plain_windows(skewed, by):
-    value = F.col("value")
+    value, filled = F.col("value"), F.zeroifnull("value")
     window = Window.partitionBy(*by).orderBy("time", "id")
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     both_ways = {
-        "so_far": (ordered.running_sum(F.zeroifnull(value)), F.sum(F.zeroifnull(value)).over(window)),
+        "so_far": (ordered.running_sum(filled), F.sum(filled).over(window)),
         "highest": (ordered.running_max(value), F.max(value).over(window)),
         "lowest": (ordered.running_min(value), F.min(value).over(window)),
         "total": (ordered.group_sum(value), F.sum(value).over(whole)),

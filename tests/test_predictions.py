@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stashlens.functions.dates import month_starts
 from stashlens.models import cross_sell, dormancy, forecast, next_year
 from stashlens.models.store import StoredModel
+from stashlens.plans.inactivity import run_active_plans
 from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, read_tables
-from tests.support import at, frame, in_any_order, sample_dir, sql_result
+from tests.support import at, frame, in_any_order, rows_of, sample_dir, sql_result
 
 CUTOFF = date(2024, 3, 1)
 INFLOWS = """
@@ -37,7 +38,8 @@ def area_under_roc(score: np.ndarray, outcome: np.ndarray) -> float:
 
 def test_dormancy_risk_beats_a_constant_and_recency(spark, data_dir, tmp_path):
     truth = """
-        SELECT plan_id, min(age) FILTER (age > 0) AS idle, count(*) FILTER (age BETWEEN -364 AND 0) = 0
+        SELECT plan_id, min(age) FILTER (age > 0) AS idle,
+               count(*) FILTER (age BETWEEN -364 AND 0) = 0
         FROM inflows JOIN account_plans USING (plan_id)
         WHERE 1 IN (is_savings, is_investment) GROUP BY plan_id HAVING idle <= 365
     """
@@ -56,6 +58,21 @@ def test_dormancy_risk_beats_a_constant_and_recency(spark, data_dir, tmp_path):
     assert rescored == pytest.approx(risk)
 
 
+def test_the_watchlist_scores_like_the_stored_model(spark, odd_dir, tmp_path):
+    tested = dormancy.run_dormancy_risk_model(spark, odd_dir, output_dir=str(tmp_path))
+    on_active_plans = tested.join(run_active_plans(spark, odd_dir), "plan_id", "left_semi")
+    expected = dict(rows_of(on_active_plans.select("plan_id", "risk")))
+    for model_dir in (None, f"{tmp_path}/dormancy_risk_model"):
+        watchlist = dormancy.run_dormancy_watchlist(
+            spark, odd_dir, run_date=CUTOFF, model_dir=model_dir
+        )
+        ids, _, _, risks, balances, at_risk = zip(*rows_of(watchlist), strict=True)
+        assert dict(zip(ids, risks, strict=True)) == pytest.approx(expected)
+        assert list(at_risk) == sorted(at_risk, reverse=True)
+        exposed = np.array(balances, dtype=float).clip(0) * risks
+        assert np.array(at_risk, dtype=float) == pytest.approx(exposed, rel=1e-9, abs=0.01)
+
+
 def test_cross_sell_propensity_beats_recency(spark, data_dir):
     truth = """
         SELECT customer_id, min(age) FILTER (age > 0),
@@ -117,7 +134,8 @@ def test_nothing_from_the_cutoff_on_affects_a_score(spark, odd_dir, fit, score,
 def test_a_model_without_any_history_is_undecided(spark):
     plans = frame(spark, PLANS, [(1, 1, 1, 0)])
     txns = frame(spark, LEDGER, [("a", 1, 1, 100, "2024-02-01")])
-    ((plan_id, risk, went_dormant),) = in_any_order(dormancy.dormancy_risk_model(plans, txns, CUTOFF).scores)
+    scores = dormancy.dormancy_risk_model(plans, txns, CUTOFF).scores
+    ((plan_id, risk, went_dormant),) = rows_of(scores)
     assert (plan_id, risk, went_dormant) == (1, pytest.approx(0.5), True)
 
 

@@ -135,7 +135,8 @@ class TestLifetimeValue:
     def test_no_join_time_means_no_value(self, tables):
         customers, _, txns = tables
         customers = edit(customers, "customer_id = 1", joined_at="NULL")
-        assert (1, "Ada Obi", None, 3, 0) in rows_of(customer_lifetime_value(customers, txns, RUN_DATE))
+        report = customer_lifetime_value(customers, txns, RUN_DATE)
+        assert (1, "Ada Obi", None, 3, 0) in rows_of(report)
 
     def test_margin_and_horizon(self, tables):
         customers, _, txns = tables

@@ -15,12 +15,12 @@ from tests.support import at, in_any_order, rows_of, sample_dir, sql_result, wri
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """More owners and amounts in one year than any of the sketches can hold exactly."""
-    draw, plan_count = random.Random(0), 150_000
+    draw, plan_count, start = random.Random(0), 150_000, at("2024-01-01")
     plans = [(plan, plan, draw.randrange(2), draw.randrange(2)) for plan in range(plan_count)]
     payers = [0] * 60_000 + [1] * 1_200 + [2] * 500 + list(range(3, 170_000))
     draw.shuffle(payers)
     txns = [
-        (str(n), n % plan_count, payer, draw.randrange(1, 10**9), at("2024-01-01") + timedelta(n % 90))
+        (str(n), n % plan_count, payer, draw.randrange(1, 10**9), start + timedelta(n % 90))
         for n, payer in enumerate(payers)
     ]
     return write_tables(tmp_path_factory.mktemp("crowded"), {PLANS: plans, LEDGER: txns})
@@ -82,7 +82,8 @@ def test_heavy_owners(spark, data_dir):
     for year, owner, count, year_rows in rows_of(sql_result(exact, data_dir)):
         if (year, owner) in found:
             assert count >= 0.0025 * year_rows
-            assert found.pop((year, owner)) == (pytest.approx(count, abs=0.0025 * year_rows), year_rows)
+            close_enough = pytest.approx(count, abs=0.0025 * year_rows)
+            assert found.pop((year, owner)) == (close_enough, year_rows)
         else:
             assert count < 0.005 * year_rows
     assert not found
@@ -99,7 +100,8 @@ def test_product_overlap(spark, data_dir):
         )
         WHERE s OR i GROUP BY y
     """
-    for found, true in side_by_side(sketches.run_approx_product_overlap(spark, data_dir), exact, data_dir):
+    estimates = sketches.run_approx_product_overlap(spark, data_dir)
+    for found, true in side_by_side(estimates, exact, data_dir):
         assert found[0] == true[0]
         assert found[1:] == pytest.approx(true[1:], abs=max(2, 0.03 * true[4]))
         assert 0 <= found[3] == min(found[1:])

@@ -32,8 +32,8 @@ def test_conform_names_every_problem(spark):
 def test_delimited_text_reads_back_unchanged(spark, tmp_path):
     # Names made up to trouble a text format.
     names = [None, " ", "  padded  ", "a,b", '"', '""', 'say "hi",', "\\", '\\"', "x\\", "#first"]
-    names += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\t", "Zoë", "Zoë", "😀", "﻿mark", "null"]
-    names += ["a\x00b", " ", "n" * 100_000]
+    names += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "\t", "Zoë", "Zoe\u0308", "😀"]
+    names += ["\ufeffmark", "null", "a\x00b", "\u2028", "n" * 100_000]
     time = at("2024-03-10 02:30:00.000001")
     rows = [(name, Decimal(number - 5) / 100, time) for number, name in enumerate(names)]
     written = from_rows(spark, rows, "name string, amount decimal(38,2), time timestamp_ntz")

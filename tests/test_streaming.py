@@ -78,4 +78,5 @@ def test_a_deposit_waits_for_its_plan(after_delivery, tmp_path):
     opened, week_later = at("2025-03-05 12:00"), at("2025-03-12 12:00")
     assert funding(TXN_CHANGES, (1, "insert", week_later, "a", 5, 7, 100)) == []
     assert funding(PLAN_CHANGES, (1, "insert", opened, 5)) == [(1, 5, opened, week_later, 1)]
-    assert funding(TXN_CHANGES, (2, "update", opened, "a", 5, 7, 100)) == [(1, 5, opened, opened, 1)]
+    same_transaction = (2, "update", opened, "a", 5, 7, 100)
+    assert funding(TXN_CHANGES, same_transaction) == [(1, 5, opened, opened, 1)]
