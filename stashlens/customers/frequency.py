@@ -19,6 +19,11 @@ def per_month(count: str = "txn_count", months: str = "active_months") -> Column
     return guarded_divide(F.col(count), F.col(months), places=6).cast("decimal(25,6)")
 
 
+def standard_tier(count: str = "txn_count", months: str = "active_months") -> Column:
+    """The tier of a count per month under the usual limits, where the rate itself is not shown."""
+    return rules.frequency_tier(F.when(F.col(months) > 0, F.col(count) / F.col(months)))
+
+
 def owner_activity(txns: DataFrame) -> DataFrame:
     """The ledger reduced to one row per owner. Spark computes only the columns that are used."""
     return totals_with_months(

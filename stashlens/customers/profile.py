@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.customers.frequency import owner_activity, per_month
+from stashlens.customers.frequency import owner_activity, standard_tier
 from stashlens.customers.holdings import funded_counts
 from stashlens.customers.value import estimated_clv
 from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
@@ -40,7 +40,7 @@ def customer_profile(
             "customer_id",
             *(F.zeroifnull(name).alias(name) for name in counts),
             to_major_units(F.zeroifnull("deposits_minor")).alias("total_deposits"),
-            rules.frequency_tier(per_month()).alias("frequency_category"),
+            standard_tier().alias("frequency_category"),
             estimated_clv(run_date),
         )
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.customers.frequency import owner_activity, per_month
+from stashlens.customers.frequency import owner_activity, standard_tier
 from stashlens.customers.value import tenure_months
 from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
@@ -13,9 +13,13 @@ from stashlens.functions.dates import as_of_date
 from stashlens.operators.months import totals_with_months
 from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
 
-# The column that each definition of a rate counts, and the column that it divides by.
-ROW_BASES = {"all": "txn_count", "inflows": "inflow_count"}
-ACTIVE_MONTHS = {"all": "active_months", "inflows": "inflow_months"}
+# Each definition of a rate by its row and month basis: what it counts, and what it divides by.
+RATE_DEFINITIONS = {
+    ("all", "active"): ("txn_count", "active_months"),
+    ("all", "tenure"): ("txn_count", "tenure"),
+    ("inflows", "active"): ("inflow_count", "inflow_months"),
+    ("inflows", "tenure"): ("inflow_count", "tenure"),
+}
 
 
 def frequency_rule_comparison(
@@ -26,17 +30,16 @@ def frequency_rule_comparison(
         F.struct(
             F.lit(row_basis).alias("row_basis"),
             F.lit(month_basis).alias("month_basis"),
-            rules.frequency_tier(per_month(count, months)).alias("frequency_category"),
+            standard_tier(count, months).alias("frequency_category"),
         )
-        for row_basis, count in ROW_BASES.items()
-        for month_basis, months in (("active", ACTIVE_MONTHS[row_basis]), ("tenure", "tenure"))
+        for (row_basis, month_basis), (count, months) in RATE_DEFINITIONS.items()
     ]
     has_moved = F.col("frequency_category") != F.col("standard")
     return (
         as_owners(customers)
         .withColumn("tenure", tenure_months(run_date))
         .join(owner_activity(txns), "owner_id", "left")
-        .withColumn("standard", rules.frequency_tier(per_month()))
+        .withColumn("standard", standard_tier())
         .select("standard", F.inline(F.array(*definitions)))
         .groupBy("row_basis", "month_basis", "frequency_category")
         .agg(F.count("*").alias("customer_count"), F.count_if(has_moved).alias("moved_count"))
@@ -52,7 +55,7 @@ def frequency_tier_migration(
         totals_with_months(
             dated, ["owner_id", "year"], {"txn_count": F.count("*")}, {"active_months": F.lit(True)}
         )
-        .withColumn("tier", rules.frequency_tier(per_month()))
+        .withColumn("tier", standard_tier())
         .join(as_owners(customers), "owner_id", "left_semi")
     )
     year, tier, idle = F.col("year"), F.col("tier"), F.lit(rules.NO_ACTIVITY)

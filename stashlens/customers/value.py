@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.customers.deposits import inflow_totals
-from stashlens.customers.frequency import owner_activity, per_month
+from stashlens.customers.frequency import owner_activity, standard_tier
 from stashlens.defaults import HORIZON_MONTHS, MARGIN, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import complete_months, midnight
@@ -109,7 +109,7 @@ def clv_by_frequency_tier(
     """Total, exact median and exact 90th percentile of value per tier and year of joining."""
     groups = ["frequency_category", "join_year"]
     valued = customers.join(as_customers(owner_activity(txns)), "customer_id", "left").select(
-        rules.frequency_tier(per_month()).alias("frequency_category"),
+        standard_tier().alias("frequency_category"),
         F.year("joined_at").alias("join_year"),
         estimated_clv(run_date),
     )

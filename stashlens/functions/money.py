@@ -38,16 +38,22 @@ def to_major_units(minor: Column, minor_per_major: int = MINOR_PER_MAJOR) -> Col
 
 
 def guarded_divide(dividend: Column, divisor: Column, places: int) -> Column:
-    """Divide exactly and round ties away from zero; 0 without a dividend or a positive divisor.
+    """Divide by a whole number and round ties away from zero; 0 unless the divisor is positive.
 
     Spark rounds a decimal quotient to its own scale first, which can turn a near tie into a tie.
-    Taking the remainder off beforehand leaves a division with nothing to round.
+    Adding half the divisor and dividing in whole numbers rounds only once.
     """
+    divisor = F.when(divisor > 0, divisor)
     shifted = F.abs(dividend * F.lit(Decimal(2 * 10**places))) + divisor
-    doubled = divisor * F.lit(Decimal(2))
-    size = ((shifted - shifted % doubled) / doubled).cast(MINOR_TOTAL)
+    size = _whole_quotient(shifted, divisor * F.lit(Decimal(2)))
     quotient = size * F.when(dividend < 0, -1).otherwise(1) * F.lit(Decimal(1).scaleb(-places))
-    return F.zeroifnull(F.when(divisor > 0, quotient)).cast(f"decimal(38,{places})")
+    return F.zeroifnull(quotient).cast(f"decimal(38,{places})")
+
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Decimal division is slow, so it is left to the values that do not fit in 64 bits."""
+    quick = F.call_function("div", dividend.try_cast("bigint"), divisor.try_cast("bigint"))
+    return F.coalesce(quick, ((dividend - dividend % divisor) / divisor).cast(MINOR_TOTAL))
 
 
 def annualised_profit(
