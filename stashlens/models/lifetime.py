@@ -1,6 +1,6 @@
 """Lifetime value that allows for customers who have stopped saving without saying so."""
 
-import logging
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -11,11 +11,10 @@ from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import closing_month, midnight, month_number, shift_month
 from stashlens.functions.money import exact_sum, to_major_units
-from stashlens.models.dropout import PATTERN, fit_dropout_model
+from stashlens.models.dropout import PATTERN, DropoutModel, fit_dropout_model
+from stashlens.models.store import store_parameters
 from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
-from stashlens.workspace import materialize
-
-logger = logging.getLogger(__name__)
+from stashlens.workspace import job_folder, materialize
 
 # The model looks back this far, so a stray date decades ago does not pose as a first deposit.
 HISTORY_MONTHS = 120
@@ -42,63 +41,80 @@ def saving_records(customers: DataFrame, txns: DataFrame, run_date: date) -> Dat
     )
 
 
-def expected_monthly_deposits(records: DataFrame) -> Column:
+@dataclass(frozen=True)
+class AmountModel:
     """A customer's mean amount per active month, drawn towards the typical customer's.
 
-    The pull is learned from how much amounts vary within customers as against between them, and
-    fades as a customer's own months add up.
+    The typical amount counts as ``prior_months`` of the customer's own, so its pull fades as their
+    months add up. That weight is how much amounts vary within customers as against between them.
     """
-    months = F.col("repeats") + 1
-    estimates = records.agg(
-        F.avg("log_mean"),
-        F.var_pop("log_mean"),
-        F.try_divide(F.sum("log_scatter"), F.sum("repeats")),
-        F.avg(1 / months),
-    ).first()
-    typical, spread, within, noise_share = (value or 0.0 for value in estimates)
-    between = max(spread - within * noise_share, 1e-6)
-    trust = months / (months + within / between)
-    return F.exp(trust * F.col("log_mean") + (1 - trust) * typical)
-
-
-def probabilistic_lifetime_value(
-    customers: DataFrame,
-    txns: DataFrame,
-    run_date: date,
-    margin: Decimal = MARGIN,
-    discount: float = MONTHLY_DISCOUNT,
-    horizon_months: int = LIFETIME_MONTHS,
-) -> DataFrame:
-    """Every customer's chance of still saving, expected activity and expected discounted profit.
 
-    A customer who has never deposited has not started saving, and gets 0 throughout.
-    """
-    records = materialize(saving_records(customers, txns, run_date))
-    patterns = materialize(records.groupBy(*PATTERN).agg(F.count("*").alias("customers")))
-    model = fit_dropout_model(patterns, HISTORY_MONTHS)
-    logger.info("Fitted %s", model)
-    amount = expected_monthly_deposits(records)
-    figures = {
-        "active_months": F.col("repeats") + 1,
-        "still_saving": F.col("still_saving"),
-        "expected_active_months_next_year": model.future_deposit_months(12, discount=1.0),
-        "expected_monthly_deposits": amount,
-        "expected_discounted_profit": (
-            float(margin) * amount * model.future_deposit_months(horizon_months, discount)
-        ),
-    }
-    # The history allows fewer than 300,000 patterns, however many customers there are.
-    posterior = F.broadcast(model.posterior(patterns))
-    valued = records.join(posterior, list(PATTERN)).withColumns(figures)
-    return customers.join(valued, "customer_id", "left").select(
-        "customer_id", *(F.zeroifnull(name).alias(name) for name in figures)
-    )
+    typical_log_amount: float
+    prior_months: float
+
+    @classmethod
+    def fit(cls, records: DataFrame) -> "AmountModel":
+        estimates = records.agg(
+            F.avg("log_mean"),
+            F.var_pop("log_mean"),
+            F.try_divide(F.sum("log_scatter"), F.sum("repeats")),
+            F.avg(1 / (F.col("repeats") + 1)),
+        ).first()
+        typical, spread, within, noise_share = (value or 0.0 for value in estimates)
+        return cls(typical, within / max(spread - within * noise_share, 1e-6))
+
+    def expected_amount(self) -> Column:
+        months = F.col("repeats") + 1
+        trust = months / (months + self.prior_months)
+        return F.exp(trust * F.col("log_mean") + (1 - trust) * self.typical_log_amount)
+
+
+@dataclass(frozen=True)
+class LifetimeModel:
+    """When customers deposit and leave, and how much they deposit."""
+
+    dropout: DropoutModel
+    amounts: AmountModel
+
+    @classmethod
+    def fit(cls, records: DataFrame) -> "LifetimeModel":
+        patterns = materialize(records.groupBy(*PATTERN).agg(F.count("*").alias("customers")))
+        return cls(fit_dropout_model(patterns, HISTORY_MONTHS), AmountModel.fit(records))
+
+    def value(
+        self,
+        customers: DataFrame,
+        records: DataFrame,
+        margin: Decimal = MARGIN,
+        discount: float = MONTHLY_DISCOUNT,
+        horizon_months: int = LIFETIME_MONTHS,
+    ) -> DataFrame:
+        """Every customer's chance of still saving, expected activity and discounted profit.
+
+        A customer without ``saving_records`` has not started saving, and gets 0 throughout.
+        """
+        amount = self.amounts.expected_amount()
+        months_ahead = self.dropout.future_deposit_months(horizon_months, discount)
+        figures = {
+            "active_months": F.col("repeats") + 1,
+            "still_saving": F.col("still_saving"),
+            "expected_active_months_next_year": self.dropout.future_deposit_months(12, discount=1),
+            "expected_monthly_deposits": amount,
+            "expected_discounted_profit": float(margin) * amount * months_ahead,
+        }
+        # The history allows about 300,000 patterns at most, however many customers there are.
+        posterior = F.broadcast(self.dropout.posterior(records.select(*PATTERN).distinct()))
+        valued = records.join(posterior, list(PATTERN)).withColumns(figures)
+        return customers.join(valued, "customer_id", "left").select(
+            "customer_id", *(F.zeroifnull(name).alias(name) for name in figures)
+        )
 
 
 def run_probabilistic_lifetime_value(
     spark: SparkSession,
     data_dir: str,
     *,
+    output_dir: str | None = None,
     run_date: date = SNAPSHOT_DATE,
     margin: Decimal = MARGIN,
     discount: float = MONTHLY_DISCOUNT,
@@ -106,4 +122,7 @@ def run_probabilistic_lifetime_value(
 ) -> DataFrame:
     """Estimate which customers are still saving, and the profit that each has yet to bring."""
     customers, txns = read_tables(spark, data_dir, CUSTOMERS, LEDGER)
-    return probabilistic_lifetime_value(customers, txns, run_date, margin, discount, horizon_months)
+    records = materialize(saving_records(customers, txns, run_date))
+    model = LifetimeModel.fit(records)
+    store_parameters(spark, job_folder(spark, output_dir, "probabilistic_lifetime_value"), model)
+    return model.value(customers, records, margin, discount, horizon_months)

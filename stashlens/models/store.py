@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -36,3 +37,12 @@ class StoredModel:
 
     def _measures_file(self, folder: str) -> Location:
         return Location(self._output.spark, f"{folder}/measures.json")
+
+
+def store_parameters(spark: SparkSession, path: str, model: object) -> None:
+    """Publish a model that is a dataclass of numbers as ``parameters.json``."""
+    text = json.dumps(asdict(model), indent=2)
+    stored_at = Output(spark, path).publish(
+        lambda folder: Location(spark, f"{folder}/parameters.json").create_text(text)
+    )
+    logger.info("Stored %s at %s", model, stored_at)

@@ -13,7 +13,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys form a blocked Bloom filter: each sets three bits in one 64-bit word. It turns
     away over 95% of other rows for up to 16 million keys, and fewer as it fills beyond that.
     """
-    digest = F.xxhash64(key)
+    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     word = digest.bitwiseAND(_FILTER_WORDS - 1)
     one = F.lit(1).cast("bigint")
     first, second, third = (

@@ -16,7 +16,7 @@ from stashlens.functions.dates import (
     month_starts,
 )
 from stashlens.operators.changes import apply_changes
-from stashlens.plans.inactivity import active_plans, idle_since, inactive_plans
+from stashlens.plans.inactivity import active_plans, idle_since, plan_inactivity
 from stashlens.sources.published import KeyedTable, PartitionedTable
 from stashlens.sources.tables import LEDGER, PLAN_CHANGES, PLANS, TXN_CHANGES, read_tables
 from stashlens.workspace import job_folder
@@ -89,7 +89,7 @@ class AlertRegister:
         return self._table.read()
 
     def record(self, inactive: DataFrame, run_date: date) -> None:
-        """Open, continue and resolve alerts to match one run's ``inactive_plans``.
+        """Open, continue and resolve alerts to match the inactive plans of one run.
 
         Recording the latest run date again corrects that run instead of counting as a new one.
         """
@@ -153,9 +153,13 @@ def run_inactivity_alert_refresh(
         spark, data_dir, PLANS, LEDGER, PLAN_CHANGES, TXN_CHANGES
     )
     register = AlertRegister(spark, job_folder(spark, output_dir, "inactivity_alert_refresh"))
+
+    def record_run(plans: DataFrame, txns: DataFrame, day: date) -> None:
+        aged = plan_inactivity(plans, txns, day)
+        register.record(aged.filter(F.col("inactivity_days") > idle_days), day)
+
     if register.last_run_date() is None:
-        register.record(inactive_plans(plans, txns, snapshot_date, idle_days), snapshot_date)
+        record_run(plans, txns, snapshot_date)
     plans_now = apply_changes(plans, plan_changes, "plan_id")
-    txns_now = apply_changes(txns, txn_changes, "txn_id")
-    register.record(inactive_plans(plans_now, txns_now, run_date, idle_days), run_date)
+    record_run(plans_now, apply_changes(txns, txn_changes, "txn_id"), run_date)
     return register.read().filter(F.col("run_date") == as_of_date(run_date)).drop("run_date")

@@ -68,14 +68,14 @@ class DailyReports:
 
     def manifest(self, run_date: date) -> DataFrame:
         """Each stored report's row count and control total."""
-        return _on(self._manifest.read(), run_date)
+        return self._manifest.read_partition(run_date)
 
     def report(self, name: str, run_date: date) -> DataFrame:
         """One report of a run that completed."""
         versions = self._manifest.head().marks.get(run_date.isoformat())
         if versions is None:
             raise FileNotFoundError(f"No run has completed for {run_date}.")
-        return _on(self._tables[name].read(versions[name]), run_date).drop("run_date")
+        return self._tables[name].read_partition(run_date, versions[name]).drop("run_date")
 
     def _attempt(self, data_dir: str, run_date: date) -> str:
         """A name that stays the same until this run completes or its sources change."""
@@ -84,7 +84,8 @@ class DailyReports:
         return hashlib.sha256(repr((data_dir, stamps, completed)).encode()).hexdigest()[:16]
 
     def _control_totals(self, name: str, run_date: date) -> DataFrame:
-        return _on(self._tables[name].read(), run_date).agg(
+        stored = self._tables[name].read_partition(run_date)
+        return stored.agg(
             F.lit(name).alias("report_name"),
             as_of_date(run_date).alias("run_date"),
             F.count("*").alias("row_count"),
@@ -92,10 +93,6 @@ class DailyReports:
         )
 
 
-def _on(rows: DataFrame, run_date: date) -> DataFrame:
-    return rows.filter(F.col("run_date") == as_of_date(run_date))
-
-
 def run_daily_report_run(
     spark: SparkSession,
     data_dir: str,

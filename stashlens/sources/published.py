@@ -39,6 +39,9 @@ class Commit:
     schema: dict | None = None
     partitions: dict[str, str | None] = field(default_factory=dict)
 
+    def row_type(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Output:
     """A versioned folder for anything that Spark can write: a table, an export or a model."""
@@ -50,9 +53,13 @@ class Output:
 
     def head(self) -> Commit:
         """The latest commit; version 0 before anything is published."""
-        version = self._head.version
-        while self._commit_file(version + 1).exists():
-            version += 1
+        # Versions have no gaps, so growing and shrinking strides find the last in few look-ups.
+        version, stride = self._head.version, 1
+        while stride:
+            if self._commit_file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version != self._head.version:
             self._head = self.commit_at(version)
         return self._head
@@ -81,7 +88,9 @@ class Output:
         writes = (name for name in names if name.startswith(f"{_WRITE_ID}="))
         return [f"{self.path}/{name}" for name in writes if name not in in_use]
 
-    def _published(self) -> Commit:
+    def _published(self, version: int | None = None) -> Commit:
+        if version is not None:
+            return self.commit_at(version)
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been published at {self.path}.")
         return self._head
@@ -109,11 +118,11 @@ class _ParquetOutput(Output):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one."""
-        commit = self._published() if version is None else self.commit_at(version)
-        return self._rows(commit).select(*StructType.fromJson(commit.schema).names)
+        commit = self._published(version)
+        return self._rows(commit).select(*commit.row_type().names)
 
     def _rows(self, commit: Commit) -> DataFrame:
-        return self._scan(commit.folders, StructType.fromJson(commit.schema))
+        return self._scan(commit.folders, commit.row_type())
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         schema = StructType(list(schema.fields)).add(_WRITE_ID, "string")
@@ -160,7 +169,7 @@ class Table(_ParquetOutput):
         seen = self.commit_at(version).folders if version else []
         if head.folders[: len(seen)] != seen:
             raise ValueError(f"{self.path} has been replaced since version {version}.")
-        schema = StructType.fromJson(head.schema)
+        schema = head.row_type()
         return self._scan(head.folders[len(seen) :], schema).select(*schema.names)
 
 
@@ -175,6 +184,14 @@ class PartitionedTable(_ParquetOutput):
         """Whether this partition has been published, even if without rows."""
         return str(value) in self.head().partitions
 
+    def read_partition(self, value: object, version: int | None = None) -> DataFrame:
+        """One partition of the latest or an earlier version, without listing any other."""
+        commit = self._published(version)
+        if str(value) not in commit.partitions:
+            raise FileNotFoundError(f"{self.path} has no {self.column} {value}.")
+        folder, schema = commit.partitions[str(value)], commit.row_type()
+        return self._scan([folder] if folder else [], schema).select(*schema.names)
+
     def replace_partition(self, rows: DataFrame, value: object, marks: Marks | None = None) -> None:
         """Make ``rows`` one partition. Its files, taken by name, keep the order of the rows."""
         base, folder = self._begin()
@@ -235,7 +252,7 @@ class KeyedTable(_ParquetOutput):
         base, folder = self._begin()
         if not base.folders:
             rows = rows.filter(~removed)
-        columns = StructType.fromJson(base.schema)
+        columns = base.row_type()
         stored = (F.col(column.name).cast(column.dataType) for column in columns)
         self._write(rows.select(*stored, removed.alias(_REMOVED)), folder)
         self._commit(base, [*base.folders, folder], marks, schema=base.schema)
@@ -243,7 +260,7 @@ class KeyedTable(_ParquetOutput):
     def last_upsert(self) -> DataFrame:
         """The rows that the latest write was given, read back instead of computed again."""
         head = self._published()
-        return self._scan(head.folders[-1:], StructType.fromJson(head.schema)).drop(_WRITE_ID)
+        return self._scan(head.folders[-1:], head.row_type()).drop(_WRITE_ID)
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """The rows whose first key column is in ``wanted`` and a few more, for an exact join."""
@@ -252,7 +269,7 @@ class KeyedTable(_ParquetOutput):
     def _rows(
         self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+        schema = commit.row_type()
         base = narrow(self._scan(commit.folders[:1], schema).drop(_WRITE_ID))
         if len(commit.folders) <= 1:
             return base

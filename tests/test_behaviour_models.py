@@ -1,5 +1,6 @@
 """Clusters, the tier chain, the dropout model and anomaly scores."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -87,7 +88,7 @@ def test_a_tier_seen_only_in_the_last_month_stays_as_it_is(spark):
     assert tier_chain.tier_chain_lifetime_value(txns.limit(0), RUN_DATE).isEmpty()
 
 
-def test_lifetime_value_predicts_a_held_out_year_of_made_up_savers(spark):
+def test_lifetime_value_predicts_a_held_out_year_of_made_up_savers(spark, tmp_path):
     draw, months = random.Random(0), month_starts(date(2026, 2, 1), 48)
     txns, still_saving, future = [], [], []
     for owner in range(3000):
@@ -105,12 +106,15 @@ def test_lifetime_value_predicts_a_held_out_year_of_made_up_savers(spark):
         still_saving.append(last >= 35)
         future.append([amount for month, amount in paid.items() if month > 35])
 
-    customers = frame(spark, CUSTOMERS, [(owner,) for owner in range(3001)])
-    *savers, never_saved = in_any_order(
-        lifetime.probabilistic_lifetime_value(
-            customers, frame(spark, LEDGER, txns), RUN_DATE, discount=1.0, horizon_months=12
-        )
+    data_dir = write_tables(tmp_path, {CUSTOMERS: [(n,) for n in range(3001)], LEDGER: txns})
+    values = lifetime.run_probabilistic_lifetime_value(
+        spark, data_dir, output_dir=data_dir, discount=1.0, horizon_months=12
     )
+    (stored,) = tmp_path.rglob("parameters.json")
+    fitted = json.loads(stored.read_text())["dropout"]["deposit"]
+    assert (fitted["a"], fitted["b"]) == pytest.approx((3, 2), rel=0.15)
+
+    *savers, never_saved = in_any_order(values)
     _, _, chance, active_months, _, profit = np.array(savers).T
     true_profit = np.array([sum(amounts) for amounts in future]) / 100_000
     assert never_saved == (3000, 0, 0, 0, 0, 0)

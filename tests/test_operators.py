@@ -15,6 +15,7 @@ from stashlens.operators.prefilter import narrow_to
 from stashlens.operators.quantiles import distribution, quantile
 from stashlens.operators.skew import hot_keys, lookup
 from stashlens.sources.literals import from_rows
+from stashlens.workspace import materialize
 from tests.support import in_any_order, rows_of
 
 ROWS = 12_000
@@ -34,7 +35,7 @@ def skewed(spark):
         )
         for n, key in enumerate(keys)
     ]
-    return from_rows(spark, rows, "key bigint, time int, id string, value bigint")
+    return materialize(from_rows(spark, rows, "key bigint, time int, id string, value bigint"))
 
 
 @pytest.fixture
@@ -130,7 +131,7 @@ def test_quantiles_are_exact(skewed):
 
 
 def test_narrowing_keeps_all_wanted_rows_and_few_others(spark):
-    wanted = spark.range(0, 400_000, 4)
+    wanted = spark.range(0, 400_000, 4).select(F.col("id").cast("int"))
     kept = narrow_to(spark.range(400_000), wanted, "id")
     assert kept.filter("id % 4 = 0").count() == 100_000
     assert kept.filter("id % 4 != 0").count() < 300

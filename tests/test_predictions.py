@@ -131,6 +131,20 @@ def test_nothing_from_the_cutoff_on_affects_a_score(spark, odd_dir, fit, score,
     assert ((scores >= 0) & (scores < limit)).all()
 
 
+def test_plans_from_the_cutoff_on_affect_no_propensity(spark, odd_dir):
+    customers, plans, txns = read_tables(spark, odd_dir, *SNAPSHOT)
+
+    def propensities(plans):
+        scores = cross_sell.cross_sell_propensity(customers, plans, txns, CUTOFF).scores
+        return dict(rows_of(scores.select("customer_id", "propensity")))
+
+    with_all = propensities(plans)
+    with_earlier = propensities(plans.filter("created_at IS NULL OR created_at < '2024-03-01'"))
+    in_both = sorted(with_all.keys() & with_earlier.keys())
+    assert in_both
+    assert [with_all[key] for key in in_both] == pytest.approx([with_earlier[k] for k in in_both])
+
+
 def test_a_model_without_any_history_is_undecided(spark):
     plans = frame(spark, PLANS, [(1, 1, 1, 0)])
     txns = frame(spark, LEDGER, [("a", 1, 1, 100, "2024-02-01")])
