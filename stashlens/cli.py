@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stashlens.jobs import Job, all_jobs
@@ -31,6 +32,37 @@ def day(text: str) -> date:
 
 _CONVERTERS = {date: day, Decimal: decimal, float: float, int: int, str | None: str}
 
+_OPTION_HELP = {
+    "batches": "about how many batches to read the waiting files in",
+    "connections": "most database connections to hold at once",
+    "discount": "worth of a profit that comes one month later",
+    "factor": "times the usual amount above which a deposit is unusual",
+    "files": "path or glob of raw batch files to read instead of the table of lines",
+    "flag_score": "score from which a transaction is flagged",
+    "high": "monthly rate from which a customer is of high frequency",
+    "horizon_months": "months to look ahead",
+    "idle_days": "days without an inflow after which a plan is inactive",
+    "margin": "profit per unit deposited",
+    "medium": "monthly rate from which a customer is of medium frequency",
+    "min_inflows": "inflows that an owner needs before any is judged",
+    "min_investments": "funded investment plans needed",
+    "min_savings": "funded savings plans needed",
+    "minor_per_major": "minor currency units to the major unit",
+    "model_dir": "stored dormancy model to score with instead of fitting a new one",
+    "months": "how many months to rebuild",
+    "options_file": "JSON file of JDBC options, such as user and password",
+    "output_dir": "folder to store results in, and to resume from",
+    "period_days": "days to average over",
+    "places": "length of the list",
+    "run_date": "day of the run, as YYYY-MM-DD",
+    "segments": "number of segments to learn",
+    "share": "share of a year's transactions from which an owner is heavy",
+    "snapshot_date": "day at whose start the snapshot was taken",
+    "window_days": "length of the sliding window",
+    "within_days": "days after a deposit in which a withdrawal counts",
+    "within_seconds": "longest gap between a deposit and its repeat",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -52,7 +84,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{option.name.replace('_', '-')}",
             type=_CONVERTERS[option.annotation],
             default=date.today() if option.name == "run_date" else option.default,
-            help="default: %(default)s",
+            help=f"{_OPTION_HELP[option.name]} (default: %(default)s)",
         )
     result = parser.add_argument_group("result")
     result.add_argument("--save", metavar="FOLDER", help="write all rows in order to a new folder")
@@ -79,3 +111,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _deliver(arguments.job(build_session(), arguments.source, **options), arguments)
     except InvalidSource as error:
         parser.exit(1, f"stashlens: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(1, f"stashlens: {error.getMessage()}\n")

@@ -91,8 +91,13 @@ def _trend_forecasts(
 
 
 def run_monthly_inflow_forecast(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = SNAPSHOT_DATE,
+    horizon_months: int = HORIZON,
 ) -> DataFrame:
-    """Test the forecast on the last complete months, which it is not allowed to see."""
+    """Forecast deposit counts for the last complete months without seeing them, as a test."""
+    cutoff = shift_month(run_date, -horizon_months)
     plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
-    return monthly_inflow_forecast(plans, txns, shift_month(run_date, -horizon), horizon)
+    return monthly_inflow_forecast(plans, txns, cutoff, horizon_months)

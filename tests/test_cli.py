@@ -60,3 +60,9 @@ def test_a_bad_source_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["daily_report_run", data_dir])
     assert "customer_id 1 is repeated" in capsys.readouterr().err
+
+
+def test_saving_never_replaces_a_folder(data_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["customer_names", data_dir, "--save", data_dir])
+    assert "already exists" in capsys.readouterr().err
