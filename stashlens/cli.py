@@ -44,7 +44,7 @@ _OPTION_HELP = {
     "idle_days": "days without an inflow after which a plan is inactive",
     "margin": "profit per unit deposited",
     "medium": "monthly rate from which a customer is of medium frequency",
-    "min_inflows": "inflows that an owner needs before any is judged",
+    "min_inflows": "inflows that an owner needs before any can be unusual",
     "min_investments": "funded investment plans needed",
     "min_savings": "funded savings plans needed",
     "minor_per_major": "minor currency units to the major unit",

@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT customer_id, date_trunc('month', joined_at)::DATE AS join_month,
-           unnest(range(date_diff('month', joined_at, DATE '2025-03-01')))::INT AS month_offset
+           unnest(generate_series(date_diff('month', joined_at, DATE '2025-02-01')))::INT
+               AS month_offset
     FROM account_holders
     WHERE joined_at < TIMESTAMP '2025-03-01'
 ), cohorts AS (
@@ -11,7 +12,7 @@ WITH members AS (
            coalesce(sum(amount_minor), 0)::DECIMAL(36, 0) * 0.01 AS deposits
     FROM members
     LEFT JOIN ledger_txns
-        ON owner_id = customer_id AND amount_minor > 0
+        ON owner_id = customer_id AND amount_minor > 0 AND txn_at < TIMESTAMP '2025-03-01'
         AND date_trunc('month', txn_at) = join_month + to_months(month_offset)
     GROUP BY join_month, month_offset
 )

@@ -2,7 +2,7 @@ WITH fields AS (
     SELECT line_id, line_text,
            [nullif(trim(field, ' ' || chr(13)), '') FOR field IN string_split(line_text, ',')] AS f
     FROM txn_import_lines
-), judged AS (
+), classified AS (
     -- A time is well formed if printing it gives back the text that it was read from.
     SELECT line_id, f, try_cast(f[5] AS TIMESTAMP) AS moment,
            CASE WHEN line_text IS NULL OR (len(f) = 1 AND f[1] IS NULL) THEN 'blank'
@@ -24,4 +24,4 @@ WITH fields AS (
 )
 SELECT line_id, outcome, kept[1] AS txn_id, kept[2]::BIGINT AS plan_id, kept[3]::BIGINT AS owner_id,
        kept[4]::BIGINT AS amount_minor, kept[5]::TIMESTAMP AS txn_at
-FROM judged
+FROM classified

@@ -57,8 +57,8 @@ def unusual_deposits(
 ) -> DataFrame:
     """Inflows above ``factor`` times their owner's exact lower median, given enough history.
 
-    Sorting each owner's inflows by amount finds the median and leaves it beside the rows that it
-    judges, so nothing is joined back to the ledger.
+    Sorting each owner's inflows by amount finds the median and leaves it beside every one of them,
+    so nothing is joined back to the ledger.
     """
     amount, usual = F.col("amount_minor"), F.col("usual_minor")
     inflows = txns.filter(rules.is_inflow() & rules.has("owner_id"))

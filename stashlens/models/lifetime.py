@@ -23,6 +23,11 @@ LIFETIME_MONTHS = 120
 
 def saving_records(customers: DataFrame, txns: DataFrame, run_date: date) -> DataFrame:
     """Each depositing customer's pattern of months and monthly amounts, over complete months."""
+
+    def scatter(first: Column, second: Column) -> Column:
+        return F.covar_pop(first, second) * F.count("*")
+
+    month, log_amount = F.col("month"), F.log("amount")
     start, end = shift_month(run_date, -HISTORY_MONTHS), shift_month(run_date, 0)
     inflows = txns.filter(rules.is_inflow_before(end) & (F.col("txn_at") >= midnight(start)))
     return (
@@ -35,7 +40,10 @@ def saving_records(customers: DataFrame, txns: DataFrame, run_date: date) -> Dat
             (F.count("*") - 1).cast("int").alias("repeats"),
             (F.max("month") - F.min("month")).alias("last_repeat"),
             F.log(F.avg("amount")).alias("log_mean"),
-            (F.var_pop(F.log("amount")) * F.count("*")).alias("log_scatter"),
+            (closing_month(end) + 1 - F.avg("month")).alias("mean_age"),
+            scatter(log_amount, log_amount).alias("log_scatter"),
+            scatter(month, month).alias("month_scatter"),
+            scatter(month, log_amount).alias("joint_scatter"),
         )
         .join(customers, "customer_id", "left_semi")
     )
@@ -43,30 +51,44 @@ def saving_records(customers: DataFrame, txns: DataFrame, run_date: date) -> Dat
 
 @dataclass(frozen=True)
 class AmountModel:
-    """A customer's mean amount per active month, drawn towards the typical customer's.
+    """A log-normal model of the amount deposited in an active month, at the run date's level.
 
-    The typical amount counts as ``prior_months`` of the customer's own, so its pull fades as their
-    months add up. That weight is how much amounts vary within customers as against between them.
+    Log amounts vary ``within`` a customer and ``between`` customers around a ``typical`` level,
+    and ``drift`` from month to month. A customer's own mean is brought up to date and drawn towards
+    the typical level, less so as their months add up. No further drift is assumed.
     """
 
-    typical_log_amount: float
-    prior_months: float
+    typical: float
+    within: float
+    between: float
+    drift: float
 
     @classmethod
     def fit(cls, records: DataFrame) -> "AmountModel":
-        estimates = records.agg(
-            F.avg("log_mean"),
-            F.var_pop("log_mean"),
+        def estimate(*aggregates: Column) -> list[float]:
+            return [value or 0.0 for value in records.agg(*aggregates).first()]
+
+        within, drift = estimate(
             F.try_divide(F.sum("log_scatter"), F.sum("repeats")),
-            F.avg(1 / (F.col("repeats") + 1)),
-        ).first()
-        typical, spread, within, noise_share = (value or 0.0 for value in estimates)
-        return cls(typical, within / max(spread - within * noise_share, 1e-6))
+            F.try_divide(F.sum("joint_scatter"), F.sum("month_scatter")),
+        )
+        level, noise = _own_level(within, drift)
+        typical, between = estimate(F.avg(level), F.var_pop(level) - F.avg(noise))
+        return cls(typical, within, max(between, 1e-6), drift)
 
     def expected_amount(self) -> Column:
-        months = F.col("repeats") + 1
-        trust = months / (months + self.prior_months)
-        return F.exp(trust * F.col("log_mean") + (1 - trust) * self.typical_log_amount)
+        level, noise = _own_level(self.within, self.drift)
+        trust = self.between / (self.between + noise)
+        return F.exp(trust * level + (1 - trust) * self.typical + trust * noise / 2)
+
+
+def _own_level(within: float, drift: float) -> tuple[Column, Column]:
+    """The log of a customer's expected amount going by their own months, and its variance.
+
+    The log of a mean of few amounts falls short by about half that variance.
+    """
+    noise = within / (F.col("repeats") + 1)
+    return F.col("log_mean") + drift * F.col("mean_age") + noise / 2, noise
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Keeping fitted models for later scoring, each with the measures that it was judged by."""
+"""Keeping fitted models for later scoring, each with its test measures."""
 
 import json
 import logging

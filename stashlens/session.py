@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets a join build a hash table rather than sort, where partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keeps generated code across a stream's batches and the passes of an iterative job.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression more than doubles plan building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -89,7 +89,7 @@ def test_cross_sell_propensity_beats_recency(spark, data_dir):
     assert area_under_roc(propensity, outcome) > area_under_roc(-idle, outcome)
 
 
-def test_next_year_deposits_beat_last_year_and_a_constant(spark, data_dir):
+def test_next_year_deposits_beat_last_year_and_a_constant(spark, data_dir, tmp_path):
     truth = """
         SELECT customer_id,
                sum(if(age BETWEEN 1 AND 365, amount_minor, 0))::DECIMAL(36, 0) * 0.01,
@@ -97,13 +97,19 @@ def test_next_year_deposits_beat_last_year_and_a_constant(spark, data_dir):
         FROM account_holders LEFT JOIN inflows ON owner_id = customer_id
         WHERE joined_at < '2024-03-01' GROUP BY customer_id
     """
-    scores = next_year.run_next_year_value_model(spark, data_dir)
+    scores = next_year.run_next_year_value_model(spark, data_dir, output_dir=str(tmp_path))
     exact = sql_result(INFLOWS + truth, data_dir)
     assert in_any_order(scores.drop("predicted_deposits")) == in_any_order(exact)
     previous, predicted, actual = np.log1p(np.array(columns_of(scores)[1:], dtype=float))
     error = np.mean((predicted - actual) ** 2)
     assert error < 0.8 * min(np.mean((previous - actual) ** 2), actual.var())
 
+    stored = StoredModel(spark, f"{tmp_path}/next_year_value_model")
+    assert stored.measures()["log_error"] == pytest.approx(np.sqrt(error))
+    customers, _, txns = read_tables(spark, data_dir, *SNAPSHOT)
+    rescored = stored.load().transform(next_year.next_year_examples(customers, txns, CUTOFF))
+    assert np.log1p(columns_of(rescored.select(*scores.columns))[2]) == pytest.approx(predicted)
+
 
 @pytest.mark.parametrize(
     ("fit", "score", "limit"),
