@@ -10,7 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.ledger.journal import VALUES
 from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.published import Table
 from stashlens.sources.tables import IMPORT_LINES, LEDGER
@@ -103,16 +102,19 @@ def compare_with_ledger(lines: DataFrame, txns: DataFrame) -> DataFrame:
     """Per id: its last well-formed line as ``imported``, the ``stored`` row and the outcome."""
     # Stored first, or Spark would copy the whole parser into every filter on its columns.
     parsed = materialize(parse_lines(lines).select("line_id", "fault", *LEDGER.columns))
+    last_values = (F.max_by(name, "line_id").alias(name) for name in LEDGER.values)
     imported = (
         parsed.filter(F.isnull("fault"))
         .groupBy("txn_id")
         .agg(
             F.max("line_id").alias("line_id"),
             F.count("*").alias("line_count"),
-            F.struct(*(F.max_by(name, "line_id").alias(name) for name in VALUES)).alias("imported"),
+            F.struct(*last_values).alias("imported"),
         )
     )
-    stored = narrow_to(txns, parsed, "txn_id").select("txn_id", F.struct(*VALUES).alias("stored"))
+    stored = narrow_to(txns, parsed, "txn_id").select(
+        "txn_id", F.struct(*LEDGER.values).alias("stored")
+    )
     outcome = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.col("stored") == F.col("imported"), "unchanged")

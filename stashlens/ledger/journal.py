@@ -1,11 +1,10 @@
-"""Keeping tables in step with the ledger's change log.
+"""Keeping totals in step with the ledger's change log.
 
 The journal is the one place that deals with repeats and disorder. Each table that follows it
 stores, with its own rows, the journal version that it has absorbed. A job may therefore stop at
 any point, or be handed a batch twice, and every change still counts once.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -20,8 +19,6 @@ from stashlens.operators.prefilter import narrow_to
 from stashlens.sources.published import KeyedTable, Table
 from stashlens.sources.tables import LEDGER
 
-VALUES = ("plan_id", "owner_id", "amount_minor", "txn_at")
-
 # The totals that a change can be taken back from.
 _MEASURES = {
     "txn_count": lambda: F.count("*"),
@@ -38,7 +35,7 @@ class ChangeJournal:
     """
 
     def __init__(self, snapshot: DataFrame, path: str):
-        self.snapshot = snapshot.select("txn_id", *VALUES)
+        self.snapshot = snapshot.select("txn_id", *LEDGER.values)
         self._table = Table(snapshot.sparkSession, path)
 
     @classmethod
@@ -54,79 +51,31 @@ class ChangeJournal:
 
     def record(self, changes: DataFrame) -> None:
         """Add each transaction's latest change in the batch, unless a later one is recorded."""
-        row = F.struct(*VALUES)
+        row = F.struct(*LEDGER.values)
         originals = narrow_to(self.snapshot, changes, "txn_id")
         entries = (
-            latest_changes(changes, "txn_id", VALUES)
+            latest_changes(changes, "txn_id", LEDGER.values)
             .select("txn_id", "change_id", F.when(~F.col("removes"), row).alias("after"))
             .join(originals.select("txn_id", row.alias("before")), "txn_id", "left")
         )
         if self.version():
-            recorded = latest_entries(narrow_to(self._table.read(), changes, "txn_id"))
+            recorded = (
+                narrow_to(self._table.read(), changes, "txn_id")
+                .groupBy("txn_id")
+                .agg(F.max("change_id"), F.max_by("after", "change_id"))
+                .toDF("txn_id", "last_id", "last_row")
+            )
             is_first = F.col("last_id").isNull()
             before = F.when(is_first, F.col("before")).otherwise(F.col("last_row"))
             entries = (
-                entries.join(recorded.toDF("txn_id", "last_id", "last_row"), "txn_id", "left")
+                entries.join(recorded, "txn_id", "left")
                 .filter(is_first | (F.col("change_id") > F.col("last_id")))
                 .select("txn_id", "change_id", "after", before.alias("before"))
             )
         self._table.append(entries)
 
 
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """Each transaction's last ``change_id`` and ``after`` among some journal entries."""
-    return entries.groupBy("txn_id").agg(
-        F.max("change_id").alias("change_id"), F.max_by("after", "change_id").alias("after")
-    )
-
-
-class JournalFollower(ABC):
-    """A keyed table that starts from the snapshot and then absorbs journal entries."""
-
-    def __init__(self, journal: ChangeJournal, path: str, key: Sequence[str]):
-        self.journal = journal
-        self.table = KeyedTable(journal.snapshot.sparkSession, path, key)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def apply(self, changes: DataFrame) -> None:
-        """Take in one batch of the change log."""
-        self.journal.record(changes)
-        self.catch_up()
-
-    def catch_up(self) -> None:
-        """Start the table if it is missing, and absorb the entries that it has not seen."""
-        if not self.table.exists():
-            self.table.replace(self._opening_rows(), {"journal": 0})
-        absorbed, latest = self.table.head().marks["journal"], self.journal.version()
-        if absorbed < latest:
-            rows, is_gone = self._changed_rows(self.journal.entries_since(absorbed))
-            self.table.upsert(rows, is_gone, {"journal": latest})
-
-    @abstractmethod
-    def _opening_rows(self) -> DataFrame:
-        """The table's rows before any change."""
-
-    @abstractmethod
-    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows to upsert for these entries, and the test for those to remove."""
-
-
-class MergedLedger(JournalFollower):
-    """The ledger itself with all recorded changes applied."""
-
-    def __init__(self, journal: ChangeJournal, path: str):
-        super().__init__(journal, path, ["txn_id"])
-
-    def _opening_rows(self) -> DataFrame:
-        return self.journal.snapshot
-
-    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
-        return latest_entries(entries).select("txn_id", "after.*", "after"), F.isnull("after")
-
-
-class LedgerTotals(JournalFollower):
+class LedgerTotals:
     """Counts and sums per key, adjusted by taking back old rows and adding new ones.
 
     ``key`` is a ledger column or a named expression; rows with a null key are left out. With
@@ -143,11 +92,30 @@ class LedgerTotals(JournalFollower):
         keep_opening: bool = False,
     ):
         (self._key_name,) = journal.snapshot.select(key).columns
-        super().__init__(journal, path, [self._key_name])
+        self.journal = journal
+        self.table = KeyedTable(journal.snapshot.sparkSession, path, [self._key_name])
         self._key = key
         self._measures = {name: _MEASURES[name]() for name in measures}
         self._opening = {f"opening_{name}": F.col(name) for name in measures if keep_opening}
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in one batch of the change log."""
+        self.journal.record(changes)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Start the totals if they are missing, and absorb the entries that they have not seen."""
+        if not self.table.exists():
+            self.table.replace(self._opening_rows(), {"journal": 0})
+        absorbed, latest = self.table.head().marks["journal"], self.journal.version()
+        if absorbed < latest:
+            adjusted = self._adjusted_rows(self.journal.entries_since(absorbed))
+            is_empty = _all_zero([*self._measures, *self._opening])
+            self.table.upsert(adjusted, remove_if=is_empty, marks={"journal": latest})
+
     def _keyed(self, txns: DataFrame, *kept: str) -> DataFrame:
         return txns.select(self._key, "amount_minor", *kept).filter(rules.has(self._key_name))
 
@@ -159,12 +127,12 @@ class LedgerTotals(JournalFollower):
         totals = self._totals(self._keyed(self.journal.snapshot))
         return totals.filter(~_all_zero(self._measures)).withColumns(self._opening)
 
-    def _changed_rows(self, entries: DataFrame) -> tuple[DataFrame, Column]:
+    def _adjusted_rows(self, entries: DataFrame) -> DataFrame:
         sides = F.create_map(F.lit(-1), F.col("before"), F.lit(1), F.col("after"))
         images = entries.select(F.explode(sides).alias("sign", "row")).filter(rules.has("row"))
         signed = self._keyed(images.select("sign", "row.*"), "sign")
         shifts = {name: f"shift_{name}" for name in self._measures}
-        adjusted = (
+        return (
             self._totals(signed, "sign")
             .groupBy(self._key_name)
             .agg(*(F.sum(F.col(name) * F.col("sign")).alias(to) for name, to in shifts.items()))
@@ -173,7 +141,6 @@ class LedgerTotals(JournalFollower):
             .withColumns({name: F.zeroifnull(name) + F.col(by) for name, by in shifts.items()})
             .withColumns({name: F.zeroifnull(name) for name in self._opening})
         )
-        return adjusted, _all_zero([*self._measures, *self._opening])
 
 
 def _all_zero(names: Iterable[str]) -> Column:

@@ -6,13 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.defaults import SNAPSHOT_DATE
+from stashlens.functions import rules
 from stashlens.functions.dates import midnight, month_start
 from stashlens.functions.money import to_major_units
-from stashlens.ledger.journal import ChangeJournal, LedgerTotals, MergedLedger
-from stashlens.sources.tables import TXN_CHANGES
+from stashlens.ledger.journal import ChangeJournal, LedgerTotals
+from stashlens.operators.changes import latest_changes
+from stashlens.operators.prefilter import without_keys
+from stashlens.sources.published import KeyedTable
+from stashlens.sources.tables import LEDGER, TXN_CHANGES
 from stashlens.workspace import job_folder
 
 
+class MergedLedger:
+    """The ledger with its changes applied, batch by batch and in any order.
+
+    A changed row keeps its ``change_id`` and a deleted one stays as a marker, so that an older
+    change in a later batch neither overwrites nor revives it.
+    """
+
+    def __init__(self, snapshot: DataFrame, path: str):
+        self._snapshot = snapshot
+        self._table = KeyedTable(snapshot.sparkSession, path, ["txn_id"])
+
+    def read(self) -> DataFrame:
+        """The ledger after the last batch that completed; the snapshot before the first."""
+        if not self._table.exists():
+            return self._snapshot
+        return self._table.read().filter(~F.col("removes")).select(*self._snapshot.columns)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Merge one batch. The first writes the whole ledger, and later ones only their rows."""
+        latest = latest_changes(changes, "txn_id", self._snapshot.columns)
+        if not self._table.exists():
+            untouched = without_keys(self._snapshot, changes, "txn_id")
+            kept = untouched.withColumn("removes", F.lit(False))
+            self._table.replace(latest.unionByName(kept, allowMissingColumns=True))
+            return
+        # Untouched rows were written to files of their own, which this filter lets the scan skip.
+        applied = self._table.read_for(changes).filter(rules.has("change_id"))
+        applied = applied.select("txn_id", F.col("change_id").alias("applied_id"))
+        is_newer = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
+        self._table.upsert(latest.join(applied, "txn_id", "left").filter(is_newer))
+
+
 def monthly_figures(journal: ChangeJournal, path: str, published_before: date) -> LedgerTotals:
     """Stored row counts and deposits of the months that have already been published."""
     month = F.when(F.col("txn_at") < midnight(published_before), month_start("txn_at"))
@@ -36,7 +72,7 @@ def run_ledger_change_merge(
 ) -> DataFrame:
     """Merge the change log into the stored ledger, which the first run starts from the snapshot."""
     folder = job_folder(spark, output_dir, "ledger_change_merge")
-    ledger = MergedLedger(ChangeJournal.open(spark, data_dir, folder), f"{folder}/ledger")
+    ledger = MergedLedger(LEDGER.read_pinned(spark, data_dir, folder), f"{folder}/ledger")
     ledger.apply(TXN_CHANGES.read(spark, data_dir))
     return ledger.read()
 

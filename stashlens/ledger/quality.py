@@ -68,35 +68,29 @@ def _count_unknown_owners(rows: DataFrame, customers: DataFrame, check_name: str
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact different values and the rows of the commonest value."""
-    names = rows.columns
-    frequencies = rows.groupingSets([[name] for name in names], *names).agg(
-        F.count("*").alias("_rows"), F.grouping_id().alias("_left_out")
+def column_profile(rows: DataFrame, name: str) -> DataFrame:
+    """One column's rows, nulls, exact different values and rows of its commonest value."""
+    count = F.col("count")
+    value_count = F.when(rules.has("value"), count)
+    frequencies = rows.groupBy(F.col(name).alias("value")).count()
+    return frequencies.agg(
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull("value"), count))).alias("null_count"),
+        F.count(value_count).alias("distinct_count"),
+        F.zeroifnull(F.max(value_count)).alias("top_count"),
     )
 
-    def profile(place: int, name: str) -> Column:
-        # The grouping id has one bit per column, first column highest, clear for the one grouped.
-        is_grouped = F.getbit("_left_out", F.lit(len(names) - 1 - place)) == 0
-        count = F.when(is_grouped, F.col("_rows"))
-        value_count = F.when(F.isnotnull(name), F.col("_rows"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(count)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull(name), count))).alias("null_count"),
-            F.count(value_count).alias("distinct_count"),
-            F.zeroifnull(F.max(value_count)).alias("top_count"),
-        )
-
-    profiles = F.array(*(profile(place, name) for place, name in enumerate(names)))
-    return frequencies.agg(profiles.alias("profiles")).select(F.inline("profiles"))
-
 
 def source_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``column_profile`` of several named tables."""
+    """The ``column_profile`` of every column of several named tables.
+
+    Each scan reads one column, so together they read a columnar table once.
+    """
     profiles = (
-        column_profile(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
+        column_profile(rows, column).select(F.lit(table).alias("table_name"), "*")
+        for table, rows in tables.items()
+        for column in rows.columns
     )
     return reduce(DataFrame.unionByName, profiles)
 

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stashlens.functions.dates import as_of_date, days_between
-from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.models.store import Measures
+from stashlens.session import side_by_side
 from stashlens.sources.literals import from_rows
 from stashlens.workspace import materialize
 
@@ -45,21 +45,25 @@ def in_year_from(cutoff: date) -> Column:
     return days_before(cutoff).between(1 - YEAR.days, 0)
 
 
-def history(cutoff: date, counts: Column | None = None) -> list[Column]:
-    """Aggregates over inflows that see only those before the cutoff for which ``counts`` holds."""
-    age = days_before(cutoff)
-    age = F.when(age > 0 if counts is None else counts & (age > 0), age)
-    last_year = F.when(age <= YEAR.days, F.col("amount_minor"))
+def history(cutoff: date) -> list[Column]:
+    """Aggregates over inflows that see only those before the cutoff."""
+    age = F.when(days_before(cutoff) > 0, days_before(cutoff))
     return [
         F.min(age).alias("days_since_last"),
         F.max(age).alias("days_since_first"),
         F.count(age).alias("inflows"),
         *(F.count_if(age <= days).alias(f"inflows_{days}") for days in LOOKBACK_DAYS),
-        F.avg(F.when(age.isNotNull(), F.log("amount_minor"))).alias("mean_log_amount"),
-        to_major_units(exact_sum(last_year)).alias("previous_deposits"),
+        F.sum(F.when(age.isNotNull(), F.log("amount_minor"))).alias("log_amounts"),
     ]
 
 
+def merged_history(counts: Column) -> list[Column]:
+    """Aggregates that merge the ``history`` of those rows for which ``counts`` holds."""
+    sums = ["inflows", *(f"inflows_{days}" for days in LOOKBACK_DAYS), "log_amounts"]
+    merges = {"days_since_last": F.min, "days_since_first": F.max, **dict.fromkeys(sums, F.sum)}
+    return [merge(F.when(counts, F.col(name))).alias(name) for name, merge in merges.items()]
+
+
 def history_features() -> dict[str, Column]:
     """Model inputs from ``history``, on log scales since all of them have long tails."""
     usual_gap = (F.col("days_since_first") - F.col("days_since_last") + 30) / (F.col("inflows") + 1)
@@ -72,7 +76,7 @@ def history_features() -> dict[str, Column]:
         **{f"log_inflows_{days}": F.log1p(f"inflows_{days}") for days in LOOKBACK_DAYS},
         "log_missed_deposits": F.log1p(missed),
         "on_schedule": F.exp(-missed / 3),
-        "log_size": F.col("mean_log_amount"),
+        "log_size": F.try_divide("log_amounts", "inflows"),
     }
 
 
@@ -83,11 +87,10 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def training_and_test(
-    examples_at: Callable[[date], DataFrame], cutoff: date
-) -> tuple[DataFrame, DataFrame]:
+def training_and_test(examples_at: Callable[[date], DataFrame], cutoff: date) -> list[DataFrame]:
     """The examples of both cutoffs, stored so that fitting does not go back to the ledger."""
-    return materialize(examples_at(cutoff - YEAR)), materialize(examples_at(cutoff))
+    training, test = examples_at(cutoff - YEAR), examples_at(cutoff)
+    return side_by_side(test.sparkSession, materialize, [training, test])
 
 
 def regression(family: str, label: str, prediction: str, weight: str = "weight") -> Estimator:

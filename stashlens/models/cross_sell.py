@@ -11,7 +11,6 @@ from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.models import backtest
 from stashlens.models.backtest import YEAR, Backtest
 from stashlens.models.store import StoredModel
-from stashlens.operators.skew import lookup
 from stashlens.sources.tables import SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
@@ -25,16 +24,21 @@ def cross_sell_examples(
     """
     products = as_customers(plans.filter(rules.is_savings() | rules.is_investment()))
     existed = F.col("created_at") < midnight(cutoff)
-    before = backtest.days_before(cutoff) > 0
-    inflows = txns.filter(rules.is_inflow_before(cutoff + YEAR)).drop("owner_id")
+    paid_before, paid_after = F.col("inflows") > 0, F.col("paid_after")
     savers = (
-        lookup(inflows, products, "plan_id", "inner")
+        txns.filter(rules.is_inflow_before(cutoff + YEAR))
+        .groupBy("plan_id")
+        .agg(
+            *backtest.history(cutoff),
+            F.bool_or(backtest.in_year_from(cutoff)).alias("paid_after"),
+        )
+        .join(products, "plan_id")
         .groupBy("customer_id")
         .agg(
-            *backtest.history(cutoff, counts=existed),
-            F.bool_or(before & rules.is_savings()).alias("saved"),
-            F.bool_or(before & rules.is_investment()).alias("invested"),
-            F.bool_or(backtest.in_year_from(cutoff) & rules.is_investment()).alias("converted"),
+            *backtest.merged_history(counts=existed),
+            F.bool_or(paid_before & rules.is_savings()).alias("saved"),
+            F.bool_or(paid_before & rules.is_investment()).alias("invested"),
+            F.bool_or(paid_after & rules.is_investment()).alias("converted"),
         )
         .filter(F.col("saved") & ~F.col("invested"))
     )

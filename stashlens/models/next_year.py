@@ -30,13 +30,18 @@ _COMBINE_PARTS = (
 
 def next_year_examples(customers: DataFrame, txns: DataFrame, cutoff: date) -> DataFrame:
     """Customers who joined before the cutoff, ready for the model's ``transform``."""
-    coming = exact_sum(F.when(backtest.in_year_from(cutoff), F.col("amount_minor")))
+
+    def year_total(start: date) -> Column:
+        in_year = F.when(backtest.in_year_from(start), F.col("amount_minor"))
+        return to_major_units(exact_sum(in_year))
+
+    amounts = {"previous_deposits": cutoff - YEAR, "actual_deposits": cutoff}
+    totals = (year_total(start).alias(name) for name, start in amounts.items())
     deposits = (
         as_customers(txns.filter(rules.is_inflow_before(cutoff + YEAR)))
         .groupBy("customer_id")
-        .agg(*backtest.history(cutoff), to_major_units(coming).alias("actual_deposits"))
+        .agg(*backtest.history(cutoff), *totals)
     )
-    amounts = ("previous_deposits", "actual_deposits")
     examples = (
         customers.filter(F.col("joined_at") < midnight(cutoff))
         .join(deposits, "customer_id", "left")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stashlens.operators.prefilter import without_keys
+
 
 def is_insert() -> Column:
     return F.col("change_kind") == "insert"
@@ -30,6 +32,5 @@ def latest_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> Data
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The snapshot as it stands after all the changes."""
-    untouched = snapshot.join(changes.select(key).distinct(), key, "left_anti")
     changed = latest_changes(changes, key, snapshot.columns).filter(~F.col("removes"))
-    return changed.select(*snapshot.columns).unionByName(untouched)
+    return changed.select(*snapshot.columns).unionByName(without_keys(snapshot, changes, key))

@@ -1,19 +1,37 @@
-"""Keeping a large table out of the shuffle when a join needs few of its rows."""
+"""Keeping a large table out of the shuffle when a join concerns few of its rows.
 
-from pyspark.sql import DataFrame
+The keys form a blocked Bloom filter, in which each sets three bits of one 64-bit word. It turns
+away over 95% of other rows for up to 16 million keys, and fewer as it fills beyond that.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter never has more rows than this, whatever the number of keys: under 100 MB broadcast.
 _FILTER_WORDS = 1 << 21
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is in ``wanted`` and a few more, to be followed by an exact join.
+def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few more, to be followed by an exact join."""
+    return rows.join(*_bloom_filter(rows, wanted, key), "left_semi")
+
 
-    The wanted keys form a blocked Bloom filter: each sets three bits in one 64-bit word. It turns
-    away over 95% of other rows for up to 16 million keys, and fewer as it fills beyond that.
+def without_keys(rows: DataFrame, unwanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the rows whose key is not in ``unwanted``.
+
+    It scans ``rows`` twice, so that only those which the filter cannot clear are shuffled.
     """
-    digest = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    words, may_match = _bloom_filter(rows, unwanted, key)
+    in_doubt = rows.join(words, may_match, "left_semi")
+    cleared_late = in_doubt.join(unwanted.select(*key).distinct(), list(key), "left_anti")
+    return rows.join(words, may_match, "left_anti").unionByName(cleared_late)
+
+
+def _bloom_filter(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition that a row of ``rows`` may be among the keys."""
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
     word = digest.bitwiseAND(_FILTER_WORDS - 1)
     one = F.lit(1).cast("bigint")
     first, second, third = (
@@ -21,6 +39,5 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
         for offset in (32, 40, 48)
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stashlens.operators.prefilter import narrow_to
+from stashlens.operators.prefilter import narrow_to, without_keys
 from stashlens.sources.files import Location
 from stashlens.sources.literals import from_rows
 
@@ -263,18 +263,22 @@ class KeyedTable(_ParquetOutput):
         return self._scan(head.folders[-1:], head.row_type()).drop(_WRITE_ID)
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose first key column is in ``wanted`` and a few more, for an exact join."""
-        return self._rows(self._published(), lambda rows: narrow_to(rows, wanted, self.key[0]))
-
-    def _rows(
-        self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        schema = commit.row_type()
-        base = narrow(self._scan(commit.folders[:1], schema).drop(_WRITE_ID))
-        if len(commit.folders) <= 1:
-            return base
-        upserts = narrow(self._scan(commit.folders[1:], schema.add(_REMOVED, "boolean")))
-        values = [name for name in schema.names if name not in self.key]
+        """The rows whose key is in ``wanted`` and a few more, to be followed by an exact join."""
+        head = self._published()
+        base, upserts = (narrow_to(rows, wanted, *self.key) for rows in self._layers(head))
+        return base.join(upserts, self.key, "left_anti").unionByName(self._standing(upserts))
+
+    def _rows(self, commit: Commit) -> DataFrame:
+        base, upserts = self._layers(commit)
+        return without_keys(base, upserts, *self.key).unionByName(self._standing(upserts))
+
+    def _layers(self, commit: Commit) -> tuple[DataFrame, DataFrame]:
+        """The base rows, and all rows upserted since."""
+        base = self._scan(commit.folders[:1], commit.row_type()).drop(_WRITE_ID)
+        return base, self._scan(commit.folders[1:], commit.row_type().add(_REMOVED, "boolean"))
+
+    def _standing(self, upserts: DataFrame) -> DataFrame:
+        """Each key's last upsert, unless that removed it."""
+        values = [name for name in upserts.columns if name not in (*self.key, _WRITE_ID)]
         latest = upserts.groupBy(*self.key).agg(F.max_by(F.struct(*values), _WRITE_ID).alias("row"))
-        kept = latest.select(*self.key, "row.*").filter(~F.col(_REMOVED)).drop(_REMOVED)
-        return base.join(upserts, self.key, "left_anti").unionByName(kept)
+        return latest.select(*self.key, "row.*").filter(~F.col(_REMOVED)).drop(_REMOVED)

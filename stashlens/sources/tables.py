@@ -36,6 +36,11 @@ class SourceTable:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def values(self) -> list[str]:
+        """The names of all columns but the key."""
+        return list(self.columns)[1:]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())

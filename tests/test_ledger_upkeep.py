@@ -7,8 +7,8 @@ import pytest
 
 from stashlens.customers.value_history import owner_deposit_totals
 from stashlens.ledger.imports import ImportedLedger, LoadedBatch, run_txn_import_load
-from stashlens.ledger.journal import ChangeJournal, MergedLedger
-from stashlens.ledger.merging import monthly_figures, restated_months
+from stashlens.ledger.journal import ChangeJournal
+from stashlens.ledger.merging import MergedLedger, monthly_figures, restated_months
 from stashlens.ledger.validation import ValidatedLedger, validate_ledger
 from stashlens.sources.tables import (
     IMPORT_LINES,
@@ -26,8 +26,13 @@ SNAPSHOT_ROWS = [("a", 1, 1, 100, JANUARY), ("b", 1, 1, 200, FEBRUARY), ("c", 2,
 
 
 @pytest.fixture
-def journal(spark, tmp_path):
-    return ChangeJournal(frame(spark, LEDGER, SNAPSHOT_ROWS), f"{tmp_path}/journal")
+def snapshot(spark):
+    return frame(spark, LEDGER, SNAPSHOT_ROWS)
+
+
+@pytest.fixture
+def journal(snapshot, tmp_path):
+    return ChangeJournal(snapshot, f"{tmp_path}/journal")
 
 
 @pytest.fixture
@@ -43,22 +48,23 @@ def lines(spark):
     return lambda *texts: frame(spark, IMPORT_LINES, [(n, "f.csv", t) for n, t in enumerate(texts)])
 
 
-def test_an_older_change_neither_overwrites_nor_revives(journal, changes, tmp_path):
-    ledger = MergedLedger(journal, f"{tmp_path}/merged")
+def test_an_older_change_neither_overwrites_nor_revives(snapshot, changes, tmp_path):
+    ledger = MergedLedger(snapshot, f"{tmp_path}/merged")
     ledger.apply(changes((5, "update", "a", 1, 1, 150), (6, "delete", "b"), (7, "delete", "new")))
     ledger.apply(changes((1, "update", "a", 9), (2, "update", "b", 9), (3, "insert", "new", 9)))
     assert in_any_order(ledger.read()) == [("a", 1, 1, 150, None), SNAPSHOT_ROWS[2]]
 
 
-def test_a_stopped_merge_leaves_the_old_ledger(journal, changes, tmp_path, stop_before_commit):
-    ledger = MergedLedger(journal, f"{tmp_path}/merged")
-    ledger.catch_up()
-    stop_before_commit("/merged/")
-    with pytest.raises(Stopped):
-        ledger.apply(changes((1, "delete", "a")))
-    assert in_any_order(ledger.read()) == SNAPSHOT_ROWS
-    ledger.catch_up()
-    assert in_any_order(ledger.read()) == SNAPSHOT_ROWS[1:]
+def test_a_stopped_merge_leaves_the_old_ledger(snapshot, changes, tmp_path, stop_before_commit):
+    ledger = MergedLedger(snapshot, f"{tmp_path}/merged")
+    for merged, txn_id in enumerate("ab"):
+        batch = changes((merged, "delete", txn_id))
+        stop_before_commit("/merged/")
+        with pytest.raises(Stopped):
+            ledger.apply(batch)
+        assert in_any_order(ledger.read()) == SNAPSHOT_ROWS[merged:]
+        ledger.apply(batch)
+        assert in_any_order(ledger.read()) == SNAPSHOT_ROWS[merged + 1 :]
 
 
 def test_totals_follow_a_reassigned_inflow_once(journal, changes, tmp_path):

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stashlens.operators import ordered
+from stashlens.operators import ordered, prefilter
 from stashlens.operators.components import connected_components
 from stashlens.operators.ordered import OrderedGroups
-from stashlens.operators.prefilter import narrow_to
+from stashlens.operators.prefilter import narrow_to, without_keys
 from stashlens.operators.quantiles import distribution, quantile
 from stashlens.operators.skew import hot_keys, lookup
 from stashlens.sources.literals import from_rows
@@ -137,6 +137,13 @@ def test_narrowing_keeps_all_wanted_rows_and_few_others(spark):
     assert kept.filter("id % 4 != 0").count() < 300
 
 
+def test_removing_keys_is_exact_even_with_a_crowded_filter(spark, monkeypatch):
+    monkeypatch.setattr(prefilter, "_FILTER_WORDS", 16)
+    rows, unwanted = spark.range(1000), spark.range(0, 1000, 2)
+    assert 550 < narrow_to(rows, unwanted, "id").count() < 1000
+    assert in_any_order(without_keys(rows, unwanted, "id")) == [(n,) for n in range(1, 1000, 2)]
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     chain = random.Random(0).sample(range(1000, 1200), 200)
     links = list(zip(chain, chain[1:], strict=False))
