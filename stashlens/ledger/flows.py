@@ -11,6 +11,7 @@ from stashlens.functions.money import MINOR_TOTAL, exact_sum, to_major_units
 from stashlens.operators.ordered import OrderedGroups, running_sum
 from stashlens.operators.skew import hot_keys
 from stashlens.plans.funding import with_plan_type
+from stashlens.sources.literals import from_rows
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 
 # The grain of each grouping id in a rollup over type, year and month.
@@ -39,17 +40,19 @@ def net_flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
             F.count_distinct(F.when(F.col("paid_in") > 0, F.col("owner_id"))).alias("depositors"),
         )
     )
-    # A rollup of no rows has no grand total, so one is joined in.
-    grand_total = txns.sparkSession.range(1).select(F.lit("total").alias("grain"))
-    paid_in, paid_out = F.zeroifnull("paid_in"), F.zeroifnull("paid_out")
-    return rolled_up.join(grand_total, "grain", "full").select(
-        "grain",
-        *levels,
-        F.zeroifnull("txn_count").alias("txn_count"),
-        to_major_units(paid_in).alias("deposits"),
-        to_major_units(paid_out).alias("withdrawals"),
-        to_major_units(paid_in - paid_out).alias("net_flow"),
-        F.zeroifnull("depositors").alias("depositors"),
+    # A rollup of no rows has no grand total, so an empty one is added in.
+    empty_total = from_rows(txns.sparkSession, [("total",)], "grain string")
+    paid_in, paid_out = F.zeroifnull(F.sum("paid_in")), F.zeroifnull(F.sum("paid_out"))
+    return (
+        rolled_up.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", *levels)
+        .agg(
+            F.zeroifnull(F.sum("txn_count")).alias("txn_count"),
+            to_major_units(paid_in).alias("deposits"),
+            to_major_units(paid_out).alias("withdrawals"),
+            to_major_units(paid_in - paid_out).alias("net_flow"),
+            F.zeroifnull(F.sum("depositors")).alias("depositors"),
+        )
     )
 
 

@@ -1,8 +1,8 @@
 """Keeping totals in step with the ledger's change log.
 
-The journal is the one place that deals with repeats and disorder. Each table that follows it
-stores, with its own rows, the journal version that it has absorbed. A job may therefore stop at
-any point, or be handed a batch twice, and every change still counts once.
+The journal removes repeats and disorder. Each table of totals stores, with its own rows, the
+journal version that it has absorbed. A job may therefore stop at any point, or be handed a batch
+twice, and every change still counts once.
 """
 
 from collections.abc import Iterable, Sequence

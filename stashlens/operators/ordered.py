@@ -176,6 +176,7 @@ def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     """Group hash and JSON position of each cut, in order: one for every share a group fills."""
     position = F.col(_POSITION)
     number = F.row_number().over(Window.partitionBy(position["_group"]).orderBy(position))
+    # A probe does not grow with the data, so one task can sort it.
     chosen = (
         probe(positions)
         .repartition(1)

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stashlens.operators.prefilter import narrow_to, without_keys
+from stashlens.session import preferring
 from stashlens.sources.files import Location
 from stashlens.sources.literals import from_rows
 
 _WRITE_ID = "write_id"
 _REMOVED = "row_removed"
 
+# Opening a file takes time however little goes into it, so even few bytes are worth several tasks.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 Marks = Mapping[str, object]
 
 
@@ -158,8 +162,10 @@ class Table(_ParquetOutput):
     def _publish_rows(self, rows: DataFrame, marks: Marks | None, keep_existing: bool) -> None:
         base, folder = self._begin()
         if self.gather:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, folder, self.partition_by)
+            with preferring(rows.sparkSession, _MANY_FILES):
+                self._write(rows.hint("rebalance", *self.partition_by), folder, self.partition_by)
+        else:
+            self._write(rows, folder, self.partition_by)
         folders = [*base.folders, folder] if keep_existing else [folder]
         self._commit(base, folders, marks, schema=rows.schema.jsonValue())
 

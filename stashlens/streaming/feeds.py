@@ -1,11 +1,11 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stashlens.session import preferring
 from stashlens.sources.files import Location
 from stashlens.sources.published import Output
 from stashlens.sources.tables import SourceTable
@@ -13,7 +13,9 @@ from stashlens.sources.tables import SourceTable
 BATCHES = 3
 
 _FEED_FILE_BYTES = 8 << 20
-_STATE_SETTINGS = {
+
+# State grows with the number of owners and plans, so it is kept off the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -63,22 +65,9 @@ def drain(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    with preferring(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the user chose a state store, keep state that grows with the data off the heap."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

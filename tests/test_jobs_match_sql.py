@@ -1,5 +1,6 @@
 """Every job that has plain SQL must return exactly what DuckDB computes from it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,7 +21,8 @@ def results(request, spark, data_dirs):
     """Starts all selected cases at once, since one small job leaves most cores idle."""
 
     def compute(name, tables):
-        return JOBS[name](spark, data_dirs[tables]).toArrow()
+        result = JOBS[name](spark, data_dirs[tables])
+        return result, result.toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
@@ -31,7 +33,9 @@ def results(request, spark, data_dirs):
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(results, data_dirs, name, tables):
-    result = results[name, tables].result()
-    assert_matches_sql(result, JOBS[name], data_dirs[tables])
-    assert result.num_rows or tables != "odd", "the odd tables should give every job some work"
+def test_job_matches_its_sql(results, data_dirs, capsys, name, tables):
+    result, rows = results[name, tables].result()
+    assert_matches_sql(rows, JOBS[name], data_dirs[tables])
+    assert rows.num_rows or tables != "odd", "the odd tables should give every job some work"
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
