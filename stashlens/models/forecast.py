@@ -20,6 +20,8 @@ HORIZON = 6
 HISTORY_MONTHS = 36
 HALF_LIVES = [3, 6, 12]
 DAMPINGS = [0.7, 0.9, 0.99]
+# A bulk posting sets no trend: the fit counts a month as at most this times the median around it.
+SPIKE_LIMIT = 1.5
 
 
 def monthly_inflow_counts(plans: DataFrame, txns: DataFrame, end: date) -> DataFrame:
@@ -76,10 +78,13 @@ def _trend_forecasts(
         return F.sum(weight * value) / F.sum(weight)
 
     step, damping, days = F.col("step"), F.col("damping"), F.day(F.last_day("txn_month"))
-    per_day = F.col("actual_count") / days
+    observed, per_day = F.col("actual_count") / days, F.col("per_day")
+    around = Window.partitionBy("type").orderBy("step").rowsBetween(-2, 2)
+    ceiling = SPIKE_LIMIT * F.percentile(observed, 0.5).over(around)
     slope = (mean(step * per_day) - mean(step) * mean(per_day)) / (mean(step**2) - mean(step) ** 2)
     trends = (
         series(1 - HISTORY_MONTHS, 0)
+        .withColumn("per_day", F.least(observed, ceiling))
         .withColumn("half_life", F.explode(F.lit(HALF_LIVES)))
         .groupBy("type", "half_life")
         .agg(slope.alias("slope"), (mean(per_day) - slope * mean(step)).alias("level"))

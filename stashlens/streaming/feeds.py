@@ -12,6 +12,9 @@ from stashlens.sources.tables import SourceTable
 
 BATCHES = 3
 
+# A session setting such as "5 minutes". With it, streams keep running instead of catching up once.
+POLL_INTERVAL = "spark.stashlens.pollInterval"
+
 _FEED_FILE_BYTES = 8 << 20
 
 # State grows with the number of owners and plans, so it is kept off the heap.
@@ -34,9 +37,11 @@ def open_feed(
     path = table.path(data_dir)
     if Location(spark, path).is_file():
         path = _split_file(spark, data_dir, table, folder, batches)
-    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = max(1, file_count // batches)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    reader = spark.readStream.schema(table.schema)
+    # A limit taken from today's backlog would hold back a stream that keeps running.
+    if not spark.conf.get(POLL_INTERVAL, None):
+        file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", max(1, file_count // batches))
     return reader.parquet(path)
 
 
@@ -59,11 +64,12 @@ def drain(
 
     After a failure the last batch comes again, so ``handle_batch`` must cope with a repeat.
     """
+    interval = stream.sparkSession.conf.get(POLL_INTERVAL, None)
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: handle_batch(batch))
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     with preferring(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start()

@@ -64,7 +64,10 @@ def deliver(folder: Path, table: SourceTable, rows: Iterable[Sequence]) -> None:
     """Add one more file to a source table that is a folder."""
     target = Path(table.path(str(folder)))
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir())):05d}.parquet")
+    name = f"{len(list(target.iterdir())):05d}.parquet"
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(arrow_table(table, rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:

@@ -195,3 +195,11 @@ def test_the_forecast_follows_month_lengths_and_ignores_stray_dates(spark):
         *(("Investment", month, 0, 0) for month in months),
         *(("Savings", month, pytest.approx(days), 0) for month, days in zip(months, (31, 30, 31))),
     ]
+
+
+def test_one_bulk_posting_does_not_bend_the_forecast(spark):
+    daily = [(str(day), 1, 1, 100, at("2024-02-29") - timedelta(day)) for day in range(1500)]
+    bulk = [(f"bulk{number}", 1, 1, 100, "2023-06-01") for number in range(750)]
+    plans, txns = frame(spark, PLANS, []), frame(spark, LEDGER, daily + bulk)
+    _, _, predicted, _ = columns_of(forecast.monthly_inflow_forecast(plans, txns, CUTOFF, 3))
+    assert predicted == pytest.approx([31, 30, 31], rel=0.05)

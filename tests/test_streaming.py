@@ -1,10 +1,13 @@
 """What streams publish between deliveries. Their final results are held to SQL elsewhere."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
+from queue import Queue
 
 import pytest
 
+from stashlens.session import preferring
 from stashlens.sources.tables import (
     CUSTOMERS,
     LEDGER,
@@ -14,7 +17,7 @@ from stashlens.sources.tables import (
     InvalidSource,
 )
 from stashlens.streaming.alerts import run_stream_inactivity_alerts
-from stashlens.streaming.feeds import drain, open_feed
+from stashlens.streaming.feeds import POLL_INTERVAL, drain, open_feed
 from stashlens.streaming.openings import run_stream_new_plan_funding
 from stashlens.streaming.owners import run_stream_clv_leaders, run_stream_multi_product_owners
 from tests.example import TABLES
@@ -47,6 +50,22 @@ def test_one_file_is_streamed_whole_in_several_batches(spark, tmp_path):
         open_feed(spark, data_dir, LEDGER, folder)
 
 
+def test_with_a_poll_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    sizes, folder = Queue(), f"{tmp_path}/output"
+    deliver(tmp_path, LEDGER, [("a",)])
+    with preferring(spark, {POLL_INTERVAL: "1 second"}), ThreadPoolExecutor() as pool:
+        feed = open_feed(spark, str(tmp_path), LEDGER, folder)
+        running = pool.submit(drain, feed, folder, lambda batch: sizes.put(batch.count()))
+        try:
+            assert sizes.get(timeout=120) == 1
+            deliver(tmp_path, LEDGER, [("b",), ("c",)])
+            assert sizes.get(timeout=120) == 2
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_alerts_are_raised_withdrawn_and_raised_again(after_delivery, tmp_path):
     write_tables(tmp_path, {PLANS: [(plan, 7, 1, 0, 0, 0, "2023-01-01") for plan in (1, 2)]})
     alerts = partial(after_delivery, run_stream_inactivity_alerts, LEDGER)
