@@ -5,26 +5,32 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import stashlens
-
 Job = Callable[..., DataFrame]
 
 _PREFIX = "run_"
+_PACKAGES = ("customers", "extracts", "ledger", "models", "plans", "reports", "sources", "streaming")
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The ``run_<name>`` functions that a module defines, by name."""
+    return {
+        name.removeprefix(_PREFIX): function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name.startswith(_PREFIX) and function.__module__ == module.__name__
+    }
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every ``run_<name>`` function in the library, by name."""
+    """Every job on the account tables, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(stashlens.__path__, "stashlens."):
-        if found.name.endswith("__main__"):
-            continue
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith(_PREFIX) and function.__module__ == module.__name__:
-                jobs[name.removeprefix(_PREFIX)] = function
+    for name in _PACKAGES:
+        package = importlib.import_module(f"stashlens.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
