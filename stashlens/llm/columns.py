@@ -55,12 +55,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than ``value``, by binary search."""
 
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+    def advance(count: Column, step: Column) -> Column:
+        is_below = F.try_element_at(ascending, count + step) < value
+        return F.when(is_below, count + step).otherwise(count)
 
-    top_bit = F.floor(F.log2(F.size(ascending) + 1)).cast("int")
-    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
+    bits = F.ceil(F.log2(F.size(ascending) + 1)).cast("int")
+    steps = F.slice(F.lit([1 << bit for bit in range(30, -1, -1)]), 32 - bits, bits)
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def per_row(prepare: Callable[[], Callable], result_type: str, *inputs: Column) -> Column:

@@ -5,21 +5,55 @@ from pyspark.sql import functions as F
 
 from stashlens.llm import tables
 from stashlens.llm.columns import text_bytes
+from stashlens.llm.decontamination import benchmark_leaks
+from stashlens.llm.fingerprints import with_fingerprints
 from stashlens.llm.line_dedup import drop_repeated_lines
 from stashlens.llm.mixing import repeating_weights, with_copies
 from stashlens.llm.near_duplicates import near_duplicate_groups
 from stashlens.llm.personal_data import with_personal_data
+from stashlens.llm.quality import GOOD_FROM, fit_quality, quality
 from stashlens.llm.sharding import record_size, with_shards
 from stashlens.llm.token_counts import prove_vocabulary, with_token_counts
+from stashlens.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, toxicity
+from stashlens.llm.training import is_held_out
 from stashlens.workspace import job_folder
 
 CONTEXT_TOKENS = 4096
 SHARDS = 16
 SOURCE_WEIGHTS = repeating_weights((1, 2, 3))
 
+# The number of folds, and the one whose labels are kept out of training to measure accuracy on.
+TOXICITY_HOLD_OUT = (5, 0)
+QUALITY_HOLD_OUT = (4, 2)
+
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that a corpus folder's labels give, leaving out the held-out fold."""
+    labels = tables.labels(spark, data_dir).filter(~is_held_out(*TOXICITY_HOLD_OUT))
+    return fit_toxicity(tables.documents(spark, data_dir), labels)
+
+
+def _scores(docs: DataFrame, score: Column, hold_out: tuple[int, int], cut: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out(*hold_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))
+
+
+def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels training never saw."""
+    score = toxicity(toxicity_model(spark, data_dir))
+    return _scores(tables.documents(spark, data_dir), score, TOXICITY_HOLD_OUT, TOXIC_FROM)
+
+
+def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those whose labels training never saw."""
+    docs = tables.documents(spark, data_dir)
+    labels = tables.labels(spark, data_dir).filter(~is_held_out(*QUALITY_HOLD_OUT))
+    model = fit_quality(docs, labels, metadata=["n_chars"])
+    return _scores(docs, quality(model), QUALITY_HOLD_OUT, GOOD_FROM)
+
+
 def run_token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +101,16 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(tables.documents(spark, data_dir)).withColumn("fingerprint", in_hex)
 
 
+def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document that contains a benchmark item, with the item and the passage."""
+    return benchmark_leaks(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
+def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that follows the edit distance between texts."""
+    return with_fingerprints(tables.documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def run_shard_assignment(
     spark: SparkSession, data_dir: str, shards: int = SHARDS, output_dir: str | None = None
 ) -> DataFrame:
