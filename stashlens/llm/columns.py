@@ -38,13 +38,11 @@ def packed(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo ``packed``, adding result columns or replacing those of the same name."""
-    row = F.col("row")
     taken = {name.lower() for name in results}
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(
-        *(row[name].alias(name) for name in own),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    # Results come first: inside a lambda, a name would bind to an own column of the same select.
+    computed = rows.select("row", *results.values()).toDF("row", *results)
+    return computed.select(*(computed["row"][name].alias(name) for name in own), *results)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -13,7 +13,7 @@ one is as random as an independent hash function, and a text is hashed and sorte
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stashlens.llm.columns import WORD, bind, count_below, packed, unpacked, whole_text
+from stashlens.llm.columns import WORD, bind, count_below, whole_text
 
 KMER_TOKENS = 3
 TUPLE_SIZE = 2
@@ -39,7 +39,8 @@ def with_fingerprints(
     k-mer, an empty or a null one too, is a single k-mer. Equal texts have equal fingerprints.
     Nothing is shuffled.
     """
-    tokens, kmers, ring = map(F.col, ("tokens", "kmers", "ring"))
+    # The result column holds each step's array in turn, so no other column is disturbed.
+    tokens = kmers = ring = F.col("fingerprint")
 
     def placed(kmer: Column, position: Column) -> Column:
         return F.xxhash64(kmer).bitwiseAND(_HASH).bitwiseOR(position)
@@ -65,12 +66,12 @@ def with_fingerprints(
     signature = F.transform(
         F.lit(points).cast("array<long>"), lambda point: bind(count_below(ring, point), tuple_from)
     )
-    rows = (
-        packed(docs, tokens=F.concat(found, F.array(F.lit(_END_OF_TEXT))))
-        .select("row", F.sort_array(F.transform(runs, placed)).alias("kmers"))
-        .select("row", F.sort_array(F.transform(kmers, numbered)).alias("ring"))
+    return (
+        docs.withColumn("fingerprint", F.concat(found, F.array(F.lit(_END_OF_TEXT))))
+        .withColumn("fingerprint", F.sort_array(F.transform(runs, placed)))
+        .withColumn("fingerprint", F.sort_array(F.transform(kmers, numbered)))
+        .withColumn("fingerprint", F.lower(F.array_join(signature, "")))
     )
-    return unpacked(rows, fingerprint=F.lower(F.array_join(signature, "")))
 
 
 def likeness(left: Column, right: Column) -> Column:
