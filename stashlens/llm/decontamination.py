@@ -16,7 +16,7 @@ Words are runs of letters and digits in lower case, so case, spacing and punctua
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stashlens.llm.columns import bind, document_key, packed, unpacked, whole_text
+from stashlens.llm.columns import bind, count_below, document_key, packed, unpacked, whole_text
 from stashlens.llm.sides import measured_side
 from stashlens.llm.window_simhash import FINGERPRINT_BITS, MAX_WINDOW_WORDS, window_fingerprints
 
@@ -170,25 +170,40 @@ def _shared_weight(left: Column, right: Column) -> Column:
     return F.aggregate(F.array_intersect(left, right), F.lit(0), add_shingle)
 
 
+def _jaccard(left: Column, right: Column) -> Column:
+    both = _weight(left) + _weight(right)
+    return bind(_shared_weight(left, right), lambda shared: shared / (both - shared))
+
+
+def _densest(places: Column, span: Column) -> Column:
+    """The ``first`` and ``last`` of the most ascending places that lie within ``span``."""
+
+    def run_from(first: Column, index: Column) -> Column:
+        def until(end: Column) -> Column:
+            return F.struct(index - end, first.alias("first"), places[end - 1].alias("last"))
+
+        return bind(count_below(places, first + span), until)
+
+    return F.array_min(F.transform(places, run_from))
+
+
 def _compare(words: Column, item_words: Column, start: Column, width: int) -> Column:
-    """The similarity to an item of the passage from the first to the last shingle that it has."""
+    """The passage no longer than an item that has most of its shingles, and their similarity."""
 
     def measure(sides: Column) -> Column:
         around, item = sides["around"], sides["item"]
-        marks = F.transform(around, lambda shingle, at: F.when(F.array_contains(item, shingle), at))
-        return bind(marks, lambda at: trim(around, item, F.array_min(at), F.array_max(at)))
-
-    def trim(around: Column, item: Column, first: Column, last: Column) -> Column:
-        similarity = bind(F.slice(around, first + 1, last - first + 1), lambda p: jaccard(p, item))
-        return F.struct(
-            similarity.alias("similarity"),
-            (start + first).alias("start_word"),
-            (start + last + width).alias("end_word"),
-        )
 
-    def jaccard(passage: Column, item: Column) -> Column:
-        both = _weight(passage) + _weight(item)
-        return bind(_shared_weight(passage, item), lambda shared: shared / (both - shared))
+        def describe(run: Column) -> Column:
+            passage = F.slice(around, run["first"] + 1, run["last"] - run["first"] + 1)
+            return F.struct(
+                bind(passage, lambda shingles: _jaccard(shingles, item)).alias("similarity"),
+                (start + run["first"]).alias("start_word"),
+                (start + run["last"] + width).alias("end_word"),
+            )
+
+        marks = F.transform(around, lambda shingle, at: F.when(F.array_contains(item, shingle), at))
+        best = bind(F.array_compact(marks), lambda places: _densest(places, F.size(item)))
+        return bind(best, describe)
 
     around, item = _shingles(words, width), _shingles(item_words, width)
     return bind(F.struct(around.alias("around"), item.alias("item")), measure)
