@@ -1,12 +1,12 @@
 """The command line: ``python -m stashlens <job> <data_dir> [options]``.
 
-Each job's options are its function's keyword parameters. Here the run date defaults to today.
+Each job's options are its function's keyword parameters.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
@@ -30,15 +30,27 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
-_CONVERTERS = {date: day, Decimal: decimal, float: float, int: int, str | None: str}
+def days(text: str) -> list[date]:
+    return [day(part) for part in text.split(",")]
+
+
+_CONVERTERS = {
+    date | None: day,
+    Sequence[date]: days,
+    Decimal: decimal,
+    float: float,
+    int: int,
+    str | None: str,
+}
 
 _OPTION_HELP = {
-    "batches": "about how many batches to read the waiting files in",
+    "batches": "fewest batches to read the waiting files in, if there are as many files",
     "connections": "most database connections to hold at once",
     "discount": "worth of a profit that comes one month later",
     "factor": "times the usual amount above which a deposit is unusual",
     "files": "path or glob of raw batch files to read instead of the table of lines",
     "flag_score": "score from which a transaction is flagged",
+    "frozen_view": "name of the exported snapshot or paused replica that all connections see",
     "high": "monthly rate from which a customer is of high frequency",
     "horizon_months": "months to look ahead",
     "idle_days": "days without an inflow after which a plan is inactive",
@@ -54,10 +66,11 @@ _OPTION_HELP = {
     "output_dir": "folder to store results in, and to resume from",
     "period_days": "days to average over",
     "places": "length of the list",
-    "run_date": "day of the run, as YYYY-MM-DD",
+    "run_date": "day of the run, as YYYY-MM-DD; today unless given",
+    "run_dates": "days to report on, as YYYY-MM-DD with commas between; today unless given",
     "segments": "number of segments to learn",
     "share": "share of a year's transactions from which an owner is heavy",
-    "snapshot_date": "day at whose start the snapshot was taken",
+    "snapshot_date": "day at whose start the snapshot was taken; else that of the first change",
     "window_days": "length of the sliding window",
     "within_days": "days after a deposit in which a withdrawal counts",
     "within_seconds": "longest gap between a deposit and its repeat",
@@ -65,17 +78,26 @@ _OPTION_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="stashlens", description="Analytics for savings and investment accounts."
-    )
+    description = "Analytics for savings and investment accounts."
+    return job_parser("stashlens", description, all_jobs(), _OPTION_HELP)
+
+
+def job_parser(
+    program: str, description: str, jobs: Mapping[str, Job], option_help: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=summary, description=summary), job)
+        command = commands.add_parser(name, help=summary, description=summary)
+        _add_arguments(command, job, option_help)
     return parser
 
 
-def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
+def _add_arguments(
+    parser: argparse.ArgumentParser, job: Job, option_help: Mapping[str, str]
+) -> None:
     _, source, *options = inspect.signature(job).parameters.values()
     parser.set_defaults(job=job, option_names=[option.name for option in options])
     parser.add_argument("source", metavar=source.name)
@@ -83,8 +105,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_CONVERTERS[option.annotation],
-            default=date.today() if option.name == "run_date" else option.default,
-            help=f"{_OPTION_HELP[option.name]} (default: %(default)s)",
+            default=option.default,
+            help=option_help[option.name] + (" (default: %(default)s)" if option.default else ""),
         )
     result = parser.add_argument_group("result")
     result.add_argument("--save", metavar="FOLDER", help="write all rows in order to a new folder")
@@ -102,7 +124,11 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the job that the arguments choose from a ``job_parser``, and deliver its result."""
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stashlens").setLevel(logging.INFO)

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import MONEY, exact_sum, to_major_units
@@ -14,7 +14,7 @@ from stashlens.operators.quantiles import distribution, quantile
 from stashlens.plans.funding import with_activity
 from stashlens.plans.inactivity import active_plans, days_idle
 from stashlens.sources.delimited import read_delimited, write_delimited
-from stashlens.sources.published import Output
+from stashlens.sources.published import publish
 from stashlens.sources.tables import CUSTOMERS, LEDGER, SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder, materialize
 
@@ -105,18 +105,18 @@ def run_dormant_customers(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """Export the win-back list as comma-separated text and return it as it reads back."""
     dormant = dormant_customers(*read_tables(spark, data_dir, *SNAPSHOT), run_date, idle_days)
-    export = Output(spark, job_folder(spark, output_dir, "dormant_customers"))
-    folder = export.publish(lambda path: write_delimited(dormant, path))
+    folder = job_folder(spark, output_dir, "dormant_customers")
+    publish(spark, folder, lambda path: write_delimited(dormant, path))
     return _largest_balance_first(read_delimited(spark, folder, dormant.schema))
 
 
 def run_rfm_segments(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Score every depositor on how lately, how often and how much they deposit."""
     return rfm_segments(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stashlens.customers.holdings import funded_counts
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import (
     closing_month,
@@ -88,7 +87,7 @@ def run_onboarding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cohort_retention(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Show how much of each sign-up month keeps depositing as it ages."""
     return cohort_retention(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)

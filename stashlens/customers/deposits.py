@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stashlens.defaults import MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.dates import month_start
-from stashlens.functions.money import exact_sum, to_major_units
+from stashlens.functions.money import decimal_places, exact_sum, ledger_sum, to_major_units
 from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
 
 
@@ -17,14 +17,15 @@ def inflow_totals(txns: DataFrame) -> DataFrame:
         .groupBy("owner_id")
         .agg(
             F.count("*").alias("inflow_count"),
-            exact_sum(F.col("amount_minor")).alias("deposits_minor"),
+            ledger_sum(txns, F.col("amount_minor")).alias("deposits_minor"),
         )
     )
 
 
 def inflow_stats(txns: DataFrame, minor_per_major: int = MINOR_PER_MAJOR) -> DataFrame:
     """Each owner's number, total and mean of inflows in major units. Null owners form one row."""
-    total = to_major_units(F.col("deposits_minor"), minor_per_major)
+    places = decimal_places(txns, "amount_minor")
+    total = to_major_units(F.col("deposits_minor"), minor_per_major, places)
     return inflow_totals(txns).select(
         "owner_id",
         "inflow_count",

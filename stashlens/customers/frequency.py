@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stashlens.defaults import HIGH_RATE, MEDIUM_RATE
 from stashlens.functions import rules
-from stashlens.functions.money import exact_sum, guarded_divide
+from stashlens.functions.money import guarded_divide, ledger_sum
 from stashlens.operators.months import totals_with_months
-from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_owners, read_as_stored, read_tables
 
 
 def per_month(count: str = "txn_count", months: str = "active_months") -> Column:
@@ -32,7 +32,7 @@ def owner_activity(txns: DataFrame) -> DataFrame:
         totals={
             "txn_count": F.count("*"),
             "inflow_count": F.count_if(rules.is_inflow()),
-            "deposits_minor": exact_sum(rules.inflow_amount()),
+            "deposits_minor": ledger_sum(txns, rules.inflow_amount()),
         },
         months={"active_months": F.lit(True), "inflow_months": rules.is_inflow()},
     )
@@ -102,4 +102,4 @@ def run_transaction_frequency(
     spark: SparkSession, data_dir: str, *, high: float = HIGH_RATE, medium: float = MEDIUM_RATE
 ) -> DataFrame:
     """Report the size and mean monthly rate of the high, medium and low frequency tiers."""
-    return transaction_frequency(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), high, medium)
+    return transaction_frequency(*read_as_stored(spark, data_dir, CUSTOMERS, LEDGER), high, medium)

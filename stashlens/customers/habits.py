@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import closing_month, month_from_number, month_number
 from stashlens.sources.tables import LEDGER
@@ -68,14 +67,14 @@ def saver_growth_accounting(txns: DataFrame, run_date: date | None = None) -> Da
 
 
 def run_saving_streaks(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Measure each owner's discipline by their runs of consecutive months with a deposit."""
     return saving_streaks(LEDGER.read(spark, data_dir), run_date)
 
 
 def run_saver_growth_accounting(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Explain each month's change in the number of depositors."""
     return saver_growth_accounting(LEDGER.read(spark, data_dir), run_date)

@@ -7,7 +7,7 @@ from stashlens.customers.deposits import deposit_totals
 from stashlens.functions import rules
 from stashlens.functions.money import MONEY
 from stashlens.plans.funding import funded_plans, with_activity
-from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, as_owners, read_tables
+from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, as_owners, read_as_stored, read_tables
 
 
 def funded_counts() -> list[Column]:
@@ -106,7 +106,7 @@ def run_high_value_customers(
     spark: SparkSession, data_dir: str, *, min_savings: int = 1, min_investments: int = 1
 ) -> DataFrame:
     """Report the customers who both save and invest, largest total deposits first."""
-    tables = read_tables(spark, data_dir, *SNAPSHOT)
+    tables = read_as_stored(spark, data_dir, *SNAPSHOT)
     return high_value_customers(*tables, min_savings, min_investments)
 
 

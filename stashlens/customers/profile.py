@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from stashlens.customers.frequency import owner_activity, standard_tier
 from stashlens.customers.holdings import funded_counts
 from stashlens.customers.value import estimated_clv
-from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions import rules
 from stashlens.functions.money import to_major_units
 from stashlens.plans.funding import with_activity
 from stashlens.plans.inactivity import days_idle
-from stashlens.sources.published import Table
+from stashlens.sources.published import replace_table
 from stashlens.sources.tables import SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
@@ -51,10 +51,9 @@ def run_customer_profile(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """Publish the customer profile, so that other teams need not go back to the ledger."""
-    table = Table(spark, job_folder(spark, output_dir, "customer_profile"))
-    table.replace(customer_profile(*read_tables(spark, data_dir, *SNAPSHOT), run_date, idle_days))
-    return table.read()
+    profile = customer_profile(*read_tables(spark, data_dir, *SNAPSHOT), run_date, idle_days)
+    return replace_table(profile, job_folder(spark, output_dir, "customer_profile"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stashlens.customers.frequency import owner_activity, standard_tier
 from stashlens.customers.value import tenure_months
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date
 from stashlens.operators.months import totals_with_months
@@ -78,14 +77,14 @@ def frequency_tier_migration(
 
 
 def run_frequency_rule_comparison(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Show how the tiers would change if only inflows counted, or if quiet months did."""
     return frequency_rule_comparison(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)
 
 
 def run_frequency_tier_migration(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Count the customers who rise, fall or stay in tier from year to year."""
     return frequency_tier_migration(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)

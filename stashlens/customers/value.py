@@ -5,7 +5,7 @@ number of inflows cancels out, so it is computed from their exact sum. It has no
 discounting; ``stashlens.models`` has versions that do.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from stashlens.customers.deposits import inflow_totals
 from stashlens.customers.frequency import owner_activity, standard_tier
-from stashlens.defaults import HORIZON_MONTHS, MARGIN, SNAPSHOT_DATE
+from stashlens.defaults import HORIZON_MONTHS, MARGIN
 from stashlens.functions import rules
 from stashlens.functions.dates import complete_months, midnight
 from stashlens.functions.money import MONEY, annualised_profit
 from stashlens.operators.ordered import OrderedGroups, group_sum, running_max, running_sum
 from stashlens.operators.quantiles import distribution, quantile
-from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
+from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_as_stored, read_tables
 from stashlens.workspace import materialize
 
 
@@ -127,7 +127,7 @@ def clv_by_frequency_tier(
 
 
 def run_customer_tenure(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE - timedelta(days=1)
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every customer their tenure, by default on the last day that the snapshot covers."""
     return customer_tenure(CUSTOMERS.read(spark, data_dir), run_date)
@@ -137,24 +137,24 @@ def run_customer_lifetime_value(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     margin: Decimal = MARGIN,
     horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:
     """Report every customer's estimated lifetime value, highest first."""
-    customers, txns = read_tables(spark, data_dir, CUSTOMERS, LEDGER)
+    customers, txns = read_as_stored(spark, data_dir, CUSTOMERS, LEDGER)
     return customer_lifetime_value(customers, txns, run_date, margin, horizon_months)
 
 
 def run_clv_ranking(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Rank all customers by lifetime value, to show how few of them hold most of it."""
     return clv_ranking(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)
 
 
 def run_clv_by_frequency_tier(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Compare lifetime value between frequency tiers, within each year of joining."""
     return clv_by_frequency_tier(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_date)

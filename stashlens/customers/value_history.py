@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.customers.value import estimated_clv
-from stashlens.defaults import REFRESH_DATE, SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, complete_months, first_date_after, month_starts
 from stashlens.functions.money import MINOR_TOTAL, annualised_profit, exact_sum, to_major_units
-from stashlens.ledger.journal import ChangeJournal, LedgerTotals
-from stashlens.sources.published import PartitionedTable
+from stashlens.ledger.totals import LedgerTotals
+from stashlens.sources.published import read_like, replace_partitions
 from stashlens.sources.tables import CUSTOMERS, LEDGER, TXN_CHANGES, as_customers, read_tables
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
 from stashlens.workspace import job_folder
@@ -52,10 +51,10 @@ def clv_on_dates(customers: DataFrame, txns: DataFrame, run_dates: Sequence[date
     )
 
 
-def owner_deposit_totals(journal: ChangeJournal, path: str) -> LedgerTotals:
+def owner_deposit_totals(snapshot: DataFrame, path: str) -> LedgerTotals:
     """Stored inflow counts and sums per owner, which are all that lifetime value needs."""
     measures = ["inflow_count", "deposits_minor"]
-    return LedgerTotals(journal, path, "owner_id", measures, keep_opening=True)
+    return LedgerTotals(snapshot, path, "owner_id", measures, keep_opening=True)
 
 
 def refreshed_clv(
@@ -77,15 +76,15 @@ def run_clv_backfill(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     months: int = 12,
 ) -> DataFrame:
     """Rebuild lifetime values for the first day of each recent month, replacing only those days."""
-    run_dates = month_starts(run_date, months)
+    run_dates = month_starts(run_date or date.today(), months)
     values = clv_on_dates(*read_tables(spark, data_dir, CUSTOMERS, LEDGER), run_dates)
-    table = PartitionedTable(spark, job_folder(spark, output_dir, "clv_backfill"), "run_date")
-    table.replace_partitions(values, run_dates)
-    return table.read().filter(F.col("run_date").isin(*map(as_of_date, run_dates)))
+    table = job_folder(spark, output_dir, "clv_backfill")
+    replace_partitions(values, table, "run_date", run_dates)
+    return read_like(values, table).filter(F.col("run_date").isin(*map(as_of_date, run_dates)))
 
 
 def run_clv_incremental_refresh(
@@ -93,14 +92,12 @@ def run_clv_incremental_refresh(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = REFRESH_DATE,
+    run_date: date | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Bring lifetime values up to date from the change log files that no earlier run has read."""
     folder = job_folder(spark, output_dir, "clv_incremental_refresh")
-    journal = ChangeJournal.open(spark, data_dir, folder)
-    totals = owner_deposit_totals(journal, f"{folder}/totals")
-    totals.catch_up()
+    totals = owner_deposit_totals(LEDGER.read_pinned(spark, data_dir, folder), folder)
     changes = open_feed(spark, data_dir, TXN_CHANGES, folder, batches)
     drain(changes, folder, totals.apply)
     return refreshed_clv(CUSTOMERS.read(spark, data_dir), totals.read(), run_date)

@@ -1,6 +1,5 @@
 """Business settings that apply unless a caller passes others."""
 
-from datetime import date
 from decimal import Decimal
 
 # Amounts are stored in minor currency units.
@@ -19,8 +18,3 @@ HORIZON_MONTHS = 12
 
 # What a profit is worth now if it comes one month later, in the models that discount.
 MONTHLY_DISCOUNT = 0.99
-
-# The source snapshot was taken at the start of the first day, and its change logs end at the
-# start of the second. Jobs called from Python use these dates so that their results repeat.
-SNAPSHOT_DATE = date(2025, 3, 1)
-REFRESH_DATE = date(2025, 6, 1)

@@ -9,11 +9,11 @@ from stashlens.customers.deposits import deposit_totals, inflow_totals
 from stashlens.customers.frequency import monthly_activity, monthly_rate
 from stashlens.customers.holdings import plan_counts
 from stashlens.customers.value import tenure_months
-from stashlens.defaults import MINOR_PER_MAJOR, SNAPSHOT_DATE
+from stashlens.defaults import MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.money import guarded_divide
 from stashlens.plans.funding import funded_plans
-from stashlens.sources.published import Table
+from stashlens.sources.published import replace_table
 from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, SNAPSHOT, as_customers, read_tables
 from stashlens.workspace import job_folder
 
@@ -39,9 +39,8 @@ def run_customer_directory(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish customers' names and joining times as a table for other systems to read."""
-    table = Table(spark, job_folder(spark, output_dir, "customer_directory"))
-    table.replace(CUSTOMERS.read(spark, data_dir).select("customer_id", _name(), "joined_at"))
-    return table.read()
+    directory = CUSTOMERS.read(spark, data_dir).select("customer_id", _name(), "joined_at")
+    return replace_table(directory, job_folder(spark, output_dir, "customer_directory"))
 
 
 def run_depositing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,8 @@ def run_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the owners who hold each combination of funded savings and investment plans."""
     plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
     return (
-        plans.transform(funded_plans, txns)
+        plans.filter(rules.has("owner_id"))
+        .transform(funded_plans, txns)
         .transform(plan_counts)
         .groupBy("savings_count", "investment_count")
         .agg(F.count("*").alias("owner_count"))
@@ -126,7 +126,7 @@ def run_owner_display_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_yearly_mean_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, year by year, how often the average active owner transacted per active month."""
     return (
-        monthly_activity(LEDGER.read(spark, data_dir))
+        monthly_activity(LEDGER.read(spark, data_dir).filter(rules.has("owner_id")))
         .groupBy("tx_year", "owner_id")
         .agg(F.avg("txn_count").alias("rate"))
         .groupBy("tx_year")
@@ -141,7 +141,7 @@ def run_signups_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_deposits_per_tenure_month(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every customer their deposits per complete month of tenure; 0 before the first."""
     customers, txns = read_tables(spark, data_dir, CUSTOMERS, LEDGER)

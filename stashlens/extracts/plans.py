@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import HORIZON_MONTHS, MARGIN, MINOR_PER_MAJOR, SNAPSHOT_DATE
+from stashlens.defaults import HORIZON_MONTHS, MARGIN, MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, complete_months, days_between, midnight
-from stashlens.functions.money import annualised_profit, exact_sum, to_major_units
+from stashlens.functions.money import annualised_profit, exact_sum, guarded_divide, to_major_units
 from stashlens.operators.skew import lookup
 from stashlens.plans.funding import plan_activity, with_activity
 from stashlens.plans.inactivity import idle_since, last_inflow
@@ -47,10 +47,12 @@ def run_overdrawn_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mean_deposit_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every funded plan the mean size of its deposits."""
-    inflows = LEDGER.read(spark, data_dir).filter(rules.is_inflow())
-    mean = F.avg("amount_minor") / MINOR_PER_MAJOR
-    return inflows.groupBy("plan_id").agg(mean.alias("avg_inflow"))
+    """Give every known, funded plan the mean size of its deposits, rounded once to six places."""
+    plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
+    total = exact_sum(F.col("amount_minor"))
+    mean = guarded_divide(total, F.count("*") * MINOR_PER_MAJOR, places=6)
+    means = txns.filter(rules.is_inflow()).groupBy("plan_id").agg(mean.alias("avg_inflow"))
+    return means.join(plans, "plan_id", "left_semi")
 
 
 def run_plan_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def run_plans_opened_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_plan_age_days(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every plan its age in calendar days."""
     age = days_between(as_of_date(run_date), "created_at")
@@ -94,7 +96,7 @@ def run_plan_age_days(
 
 
 def run_plan_age_months(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every plan its age in complete months."""
     return PLANS.read(spark, data_dir).select("plan_id", _age_months(run_date))
@@ -104,7 +106,7 @@ def run_plan_annual_profit(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     margin: Decimal = MARGIN,
     horizon_months: int = HORIZON_MONTHS,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import MINOR_PER_MAJOR, SNAPSHOT_DATE
+from stashlens.defaults import MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.functions.money import exact_sum, to_major_units
@@ -66,7 +66,7 @@ def run_transaction_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_settled_amounts(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every transaction its amount if it is dated before the run date, and else 0."""
     settled = F.when(F.col("txn_at") < midnight(run_date), F.col("amount_minor")).otherwise(0)
@@ -98,7 +98,7 @@ def run_deposit_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ledger_freshness(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Tell how far the ledger lags behind the run date, and how many rows lie ahead of it."""
     is_past = F.col("txn_at") < midnight(run_date)

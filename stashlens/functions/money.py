@@ -3,8 +3,9 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from stashlens.defaults import HORIZON_MONTHS, MARGIN, MINOR_PER_MAJOR
 
@@ -20,8 +21,9 @@ def exact_sum(amount: Column) -> Column:
 
     Summing a wide decimal allocates for every row. Summing the amount's three base-2^21 digits
     apart stays in machine integers, and has room for four trillion rows in one group.
+    Amounts that are not integers are refused when the plan is built; see ``ledger_sum``.
     """
-    amount = amount.cast("bigint")
+    amount = amount.bitwiseOR(F.lit(0).cast("bigint"))
     high = F.shiftright(amount, 2 * _DIGIT_BITS)
     middle = F.shiftright(amount, _DIGIT_BITS).bitwiseAND(_DIGIT_BASE - 1)
     low = amount.bitwiseAND(_DIGIT_BASE - 1)
@@ -29,12 +31,28 @@ def exact_sum(amount: Column) -> Column:
     return F.zeroifnull(total + F.sum(low)).cast(MINOR_TOTAL)
 
 
-def to_major_units(minor: Column, minor_per_major: int = MINOR_PER_MAJOR) -> Column:
-    """Convert whole minor units to an exact decimal with at least two places."""
+def decimal_places(rows: DataFrame, column: str) -> int:
+    kind = rows.schema[column].dataType
+    return kind.scale if isinstance(kind, DecimalType) else 0
+
+
+def ledger_sum(txns: DataFrame, amount: Column) -> Column:
+    """``exact_sum`` for a ledger whose amounts may be decimals, keeping their fractions."""
+    if not isinstance(txns.schema["amount_minor"].dataType, DecimalType):
+        return exact_sum(amount)
+    # Seven digits stay free, so that later products lose no decimal place.
+    return F.zeroifnull(F.sum(amount)).cast(f"decimal(31,{decimal_places(txns, 'amount_minor')})")
+
+
+def to_major_units(
+    minor: Column, minor_per_major: int = MINOR_PER_MAJOR, minor_places: int = 0
+) -> Column:
+    """Convert minor units that have ``minor_places`` to an exact decimal with at least two."""
     places = len(str(minor_per_major)) - 1
     if minor_per_major != 10**places:
         raise ValueError(f"minor_per_major must be a power of ten, not {minor_per_major}.")
-    return (minor * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{max(places, 2)})")
+    major = minor * F.lit(Decimal(1).scaleb(-places))
+    return major.cast(f"decimal(38,{max(places + minor_places, 2)})")
 
 
 def guarded_divide(dividend: Column, divisor: Column, places: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PREFIX = "run_"
-_PACKAGES = ("customers", "extracts", "ledger", "models", "plans", "reports", "sources", "streaming")
+_PACKAGES = "customers extracts ledger models plans reports sources streaming".split()
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
@@ -39,6 +39,5 @@ def plain_sql(job: Job) -> str | None:
 
     It lies in the ``sql`` folder beside the job's module, and the tests hold the job to it.
     """
-    package = job.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{job.__name__.removeprefix(_PREFIX)}.sql"
+    source = resources.files(job.__module__) / "sql" / f"{job.__name__.removeprefix(_PREFIX)}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -31,12 +31,15 @@ def net_flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
         exact_sum(rules.inflow_amount()).alias("paid_in"),
         (-exact_sum(rules.withdrawal_amount())).alias("paid_out"),
     )
+    sums = [F.sum(name).alias(name) for name in ("txn_count", "paid_in", "paid_out")]
     rolled_up = (
         with_plan_type(monthly, plans, hot_keys(txns, "plan_id"))
+        .groupBy(*levels, "owner_id")
+        .agg(*sums)
         .rollup(*levels)
         .agg(
             rules.relabel(F.grouping_id(), _GRAINS, "total").alias("grain"),
-            *(F.sum(name).alias(name) for name in ("txn_count", "paid_in", "paid_out")),
+            *sums,
             F.count_distinct(F.when(F.col("paid_in") > 0, F.col("owner_id"))).alias("depositors"),
         )
     )

@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.operators.prefilter import narrow_to
-from stashlens.sources.published import Table
+from stashlens.sources.bucketed import BucketedTable
+from stashlens.sources.published import read_like, replace_partitions
 from stashlens.sources.tables import IMPORT_LINES, LEDGER
 from stashlens.sources.text import read_text_lines
 from stashlens.workspace import job_folder, materialize
@@ -72,30 +72,45 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class LoadedBatch:
-    """The typed rows of an import beside its quarantine, both from one pass over the lines."""
+def _store_import(rows: DataFrame, lines: DataFrame, table: str, divided_by: str) -> DataFrame:
+    """Store what became of some lines under an ``import_id`` that their content decides.
+
+    A rerun therefore replaces its own rows, and those of other imports stay for review.
+    """
+    content = F.bit_xor(F.xxhash64("line_id", "file_name", "line_text"))
+    import_id = lines.agg(F.shiftrightunsigned(F.zeroifnull(content), 1)).first()[0]
+    rows = rows.withColumn("import_id", F.lit(import_id).cast("bigint"))
+    replace_partitions(rows, table, "import_id", [import_id], divided_by)
+    return read_like(rows, table).filter(F.col("import_id") == import_id)
+
+
+class LoadedLines:
+    """The typed rows of all imports beside their quarantine, each from one parse of its lines."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, ["area"])
+        self._spark, self._path = spark, path
 
-    def publish(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Store one import, and return the outcome of each of its lines."""
         is_loaded = F.col("outcome") == LOADED
         placement = {
             "area": F.when(is_loaded, LOADED).otherwise(QUARANTINE),
             "line_text": F.when(~is_loaded, F.col("line_text")),
         }
-        self._table.replace(classify_lines(lines).withColumns(placement))
+        placed = classify_lines(lines).withColumns(placement)
+        stored = _store_import(placed, lines, self._path, "area")
+        return stored.select("line_id", "outcome", *LEDGER.columns)
 
     def loaded(self) -> DataFrame:
-        return self._table.read().filter(F.col("area") == LOADED).select("line_id", *LEDGER.columns)
+        return self._area(LOADED).select("line_id", *LEDGER.columns)
 
     def quarantine(self) -> DataFrame:
-        rejected = self._table.read().filter(F.col("area") == QUARANTINE)
         reason = F.col("outcome").alias("reason")
-        return rejected.select("line_id", "file_name", "line_text", reason)
+        return self._area(QUARANTINE).select(*IMPORT_LINES.columns, reason)
 
-    def outcomes(self) -> DataFrame:
-        return self._table.read().select("line_id", "outcome", *LEDGER.columns)
+    def _area(self, area: str) -> DataFrame:
+        columns = f"{IMPORT_LINES.schema}, {LEDGER.schema}, outcome string, area string"
+        return self._spark.read.schema(columns).parquet(self._path).filter(F.col("area") == area)
 
 
 def compare_with_ledger(lines: DataFrame, txns: DataFrame) -> DataFrame:
@@ -112,9 +127,7 @@ def compare_with_ledger(lines: DataFrame, txns: DataFrame) -> DataFrame:
             F.struct(*last_values).alias("imported"),
         )
     )
-    stored = narrow_to(txns, parsed, "txn_id").select(
-        "txn_id", F.struct(*LEDGER.values).alias("stored")
-    )
+    stored = txns.select("txn_id", F.struct(*LEDGER.values).alias("stored"))
     outcome = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.col("stored") == F.col("imported"), "unchanged")
@@ -126,23 +139,27 @@ def compare_with_ledger(lines: DataFrame, txns: DataFrame) -> DataFrame:
 class ImportedLedger:
     """A stored ledger that imports add to, but never alter."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.ledger = Table(spark, f"{path}/ledger")
-        self._comparison = Table(spark, f"{path}/comparison", ["outcome"])
+    def __init__(self, snapshot: DataFrame, path: str):
+        self._spark, self._comparisons = snapshot.sparkSession, f"{path}/comparisons"
+        self.ledger = BucketedTable(self._spark, f"{path}/ledger")
+        self.ledger.create_once(snapshot, "txn_id")
 
-    def merge(self, lines: DataFrame) -> None:
-        """Append the ids that the ledger lacks now, so that no rerun adds a row twice."""
-        self._comparison.replace(compare_with_ledger(lines, self.ledger.read()))
-        new = self._comparison.read().filter(F.col("outcome") == "inserted")
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Append the ids that the ledger lacks now, so no rerun adds one twice; give outcomes."""
+        compared = compare_with_ledger(lines, self.ledger.read())
+        compared = _store_import(compared, lines, self._comparisons, "outcome")
+        new = compared.filter(F.col("outcome") == "inserted")
         self.ledger.append(new.select("txn_id", "imported.*"))
+        return compared.select("txn_id", "line_id", "line_count", "outcome")
 
     def conflicts(self) -> DataFrame:
-        """Both versions of each transaction that the last merge found to contradict the ledger."""
-        conflicts = self._comparison.read().filter(F.col("outcome") == "conflict")
-        return conflicts.select("txn_id", "line_id", "stored", "imported")
-
-    def outcomes(self) -> DataFrame:
-        return self._comparison.read().select("txn_id", "line_id", "line_count", "outcome")
+        """Both versions of each transaction that any import found to contradict the ledger."""
+        row = ", ".join(f"{name}: {LEDGER.columns[name]}" for name in LEDGER.values)
+        compared = self._spark.read.schema(
+            f"txn_id string, line_id bigint, stored struct<{row}>, imported struct<{row}>, "
+            "import_id bigint, outcome string"
+        ).parquet(self._comparisons)
+        return compared.filter(F.col("outcome") == "conflict").drop("outcome")
 
 
 def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
@@ -154,9 +171,8 @@ def run_txn_import_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Load the batch files into a typed table, quarantining bad lines; return every line's fate."""
-    batch = LoadedBatch(spark, job_folder(spark, output_dir, "txn_import_load"))
-    batch.publish(_lines(spark, data_dir, files))
-    return batch.outcomes()
+    target = LoadedLines(spark, job_folder(spark, output_dir, "txn_import_load"))
+    return target.load(_lines(spark, data_dir, files))
 
 
 def run_txn_import_merge(
@@ -164,8 +180,5 @@ def run_txn_import_merge(
 ) -> DataFrame:
     """Add new imported transactions to the stored ledger and set contradicting ones aside."""
     folder = job_folder(spark, output_dir, "txn_import_merge")
-    snapshot, target = LEDGER.read_pinned(spark, data_dir, folder), ImportedLedger(spark, folder)
-    if not target.ledger.exists():
-        target.ledger.replace(snapshot)
-    target.merge(_lines(spark, data_dir, files))
-    return target.outcomes()
+    target = ImportedLedger(LEDGER.read_pinned(spark, data_dir, folder), folder)
+    return target.merge(_lines(spark, data_dir, files))

@@ -5,14 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
-from stashlens.functions import rules
 from stashlens.functions.dates import midnight, month_start
 from stashlens.functions.money import to_major_units
-from stashlens.ledger.journal import ChangeJournal, LedgerTotals
-from stashlens.operators.changes import latest_changes
-from stashlens.operators.prefilter import without_keys
-from stashlens.sources.published import KeyedTable
+from stashlens.ledger.totals import LedgerTotals, unapplied_changes
+from stashlens.operators.changes import first_day
+from stashlens.sources.published import read_like, replace_partitions
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import LEDGER, TXN_CHANGES
 from stashlens.workspace import job_folder
 
@@ -20,44 +18,55 @@ from stashlens.workspace import job_folder
 class MergedLedger:
     """The ledger with its changes applied, batch by batch and in any order.
 
-    A changed row keeps its ``change_id`` and a deleted one stays as a marker, so that an older
-    change in a later batch neither overwrites nor revives it.
+    A second table keeps the last ``change_id`` of every changed or deleted transaction, so that an
+    older change in a later batch neither overwrites nor revives it.
     """
 
     def __init__(self, snapshot: DataFrame, path: str):
-        self._snapshot = snapshot
-        self._table = KeyedTable(snapshot.sparkSession, path, ["txn_id"])
+        applied = snapshot.select("txn_id", F.lit(None).cast("bigint").alias("change_id"))
+        self._state = State(
+            snapshot.sparkSession,
+            path,
+            ledger=Start(snapshot, ["txn_id"]),
+            applied=Start.empty(applied, "txn_id"),
+        )
 
     def read(self) -> DataFrame:
         """The ledger after the last batch that completed; the snapshot before the first."""
-        if not self._table.exists():
-            return self._snapshot
-        return self._table.read().filter(~F.col("removes")).select(*self._snapshot.columns)
+        return self._state.read("ledger")
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge one batch. The first writes the whole ledger, and later ones only their rows."""
-        latest = latest_changes(changes, "txn_id", self._snapshot.columns)
-        if not self._table.exists():
-            untouched = without_keys(self._snapshot, changes, "txn_id")
-            kept = untouched.withColumn("removes", F.lit(False))
-            self._table.replace(latest.unionByName(kept, allowMissingColumns=True))
-            return
-        # Untouched rows were written to files of their own, which this filter lets the scan skip.
-        applied = self._table.read_for(changes).filter(rules.has("change_id"))
-        applied = applied.select("txn_id", F.col("change_id").alias("applied_id"))
-        is_newer = F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id"))
-        self._table.upsert(latest.join(applied, "txn_id", "left").filter(is_newer))
-
-
-def monthly_figures(journal: ChangeJournal, path: str, published_before: date) -> LedgerTotals:
-    """Stored row counts and deposits of the months that have already been published."""
-    month = F.when(F.col("txn_at") < midnight(published_before), month_start("txn_at"))
-    measures = ["txn_count", "deposits_minor"]
-    return LedgerTotals(journal, path, month.alias("txn_month"), measures, keep_opening=True)
+        """Merge one batch. Only the first shuffles the ledger, into its buckets."""
+        newer = unapplied_changes(changes, self._state.read("applied"))
+        self._state.upsert(ledger=newer, applied=newer.drop("removes"))
+
+
+class MonthlyFigures:
+    """Row counts and deposits of the months already published, each month in its own folder."""
+
+    def __init__(self, snapshot: DataFrame, path: str, published_before: date):
+        month = F.when(F.col("txn_at") < midnight(published_before), month_start("txn_at"))
+        measures = ["txn_count", "deposits_minor"]
+        self._path = f"{path}/figures"
+        self._totals = LedgerTotals(
+            snapshot, path, month.alias("txn_month"), measures, keep_opening=True
+        )
+
+    def read(self) -> DataFrame:
+        return read_like(self._totals.read(), self._path)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in a batch of changes, and replace the months that are out of date."""
+        self._totals.apply(changes)
+        right, stored = self._totals.read(), self.read()
+        differing = right.exceptAll(stored).union(stored.exceptAll(right))
+        if months := differing.agg(F.collect_set("txn_month")).first()[0]:
+            restated = right.join(differing, "txn_month", "left_semi")
+            replace_partitions(restated, self._path, "txn_month", months)
 
 
 def restated_months(figures: DataFrame) -> DataFrame:
-    """The ``monthly_figures`` that no longer equal what was first published."""
+    """The ``MonthlyFigures`` that no longer equal what was first published."""
     return figures.select(
         "txn_month",
         F.col("opening_txn_count").alias("old_count"),
@@ -72,7 +81,7 @@ def run_ledger_change_merge(
 ) -> DataFrame:
     """Merge the change log into the stored ledger, which the first run starts from the snapshot."""
     folder = job_folder(spark, output_dir, "ledger_change_merge")
-    ledger = MergedLedger(LEDGER.read_pinned(spark, data_dir, folder), f"{folder}/ledger")
+    ledger = MergedLedger(LEDGER.read_pinned(spark, data_dir, folder), f"{folder}/state")
     ledger.apply(TXN_CHANGES.read(spark, data_dir))
     return ledger.read()
 
@@ -82,11 +91,12 @@ def run_monthly_restatement(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    snapshot_date: date = SNAPSHOT_DATE,
+    snapshot_date: date | None = None,
 ) -> DataFrame:
     """Correct the published months that the change log alters; return old and new figures."""
     folder = job_folder(spark, output_dir, "monthly_restatement")
-    journal = ChangeJournal.open(spark, data_dir, folder)
-    figures = monthly_figures(journal, f"{folder}/figures", snapshot_date)
-    figures.apply(TXN_CHANGES.read(spark, data_dir))
+    snapshot = LEDGER.read_pinned(spark, data_dir, folder)
+    changes = TXN_CHANGES.read(spark, data_dir)
+    figures = MonthlyFigures(snapshot, folder, snapshot_date or first_day(changes))
+    figures.apply(changes)
     return restated_months(figures.read())

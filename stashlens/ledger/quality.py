@@ -8,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import midnight
 from stashlens.operators.skew import lookup
@@ -96,7 +95,7 @@ def source_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_source_integrity_audit(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Count dangling keys, missing values and impossible dates before the reports are run."""
     return source_integrity_audit(*read_tables(spark, data_dir, *SNAPSHOT), run_date)

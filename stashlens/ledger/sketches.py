@@ -7,7 +7,7 @@ from stashlens.functions import rules
 from stashlens.functions.dates import month_start
 from stashlens.functions.money import to_major_units
 from stashlens.plans.funding import with_plan_type
-from stashlens.sources.published import Table
+from stashlens.sources.published import replace_table
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 from stashlens.workspace import job_folder
 
@@ -113,9 +113,8 @@ def run_approx_active_savers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store one small sketch of depositors per month; estimate months and years from those."""
-    table = Table(spark, job_folder(spark, output_dir, "approx_active_savers"))
-    table.replace(monthly_saver_sketches(LEDGER.read(spark, data_dir)))
-    return active_savers(table.read())
+    table = job_folder(spark, output_dir, "approx_active_savers")
+    return active_savers(replace_table(monthly_saver_sketches(LEDGER.read(spark, data_dir)), table))
 
 
 def run_approx_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,11 @@ from pyspark.sql import functions as F
 from stashlens.functions import rules
 from stashlens.functions.dates import duration
 from stashlens.functions.money import to_major_units
-from stashlens.operators.ordered import (
-    OrderedGroups,
-    following,
-    group_max,
-    group_sum,
-    previous,
-    running_max,
-    running_sum,
-)
+from stashlens.operators.ordered import OrderedGroups, following, previous, running_max
+from stashlens.operators.quantiles import distribution, quantile
+from stashlens.operators.skew import hot_keys_by_count, lookup
 from stashlens.sources.tables import LEDGER
+from stashlens.workspace import materialize
 
 REPEAT_SECONDS = 120
 MIN_INFLOWS = 8
@@ -35,10 +31,15 @@ def double_posting_review(txns: DataFrame, within_seconds: int = REPEAT_SECONDS)
     at, gap = F.col("txn_at"), duration(timedelta(seconds=within_seconds))
     is_repeat = rules.has("previous_at") & (at <= F.col("previous_at") + gap)
     is_repeated = F.col("next_at") <= at + gap
-    return (
-        OrderedGroups.of(inflows, alike, ["txn_at", "txn_id"])
+    # Counting a whole Parquet table reads none of its columns.
+    chained = materialize(
+        OrderedGroups.of(inflows, alike, ["txn_at", "txn_id"], about=txns.count())
         .with_columns(previous_at=previous(at), next_at=following(at))
+        .rows()
         .filter(is_repeat | is_repeated)
+    )
+    return (
+        OrderedGroups.of(chained, alike, ["txn_at", "txn_id"])
         .with_columns(chain_start=running_max(F.when(~is_repeat, F.struct("txn_at", "txn_id"))))
         .rows()
         .filter(is_repeat)
@@ -57,19 +58,24 @@ def unusual_deposits(
 ) -> DataFrame:
     """Inflows above ``factor`` times their owner's exact lower median, given enough history.
 
-    Sorting each owner's inflows by amount finds the median and leaves it beside every one of them,
-    so nothing is joined back to the ledger.
+    One pass counts each owner's amounts, which gives the medians and shows the hot owners. A second
+    holds every inflow against its median.
     """
     amount, usual = F.col("amount_minor"), F.col("usual_minor")
+    limit = usual * F.lit(Decimal(str(factor)))
     inflows = txns.filter(rules.is_inflow() & rules.has("owner_id"))
-    is_median = F.col("place") == F.expr("(inflow_count + 1) div 2")
+    inflows = inflows.select("txn_id", "owner_id", "amount_minor")
+    medians = materialize(
+        distribution(inflows, ["owner_id"], "amount_minor")
+        .filter(F.col("group_rows") >= min_inflows)
+        .groupBy("owner_id", "group_rows")
+        .agg(quantile(amount, Fraction(1, 2)).alias("usual_minor"), F.max(amount).alias("largest"))
+        .filter(F.col("largest") > limit)
+    )
+    hot = hot_keys_by_count(medians, "owner_id", "group_rows")
     return (
-        OrderedGroups.of(inflows, ["owner_id"], ["amount_minor", "txn_id"])
-        .with_columns(place=running_sum(F.lit(1)), inflow_count=group_sum(F.lit(1)))
-        .filter(F.col("inflow_count") >= min_inflows)
-        .with_columns(usual_minor=group_max(F.when(is_median, amount)))
-        .rows()
-        .filter(amount > usual * F.lit(Decimal(str(factor))))
+        lookup(inflows, medians, "owner_id", "inner", hot)
+        .filter(amount > limit)
         .select(
             "txn_id",
             "owner_id",

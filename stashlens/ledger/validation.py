@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions.dates import midnight, month_start
 from stashlens.functions.money import exact_sum, to_major_units
-from stashlens.operators.skew import hot_keys, lookup
-from stashlens.sources.published import Table
-from stashlens.sources.tables import SNAPSHOT, as_owners, read_tables
+from stashlens.operators.skew import hot_keys_by_count, lookup
+from stashlens.sources.published import replace_table
+from stashlens.sources.tables import LEDGER, SNAPSHOT, as_owners, read_tables
 from stashlens.workspace import job_folder, materialize
 
 ACCEPTED = "accepted"
@@ -20,11 +19,23 @@ QUARANTINE = "quarantine"
 def validate_ledger(
     customers: DataFrame, plans: DataFrame, txns: DataFrame, run_date: date | None = None
 ) -> DataFrame:
-    """Every transaction with its ``outcome``: the first fault that it has, else accepted."""
+    """Every transaction with its ``outcome``: the first fault that it has, else accepted.
+
+    One pass counts the rows of every plan and owner. That shows the hot keys, and those that lead
+    nowhere, which are so few that Spark can usually spare the ledger a shuffle.
+    """
+    known = {"plan_id": plans, "owner_id": as_owners(customers)}
+    counts = materialize(
+        txns.groupingSets([[key] for key in known], *known).agg(
+            F.count("*").alias("rows"), *(F.grouping(key).alias(f"ignores_{key}") for key in known)
+        )
+    )
     marked = txns
-    for key, known in (("plan_id", plans), ("owner_id", as_owners(customers))):
-        unknown = _unknown_keys(txns, known, key).withColumn(f"unknown_{key}", F.lit(True))
-        marked = lookup(marked, unknown, key, hot=hot_keys(txns, key))
+    for key, table in known.items():
+        used = counts.filter(F.col(f"ignores_{key}") == 0)
+        unknown = materialize(used.select(key).join(table, key, "left_anti"))
+        flagged = unknown.withColumn(f"unknown_{key}", F.lit(True))
+        marked = lookup(marked, flagged, key, hot=hot_keys_by_count(used, key, "rows"))
     outcome = (
         F.when(F.isnull("txn_at"), "undated")
         .when(F.col("txn_at") >= midnight(run_date), "future")
@@ -36,22 +47,14 @@ def validate_ledger(
     return marked.select(*txns.columns, outcome.alias("outcome"))
 
 
-def _unknown_keys(txns: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The keys that lead nowhere, which are far fewer than the known ones.
-
-    Storing them tells Spark their true size, so that it spares the ledger a shuffle if it can.
-    """
-    return materialize(txns.select(key).distinct().join(known, key, "left_anti"))
-
-
 class ValidatedLedger:
     """Accepted rows, partitioned by month, beside the quarantine.
 
-    Both areas come from one write and appear in one commit, so they always add up to the ledger.
+    Both areas come from one write and appear in one step, so they always add up to the ledger.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, ["area", "txn_month"], gather=True)
+        self._spark, self._path = spark, path
 
     def publish(self, validated: DataFrame) -> None:
         is_accepted = F.col("outcome") == ACCEPTED
@@ -59,18 +62,18 @@ class ValidatedLedger:
             "area": F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE),
             "txn_month": F.when(is_accepted, month_start("txn_at")),
         }
-        self._table.replace(validated.withColumns(placement))
+        replace_table(validated.withColumns(placement), self._path, ["area", "txn_month"])
 
     def accepted(self) -> DataFrame:
-        return self._table.read().filter(F.col("area") == ACCEPTED).drop("area", "outcome")
+        return self._stored().filter(F.col("area") == ACCEPTED).drop("area", "outcome")
 
     def quarantine(self) -> DataFrame:
-        return self._table.read().filter(F.col("area") == QUARANTINE).drop("area", "txn_month")
+        return self._stored().filter(F.col("area") == QUARANTINE).drop("area", "txn_month")
 
     def control_totals(self) -> DataFrame:
         """Rows and net amount per month and outcome, read back from what was written."""
         return (
-            self._table.read()
+            self._stored()
             .groupBy(month_start("txn_at").alias("txn_month"), "outcome")
             .agg(
                 F.count("*").alias("row_count"),
@@ -78,13 +81,17 @@ class ValidatedLedger:
             )
         )
 
+    def _stored(self) -> DataFrame:
+        columns = f"{LEDGER.schema}, outcome string, area string, txn_month date"
+        return self._spark.read.schema(columns).parquet(self._path)
+
 
 def run_ledger_validate_publish(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Publish the sound ledger rows by month, quarantine the others and return control totals."""
     ledger = ValidatedLedger(spark, job_folder(spark, output_dir, "ledger_validate_publish"))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.models import backtest
@@ -88,10 +87,11 @@ def run_cross_sell_propensity(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Train and store the cross-sell model; return its scores for the year before the run date."""
-    result = cross_sell_propensity(*read_tables(spark, data_dir, *SNAPSHOT), run_date - YEAR)
+    cutoff = (run_date or date.today()) - YEAR
+    result = cross_sell_propensity(*read_tables(spark, data_dir, *SNAPSHOT), cutoff)
     stored = StoredModel(spark, job_folder(spark, output_dir, "cross_sell_propensity"))
     stored.save(result.model, result.measures)
     return result.scores

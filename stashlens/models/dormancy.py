@@ -7,7 +7,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import midnight
 from stashlens.functions.money import MONEY, to_major_units
@@ -77,10 +76,11 @@ def run_dormancy_risk_model(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Train and store the dormancy model; return its scores for the year before the run date."""
-    result = dormancy_risk_model(*read_tables(spark, data_dir, PLANS, LEDGER), run_date - YEAR)
+    cutoff = (run_date or date.today()) - YEAR
+    result = dormancy_risk_model(*read_tables(spark, data_dir, PLANS, LEDGER), cutoff)
     stored = StoredModel(spark, job_folder(spark, output_dir, "dormancy_risk_model"))
     stored.save(result.model, result.measures)
     return result.scores
@@ -90,9 +90,10 @@ def run_dormancy_watchlist(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Name the plans worth a call now, up to a year before the inactivity alert would."""
     model = StoredModel(spark, model_dir).load() if model_dir else None
-    return dormancy_watchlist(*read_tables(spark, data_dir, PLANS, LEDGER), run_date, model)
+    plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
+    return dormancy_watchlist(plans, txns, run_date or date.today(), model)

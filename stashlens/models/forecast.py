@@ -1,27 +1,30 @@
 """A forecast of monthly deposit counts per product.
 
-Deposits per day follow a damped trend, fitted by least squares that favour recent months. Each
-product uses the memory and damping that best predicted its last months before the cutoff.
+Deposits per day follow a damped trend, or none, fitted to the whole history by weighted least
+squares. Recent months weigh most, months before the product got going next to nothing, and so does
+a month far from the fit, such as one with a bulk posting. Each product uses the memory and damping
+that best predicted its last months before the cutoff.
 """
 
 from datetime import date
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
-from stashlens.functions.dates import as_of_date, month_start, shift_month
+from stashlens.functions.dates import month_start, shift_month
 from stashlens.plans.funding import with_plan_type
+from stashlens.sources.literals import from_rows
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
-from stashlens.workspace import materialize
 
 HORIZON = 6
-HISTORY_MONTHS = 36
-HALF_LIVES = [3, 6, 12]
-DAMPINGS = [0.7, 0.9, 0.99]
-# A bulk posting sets no trend: the fit counts a month as at most this times the median around it.
-SPIKE_LIMIT = 1.5
+# Of settings that predict equally well the first is used. A damping of 0 means no trend.
+DAMPINGS = (0.0, 0.7, 0.9, 0.99)
+HALF_LIVES = (3, 6, 12)
+
+_REWEIGHTINGS = 8
 
 
 def monthly_inflow_counts(plans: DataFrame, txns: DataFrame, end: date) -> DataFrame:
@@ -40,69 +43,74 @@ def monthly_inflow_forecast(
     plans: DataFrame, txns: DataFrame, cutoff: date, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast ``horizon`` months from the cutoff, a first of the month, beside the true counts."""
-    counts = materialize(monthly_inflow_counts(plans, txns, shift_month(cutoff, horizon)))
-    products = counts.filter(F.col("txn_month") < as_of_date(cutoff)).select("type").distinct()
-    setting = ["type", "half_life", "damping"]
-    miss = F.abs(F.col("forecast_count") - F.col("actual_count"))
-    best_first = Window.partitionBy("type").orderBy("error", "half_life", "damping")
-    best_settings = (
-        _trend_forecasts(products, counts, shift_month(cutoff, -horizon), horizon)
-        .groupBy(*setting)
-        .agg(F.round(F.sum(miss), 6).alias("error"))
-        .withColumn("place", F.row_number().over(best_first))
-        .filter(F.col("place") == 1)
-    )
-    return (
-        _trend_forecasts(products, counts, cutoff, horizon)
-        .join(best_settings, setting, "left_semi")
-        .select("type", "txn_month", "forecast_count", "actual_count")
-    )
-
-
-def _trend_forecasts(
-    products: DataFrame, counts: DataFrame, origin: date, horizon: int
-) -> DataFrame:
-    """Every setting's forecasts for the months from ``origin``, using only months before it."""
-
-    def series(first_step: int, last_step: int) -> DataFrame:
-        """Counts, zeros included, where step 0 is the last month before the origin."""
-        return (
-            products.withColumn("step", F.explode(F.sequence(F.lit(first_step), F.lit(last_step))))
-            .withColumn("txn_month", F.add_months(as_of_date(origin), F.col("step") - 1))
-            .join(counts, ["type", "txn_month"], "left")
-            .fillna({"actual_count": 0})
-        )
-
-    def mean(value: Column) -> Column:
-        weight = F.pow(2, step / F.col("half_life"))
-        return F.sum(weight * value) / F.sum(weight)
-
-    step, damping, days = F.col("step"), F.col("damping"), F.day(F.last_day("txn_month"))
-    observed, per_day = F.col("actual_count") / days, F.col("per_day")
-    around = Window.partitionBy("type").orderBy("step").rowsBetween(-2, 2)
-    ceiling = SPIKE_LIMIT * F.percentile(observed, 0.5).over(around)
-    slope = (mean(step * per_day) - mean(step) * mean(per_day)) / (mean(step**2) - mean(step) ** 2)
-    trends = (
-        series(1 - HISTORY_MONTHS, 0)
-        .withColumn("per_day", F.least(observed, ceiling))
-        .withColumn("half_life", F.explode(F.lit(HALF_LIVES)))
-        .groupBy("type", "half_life")
-        .agg(slope.alias("slope"), (mean(per_day) - slope * mean(step)).alias("level"))
-        .withColumn("damping", F.explode(F.lit(DAMPINGS)))
-    )
-    growth = F.col("slope") * damping * (1 - F.pow(damping, step)) / (1 - damping)
-    forecast = F.greatest(F.col("level") + growth, F.lit(0.0)) * days
-    return series(1, horizon).join(trends, "type").withColumn("forecast_count", forecast)
+    end = shift_month(cutoff, horizon)
+    # Spark reduces the ledger to three products by month, a size that the calendar bounds.
+    counted = monthly_inflow_counts(plans, txns, end).collect()
+    rows = []
+    for kind in sorted({kind for kind, month, _ in counted if month < cutoff}):
+        by_month = {month: count for other, month, count in counted if other == kind}
+        edges = np.arange(np.datetime64(min(by_month), "M"), np.datetime64(end, "M") + 1)
+        months, days = edges[:-1].tolist(), np.diff(edges.astype("datetime64[D]")).astype(float)
+        counts = np.array([by_month.get(month, 0) for month in months])
+        forecast = _best_forecast(counts[:-horizon], days).tolist()
+        actual = counts[-horizon:].tolist()
+        rows += zip([kind] * horizon, months[-horizon:], forecast, actual, strict=True)
+    schema = "type string, txn_month date, forecast_count double, actual_count bigint"
+    return from_rows(txns.sparkSession, rows, schema)
+
+
+def _best_forecast(counts: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """``_forecast`` with the setting that best predicted the last months of ``counts``."""
+    trial = max(2 * len(counts) - len(days), 1)
+
+    def error(setting: tuple[float, int]) -> float:
+        forecast = _forecast(counts[:trial], days[: len(counts)], *setting)
+        return round(np.abs(forecast - counts[trial:]).sum())
+
+    return _forecast(counts, days, *min(product(DAMPINGS, HALF_LIVES), key=error))
+
+
+def _forecast(counts: np.ndarray, days: np.ndarray, damping: float, half_life: int) -> np.ndarray:
+    """The counts of the months that ``days`` has beyond ``counts``."""
+    step, per_day = np.arange(1 - len(counts), 1), counts / days[: len(counts)]
+    prior = 2.0 ** (step / half_life) * _under_way(counts)
+    level, slope = _weighted_median(per_day, prior), 0.0
+    for _ in range(_REWEIGHTINGS):
+        miss = np.abs(per_day - level - slope * step)
+        counting_noise = np.sqrt(max(level, 1e-9) / days.mean())
+        usual_miss = max(_weighted_median(miss, prior), counting_noise)
+        weight = prior / (1 + (miss / (4 * usual_miss)) ** 2)
+        centre, mean = np.average(step, weights=weight), np.average(per_day, weights=weight)
+        # The added 1 flattens a slope that rests on only a month or two.
+        spread = np.average((step - centre) ** 2, weights=weight) + 1
+        slope = np.average((step - centre) * per_day, weights=weight) / spread if damping else 0.0
+        level = mean - slope * centre
+    ahead = days[len(counts) :]
+    growth = slope * np.cumsum(damping ** np.arange(1, len(ahead) + 1))
+    return np.round(np.maximum(level + growth, 0) * ahead, 6)
+
+
+def _under_way(counts: np.ndarray) -> np.ndarray:
+    """Near 0 while the deposits so far are strays beside a typical month, and 1 from then on.
+
+    A first real month may be partial, so it weighs little unless it is the only one.
+    """
+    typical = _weighted_median(counts, counts)
+    return np.minimum((np.cumsum(counts) - 0.8 * counts) / (0.5 * typical), 1.0) ** 4
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
 
 
 def run_monthly_inflow_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     horizon_months: int = HORIZON,
 ) -> DataFrame:
     """Forecast deposit counts for the last complete months without seeing them, as a test."""
-    cutoff = shift_month(run_date, -horizon_months)
+    cutoff = shift_month(run_date or date.today(), -horizon_months)
     plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
     return monthly_inflow_forecast(plans, txns, cutoff, horizon_months)

@@ -7,45 +7,52 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT, SNAPSHOT_DATE
+from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT
 from stashlens.functions import rules
-from stashlens.functions.dates import closing_month, midnight, month_number, shift_month
+from stashlens.functions.dates import midnight, month_number
 from stashlens.functions.money import exact_sum, to_major_units
 from stashlens.models.dropout import PATTERN, DropoutModel, fit_dropout_model
 from stashlens.models.store import store_parameters
+from stashlens.operators.skew import lookup
 from stashlens.sources.tables import CUSTOMERS, LEDGER, as_customers, read_tables
 from stashlens.workspace import job_folder, materialize
 
-# The model looks back this far, so a stray date decades ago does not pose as a first deposit.
-HISTORY_MONTHS = 120
 LIFETIME_MONTHS = 120
 
 
-def saving_records(customers: DataFrame, txns: DataFrame, run_date: date) -> DataFrame:
-    """Each depositing customer's pattern of months and monthly amounts, over complete months."""
+def saving_records(customers: DataFrame, txns: DataFrame, run_date: date | None) -> DataFrame:
+    """Each depositing customer's pattern of months and monthly amounts, over their whole history.
+
+    A deposit without a date, or dated before the customer joined, counts in the month of joining.
+    The running month counts for those who have deposited in it, and not yet against the others.
+    """
 
     def scatter(first: Column, second: Column) -> Column:
         return F.covar_pop(first, second) * F.count("*")
 
-    month, log_amount = F.col("month"), F.log("amount")
-    start, end = shift_month(run_date, -HISTORY_MONTHS), shift_month(run_date, 0)
-    inflows = txns.filter(rules.is_inflow_before(end) & (F.col("txn_at") >= midnight(start)))
+    month, log_amount, now = F.col("month"), F.log("amount"), midnight(run_date)
+    joined = F.when(F.col("joined_at") < now, month_number("joined_at"))
+    last_observed = F.greatest(month_number(now) - 1, F.max("month"))
+    inflows = txns.filter(rules.is_inflow() & (F.isnull("txn_at") | (F.col("txn_at") < now)))
     return (
         as_customers(inflows)
         .groupBy("customer_id", month_number("txn_at").alias("month"))
-        .agg(to_major_units(exact_sum(F.col("amount_minor"))).cast("double").alias("amount"))
+        .agg(exact_sum(F.col("amount_minor")).alias("minor"))
+        .join(customers, "customer_id")
+        .groupBy("customer_id", F.greatest(month, joined).alias("month"))
+        .agg(to_major_units(F.sum("minor")).cast("double").alias("amount"))
+        .filter(rules.has("month"))
         .groupBy("customer_id")
         .agg(
-            (closing_month(end) - F.min("month")).alias("observed"),
+            (last_observed - F.min("month")).alias("observed"),
             (F.count("*") - 1).cast("int").alias("repeats"),
             (F.max("month") - F.min("month")).alias("last_repeat"),
             F.log(F.avg("amount")).alias("log_mean"),
-            (closing_month(end) + 1 - F.avg("month")).alias("mean_age"),
+            (month_number(now) - F.avg("month")).alias("mean_age"),
             scatter(log_amount, log_amount).alias("log_scatter"),
             scatter(month, month).alias("month_scatter"),
             scatter(month, log_amount).alias("joint_scatter"),
         )
-        .join(customers, "customer_id", "left_semi")
     )
 
 
@@ -101,7 +108,8 @@ class LifetimeModel:
     @classmethod
     def fit(cls, records: DataFrame) -> "LifetimeModel":
         patterns = materialize(records.groupBy(*PATTERN).agg(F.count("*").alias("customers")))
-        return cls(fit_dropout_model(patterns, HISTORY_MONTHS), AmountModel.fit(records))
+        longest = patterns.agg(F.max("observed")).first()[0] or 0
+        return cls(fit_dropout_model(patterns, longest + 1), AmountModel.fit(records))
 
     def value(
         self,
@@ -113,7 +121,8 @@ class LifetimeModel:
     ) -> DataFrame:
         """Every customer's chance of still saving, expected activity and discounted profit.
 
-        A customer without ``saving_records`` has not started saving, and gets 0 throughout.
+        A customer without ``saving_records`` has not started saving, and gets 0 throughout. One
+        who has only just started is valued by the fitted spread of all customers.
         """
         amount = self.amounts.expected_amount()
         months_ahead = self.dropout.future_deposit_months(horizon_months, discount)
@@ -124,9 +133,8 @@ class LifetimeModel:
             "expected_monthly_deposits": amount,
             "expected_discounted_profit": float(margin) * amount * months_ahead,
         }
-        # The history allows about 300,000 patterns at most, however many customers there are.
-        posterior = F.broadcast(self.dropout.posterior(records.select(*PATTERN).distinct()))
-        valued = records.join(posterior, list(PATTERN)).withColumns(figures)
+        posterior = self.dropout.posterior(records.select(*PATTERN).distinct())
+        valued = lookup(records, posterior, PATTERN[0], and_on=PATTERN[1:]).withColumns(figures)
         return customers.join(valued, "customer_id", "left").select(
             "customer_id", *(F.zeroifnull(name).alias(name) for name in figures)
         )
@@ -137,7 +145,7 @@ def run_probabilistic_lifetime_value(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     margin: Decimal = MARGIN,
     discount: float = MONTHLY_DISCOUNT,
     horizon_months: int = LIFETIME_MONTHS,

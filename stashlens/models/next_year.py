@@ -11,7 +11,6 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between, midnight
 from stashlens.functions.money import MONEY, exact_sum, to_major_units
@@ -95,11 +94,12 @@ def run_next_year_value_model(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Train and store the deposit model; return its predictions for the year to the run date."""
     customers, txns = read_tables(spark, data_dir, CUSTOMERS, LEDGER)
-    result = next_year_value_model(customers, txns, run_date - YEAR)
+    cutoff = (run_date or date.today()) - YEAR
+    result = next_year_value_model(customers, txns, cutoff)
     stored = StoredModel(spark, job_folder(spark, output_dir, "next_year_value_model"))
     stored.save(result.model, result.measures)
     return result.scores

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from stashlens.sources.files import Location
-from stashlens.sources.published import Output
+from stashlens.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
@@ -19,30 +19,30 @@ class StoredModel:
     """The latest published version of a Spark ML pipeline and its ``measures.json``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._output = Output(spark, path)
+        self._spark, self._versions = spark, Versions(spark, path)
 
     def save(self, model: PipelineModel, measures: Measures) -> None:
         def write(folder: str) -> None:
             model.save(f"{folder}/pipeline")
             self._measures_file(folder).create_text(json.dumps(measures, indent=2))
 
-        stored_at = self._output.publish(write)
+        stored_at = self._versions.add(write)
         logger.info("Stored the model at %s with measures %s", stored_at, measures)
 
     def load(self) -> PipelineModel:
-        return PipelineModel.load(f"{self._output.current_folder()}/pipeline")
+        return PipelineModel.load(f"{self._versions.current_folder()}/pipeline")
 
     def measures(self) -> Measures:
-        return json.loads(self._measures_file(self._output.current_folder()).read_text())
+        return json.loads(self._measures_file(self._versions.current_folder()).read_text())
 
     def _measures_file(self, folder: str) -> Location:
-        return Location(self._output.spark, f"{folder}/measures.json")
+        return Location(self._spark, f"{folder}/measures.json")
 
 
 def store_parameters(spark: SparkSession, path: str, model: object) -> None:
     """Publish a model that is a dataclass of numbers as ``parameters.json``."""
     text = json.dumps(asdict(model), indent=2)
-    stored_at = Output(spark, path).publish(
+    stored_at = Versions(spark, path).add(
         lambda folder: Location(spark, f"{folder}/parameters.json").create_text(text)
     )
     logger.info("Stored %s at %s", model, stored_at)

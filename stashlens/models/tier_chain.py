@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT, SNAPSHOT_DATE
+from stashlens.defaults import MARGIN, MONTHLY_DISCOUNT
 from stashlens.functions import rules
 from stashlens.functions.dates import closing_month, midnight, month_number
 from stashlens.functions.money import exact_sum, to_major_units
@@ -94,7 +94,7 @@ def run_tier_chain_lifetime_value(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     margin: Decimal = MARGIN,
     discount: float = MONTHLY_DISCOUNT,
 ) -> DataFrame:

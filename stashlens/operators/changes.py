@@ -1,12 +1,11 @@
 """Applying a change log whose rows arrive repeated and out of order."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stashlens.operators.prefilter import without_keys
-
 
 def is_insert() -> Column:
     return F.col("change_kind") == "insert"
@@ -30,7 +29,31 @@ def latest_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> Data
     )
 
 
+def first_day(changes: DataFrame) -> date:
+    """The day on which a log begins, and so that of its snapshot; today if the log is empty."""
+    return changes.agg(F.to_date(F.min("committed_at"))).first()[0] or date.today()
+
+
+def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``stored`` with the rows of ``changes``, one per key, put in or in place of their own.
+
+    If the changes have a column ``removes``, the keys where it is true are taken out instead.
+    """
+    values = [column for column in stored.schema if column.name not in key]
+    row = F.struct(*(F.col(each.name).cast(each.dataType).alias(each.name) for each in values))
+    removes = F.col("removes") if "removes" in changes.columns else F.lit(False)
+    new = F.col("_new")
+    merged = {v.name: F.when(new.isNull(), F.col(v.name)).otherwise(new[v.name]) for v in values}
+    return (
+        stored.join(changes.select(*key, row.alias("_new"), removes.alias("_gone")), [*key], "full")
+        .filter(~F.col("_gone").eqNullSafe(True))
+        .withColumns(merged)
+        .select(*stored.columns)
+    )
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The snapshot as it stands after all the changes."""
-    changed = latest_changes(changes, key, snapshot.columns).filter(~F.col("removes"))
-    return changed.select(*snapshot.columns).unionByName(without_keys(snapshot, changes, key))
+    latest = latest_changes(changes, key, snapshot.columns)
+    changed = latest.filter(~F.col("removes")).select(*snapshot.columns)
+    return changed.unionByName(snapshot.join(latest, key, "left_anti"))

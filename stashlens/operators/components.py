@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stashlens.operators.skew import HotKeys, hot_keys, lookup
-from stashlens.workspace import materialize
+from stashlens.workspace import Passes
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,15 +16,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Links have no direction. Those with a null end, or from a node to itself, are ignored.
     """
+    passes = Passes()
     # Throughout, an edge points from a node to a smaller neighbour.
-    edges = materialize(
+    edges = passes.store(
         links.filter(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
         .distinct()
     )
     while not _are_stars(edges):
         hubs = hot_keys(_both_ways(edges), "node")
-        edges = materialize(_small_star(_large_star(edges, hubs), hubs).distinct())
+        edges = passes.store(_small_star(_large_star(edges, hubs), hubs).distinct())
     members = edges.select("node", F.col("neighbour").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)

@@ -117,14 +117,17 @@ class OrderedGroups:
     is_cut: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], about: int | None = None
+    ) -> OrderedGroups:
         """Choose the cuts. ``order`` should tell the rows of a group apart.
 
         The rows are read more than once, so materialize them first if they come from a shuffle.
+        ``about`` is as for ``probe``.
         """
         group = F.xxhash64(*by) if by else F.lit(0)
         position = F.struct(group.alias("_group"), *order)
-        cuts = _choose_cuts(rows.select(position.alias(_POSITION)))
+        cuts = _choose_cuts(rows.select(position.alias(_POSITION)), about)
         if not cuts:
             return cls(rows.withColumn(_SLICE, F.lit(0)), by, order, None)
         is_cut = group.isin(sorted({cut_group for cut_group, _ in cuts}))
@@ -172,13 +175,13 @@ class OrderedGroups:
         ).select("_key", F.struct(*values).alias("_carried"))
 
 
-def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
+def _choose_cuts(positions: DataFrame, about: int | None) -> list[tuple[int, str]]:
     """Group hash and JSON position of each cut, in order: one for every share a group fills."""
     position = F.col(_POSITION)
     number = F.row_number().over(Window.partitionBy(position["_group"]).orderBy(position))
     # A probe does not grow with the data, so one task can sort it.
     chosen = (
-        probe(positions)
+        probe(positions, about)
         .repartition(1)
         .withColumn("ends_share", number % PROBE_ROWS_PER_SHARE == 0)
         .filter("ends_share")

@@ -16,14 +16,28 @@ _SALT = "_salt"
 HotKeys = Mapping[object, int]
 
 
-def probe(rows: DataFrame) -> DataFrame:
+def _shares(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES)
+
+
+def probe(rows: DataFrame, about: int | None = None) -> DataFrame:
     """About ``PROBE_ROWS_PER_SHARE`` random rows per share, and so about a million at most.
 
-    A probe only decides how work is divided. Results never depend on which rows it holds.
+    A probe only decides how work is divided. Results never depend on which rows it holds. ``about``
+    is an upper estimate of the rows, which saves the pass that counts them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _SHARES_PER_PARTITION, _MAX_SHARES) * PROBE_ROWS_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    wanted = _shares(rows) * PROBE_ROWS_PER_SHARE
+    count = rows.count() if about is None else about
+    return rows.sample(fraction=wanted / max(count, wanted), seed=0)
+
+
+def hot_keys_by_count(counts: DataFrame, key: str, count: str) -> HotKeys:
+    """``hot_keys`` of a table that is already counted, with one row per key, so without a probe."""
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    share = max(total // _shares(counts), PROBE_ROWS_PER_SHARE)
+    heavy = counts.filter(F.col(count) >= 2 * share).select(key, count).collect()
+    return {value: rows // share for value, rows in heavy}
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:

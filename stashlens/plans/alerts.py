@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import IDLE_DAYS, REFRESH_DATE, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions import rules
 from stashlens.functions.dates import (
     as_of_date,
@@ -15,12 +15,18 @@ from stashlens.functions.dates import (
     midnight,
     month_starts,
 )
-from stashlens.operators.changes import apply_changes
+from stashlens.operators.changes import apply_changes, first_day
 from stashlens.plans.inactivity import active_plans, idle_since, plan_inactivity
-from stashlens.sources.published import KeyedTable, PartitionedTable
+from stashlens.sources.bucketed import BucketedTable
+from stashlens.sources.literals import from_rows
+from stashlens.sources.published import has_partition, read_like, replace_partitions
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import LEDGER, PLAN_CHANGES, PLANS, TXN_CHANGES, read_tables
 from stashlens.workspace import job_folder
 
+_ENTRY = "plan_id bigint, alert_status string, old_days int, new_days int, run_date date"
+_RUN = "run_date date, previous_run date"
+
 
 def inactive_plans_on_dates(
     plans: DataFrame, txns: DataFrame, run_dates: Sequence[date], idle_days: int = IDLE_DAYS
@@ -79,14 +85,15 @@ class AlertRegister:
     """One row for every plan that has ever alerted, as of the last run that concerned it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["plan_id"])
+        register = Start(from_rows(spark, [], _ENTRY), ["plan_id"])
+        runs = Start(from_rows(spark, [], _RUN), ["run_date"])
+        self._state = State(spark, path, register=register, runs=runs)
 
     def last_run_date(self) -> date | None:
-        recorded = self._table.head().marks.get("run_date")
-        return date.fromisoformat(recorded) if recorded else None
+        return self._state.read("runs").agg(F.max("run_date")).first()[0]
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._state.read("register")
 
     def record(self, inactive: DataFrame, run_date: date) -> None:
         """Open, continue and resolve alerts to match the inactive plans of one run.
@@ -109,8 +116,10 @@ class AlertRegister:
             "old_days",
             "new_days",
             as_of_date(run_date).alias("run_date"),
+            (was_quiet & is_quiet).alias("removes"),
         )
-        self._table.upsert(entries, was_quiet & is_quiet, {"run_date": run_date.isoformat()})
+        run = [] if run_date == last_run else [(run_date, last_run)]
+        self._state.upsert(register=entries, runs=from_rows(inactive.sparkSession, run, _RUN))
 
     def _open_before(self, run_date: date) -> DataFrame:
         """Alerts open before this run, and any other entry that an earlier try of it made."""
@@ -125,18 +134,18 @@ def run_inactivity_backfill(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     months: int = 24,
 ) -> DataFrame:
     """Store the alert for the first day of each recent month that lacks it; return the trend."""
     plans, txns = read_tables(spark, data_dir, PLANS, LEDGER)
-    run_dates = month_starts(run_date, months)
-    folder = job_folder(spark, output_dir, "inactivity_backfill")
-    table = PartitionedTable(spark, folder, "run_date")
-    missing = [day for day in run_dates if not table.has(day)]
+    run_dates = month_starts(run_date or date.today(), months)
+    table = job_folder(spark, output_dir, "inactivity_backfill")
+    missing = [day for day in run_dates if not has_partition(spark, table, "run_date", day)]
+    inactive = inactive_plans_on_dates(plans, txns, missing or run_dates)
     if missing:
-        table.replace_partitions(inactive_plans_on_dates(plans, txns, missing), missing)
-    return inactivity_trend(plans, table.read(), run_dates)
+        replace_partitions(inactive, table, "run_date", missing)
+    return inactivity_trend(plans, read_like(inactive, table), run_dates)
 
 
 def run_inactivity_alert_refresh(
@@ -144,22 +153,27 @@ def run_inactivity_alert_refresh(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    snapshot_date: date = SNAPSHOT_DATE,
-    run_date: date = REFRESH_DATE,
+    snapshot_date: date | None = None,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """Update the alert register from both change logs; return what this run did to each alert."""
-    plans, txns, plan_changes, txn_changes = read_tables(
-        spark, data_dir, PLANS, LEDGER, PLAN_CHANGES, TXN_CHANGES
-    )
-    register = AlertRegister(spark, job_folder(spark, output_dir, "inactivity_alert_refresh"))
+    run_date = run_date or date.today()
+    folder = job_folder(spark, output_dir, "inactivity_alert_refresh")
+    plans = PLANS.read(spark, data_dir)
+    plan_changes, txn_changes = read_tables(spark, data_dir, PLAN_CHANGES, TXN_CHANGES)
+    # The register outlives snapshots, so each gets its own copy for the refreshes to join to.
+    snapshot = LEDGER.read(spark, data_dir).filter(rules.is_inflow())
+    copy = BucketedTable(spark, f"{folder}/inflows/{LEDGER.stamp(spark, data_dir)}")
+    txns = copy.create_once(snapshot, "txn_id")
+    register = AlertRegister(spark, f"{folder}/state")
 
     def record_run(plans: DataFrame, txns: DataFrame, day: date) -> None:
         aged = plan_inactivity(plans, txns, day)
         register.record(aged.filter(F.col("inactivity_days") > idle_days), day)
 
     if register.last_run_date() is None:
-        record_run(plans, txns, snapshot_date)
+        record_run(plans, snapshot, snapshot_date or first_day(txn_changes))
     plans_now = apply_changes(plans, plan_changes, "plan_id")
     record_run(plans_now, apply_changes(txns, txn_changes, "txn_id"), run_date)
     return register.read().filter(F.col("run_date") == as_of_date(run_date)).drop("run_date")

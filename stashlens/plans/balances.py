@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.defaults import MINOR_PER_MAJOR, SNAPSHOT_DATE
+from stashlens.defaults import MINOR_PER_MAJOR
 from stashlens.functions import rules
 from stashlens.functions.dates import (
     as_of_date,
@@ -17,11 +17,14 @@ from stashlens.functions.dates import (
     month_number,
 )
 from stashlens.functions.money import MINOR_TOTAL, exact_sum, guarded_divide, to_major_units
-from stashlens.operators.ordered import OrderedGroups, running_sum
-from stashlens.sources.published import Table
+from stashlens.operators.ordered import OrderedGroups, OrderedValue, running_sum
+from stashlens.sources.published import replace_table
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 from stashlens.workspace import job_folder
 
+# What happens at one instant on a plan's timeline happens in this order.
+_COMES_WITHIN_REACH, _DEPOSIT, _WITHDRAWAL = range(3)
+
 
 def plan_running_balance(txns: DataFrame) -> DataFrame:
     """Each transaction's number and balance within its plan: undated first, then by time and id."""
@@ -81,15 +84,14 @@ def plan_average_balances(
     gives the mean without ordering anything. Undated transactions are left out.
     """
     days_held = F.least(days_between(as_of_date(run_date), "txn_at"), F.lit(period_days))
-    balance_days = F.sum(F.col("net_minor") * F.col("days_held"))
+    amount = F.col("amount_minor")
+    balance_days = F.sum(amount.cast("decimal(19,0)") * days_held)
     return (
         txns.filter(rules.has("plan_id") & (F.col("txn_at") < midnight(run_date)))
-        .groupBy("plan_id", days_held.alias("days_held"))
-        .agg(exact_sum(F.col("amount_minor")).alias("net_minor"))
         .groupBy("plan_id")
         .agg(
             guarded_divide(balance_days, F.lit(period_days * MINOR_PER_MAJOR), places=2),
-            to_major_units(F.sum("net_minor")),
+            to_major_units(exact_sum(amount)),
         )
         .toDF("plan_id", "average_balance", "closing_balance")
     )
@@ -98,23 +100,35 @@ def plan_average_balances(
 def pass_through_deposits(txns: DataFrame, within_days: int = 7) -> DataFrame:
     """Plans with deposits that left again within ``within_days``, taking oldest money out first.
 
-    A deposit has left as far as the withdrawals up to its deadline exceed the deposits before it.
-    Moving every withdrawal earlier by the time allowed puts both sums on the deposit's own row.
+    Laid end to end, a plan's deposits fill a line of money, and its withdrawals use that line up
+    from the start. What counts is the part of a deposit's stretch that is used up from its own
+    instant to its deadline, both included. A part that only repays an overdraft does not count.
+    Each withdrawal is also entered the allowed time earlier, so all sums meet on the deposit's row.
     """
-    amount = F.col("amount_minor").cast(MINOR_TOTAL)
-    moved_up = F.col("txn_at") - duration(timedelta(days=within_days))
-    events = txns.filter(rules.has("plan_id", "txn_at") & ~rules.is_attempt()).withColumns(
-        {
-            "at": F.when(rules.is_withdrawal(), moved_up).otherwise(F.col("txn_at")),
-            "is_deposit": rules.is_inflow(),
-        }
+
+    def event(at: Column, kind: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(kind).alias("kind"))
+
+    def total_of(kind: int) -> OrderedValue:
+        return running_sum(F.when(F.col("kind") == kind, size).otherwise(0))
+
+    size, at = F.abs(F.col("amount_minor").cast("decimal(19,0)")), F.col("txn_at")
+    earlier = at - duration(timedelta(days=within_days))
+    events = F.when(rules.is_inflow(), F.array(event(at, _DEPOSIT))).otherwise(
+        F.array(event(earlier, _COMES_WITHIN_REACH), event(at, _WITHDRAWAL))
     )
-    gone = F.greatest(F.least(amount - F.col("balance_at_deadline"), amount), F.lit(0))
+    moves = txns.filter(rules.has("plan_id", "txn_at") & ~rules.is_attempt())
+    overlap = F.least("paid_in", "out_by_deadline") - F.greatest(F.col("paid_in") - size, "out")
+    gone = F.greatest(overlap, F.lit(0))
     return (
-        OrderedGroups.of(events, ["plan_id"], ["at", "is_deposit", "txn_id"])
-        .with_columns(balance_at_deadline=running_sum(amount))
+        OrderedGroups.of(moves.select("*", F.inline(events)), ["plan_id"], ["at", "kind", "txn_id"])
+        .with_columns(
+            paid_in=total_of(_DEPOSIT),
+            out=total_of(_WITHDRAWAL),
+            out_by_deadline=total_of(_COMES_WITHIN_REACH),
+        )
         .rows()
-        .filter("is_deposit")
+        .filter(F.col("kind") == _DEPOSIT)
         .groupBy("plan_id")
         .agg(
             to_major_units(exact_sum(F.col("amount_minor"))).alias("deposits"),
@@ -134,17 +148,16 @@ def run_plan_month_end_balances(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Publish month-end balances, partitioned by month so that one month reads on its own."""
     folder = job_folder(spark, output_dir, "plan_month_end_balances")
-    table = Table(spark, folder, ["txn_month"], gather=True)
-    table.replace(plan_month_end_balances(*read_tables(spark, data_dir, PLANS, LEDGER), run_date))
-    return table.read()
+    balances = plan_month_end_balances(*read_tables(spark, data_dir, PLANS, LEDGER), run_date)
+    return replace_table(balances, folder, ["txn_month"])
 
 
 def run_plan_average_balances(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE, period_days: int = 365
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None, period_days: int = 365
 ) -> DataFrame:
     """Show the money that each plan has really held, on which interest is earned and owed."""
     return plan_average_balances(LEDGER.read(spark, data_dir), run_date, period_days)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import exact_sum, to_major_units
@@ -79,7 +79,7 @@ def run_dormancy_spells(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """List every long stretch without a deposit, with the deposit that ended it."""
@@ -90,7 +90,7 @@ def run_plan_survival_curve(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """Estimate how long a funded plan of each product keeps receiving deposits."""

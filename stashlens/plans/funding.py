@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import exact_sum
@@ -77,7 +76,7 @@ def run_funded_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_never_funded_plans(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """List the plans still waiting for a first deposit, to follow up on stalled sign-ups."""
     return never_funded_plans(*read_tables(spark, data_dir, PLANS, LEDGER), run_date)

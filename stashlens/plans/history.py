@@ -7,7 +7,7 @@ from stashlens.functions import rules
 from stashlens.functions.money import to_major_units
 from stashlens.operators.changes import is_delete, is_insert
 from stashlens.operators.ordered import OrderedGroups, following, previous, running_max, running_sum
-from stashlens.sources.published import Table
+from stashlens.sources.published import replace_table
 from stashlens.sources.tables import PLAN_CHANGES, PLANS, TXN_CHANGES, read_tables
 from stashlens.workspace import job_folder, materialize
 
@@ -99,9 +99,8 @@ def run_plan_version_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the version history of all plans, rebuilt so that late changes fall into place."""
-    table = Table(spark, job_folder(spark, output_dir, "plan_version_history"))
-    table.replace(plan_version_history(*read_tables(spark, data_dir, PLANS, PLAN_CHANGES)))
-    return table.read()
+    history = plan_version_history(*read_tables(spark, data_dir, PLANS, PLAN_CHANGES))
+    return replace_table(history, job_folder(spark, output_dir, "plan_version_history"))
 
 
 def run_inflows_to_closed_plans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, days_between
 from stashlens.functions.money import to_major_units
 from stashlens.plans.funding import with_activity
-from stashlens.sources.tables import LEDGER, PLANS, read_tables
+from stashlens.sources.tables import LEDGER, PLANS, read_as_stored, read_tables
 
 # Each aging band with the most idle days that it takes. Longer gaps are "long_inactive".
 AGING_BANDS = {"current": 90, "slowing": 335, "due": 365, "inactive": 730}
@@ -95,7 +95,7 @@ def run_active_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_plan_inactivity(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Give every active plan its idle days, for trying out other inactivity limits."""
     return plan_inactivity(*read_tables(spark, data_dir, PLANS, LEDGER), run_date)
@@ -105,15 +105,15 @@ def run_inactive_plans(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
 ) -> DataFrame:
     """Report the active plans that have stopped receiving deposits, longest idle first."""
-    return inactive_plans(*read_tables(spark, data_dir, PLANS, LEDGER), run_date, idle_days)
+    return inactive_plans(*read_as_stored(spark, data_dir, PLANS, LEDGER), run_date, idle_days)
 
 
 def run_inactivity_aging(
-    spark: SparkSession, data_dir: str, *, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Show how much of the book is slowing, about to alert or long inactive."""
     return inactivity_aging(*read_tables(spark, data_dir, PLANS, LEDGER), run_date)

@@ -1,22 +1,24 @@
-WITH dated AS (
-    FROM ledger_txns WHERE plan_id IS NOT NULL AND txn_at IS NOT NULL
-), paid_in AS (
-    SELECT plan_id, amount_minor, txn_at + INTERVAL 7 DAYS AS deadline,
-           sum(amount_minor) OVER (PARTITION BY plan_id ORDER BY txn_at, txn_id) - amount_minor
-               AS older_money
-    FROM dated
-    WHERE amount_minor > 0
-), paid_out AS (
-    SELECT DISTINCT plan_id, txn_at,
-           -sum(amount_minor) OVER (PARTITION BY plan_id ORDER BY txn_at) AS withdrawn
-    FROM dated
-    WHERE amount_minor < 0
+-- Pairs every deposit with the withdrawals of its week, and adds up the money that they share.
+WITH stretches AS (
+    SELECT plan_id, txn_at, amount_minor,
+           abs(sum(amount_minor) OVER (
+               PARTITION BY plan_id, amount_minor > 0 ORDER BY txn_at, txn_id
+           )) AS high,
+           high - abs(amount_minor::HUGEINT) AS low
+    FROM ledger_txns
+    WHERE plan_id IS NOT NULL AND txn_at IS NOT NULL AND amount_minor != 0
+), passed AS (
+    SELECT d.plan_id, sum(greatest(least(d.high, w.high) - greatest(d.low, w.low), 0)) AS minor
+    FROM stretches d
+    JOIN stretches w
+        ON d.plan_id = w.plan_id AND w.txn_at BETWEEN d.txn_at AND d.txn_at + INTERVAL 7 DAYS
+    WHERE d.amount_minor > 0 AND w.amount_minor < 0
+    GROUP BY d.plan_id
 )
-SELECT i.plan_id,
+SELECT plan_id,
        sum(amount_minor)::DECIMAL(36, 0) * 0.01 AS deposits,
-       sum(least(greatest(withdrawn - older_money, 0), amount_minor))::DECIMAL(36, 0) * 0.01
-           AS passed_through
-FROM paid_in i
-ASOF LEFT JOIN paid_out o ON i.plan_id = o.plan_id AND i.deadline >= o.txn_at
-GROUP BY i.plan_id
-HAVING passed_through > 0
+       minor::DECIMAL(36, 0) * 0.01 AS passed_through
+FROM stretches
+JOIN passed USING (plan_id)
+WHERE amount_minor > 0 AND minor > 0
+GROUP BY plan_id, minor

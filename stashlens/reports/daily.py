@@ -1,6 +1,7 @@
 """Publishing the four reports for one run date as a unit."""
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -8,46 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens import reports
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions.dates import as_of_date
-from stashlens.functions.money import MONEY
+from stashlens.functions.money import decimal_places
 from stashlens.session import side_by_side
-from stashlens.sources.published import PartitionedTable
-from stashlens.sources.tables import SNAPSHOT
+from stashlens.sources.files import Location
+from stashlens.sources.published import has_partition, move_in, publish, withdraw
+from stashlens.sources.tables import SNAPSHOT, SourceTable, read_as_stored
 from stashlens.workspace import job_folder
 
-# The column of each report whose sum is its control total.
-CONTROL_COLUMNS = {
-    "high_value_customers": "total_deposits",
-    "transaction_frequency": "customer_count",
-    "inactive_plans": "inactivity_days",
-    "customer_lifetime_value": "estimated_clv",
+# Each report's key, and the measure whose sum is its control total.
+REPORT_COLUMNS = {
+    "high_value_customers": ("owner_id", "total_deposits"),
+    "transaction_frequency": ("frequency_category", "customer_count"),
+    "inactive_plans": ("plan_id", "inactivity_days"),
+    "customer_lifetime_value": ("customer_id", "estimated_clv"),
 }
 
+_MANIFEST = "manifest"
+
+
+def sources_stamp(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable]) -> str:
+    """A name that stays the same until one of the tables is written again."""
+    stamps = [table.stamp(spark, data_dir) for table in tables]
+    return hashlib.sha256(repr((data_dir, stamps)).encode()).hexdigest()[:16]
+
 
 class DailyReports:
-    """Reports stored by name and run date, with a manifest that is written after all four.
+    """Plain Parquet tables ``<name>/run_date=<date>``, and a manifest that marks a complete date.
 
-    The manifest pins the version of each report. Readers therefore see a run date's reports
-    either all from before a rerun or all from after it.
+    All four reports are finished outside the tables first. Then the date's manifest is withdrawn,
+    the reports are moved in, and the new manifest follows last.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._manifest = PartitionedTable(spark, f"{path}/manifest", "run_date")
-        self._tables = {
-            name: PartitionedTable(spark, f"{path}/{name}", "run_date") for name in CONTROL_COLUMNS
-        }
+        self._spark, self._path = spark, path
 
     def publish(self, data_dir: str, run_date: date) -> None:
-        """Check the sources and write the run date's reports, replacing any that it had.
-
-        After a stop, reports that are already written are kept if the sources have not changed.
-        """
-        day, attempt = run_date.isoformat(), self._attempt(data_dir, run_date)
-        customers, plans, txns = side_by_side(
-            self._spark, lambda table: table.read_checked(self._spark, data_dir), SNAPSHOT
-        )
+        """Check the sources and write the run date's reports, replacing any that it had."""
+        stamp = sources_stamp(self._spark, data_dir, SNAPSHOT)
+        tables = read_as_stored(self._spark, data_dir, *SNAPSHOT, check_keys=True)
+        self.publish_from(*tables, run_date, stamp)
+
+    def publish_from(
+        self, customers: DataFrame, plans: DataFrame, txns: DataFrame, run_date: date, stamp: str
+    ) -> None:
+        """Write the reports of these tables. A stopped run with the same ``stamp`` is resumed."""
+        spark, partition = self._spark, f"run_date={run_date}"
+        staged = f"{self._path}/_staging/{run_date}-{stamp}"
         contents = {
             "high_value_customers": reports.high_value_customers(customers, plans, txns),
             "transaction_frequency": reports.transaction_frequency(customers, txns),
@@ -55,42 +63,75 @@ class DailyReports:
             "customer_lifetime_value": reports.customer_lifetime_value(customers, txns, run_date),
         }
 
-        def write_unless_done(name: str) -> None:
-            if self._tables[name].head().marks.get(day) != attempt:
-                self._tables[name].replace_partition(contents[name], run_date, {day: attempt})
+        def is_staged(name: str) -> bool:
+            return Location(spark, f"{staged}/{name}").exists()
 
-        side_by_side(self._spark, write_unless_done, contents)
-        totals = (self._control_totals(name, run_date) for name in self._tables)
-        versions = {name: table.head().version for name, table in self._tables.items()}
-        self._manifest.replace_partition(
-            reduce(DataFrame.unionByName, totals), run_date, {day: versions}
-        )
+        def stage(name: str) -> DataFrame:
+            if not is_staged(name):
+                publish(spark, f"{staged}/{name}", contents[name].write.parquet)
+            return spark.read.schema(contents[name].schema).parquet(f"{staged}/{name}")
 
-    def manifest(self, run_date: date) -> DataFrame:
-        """Each stored report's row count and control total."""
-        return self._manifest.read_partition(run_date)
+        def write_manifest(folder: str) -> None:
+            stored = dict(zip(contents, side_by_side(spark, stage, contents), strict=True))
+            _control_totals(stored).write.parquet(folder)
+            Location(spark, f"{folder}/_sources-{stamp}").create_text("")
+
+        if not is_staged(_MANIFEST):
+            publish(spark, f"{staged}/{_MANIFEST}", write_manifest)
+        withdraw(spark, f"{self._path}/{_MANIFEST}", partition)
+        for name in filter(is_staged, (*contents, _MANIFEST)):
+            move_in(spark, f"{staged}/{name}", f"{self._path}/{name}", partition)
+
+    def is_current(self, run_date: date, stamp: str) -> bool:
+        """Whether the run date is complete, and was made from the sources with this stamp."""
+        manifest = self._folder(_MANIFEST, run_date)
+        return Location(self._spark, f"{manifest}/_sources-{stamp}").exists()
 
     def report(self, name: str, run_date: date) -> DataFrame:
         """One report of a run that completed."""
-        versions = self._manifest.head().marks.get(run_date.isoformat())
-        if versions is None:
+        if not has_partition(self._spark, f"{self._path}/{_MANIFEST}", "run_date", run_date):
             raise FileNotFoundError(f"No run has completed for {run_date}.")
-        return self._tables[name].read_partition(run_date, versions[name]).drop("run_date")
+        return self._spark.read.parquet(self._folder(name, run_date))
+
+    def manifest(self, run_date: date) -> DataFrame:
+        """Each stored report's row count and control total."""
+        return self.report(_MANIFEST, run_date).select(
+            "report_name", as_of_date(run_date).alias("run_date"), "row_count", "control_total"
+        )
+
+    def measures(self, run_date: date) -> DataFrame:
+        """All rows of the reports in one layout: ``report_name``, ``row_key``, ``measure``."""
+        stored = {name: self.report(name, run_date) for name in REPORT_COLUMNS}
+        rows = (
+            stored[name].select(
+                F.lit(name).alias("report_name"),
+                F.col(key).cast("string").alias("row_key"),
+                F.col(measure).cast(_measure_type(stored)).alias("measure"),
+            )
+            for name, (key, measure) in REPORT_COLUMNS.items()
+        )
+        return reduce(DataFrame.unionByName, rows)
+
+    def _folder(self, name: str, run_date: date) -> str:
+        return f"{self._path}/{name}/run_date={run_date}"
+
+
+def _measure_type(stored: dict[str, DataFrame]) -> str:
+    """A decimal that holds the measure of every report exactly."""
+    places = (decimal_places(rows, REPORT_COLUMNS[name][1]) for name, rows in stored.items())
+    return f"decimal(38,{max(places)})"
 
-    def _attempt(self, data_dir: str, run_date: date) -> str:
-        """A name that stays the same until this run completes or its sources change."""
-        stamps = [table.stamp(self._spark, data_dir) for table in SNAPSHOT]
-        completed = self._manifest.head().marks.get(run_date.isoformat())
-        return hashlib.sha256(repr((data_dir, stamps, completed)).encode()).hexdigest()[:16]
 
-    def _control_totals(self, name: str, run_date: date) -> DataFrame:
-        stored = self._tables[name].read_partition(run_date)
-        return stored.agg(
+def _control_totals(stored: dict[str, DataFrame]) -> DataFrame:
+    totals = (
+        stored[name].agg(
             F.lit(name).alias("report_name"),
-            as_of_date(run_date).alias("run_date"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(CONTROL_COLUMNS[name])).cast(MONEY).alias("control_total"),
+            F.zeroifnull(F.sum(measure)).cast(_measure_type(stored)).alias("control_total"),
         )
+        for name, (_, measure) in REPORT_COLUMNS.items()
+    )
+    return reduce(DataFrame.unionByName, totals)
 
 
 def run_daily_report_run(
@@ -98,9 +139,10 @@ def run_daily_report_run(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Publish all four reports for a run date and return their manifest; safe to run again."""
+    run_date = run_date or date.today()
     daily = DailyReports(spark, job_folder(spark, output_dir, "daily_report_run"))
     daily.publish(data_dir, run_date)
     return daily.manifest(run_date)

@@ -16,6 +16,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -40,6 +44,19 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def move_to(self, path: str) -> None:
+        """Rename this to a path on the same file system. Nothing there is ever replaced."""
+        target = self._new_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self} to {path}.")
+
     def create_text(self, text: str) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
         draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")

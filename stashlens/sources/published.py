@@ -1,290 +1,84 @@
-"""Outputs that change in one step, so that a stopped job never shows half its work.
+"""Results as plain folders that any reader can open, holding every row once.
 
-Spark writes every update to a new folder. A small numbered commit file then names the folders
-that make up the output. Readers follow the latest commit, and nothing is overwritten or deleted::
-
-    <path>/write_id=0000000001-<random>/...
-    <path>/write_id=0000000002-<random>/...
-    <path>/_commits/0000000002.json
-
-Each output may have any number of readers and one writer at a time.
+Spark writes a result beside its table, under ``_staging``, and the finished folder is moved into
+place. What it replaces is kept under ``_replaced``, also outside the table's path.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from stashlens.operators.prefilter import narrow_to, without_keys
 from stashlens.session import preferring
 from stashlens.sources.files import Location
-from stashlens.sources.literals import from_rows
-
-_WRITE_ID = "write_id"
-_REMOVED = "row_removed"
 
 # Opening a file takes time however little goes into it, so even few bytes are worth several tasks.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
-Marks = Mapping[str, object]
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of an output. ``marks`` is the writer's progress, stored with the data."""
-
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    marks: dict = field(default_factory=dict)
-    schema: dict | None = None
-    partitions: dict[str, str | None] = field(default_factory=dict)
-
-    def row_type(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-
-class Output:
-    """A versioned folder for anything that Spark can write: a table, an export or a model."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._head = Commit()
 
-    def head(self) -> Commit:
-        """The latest commit; version 0 before anything is published."""
-        # Versions have no gaps, so growing and shrinking strides find the last in few look-ups.
-        version, stride = self._head.version, 1
-        while stride:
-            if self._commit_file(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._head.version:
-            self._head = self.commit_at(version)
-        return self._head
+def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Have ``write`` fill a new folder, and then make that the folder at ``path``."""
+    staged = _beside(path, "_staging")
+    write(staged)
+    move_in(spark, staged, path)
 
-    def commit_at(self, version: int) -> Commit:
-        return Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def exists(self) -> bool:
-        return self.head().version > 0
+def move_in(spark: SparkSession, staged: str, table: str, partition: str = "") -> None:
+    """Put a finished folder in the place of a table, or of one of its partitions."""
+    withdraw(spark, table, partition)
+    Location(spark, staged).move_to(f"{table}/{partition}")
 
-    def publish(self, write: Callable[[str], object], marks: Marks | None = None) -> str:
-        """Have ``write`` fill a new folder, make that the current version and return its path."""
-        base, folder = self._begin()
-        write(f"{self.path}/{folder}")
-        self._commit(base, [folder], marks)
-        return self.current_folder()
 
-    def current_folder(self) -> str:
-        """The path that the latest ``publish`` filled."""
-        return f"{self.path}/{self._published().folders[-1]}"
+def withdraw(spark: SparkSession, table: str, partition: str = "") -> None:
+    """Take a table or partition, if there is one, out of readers' sight and keep it beside."""
+    current = Location(spark, f"{table}/{partition}")
+    if current.exists():
+        current.move_to(f"{_beside(table, '_replaced')}/{partition}")
 
-    def unused_folders(self) -> list[str]:
-        """Replaced or abandoned writes, for a retention policy to clear while no job runs."""
-        in_use = {folder.partition("/")[0] for folder in self._published().folders}
-        names = Location(self.spark, self.path).child_names()
-        writes = (name for name in names if name.startswith(f"{_WRITE_ID}="))
-        return [f"{self.path}/{name}" for name in writes if name not in in_use]
 
-    def _published(self, version: int | None = None) -> Commit:
-        if version is not None:
-            return self.commit_at(version)
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been published at {self.path}.")
-        return self._head
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``rows`` as the whole Parquet table at ``path``, and return a scan of it."""
+    publish(rows.sparkSession, path, lambda folder: append_rows(rows, folder, partition_by))
+    return read_like(rows, path)
 
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{version:010d}.json")
 
-    def _begin(self) -> tuple[Commit, str]:
-        base = self.head()
-        return base, f"{_WRITE_ID}={base.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, values: Iterable[object], *divided_by: str
+) -> None:
+    """Replace the partitions named by some dates or integers; those without rows become empty."""
+    spark, staged = rows.sparkSession, _beside(path, "_staging")
+    rows.write.partitionBy(column, *divided_by).parquet(staged)
+    for partition in (f"{column}={value}" for value in values):
+        if not Location(spark, f"{staged}/{partition}").exists():
+            # A file without rows still tells readers the columns.
+            rows.drop(column).limit(0).write.parquet(f"{staged}/{partition}", None, [*divided_by])
+        move_in(spark, f"{staged}/{partition}", path, partition)
 
-    def _commit(self, base: Commit, folders: list[str], marks: Marks | None, **details) -> None:
-        commit = Commit(base.version + 1, folders, {**base.marks, **(marks or {})}, **details)
-        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
-        self._head = commit
 
+def has_partition(spark: SparkSession, path: str, column: str, value: object) -> bool:
+    """Whether a partition has been published, even if without rows."""
+    return Location(spark, f"{path}/{column}={value}").exists()
 
-class _ParquetOutput(Output):
-    """What the kinds of table share: reading a commit's folders with its schema."""
 
-    def create(self, schema: StructType) -> None:
-        """Publish the table without rows, unless it exists."""
-        if not self.exists():
-            self._commit(self.head(), [], None, schema=schema.jsonValue())
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one."""
-        commit = self._published(version)
-        return self._rows(commit).select(*commit.row_type().names)
-
-    def _rows(self, commit: Commit) -> DataFrame:
-        return self._scan(commit.folders, commit.row_type())
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        schema = StructType(list(schema.fields)).add(_WRITE_ID, "string")
-        if not folders:
-            return from_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-
-
-class Table(_ParquetOutput):
-    """A Parquet table that is replaced whole or appended to.
-
-    Use ``gather`` where there are many partitions, so that not every task writes a small file to
-    each. It costs a shuffle, in which Spark splits any partition that is too large for one task.
+    A partition's rows are gathered first, so that not every task writes a small file to each. In
+    that shuffle Spark splits any partition that is too large for one task.
     """
+    if not partition_by:
+        rows.write.parquet(path, "append")
+        return
+    with preferring(rows.sparkSession, _MANY_FILES):
+        rows.hint("rebalance", *partition_by).write.parquet(path, "append", list(partition_by))
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), gather: bool = False
-    ):
-        super().__init__(spark, path)
-        self.partition_by = partition_by
-        self.gather = gather
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._publish_rows(rows, marks, keep_existing=False)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._publish_rows(rows, marks, keep_existing=True)
-
-    def _publish_rows(self, rows: DataFrame, marks: Marks | None, keep_existing: bool) -> None:
-        base, folder = self._begin()
-        if self.gather:
-            with preferring(rows.sparkSession, _MANY_FILES):
-                self._write(rows.hint("rebalance", *self.partition_by), folder, self.partition_by)
-        else:
-            self._write(rows, folder, self.partition_by)
-        folders = [*base.folders, folder] if keep_existing else [folder]
-        self._commit(base, folders, marks, schema=rows.schema.jsonValue())
-
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows added after ``version``, without reading any older file."""
-        head = self._published()
-        seen = self.commit_at(version).folders if version else []
-        if head.folders[: len(seen)] != seen:
-            raise ValueError(f"{self.path} has been replaced since version {version}.")
-        schema = head.row_type()
-        return self._scan(head.folders[len(seen) :], schema).select(*schema.names)
-
-
-class PartitionedTable(_ParquetOutput):
-    """A Parquet table whose partitions, named by dates or integers, are replaced one by one."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        super().__init__(spark, path)
-        self.column = column
-
-    def has(self, value: object) -> bool:
-        """Whether this partition has been published, even if without rows."""
-        return str(value) in self.head().partitions
-
-    def read_partition(self, value: object, version: int | None = None) -> DataFrame:
-        """One partition of the latest or an earlier version, without listing any other."""
-        commit = self._published(version)
-        if str(value) not in commit.partitions:
-            raise FileNotFoundError(f"{self.path} has no {self.column} {value}.")
-        folder, schema = commit.partitions[str(value)], commit.row_type()
-        return self._scan([folder] if folder else [], schema).select(*schema.names)
-
-    def replace_partition(self, rows: DataFrame, value: object, marks: Marks | None = None) -> None:
-        """Make ``rows`` one partition. Its files, taken by name, keep the order of the rows."""
-        base, folder = self._begin()
-        self._write(rows.drop(self.column), f"{folder}/{self.column}={value}")
-        schema = rows.withColumn(self.column, F.lit(value)).schema
-        self._commit_partitions(base, folder, [value], schema, marks)
-
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[object], marks: Marks | None = None
-    ) -> None:
-        """Replace the listed partitions in one write; those that get no rows become empty."""
-        base, folder = self._begin()
-        self._write(rows, folder, [self.column])
-        self._commit_partitions(base, folder, values, rows.schema, marks)
-
-    def _commit_partitions(
-        self,
-        base: Commit,
-        folder: str,
-        values: Iterable[object],
-        schema: StructType,
-        marks: Marks | None,
-    ) -> None:
-        written = set(Location(self.spark, f"{self.path}/{folder}").child_names())
-        partitions = dict(base.partitions)
-        for value in values:
-            name = f"{self.column}={value}"
-            partitions[str(value)] = f"{folder}/{name}" if name in written else None
-        folders = [path for path in partitions.values() if path]
-        self._commit(base, folders, marks, schema=schema.jsonValue(), partitions=partitions)
-
-
-class KeyedTable(_ParquetOutput):
-    """A Parquet table with one row per non-null key, changed by upserts.
-
-    An upsert writes only the rows that it is given, and a read lays these over the base rows.
-    After ``max_upserts`` of them the table is rewritten, which keeps reads cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 16):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.max_upserts = max_upserts
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        base, folder = self._begin()
-        self._write(rows, folder)
-        self._commit(base, [folder], marks, schema=rows.schema.jsonValue())
-
-    def upsert(
-        self, rows: DataFrame, remove_if: Column | None = None, marks: Marks | None = None
-    ) -> None:
-        """Insert or replace ``rows``, one per key, but remove those where ``remove_if`` holds."""
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        self.create(rows.schema)
-        if len(self.head().folders) > self.max_upserts:
-            self.replace(self.read())
-        base, folder = self._begin()
-        if not base.folders:
-            rows = rows.filter(~removed)
-        columns = base.row_type()
-        stored = (F.col(column.name).cast(column.dataType) for column in columns)
-        self._write(rows.select(*stored, removed.alias(_REMOVED)), folder)
-        self._commit(base, [*base.folders, folder], marks, schema=base.schema)
-
-    def last_upsert(self) -> DataFrame:
-        """The rows that the latest write was given, read back instead of computed again."""
-        head = self._published()
-        return self._scan(head.folders[-1:], head.row_type()).drop(_WRITE_ID)
-
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key is in ``wanted`` and a few more, to be followed by an exact join."""
-        head = self._published()
-        base, upserts = (narrow_to(rows, wanted, *self.key) for rows in self._layers(head))
-        return base.join(upserts, self.key, "left_anti").unionByName(self._standing(upserts))
 
-    def _rows(self, commit: Commit) -> DataFrame:
-        base, upserts = self._layers(commit)
-        return without_keys(base, upserts, *self.key).unionByName(self._standing(upserts))
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """Scan a table that has the columns of ``rows``, also if it has no file yet."""
+    Location(rows.sparkSession, path).create_folder()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    def _layers(self, commit: Commit) -> tuple[DataFrame, DataFrame]:
-        """The base rows, and all rows upserted since."""
-        base = self._scan(commit.folders[:1], commit.row_type()).drop(_WRITE_ID)
-        return base, self._scan(commit.folders[1:], commit.row_type().add(_REMOVED, "boolean"))
 
-    def _standing(self, upserts: DataFrame) -> DataFrame:
-        """Each key's last upsert, unless that removed it."""
-        values = [name for name in upserts.columns if name not in (*self.key, _WRITE_ID)]
-        latest = upserts.groupBy(*self.key).agg(F.max_by(F.struct(*values), _WRITE_ID).alias("row"))
-        return latest.select(*self.key, "row.*").filter(~F.col(_REMOVED)).drop(_REMOVED)
+def _beside(table: str, area: str) -> str:
+    parent, _, name = table.rstrip("/").rpartition("/")
+    return f"{parent or '.'}/{area}/{name}/{uuid.uuid4().hex}"

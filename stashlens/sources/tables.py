@@ -2,10 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
+from stashlens.functions.dates import duration, midnight
+from stashlens.session import side_by_side
 from stashlens.sources.files import Location
 
 # For each declared type, the stored types that convert to it without losing anything.
@@ -15,12 +19,28 @@ _CONVERTIBLE = {
     "string": {"string", "bigint", "int"},
     "timestamp_ntz": {"timestamp_ntz", "date"},
 }
+# Ids that may be text instead, each with the thing that it names.
+_OPAQUE_IDS = {"customer_id": "customer", "owner_id": "customer", "plan_id": "plan"}
 
 
 class InvalidSource(ValueError):
     """A source table cannot be used as it is."""
 
 
+def _usable(column: Column, stored: DataType, name: str, declared: str) -> Column | None:
+    """The column in a type that the reports can use without any loss, if there is one."""
+    kind = stored.simpleString()
+    is_decimal = isinstance(stored, DecimalType)
+    fits_64_bits = is_decimal and stored.scale == 0 and stored.precision <= 18
+    if kind in _CONVERTIBLE[declared] or (declared == "bigint" and fits_64_bits):
+        return column.cast(declared)
+    if (name in _OPAQUE_IDS and kind == "string") or (name == "amount_minor" and is_decimal):
+        return column
+    if (declared, kind) == ("timestamp_ntz", "timestamp"):
+        return midnight(date(1970, 1, 1)) + duration(timedelta.resolution) * F.unix_micros(column)
+    return None
+
+
 @dataclass(frozen=True, eq=False)
 class SourceTable:
     """A table stored as ``<data_dir>/<name>.parquet``, whose first column identifies a row.
@@ -50,7 +70,7 @@ class SourceTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table with its declared schema."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path(data_dir)).select(*self.columns)
 
     def stamp(self, spark: SparkSession, data_dir: str) -> str:
         """Text that changes when the table is written again."""
@@ -65,25 +85,21 @@ class SourceTable:
             raise InvalidSource(f"{self.name}: rewritten since {folder} began; use a new folder")
         return self.read(spark, data_dir)
 
-    def read_checked(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the table after making sure of its columns, types and key. This costs a shuffle."""
-        rows = self.conform(spark.read.parquet(self.path(data_dir)))
-        self.check_key(rows)
-        return rows
-
     def conform(self, rows: DataFrame, stored_as: Mapping[str, str] | None = None) -> DataFrame:
         """Bring any DataFrame into the declared schema, or refuse it.
 
-        ``stored_as`` gives the name in ``rows`` of each column that is spelt differently there.
+        Text ids and decimal amounts stay as they are, and zoned times become wall-clock times in
+        UTC. ``stored_as`` gives the name of each column that ``rows`` spells differently.
         """
-        found = {name.lower(): kind for name, kind in rows.dtypes}
+        found = {column.name.lower(): column.dataType for column in rows.schema}
         columns, problems = [], []
         for name, kind in self.columns.items():
             source = (stored_as or {}).get(name, name).lower()
-            if found.get(source) in _CONVERTIBLE[kind]:
-                columns.append(F.col(source).cast(kind).alias(name))
+            usable = _usable(F.col(source), found[source], name, kind) if source in found else None
+            if usable is not None:
+                columns.append(usable.alias(name))
             elif source in found:
-                problems.append(f"column {source} is {found[source]}, not {kind}")
+                problems.append(f"column {source} is {found[source].simpleString()}, not {kind}")
             elif name in self.optional:
                 columns.append(F.lit(None).cast(kind).alias(name))
             else:
@@ -154,6 +170,24 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: SourceTable) -> lis
     return [table.read(spark, data_dir) for table in tables]
 
 
+def read_as_stored(
+    spark: SparkSession, data_dir: str, *tables: SourceTable, check_keys: bool = False
+) -> list[DataFrame]:
+    """Scan source tables in the types that ``conform`` accepts. Checking keys costs a shuffle."""
+
+    def read(table: SourceTable) -> DataFrame:
+        rows = table.conform(spark.read.parquet(table.path(data_dir)))
+        if check_keys:
+            table.check_key(rows)
+        return rows
+
+    scans, kinds = side_by_side(spark, read, tables), {}
+    for name, kind in (column for rows in scans for column in rows.dtypes):
+        if name in _OPAQUE_IDS and kinds.setdefault(_OPAQUE_IDS[name], kind) != kind:
+            raise InvalidSource(f"{_OPAQUE_IDS[name]} ids are text in one table but not in another")
+    return scans
+
+
 def as_owners(customers: DataFrame) -> DataFrame:
     """Customers keyed by ``owner_id``, the name that plans and transactions know them by."""
     return customers.withColumnRenamed("customer_id", "owner_id")

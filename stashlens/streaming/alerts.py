@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stashlens.defaults import IDLE_DAYS, SNAPSHOT_DATE
+from stashlens.defaults import IDLE_DAYS
 from stashlens.functions.dates import as_of_date
-from stashlens.operators.prefilter import narrow_to
 from stashlens.plans.inactivity import active_plans, idle_since, last_inflow
-from stashlens.sources.published import KeyedTable
+from stashlens.sources.bucketed import bucketed_copy
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import LEDGER, PLANS
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
-from stashlens.workspace import job_folder
+from stashlens.workspace import job_folder, materialize
 
 
 def track_inactivity_alerts(
@@ -24,27 +24,29 @@ def track_inactivity_alerts(
     first raises the alerts that have fallen due, also for plans that the stream never mentions.
     Each batch then raises, moves or withdraws the alerts of the plans that it pays into.
     """
-    spark = txns.sparkSession
-    inflows = KeyedTable(spark, f"{folder}/last_inflows", ["plan_id"])
-    alerts = KeyedTable(spark, f"{folder}/open_alerts", ["plan_id"])
-    is_open = (F.col("alert_date") <= as_of_date(run_date)).eqNullSafe(True)
-    watched = active_plans(plans)
+    watched, latest = bucketed_copy(active_plans(plans), "plan_id"), last_inflow(txns)
 
-    def with_alert_date(dated_plans: DataFrame) -> DataFrame:
-        alert_date = F.date_add(F.to_date(idle_since()), idle_days + 1).alias("alert_date")
-        return dated_plans.select("plan_id", "owner_id", "last_inflow_at", alert_date)
+    def judged(dated_plans: DataFrame) -> DataFrame:
+        alert_date = F.date_add(F.to_date(idle_since()), idle_days + 1)
+        is_open = (alert_date <= as_of_date(run_date)).eqNullSafe(True)
+        alerts = dated_plans.withColumns({"alert_date": alert_date, "removes": ~is_open})
+        return alerts.select("plan_id", "owner_id", "last_inflow_at", "alert_date", "removes")
 
     def update_alerts(changed: DataFrame) -> None:
-        inflows.upsert(changed)
-        moved = inflows.last_upsert()
-        paid_into = narrow_to(watched, moved, "plan_id").join(moved, "plan_id")
-        alerts.upsert(with_alert_date(paid_into), remove_if=~is_open)
-
-    latest = last_inflow(txns)
-    inflows.create(latest.schema)
-    alerts.replace(with_alert_date(watched.join(inflows.read(), "plan_id", "left")).filter(is_open))
+        moved = materialize(changed)
+        state.upsert(last_inflows=moved, open_alerts=judged(watched.join(moved, "plan_id")))
+
+    state = State(
+        txns.sparkSession,
+        f"{folder}/state",
+        last_inflows=Start.empty(latest, "plan_id"),
+        open_alerts=Start.empty(judged(watched.join(latest, "plan_id")).drop("removes"), "plan_id"),
+    )
+    due = judged(watched.join(state.read("last_inflows"), "plan_id", "left"))
+    unwatched = state.read("open_alerts").join(watched, "plan_id", "left_anti")
+    state.upsert(open_alerts=due.unionByName(unwatched.withColumn("removes", F.lit(True))))
     drain(latest, folder, update_alerts, "update")
-    return alerts.read()
+    return state.read("open_alerts")
 
 
 def run_stream_inactivity_alerts(
@@ -52,11 +54,12 @@ def run_stream_inactivity_alerts(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     idle_days: int = IDLE_DAYS,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Raise an alert when a plan has been idle too long, and withdraw it when money arrives."""
     folder = job_folder(spark, output_dir, "stream_inactivity_alerts")
     txns = open_feed(spark, data_dir, LEDGER, folder, batches)
-    return track_inactivity_alerts(PLANS.read(spark, data_dir), txns, folder, run_date, idle_days)
+    plans = PLANS.read(spark, data_dir)
+    return track_inactivity_alerts(plans, txns, folder, run_date or date.today(), idle_days)

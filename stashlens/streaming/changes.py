@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from stashlens.functions import rules
 from stashlens.functions.dates import as_of_date, duration
 from stashlens.functions.money import exact_sum, to_major_units
-from stashlens.ledger.journal import ChangeJournal, LedgerTotals
+from stashlens.ledger.totals import LedgerTotals
 from stashlens.operators.changes import is_insert
-from stashlens.operators.prefilter import narrow_to
 from stashlens.plans.funding import with_plan_type
-from stashlens.sources.published import KeyedTable, Table
+from stashlens.sources.bucketed import bucketed_copy
+from stashlens.sources.published import append_rows, read_like
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import LEDGER, PLANS, TXN_CHANGES
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
-from stashlens.workspace import job_folder
+from stashlens.workspace import job_folder, materialize
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -29,75 +30,79 @@ def _with_commit_date(changes: DataFrame) -> DataFrame:
     return changes.select("change_id", "change_kind", "committed_at", commit_date, *LEDGER.columns)
 
 
-def _append_unseen(landed: Table, batch: DataFrame) -> None:
-    """Append the changes that the table lacks, which also makes a repeated batch harmless.
+def _append_unseen(table: str, batch: DataFrame) -> DataFrame:
+    """Append the changes that the table lacks, and return its rows of the batch's commit dates.
 
-    A repeat may come at any distance, so a state store would have to keep every id for ever. It
-    has its original's commit date, though, so only those dates of the table need searching.
+    That makes a repeated or half-written batch harmless. A repeat may come at any distance, so a
+    state store would have to keep every id for ever. It has its original's commit date, though, so
+    only those dates of the table need searching.
     """
     dates = batch.agg(F.collect_set("commit_date")).first()[0]
-    nearby = landed.read().filter(F.col("commit_date").isin([as_of_date(day) for day in dates]))
-    seen = narrow_to(nearby, batch, "change_id")
-    landed.append(batch.distinct().join(seen, "change_id", "left_anti"))
+    is_nearby = F.col("commit_date").isin([as_of_date(day) for day in dates])
+    seen = read_like(batch, table).filter(is_nearby)
+    append_rows(batch.distinct().join(seen, "change_id", "left_anti"), table, ["commit_date"])
+    return read_like(batch, table).filter(is_nearby)
 
 
 def land_changes(changes: DataFrame, folder: str) -> DataFrame:
     """Append each change once to a table partitioned by commit date, and return that table."""
-    dated = _with_commit_date(changes)
-    landed = Table(changes.sparkSession, f"{folder}/landed", ["commit_date"], gather=True)
-    landed.create(dated.schema)
-    drain(dated, folder, partial(_append_unseen, landed))
-    return landed.read()
+    dated, table = _with_commit_date(changes), f"{folder}/landed"
+    drain(dated, folder, partial(_append_unseen, table))
+    return read_like(dated, table)
 
 
 def daily_inflows(plans: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Booked deposits per day and product, and those among them that were booked late."""
-    amount = F.col("amount_minor")
+    """Deposits per day, product and commit date, and those among them that were booked late."""
+    amount, day = F.col("amount_minor"), F.to_date("txn_at").alias("txn_date")
     is_late = F.col("committed_at") > F.col("txn_at") + duration(LATE_AFTER)
-    plan_days = deposits.groupBy("plan_id", F.to_date("txn_at").alias("txn_date")).agg(
+    plan_days = deposits.groupBy("plan_id", "commit_date", day).agg(
         F.count("*").alias("inflow_count"),
         to_major_units(exact_sum(amount)).alias("deposits"),
         F.count_if(is_late).alias("late_count"),
         to_major_units(exact_sum(F.when(is_late, amount))).alias("late_deposits"),
     )
-    # With one row per day, no plan is hot any more.
-    return (
-        with_plan_type(plan_days, plans, hot={})
-        .groupBy(*_DAY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
-    )
+    # With its rows reduced to days, no plan is hot any more.
+    return _added_up(with_plan_type(plan_days, plans, hot={}), "commit_date")
+
+
+def _added_up(figures: DataFrame, *by: str) -> DataFrame:
+    return figures.groupBy(*_DAY_KEY, *by).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
 
 
 def track_daily_inflows(plans: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Keep a table of ``daily_inflows`` over the inserts in a change stream, and return it."""
-    spark = changes.sparkSession
+    """Keep ``daily_inflows`` of a change stream's inserts, over all commit dates; return them.
+
+    A batch counts its commit dates afresh from the landed rows, so handling it twice does no harm.
+    """
     booked = _with_commit_date(changes).filter(
         is_insert() & rules.is_inflow() & rules.has("txn_at")
     )
-    deposits = Table(spark, f"{folder}/deposits")
-    deposits.create(booked.schema)
-    days = KeyedTable(spark, f"{folder}/days", _DAY_KEY)
-    days.create(daily_inflows(plans, booked).schema)
+    plans = bucketed_copy(plans, "plan_id")
+    figures = daily_inflows(plans, booked)
+    state = State(
+        changes.sparkSession,
+        f"{folder}/state",
+        by_commit_date=Start.empty(figures, *_DAY_KEY, "commit_date"),
+        days=Start.empty(figures.drop("commit_date"), *_DAY_KEY),
+    )
 
     def add_batch(batch: DataFrame) -> None:
-        _append_unseen(deposits, batch)
-        # The days record how far they have counted, so a stop between the two writes is made up.
-        uncounted = deposits.appended_since(days.head().marks.get("counted", 0))
-        stored = days.read().select(*_DAY_KEY, F.struct(*_DAY_FIGURES).alias("stored"))
-        sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _DAY_FIGURES}
-        updated = daily_inflows(plans, uncounted).join(stored, _DAY_KEY, "left").withColumns(sums)
-        days.upsert(updated, marks={"counted": deposits.head().version})
+        fresh = materialize(daily_inflows(plans, _append_unseen(f"{folder}/deposits", batch)))
+        others = (
+            state.read("by_commit_date")
+            .join(fresh, [*_DAY_KEY, "commit_date"], "left_anti")
+            .join(fresh, _DAY_KEY, "left_semi")
+        )
+        state.upsert(by_commit_date=fresh, days=_added_up(fresh.unionByName(others)))
 
     drain(booked, folder, add_batch)
-    return days.read()
+    return state.read("days")
 
 
 def track_plan_balances(snapshot: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Keep each plan's count, deposits and balance in step with a change stream; return them."""
-    journal = ChangeJournal(snapshot, f"{folder}/journal")
     measures = ["txn_count", "deposits_minor", "balance_minor"]
-    balances = LedgerTotals(journal, f"{folder}/balances", "plan_id", measures)
-    balances.catch_up()
+    balances = LedgerTotals(snapshot, folder, "plan_id", measures)
     drain(changes, folder, balances.apply)
     return balances.read().select(
         "plan_id",

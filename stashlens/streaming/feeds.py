@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stashlens.session import preferring
 from stashlens.sources.files import Location
-from stashlens.sources.published import Output
+from stashlens.sources.published import publish
 from stashlens.sources.tables import SourceTable
 
 BATCHES = 3
@@ -15,7 +15,13 @@ BATCHES = 3
 # A session setting such as "5 minutes". With it, streams keep running instead of catching up once.
 POLL_INTERVAL = "spark.stashlens.pollInterval"
 
+# A session setting for the most bytes of input files in one batch.
+BATCH_BYTES = "spark.stashlens.batchBytes"
+
+_DEFAULT_BATCH_BYTES = 256 << 30
 _FEED_FILE_BYTES = 8 << 20
+# By default Spark silently skips a new file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
 
 # State grows with the number of owners and plans, so it is kept off the heap.
 _STATE_ON_DISK = {
@@ -29,32 +35,34 @@ _STATE_ON_DISK = {
 def open_feed(
     spark: SparkSession, data_dir: str, table: SourceTable, folder: str, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream a source table with its declared schema, in about ``batches`` batches.
+    """Stream a source table with its declared schema, in ``batches`` or more of bounded size.
 
-    A table that is a folder is read in place, so a later run picks up files added since. A table
-    that is one file, which Spark cannot divide between batches, is first split under ``folder``.
+    A table that is a folder is read in place, so a later run picks up files added since, however
+    old they look. A table that is one file, which Spark cannot divide between batches, is first
+    split under ``folder``.
     """
     path = table.path(data_dir)
     if Location(spark, path).is_file():
         path = _split_file(spark, data_dir, table, folder, batches)
-    reader = spark.readStream.schema(table.schema)
+    most_bytes = int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
     # A limit taken from today's backlog would hold back a stream that keeps running.
     if not spark.conf.get(POLL_INTERVAL, None):
-        file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-        reader = reader.option("maxFilesPerTrigger", max(1, file_count // batches))
-    return reader.parquet(path)
+        most_bytes = min(most_bytes, Location(spark, path).size() // batches + 1)
+    reader = spark.readStream.schema(table.schema)
+    reader = reader.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=most_bytes)
+    return reader.parquet(path).select(*table.columns)
 
 
 def _split_file(
     spark: SparkSession, data_dir: str, table: SourceTable, folder: str, batches: int
 ) -> str:
     rows = table.read_pinned(spark, data_dir, folder)
-    pieces = Output(spark, f"{folder}/feeds/{table.name}")
-    if not pieces.exists():
+    pieces = f"{folder}/feeds/{table.name}"
+    if not Location(spark, pieces).exists():
         batch_bytes = Location(spark, table.path(data_dir)).size() / batches
         files = batches * math.ceil(batch_bytes / _FEED_FILE_BYTES)
-        pieces.publish(rows.repartitionByRange(files, "_metadata.row_index").write.parquet)
-    return pieces.current_folder()
+        publish(spark, pieces, rows.repartitionByRange(files, "_metadata.row_index").write.parquet)
+    return pieces
 
 
 def drain(

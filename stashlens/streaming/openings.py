@@ -8,14 +8,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stashlens.functions import rules
 from stashlens.functions.dates import duration, midnight
 from stashlens.operators.changes import is_delete, is_insert
 from stashlens.operators.ordered import OrderedGroups, running_min, running_sum
-from stashlens.operators.prefilter import narrow_to
-from stashlens.sources.published import KeyedTable, Table
+from stashlens.operators.skew import lookup
+from stashlens.sources.literals import from_rows
+from stashlens.sources.published import append_rows, read_like
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import PLAN_CHANGES, TXN_CHANGES
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
 from stashlens.workspace import job_folder, materialize
@@ -109,27 +110,24 @@ def track_new_plan_funding(
 
     Repeated events alter no result, so neither does a batch that is handled twice.
     """
-    spark = plan_changes.sparkSession
-    events = Table(spark, f"{folder}/events", ["week"])
-    funding = KeyedTable(spark, f"{folder}/funding", ["change_id"])
-    funding.create(StructType.fromDDL(_FUNDING_SCHEMA))
-
-    def in_weeks(weeks: list[int], offsets: range) -> DataFrame:
-        nearby = {week + offset for week in weeks for offset in offsets}
-        return events.read().filter(F.col("week").isin(nearby))
+    spark, table = plan_changes.sparkSession, f"{folder}/events"
+    funding = Start(from_rows(spark, [], _FUNDING_SCHEMA), ["change_id"])
+    state = State(spark, f"{folder}/state", funding=funding)
 
     def match_batch(batch: DataFrame) -> None:
-        version = events.head().version
-        events.append(batch)
-        arrived = events.appended_since(version)
-        weeks = arrived.agg(F.collect_set("week")).first()[0]
-        openings = in_weeks(weeks, range(-1, 1)).filter(rules.has("change_id"))
-        openings = narrow_to(openings, arrived, "plan_id")
-        deposits = in_weeks(weeks, range(-1, 2)).filter(rules.has("txn_id"))
-        funding.upsert(first_week_funding(openings, narrow_to(deposits, openings, "plan_id")))
+        append_rows(batch, table, ["week"])
+        events, weeks = read_like(batch, table), batch.agg(F.collect_set("week")).first()[0]
+
+        def around(*offsets: int) -> DataFrame:
+            return events.filter(F.col("week").isin({w + step for w in weeks for step in offsets}))
+
+        openings = around(-1, 0).filter(rules.has("change_id"))
+        deposits = around(-1, 0, 1).filter(rules.has("txn_id"))
+        deposits = lookup(deposits, openings.select("plan_id").distinct(), "plan_id", "inner")
+        state.upsert(funding=first_week_funding(openings, deposits))
 
     drain(funding_events(plan_changes, txn_changes), folder, match_batch)
-    return funding.read()
+    return state.read("funding")
 
 
 def run_stream_new_plan_funding(

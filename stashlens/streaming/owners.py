@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from stashlens.customers.deposits import inflow_totals
 from stashlens.customers.frequency import per_month
 from stashlens.customers.value import estimated_clv
-from stashlens.defaults import SNAPSHOT_DATE
 from stashlens.functions import rules
 from stashlens.functions.dates import month_number
-from stashlens.operators.prefilter import narrow_to
-from stashlens.sources.published import KeyedTable, Table
+from stashlens.sources.bucketed import bucketed_copy
+from stashlens.sources.published import read_like, replace_table
+from stashlens.sources.state import Start, State
 from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, as_customers, as_owners, read_tables
 from stashlens.streaming.feeds import BATCHES, drain, open_feed
-from stashlens.workspace import job_folder
+from stashlens.workspace import job_folder, materialize
 
 LEADER_PLACES = 100
 
@@ -39,10 +39,9 @@ def owner_frequency(txns: DataFrame) -> DataFrame:
 def track_frequency_segments(txns: DataFrame, folder: str) -> DataFrame:
     """Keep a table of ``owner_frequency`` over a transaction stream, and return it."""
     frequency = owner_frequency(txns)
-    segments = KeyedTable(txns.sparkSession, f"{folder}/segments", ["owner_id"])
-    segments.create(frequency.schema)
-    drain(frequency, folder, segments.upsert, "update")
-    return segments.read()
+    state = State(txns.sparkSession, f"{folder}/state", segments=Start.empty(frequency, "owner_id"))
+    drain(frequency, folder, lambda changed: state.upsert(segments=changed), "update")
+    return state.read("segments")
 
 
 def _valued(customers: DataFrame, totals: DataFrame, run_date: date) -> DataFrame:
@@ -72,26 +71,25 @@ def track_clv_leaders(
     On one run date a value can only rise, so each new list comes from the last list and the
     owners in the batch. Every run begins by ranking all stored totals, as tenures may have moved.
     """
-    spark = txns.sparkSession
-    totals = KeyedTable(spark, f"{folder}/totals", ["owner_id"])
-    leaders = Table(spark, f"{folder}/leaders")
-    running_totals = inflow_totals(txns.filter(rules.has("owner_id")))
-    totals.create(running_totals.schema)
-    leaders.replace(_leaders(_valued(customers, totals.read(), run_date), places))
+    customers, table = bucketed_copy(customers, "customer_id"), f"{folder}/leaders"
+    totals = inflow_totals(txns.filter(rules.has("owner_id")))
+    state = State(txns.sparkSession, f"{folder}/state", totals=Start.empty(totals, "owner_id"))
+    leaders = _leaders(_valued(customers, state.read("totals"), run_date), places)
+    replace_table(leaders, table)
 
     def rank_batch(changed: DataFrame) -> None:
-        totals.upsert(changed)
-        risen = as_customers(totals.last_upsert())
+        risen = materialize(changed)
+        state.upsert(totals=risen)
         contenders = (
-            _leaders(_valued(narrow_to(customers, risen, "customer_id"), risen, run_date), places)
-            .unionByName(leaders.read())
+            _leaders(_valued(customers, risen, run_date), places)
+            .unionByName(read_like(leaders, table))
             .groupBy("customer_id")
             .agg(*(F.max(name).alias(name) for name in ("total_transactions", "estimated_clv")))
         )
-        leaders.replace(_leaders(contenders, places))
+        replace_table(_leaders(contenders, places), table)
 
-    drain(running_totals, folder, rank_batch, "update")
-    return leaders.read()
+    drain(totals, folder, rank_batch, "update")
+    return read_like(leaders, table)
 
 
 def first_fundings(customers: DataFrame, plans: DataFrame, txns: DataFrame) -> DataFrame:
@@ -121,24 +119,23 @@ def track_multi_product_owners(
     Flags and earliest times absorb a repeated batch unchanged.
     """
     flags, times = ("saves", "invests"), ("first_savings_at", "first_investment_at")
-    progress = KeyedTable(txns.sparkSession, f"{folder}/progress", ["owner_id"])
-    progress.create(first_fundings(customers, plans, txns).schema)
+    customers, plans = bucketed_copy(customers, "customer_id"), bucketed_copy(plans, "plan_id")
+    progress = Start.empty(first_fundings(customers, plans, txns), "owner_id")
+    state = State(txns.sparkSession, f"{folder}/state", progress=progress)
 
     def add_batch(batch: DataFrame) -> None:
-        paid_into = narrow_to(plans, batch, "plan_id")
-        holders = narrow_to(customers, as_customers(paid_into), "customer_id")
-        found = first_fundings(holders, paid_into, batch)
-        stored = progress.read_for(paid_into).select("owner_id", F.struct("*").alias("stored"))
+        found = first_fundings(customers, plans, batch)
+        stored = state.read("progress").select("owner_id", F.struct("*").alias("stored"))
         updated = (
             found.join(stored, "owner_id", "left")
             .withColumns({name: F.greatest(name, f"stored.{name}") for name in flags})
             .withColumns({name: F.least(name, f"stored.{name}") for name in times})
         )
-        progress.upsert(updated.filter(~F.struct(*found.columns).eqNullSafe(F.col("stored"))))
+        state.upsert(progress=updated)
 
     drain(txns, folder, add_batch)
     qualified_at = F.when(rules.has(*times), F.greatest(*times))
-    qualified = progress.read().filter(F.col("saves") & F.col("invests"))
+    qualified = state.read("progress").filter(F.col("saves") & F.col("invests"))
     return qualified.select("owner_id", *times, qualified_at.alias("qualified_at"))
 
 
@@ -155,14 +152,15 @@ def run_stream_clv_leaders(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = SNAPSHOT_DATE,
+    run_date: date | None = None,
     places: int = LEADER_PLACES,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep a live list of the customers with the highest lifetime value."""
     folder = job_folder(spark, output_dir, "stream_clv_leaders")
     txns = open_feed(spark, data_dir, LEDGER, folder, batches)
-    return track_clv_leaders(CUSTOMERS.read(spark, data_dir), txns, folder, run_date, places)
+    customers = CUSTOMERS.read(spark, data_dir).select("customer_id", "joined_at")
+    return track_clv_leaders(customers, txns, folder, run_date or date.today(), places)
 
 
 def run_stream_multi_product_owners(

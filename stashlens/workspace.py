@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stashlens.sources.files import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -37,7 +39,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
     also gives later steps column pruning and a true size to plan joins with.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes().store(rows)
+
+
+class Passes:
+    """``materialize`` for a loop, in which each table is needed only to compute the next."""
+
+    def __init__(self) -> None:
+        self._previous: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write a new scratch table, and then release the one that this object wrote before."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark, "step")
+        rows.write.parquet(path)
+        if self._previous:
+            self._previous.remove()
+        self._previous = Location(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)

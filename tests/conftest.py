@@ -9,11 +9,14 @@ from tests.support import ALL_TABLES, Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -35,12 +38,18 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Makes the next commit to a path containing some text fail, with its data already written."""
-    create_text, marks = Location.create_text, []
+    create_text, move_to, marks = Location.create_text, Location.move_to, []
 
     def create_or_stop(location, text):
         if marks and marks[0] in str(location):
             raise Stopped(marks.pop())
         create_text(location, text)
 
+    def move_or_stop(location, path):
+        if marks and marks[0] in path:
+            raise Stopped(marks.pop())
+        move_to(location, path)
+
     monkeypatch.setattr(Location, "create_text", create_or_stop)
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
     return marks.append

@@ -1,14 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 import math
 import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stashlens.jobs import Job, plain_sql
@@ -29,9 +33,28 @@ class Stopped(Exception):
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def on_sample_dates(job: Job) -> Job:
+    """The job with the dates that its SQL is written for, instead of today."""
+    snapshot, after_logs = date(2025, 3, 1), date(2025, 6, 1)
+    other_days = {
+        "run_clv_incremental_refresh": after_logs,
+        "run_customer_tenure": date(2025, 2, 28),
+        "run_inactivity_alert_refresh": after_logs,
+    }
+    dates = {
+        "run_date": other_days.get(job.__name__, snapshot),
+        "run_dates": [date(2025, 4, 1), date(2025, 5, 1), after_logs],
+        "snapshot_date": snapshot,
+    }
+    accepted = inspect.signature(job).parameters
+    return partial(job, **{name: day for name, day in dates.items() if name in accepted})
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -60,13 +83,14 @@ def write_tables(folder: Path, contents: Mapping[SourceTable, Iterable[Sequence]
     return str(folder)
 
 
-def deliver(folder: Path, table: SourceTable, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a source table that is a folder."""
+def deliver(folder: Path, table: SourceTable, rows: Iterable[Sequence], days_old: int = 0) -> None:
+    """Add one more file, which may have been written earlier, to a table that is a folder."""
     target = Path(table.path(str(folder)))
     target.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(target.iterdir())):05d}.parquet"
     # Spark skips hidden files, so a running stream never sees this one half written.
     pq.write_table(arrow_table(table, rows), target / f".{name}")
+    os.utime(target / f".{name}", (time.time() - days_old * 86_400,) * 2)
     (target / f".{name}").rename(target / name)
 
 

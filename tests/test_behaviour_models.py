@@ -14,7 +14,16 @@ from stashlens.models import anomalies, clusters, lifetime, tier_chain
 from stashlens.models.store import StoredModel
 from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, read_tables
 from tests.example import RUN_DATE
-from tests.support import at, frame, in_any_order, rows_of, sample_dir, sql_result, write_tables
+from tests.support import (
+    at,
+    frame,
+    in_any_order,
+    on_sample_dates,
+    rows_of,
+    sample_dir,
+    sql_result,
+    write_tables,
+)
 
 
 def test_clusters_are_tight_and_reusable(spark, tmp_path):
@@ -25,7 +34,7 @@ def test_clusters_are_tight_and_reusable(spark, tmp_path):
         FROM ledger_txns SEMI JOIN account_holders ON customer_id = owner_id
         WHERE amount_minor > 0 AND txn_at < '2025-03-01' GROUP BY owner_id
     """
-    result = clusters.run_saver_clusters(spark, data_dir, output_dir=str(tmp_path))
+    result = on_sample_dates(clusters.run_saver_clusters)(spark, data_dir, output_dir=str(tmp_path))
     found = np.array(in_any_order(result))
     exact = np.array(in_any_order(sql_result(behaviour, data_dir)))
     assert found[:, :4] == pytest.approx(exact, rel=1e-12)
@@ -46,7 +55,7 @@ def test_clusters_are_tight_and_reusable(spark, tmp_path):
 def test_identical_savers_share_a_cluster(spark, tmp_path, savers):
     txns = [(str(owner), 1, owner, 100, "2025-01-01") for owner in range(savers)]
     data_dir = write_tables(tmp_path, {CUSTOMERS: [(0,), (1,), (2,)], LEDGER: txns})
-    segments = clusters.run_saver_clusters(spark, data_dir).select("segment")
+    segments = on_sample_dates(clusters.run_saver_clusters)(spark, data_dir).select("segment")
     assert rows_of(segments) == [(0,)] * savers
 
 
@@ -75,7 +84,8 @@ def test_tier_values_equal_a_month_by_month_walk(spark, odd_dir):
             + 0.99 * sum(count * value[to] for to, count in moves.items()) / moves.total()
             for state, moves in successors.items()
         }
-    assert in_any_order(tier_chain.run_tier_chain_lifetime_value(spark, odd_dir)) == [
+    result = tier_chain.run_tier_chain_lifetime_value(spark, odd_dir, run_date=RUN_DATE)
+    assert in_any_order(result) == [
         (state, len(profits[state]), pytest.approx(profit[state]), pytest.approx(value[state]))
         for state in sorted(profit)
     ]
@@ -107,7 +117,7 @@ def test_lifetime_value_predicts_a_held_out_year_of_made_up_savers(spark, tmp_pa
         future.append([amount for month, amount in paid.items() if month > 35])
 
     data_dir = write_tables(tmp_path, {CUSTOMERS: [(n,) for n in range(3001)], LEDGER: txns})
-    values = lifetime.run_probabilistic_lifetime_value(
+    values = on_sample_dates(lifetime.run_probabilistic_lifetime_value)(
         spark, data_dir, output_dir=data_dir, discount=1.0, horizon_months=12
     )
     (stored,) = tmp_path.rglob("parameters.json")
@@ -126,12 +136,24 @@ def test_lifetime_value_predicts_a_held_out_year_of_made_up_savers(spark, tmp_pa
 
 
 def test_lifetime_value_stays_finite_on_odd_and_empty_tables(spark, odd_dir, empty_dir):
-    values = rows_of(lifetime.run_probabilistic_lifetime_value(spark, odd_dir))
+    values = rows_of(on_sample_dates(lifetime.run_probabilistic_lifetime_value)(spark, odd_dir))
     assert len(values) == CUSTOMERS.read(spark, odd_dir).count()
     for _, _, chance, active_months, amount, profit in values:
         assert 0 <= chance <= 1 and 0 <= active_months <= 12
         assert 0 <= amount < np.inf and 0 <= profit < np.inf
-    assert lifetime.run_probabilistic_lifetime_value(spark, empty_dir).isEmpty()
+    assert on_sample_dates(lifetime.run_probabilistic_lifetime_value)(spark, empty_dir).isEmpty()
+
+
+def test_lifetime_value_uses_old_deposits_and_those_of_the_running_month(spark, tmp_path):
+    customers = [(1, "", "", "2025-02-01"), (2, "", "", "2000-01-01"), (3, "", "", "2025-01-15")]
+    txns = [("new", 1, 1, 100, "2025-02-10"), ("stray", 1, 3, 100, "1970-01-01")]
+    txns += [(str(year), 1, 2, 100, f"{year}-01-01") for year in range(2000, 2005)]
+    data_dir = write_tables(tmp_path, {CUSTOMERS: customers, LEDGER: txns})
+    values = lifetime.run_probabilistic_lifetime_value(spark, data_dir, run_date=date(2025, 2, 28))
+    new, lapsed, misdated = in_any_order(values)
+    assert new[1:3] == (1, 1.0) and new[-1] > 0
+    assert lapsed[1] == 5 and lapsed[2] < 0.1
+    assert misdated[1:3] == (1, 1.0)
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):

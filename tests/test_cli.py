@@ -32,8 +32,15 @@ def test_every_job_is_documented():
     assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())
 
 
-def test_the_run_date_defaults_to_today():
-    assert build_parser().parse_args(["inactive_plans", "somewhere"]).run_date == date.today()
+def test_no_job_defaults_to_a_fixed_date():
+    for job in all_jobs().values():
+        defaults = (option.default for option in inspect.signature(job).parameters.values())
+        assert not any(isinstance(default, date) for default in defaults)
+
+
+def test_the_run_date_defaults_to_today(data_dir, capsys):
+    main(["daily_report_run", data_dir])
+    assert str(date.today()) in capsys.readouterr().out
 
 
 def test_options_reach_the_report_and_it_is_saved_in_order(data_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The daily run: refusing bad sources, storing in order, resuming and rerunning."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stashlens.customers.value import run_customer_lifetime_value
-from stashlens.reports.daily import CONTROL_COLUMNS, DailyReports
+from stashlens.reports.daily import REPORT_COLUMNS, DailyReports
 from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, InvalidSource
 from tests.example import RUN_DATE, TABLES
 from tests.support import Stopped, arrow_table, in_any_order, rows_of, stored_rows, write_tables
@@ -31,8 +32,8 @@ def daily(spark, output):
     return DailyReports(spark, str(output))
 
 
-def write_counts(output: Path) -> list[int]:
-    return [len(list((output / name).glob("write_id=*"))) for name in CONTROL_COLUMNS]
+def file_names(folder: Path) -> set[str]:
+    return {file.name for file in folder.rglob("part-*.parquet")}
 
 
 @pytest.mark.parametrize(
@@ -42,6 +43,7 @@ def write_counts(output: Path) -> list[int]:
         (LEDGER, lambda rows: rows.set_column(3, "amount_minor", rows[3].cast("double")), "double"),
         (LEDGER, lambda rows: pa.concat_tables([rows, rows[:1]]), "'t01' is repeated"),
         (CUSTOMERS, lambda rows: arrow_table(CUSTOMERS, [(None,)]), "customer_id is null"),
+        (PLANS, lambda rows: rows.set_column(0, "plan_id", rows[0].cast("string")), "plan ids"),
     ],
 )
 def test_bad_sources_are_refused_before_writing(daily, data_dir, output, table, damage, complaint):
@@ -58,10 +60,12 @@ def test_a_stopped_run_is_hidden_and_resumes(spark, daily, data_dir, output, sto
     with pytest.raises(FileNotFoundError):
         daily.report("high_value_customers", RUN_DATE)
 
+    written = file_names(output)
     DailyReports(spark, str(output)).publish(data_dir, RUN_DATE)
-    assert write_counts(output) == [1, 1, 2, 1]
+    is_reused = [file_names(output / name) <= written for name in REPORT_COLUMNS]
+    assert is_reused == [True, True, False, True]
     assert [row[2] for row in in_any_order(daily.manifest(RUN_DATE))] == [6, 3, 3, 3]
-    in_report_order = rows_of(run_customer_lifetime_value(spark, data_dir))
+    in_report_order = rows_of(run_customer_lifetime_value(spark, data_dir, run_date=RUN_DATE))
     assert stored_rows(output / "customer_lifetime_value") == in_report_order
 
 
@@ -91,3 +95,33 @@ def test_a_rerun_replaces_only_its_date_and_all_at_once(daily, data_dir, stop_be
     daily.publish(data_dir, RUN_DATE)
     assert customers_reported() == [5, 6]
     assert daily.manifest(RUN_DATE).count() == daily.manifest(next_day).count() == 4
+
+
+def test_a_run_stopped_while_moving_reports_in_resumes(daily, data_dir, stop_before_commit):
+    stop_before_commit("inactive_plans/run_date=")
+    with pytest.raises(Stopped):
+        daily.publish(data_dir, RUN_DATE)
+    with pytest.raises(FileNotFoundError):
+        daily.manifest(RUN_DATE)
+    daily.publish(data_dir, RUN_DATE)
+    assert [daily.report(name, RUN_DATE).count() for name in REPORT_COLUMNS] == [3, 3, 3, 6]
+
+
+def test_text_ids_and_fractions_of_a_minor_unit_are_kept(spark, daily, tmp_path):
+    tables = {
+        CUSTOMERS: "('7', 'A', 'B', TIMESTAMP '2025-02-01 00:00:00Z', ''),"
+        " ('07', '', '', NULL, '')",
+        PLANS: "('p', '7', 1, 1, 0, 0, TIMESTAMP '2020-01-01 00:00:00Z', 0)",
+        LEDGER: "('a', 'p', '7', 0.6667BD, TIMESTAMP '2024-02-29 01:00:00Z'),"
+        " ('b', 'p', '7', 41BD, NULL)",
+    }
+    for table, rows in tables.items():
+        spark.sql(f"VALUES {rows}").toDF(*table.columns).write.parquet(table.path(str(tmp_path)))
+    daily.publish(str(tmp_path), RUN_DATE)
+    assert in_any_order(daily.measures(RUN_DATE)) == [
+        ("customer_lifetime_value", "07", 0),
+        ("customer_lifetime_value", "7", Decimal("0.01")),
+        ("high_value_customers", "7", Decimal("0.416667")),
+        ("inactive_plans", "p", 366),
+        ("transaction_frequency", "Low Frequency", 2),
+    ]

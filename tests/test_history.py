@@ -8,7 +8,6 @@ from stashlens.customers.value_history import run_clv_backfill
 from stashlens.plans.alerts import AlertRegister, run_inactivity_backfill
 from stashlens.plans.inactivity import inactive_plans
 from stashlens.sources.literals import from_rows
-from stashlens.sources.published import PartitionedTable
 from stashlens.sources.tables import CUSTOMERS, LEDGER, PLANS, read_tables
 from tests.example import TABLES
 from tests.support import assert_matches_sql, in_any_order, write_tables
@@ -18,16 +17,17 @@ MARCH, APRIL, MAY = date(2025, 3, 1), date(2025, 4, 1), date(2025, 5, 1)
 
 def test_rerunning_one_value_date_replaces_only_that_date(spark, tmp_path):
     output = f"{tmp_path}/output"
-    run_clv_backfill(spark, write_tables(tmp_path / "all", TABLES), output_dir=output, months=3)
+    everyone = write_tables(tmp_path / "all", TABLES)
+    run_clv_backfill(spark, everyone, output_dir=output, run_date=MARCH, months=3)
     one_customer = write_tables(tmp_path / "one", {**TABLES, CUSTOMERS: TABLES[CUSTOMERS][:1]})
     run_clv_backfill(spark, one_customer, output_dir=output, run_date=date(2025, 2, 1), months=1)
-    stored = PartitionedTable(spark, f"{output}/clv_backfill", "run_date").read()
+    stored = spark.read.parquet(f"{output}/clv_backfill")
     assert [count for _, count in in_any_order(stored.groupBy("run_date").count())] == [3, 1, 5]
 
 
 def test_the_alert_backfill_completes_only_missing_dates(spark, odd_dir, tmp_path):
-    run_inactivity_backfill(spark, odd_dir, output_dir=str(tmp_path), months=10)
-    trend = run_inactivity_backfill(spark, odd_dir, output_dir=str(tmp_path))
+    run_inactivity_backfill(spark, odd_dir, output_dir=str(tmp_path), run_date=MARCH, months=10)
+    trend = run_inactivity_backfill(spark, odd_dir, output_dir=str(tmp_path), run_date=MARCH)
     assert_matches_sql(trend, run_inactivity_backfill, odd_dir)
     assert len(list(tmp_path.rglob("run_date=*"))) == 24
 
@@ -37,7 +37,7 @@ def test_the_alert_backfill_completes_only_missing_dates(spark, odd_dir, tmp_pat
         txns.filter("txn_at < '2024-03-01'"),
         date(2024, 3, 1),
     )
-    stored = PartitionedTable(spark, f"{tmp_path}/inactivity_backfill", "run_date").read()
+    stored = spark.read.parquet(f"{tmp_path}/inactivity_backfill")
     on_that_day = stored.filter("run_date = '2024-03-01'").drop("run_date")
     assert in_any_order(on_that_day) == in_any_order(back_then)
 

@@ -6,22 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stashlens.jobs import all_jobs, plain_sql
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, on_sample_dates, sample_dir
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
 @pytest.fixture(scope="module")
-def data_dirs(odd_dir, empty_dir):
-    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+def data_dir(odd_dir, empty_dir):
+    return lambda tables: {"odd": odd_dir, "empty": empty_dir}.get(tables) or sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dirs):
+def results(request, spark, data_dir):
     """Starts all selected cases at once, since one small job leaves most cores idle."""
 
     def compute(name, tables):
-        result = JOBS[name](spark, data_dirs[tables])
+        result = on_sample_dates(JOBS[name])(spark, data_dir(tables))
         return result, result.toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
@@ -33,9 +33,9 @@ def results(request, spark, data_dirs):
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(results, data_dirs, capsys, name, tables):
+def test_job_matches_its_sql(results, data_dir, capsys, name, tables):
     result, rows = results[name, tables].result()
-    assert_matches_sql(rows, JOBS[name], data_dirs[tables])
+    assert_matches_sql(rows, JOBS[name], data_dir(tables))
     assert rows.num_rows or tables != "odd", "the odd tables should give every job some work"
     result.explain()
     assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)

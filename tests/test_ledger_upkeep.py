@@ -1,14 +1,12 @@
 """What the ledger jobs store: merged changes, restated months, imports and quarantines."""
 
 import os
-from datetime import date
 
 import pytest
 
 from stashlens.customers.value_history import owner_deposit_totals
-from stashlens.ledger.imports import ImportedLedger, LoadedBatch, run_txn_import_load
-from stashlens.ledger.journal import ChangeJournal
-from stashlens.ledger.merging import MergedLedger, monthly_figures, restated_months
+from stashlens.ledger.imports import ImportedLedger, LoadedLines, run_txn_import_load
+from stashlens.ledger.merging import MergedLedger, MonthlyFigures, restated_months
 from stashlens.ledger.validation import ValidatedLedger, validate_ledger
 from stashlens.sources.tables import (
     IMPORT_LINES,
@@ -30,11 +28,6 @@ def snapshot(spark):
     return frame(spark, LEDGER, SNAPSHOT_ROWS)
 
 
-@pytest.fixture
-def journal(snapshot, tmp_path):
-    return ChangeJournal(snapshot, f"{tmp_path}/journal")
-
-
 @pytest.fixture
 def changes(spark):
     def build(*rows):
@@ -67,29 +60,31 @@ def test_a_stopped_merge_leaves_the_old_ledger(snapshot, changes, tmp_path, stop
         assert in_any_order(ledger.read()) == SNAPSHOT_ROWS[merged + 1 :]
 
 
-def test_totals_follow_a_reassigned_inflow_once(journal, changes, tmp_path):
-    totals = owner_deposit_totals(journal, f"{tmp_path}/totals")
+def test_totals_follow_a_reassigned_inflow_once(snapshot, changes, tmp_path):
+    totals = owner_deposit_totals(snapshot, f"{tmp_path}/totals")
     for _ in range(2):
         totals.apply(changes((1, "update", "c", 2, 3, 350, MARCH)))
     current = totals.read().select("owner_id", "inflow_count", "deposits_minor")
     assert in_any_order(current) == [(1, 2, 300), (2, 0, 0), (3, 1, 350)]
 
 
-def test_only_restated_months_are_written(journal, changes, tmp_path):
-    figures = monthly_figures(journal, f"{tmp_path}/figures", RUN_DATE)
+def test_only_restated_months_are_written(snapshot, changes, tmp_path):
+    figures = MonthlyFigures(snapshot, str(tmp_path), RUN_DATE)
+    figures.apply(changes())
+    published = set(tmp_path.glob("figures/*/part-*"))
     redated, reassigned = ("a", 1, 1, 100, FEBRUARY), ("c", 7, 7, 300, MARCH)
     figures.apply(changes((1, "update", *redated), (2, "update", *reassigned)))
-    written = [row[0] for row in in_any_order(figures.table.last_upsert())]
-    assert written == [date(2024, 1, 1), date(2024, 2, 1)]
+    written = {file.parent.name for file in set(tmp_path.glob("figures/*/part-*")) - published}
+    assert written == {"txn_month=2024-01-01", "txn_month=2024-02-01"}
 
     figures.apply(changes((3, "update", *SNAPSHOT_ROWS[0])))
     assert restated_months(figures.read()).isEmpty()
 
 
 def test_a_load_quarantines_lines_with_their_reason(spark, lines, tmp_path):
-    batch = LoadedBatch(spark, str(tmp_path))
+    batch = LoadedLines(spark, f"{tmp_path}/lines")
     # The last two lines are damaged on purpose.
-    batch.publish(
+    batch.load(
         lines("txn_id,plan_id", " X , 01,,-5,2024-01-10\r", "y,1.5,,,", "z,,,,2023-02-29")
     )
     assert in_any_order(batch.loaded()) == [(1, "X", 1, None, -5, JANUARY)]
@@ -98,19 +93,20 @@ def test_a_load_quarantines_lines_with_their_reason(spark, lines, tmp_path):
         (2, "f.csv", "y,1.5,,,", "bad_number"),
         (3, "f.csv", "z,,,,2023-02-29", "bad_time"),
     ]
+    for _ in range(2):
+        batch.load(lines("too,few"))
+    assert batch.quarantine().count() == 4
 
 
 def test_an_import_adds_new_ids_once_and_alters_nothing(spark, lines, tmp_path, stop_before_commit):
-    target = ImportedLedger(spark, str(tmp_path))
-    target.ledger.replace(frame(spark, LEDGER, SNAPSHOT_ROWS))
+    target = ImportedLedger(frame(spark, LEDGER, SNAPSHOT_ROWS), str(tmp_path))
     batch = lines("a,1,1,100,2024-01-10", "b,1,1,999,2024-02-10", "A,1,1,1,", "A,1,1,2,")
-    stop_before_commit("/ledger/")
+    stop_before_commit("/comparisons/")
     with pytest.raises(Stopped):
         target.merge(batch)
 
     for outcome_of_new_id in ("inserted", "unchanged"):
-        target.merge(batch)
-        assert in_any_order(target.outcomes()) == [
+        assert in_any_order(target.merge(batch)) == [
             ("A", 3, 2, outcome_of_new_id),
             ("a", 0, 1, "unchanged"),
             ("b", 1, 1, "conflict"),
@@ -119,10 +115,13 @@ def test_an_import_adds_new_ids_once_and_alters_nothing(spark, lines, tmp_path,
         amounts = target.conflicts().select("stored.amount_minor", "imported.amount_minor")
         assert in_any_order(amounts) == [(200, 999)]
 
+    target.merge(lines("c,,,,"))
+    assert in_any_order(target.conflicts().select("txn_id")) == [("b",), ("c",)]
+
 
 def test_validation_parts_the_ledger_without_altering_a_row(spark, odd_dir, tmp_path):
     tables = read_tables(spark, odd_dir, *SNAPSHOT)
-    ledger = ValidatedLedger(spark, str(tmp_path))
+    ledger = ValidatedLedger(spark, f"{tmp_path}/ledger")
     ledger.publish(validate_ledger(*tables, RUN_DATE))
     accepted, quarantine = ledger.accepted(), ledger.quarantine()
     together = accepted.drop("txn_month").union(quarantine.drop("outcome"))
@@ -146,7 +145,7 @@ def test_raw_batch_files_are_numbered_in_order_of_receipt(spark, tmp_path):
     ]
 
 
-def test_a_journal_refuses_a_different_snapshot(spark, tmp_path):
-    ChangeJournal.open(spark, write_tables(tmp_path, {LEDGER: SNAPSHOT_ROWS}), f"{tmp_path}/job")
+def test_stored_state_refuses_a_different_snapshot(spark, tmp_path):
+    LEDGER.read_pinned(spark, write_tables(tmp_path, {LEDGER: SNAPSHOT_ROWS}), f"{tmp_path}/job")
     with pytest.raises(InvalidSource, match="rewritten"):
-        ChangeJournal.open(spark, write_tables(tmp_path, {LEDGER: []}), f"{tmp_path}/job")
+        LEDGER.read_pinned(spark, write_tables(tmp_path, {LEDGER: []}), f"{tmp_path}/job")

@@ -6,12 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stashlens.functions.dates import month_starts
+from stashlens.functions.dates import month_starts, shift_month
 from stashlens.models import cross_sell, dormancy, forecast, next_year
 from stashlens.models.store import StoredModel
 from stashlens.plans.inactivity import run_active_plans
 from stashlens.sources.tables import LEDGER, PLANS, SNAPSHOT, read_tables
-from tests.support import at, frame, in_any_order, rows_of, sample_dir, sql_result
+from tests.support import (
+    at,
+    frame,
+    in_any_order,
+    on_sample_dates,
+    rows_of,
+    sample_dir,
+    sql_result,
+)
 
 CUTOFF = date(2024, 3, 1)
 INFLOWS = """
@@ -44,7 +52,8 @@ def test_dormancy_risk_beats_a_constant_and_recency(spark, data_dir, tmp_path):
         WHERE 1 IN (is_savings, is_investment) GROUP BY plan_id HAVING idle <= 365
     """
     true_ids, idle, went_dormant = columns_of(sql_result(INFLOWS + truth, data_dir))
-    scores = dormancy.run_dormancy_risk_model(spark, data_dir, output_dir=str(tmp_path))
+    job = on_sample_dates(dormancy.run_dormancy_risk_model)
+    scores = job(spark, data_dir, output_dir=str(tmp_path))
     ids, risk, outcome = columns_of(scores)
     assert np.array_equal(ids, true_ids) and np.array_equal(outcome, went_dormant)
     assert np.mean((risk - outcome) ** 2) < 0.8 * outcome.var()
@@ -59,7 +68,8 @@ def test_dormancy_risk_beats_a_constant_and_recency(spark, data_dir, tmp_path):
 
 
 def test_the_watchlist_scores_like_the_stored_model(spark, odd_dir, tmp_path):
-    tested = dormancy.run_dormancy_risk_model(spark, odd_dir, output_dir=str(tmp_path))
+    job = on_sample_dates(dormancy.run_dormancy_risk_model)
+    tested = job(spark, odd_dir, output_dir=str(tmp_path))
     on_active_plans = tested.join(run_active_plans(spark, odd_dir), "plan_id", "left_semi")
     expected = dict(rows_of(on_active_plans.select("plan_id", "risk")))
     for model_dir in (None, f"{tmp_path}/dormancy_risk_model"):
@@ -84,7 +94,8 @@ def test_cross_sell_propensity_beats_recency(spark, data_dir):
             AND count(*) FILTER (age > 0 AND is_investment = 1) = 0
     """
     true_ids, idle, converted = columns_of(sql_result(INFLOWS + truth, data_dir))
-    ids, propensity, outcome = columns_of(cross_sell.run_cross_sell_propensity(spark, data_dir))
+    job = on_sample_dates(cross_sell.run_cross_sell_propensity)
+    ids, propensity, outcome = columns_of(job(spark, data_dir))
     assert np.array_equal(ids, true_ids) and np.array_equal(outcome, converted)
     assert area_under_roc(propensity, outcome) > area_under_roc(-idle, outcome)
 
@@ -97,7 +108,8 @@ def test_next_year_deposits_beat_last_year_and_a_constant(spark, data_dir, tmp_p
         FROM account_holders LEFT JOIN inflows ON owner_id = customer_id
         WHERE joined_at < '2024-03-01' GROUP BY customer_id
     """
-    scores = next_year.run_next_year_value_model(spark, data_dir, output_dir=str(tmp_path))
+    job = on_sample_dates(next_year.run_next_year_value_model)
+    scores = job(spark, data_dir, output_dir=str(tmp_path))
     exact = sql_result(INFLOWS + truth, data_dir)
     assert in_any_order(scores.drop("predicted_deposits")) == in_any_order(exact)
     previous, predicted, actual = np.log1p(np.array(columns_of(scores)[1:], dtype=float))
@@ -169,7 +181,7 @@ def test_a_model_without_any_history_is_undecided(spark):
     ],
 )
 def test_empty_tables_give_no_scores(spark, empty_dir, job):
-    assert job(spark, empty_dir).isEmpty()
+    assert on_sample_dates(job)(spark, empty_dir).isEmpty()
 
 
 def test_the_forecast_is_close_on_held_out_months(spark, data_dir):
@@ -179,7 +191,7 @@ def test_the_forecast_is_close_on_held_out_months(spark, data_dir):
         FROM inflows LEFT JOIN account_plans USING (plan_id)
         WHERE txn_at >= '2024-09-01' AND txn_at < '2025-03-01' GROUP BY ALL
     """
-    result = forecast.run_monthly_inflow_forecast(spark, data_dir)
+    result = on_sample_dates(forecast.run_monthly_inflow_forecast)(spark, data_dir)
     exact = sql_result(INFLOWS + truth, data_dir)
     assert in_any_order(result.drop("forecast_count")) == in_any_order(exact)
     _, _, predicted, actual = columns_of(result)
@@ -203,3 +215,16 @@ def test_one_bulk_posting_does_not_bend_the_forecast(spark):
     plans, txns = frame(spark, PLANS, []), frame(spark, LEDGER, daily + bulk)
     _, _, predicted, _ = columns_of(forecast.monthly_inflow_forecast(plans, txns, CUTOFF, 3))
     assert predicted == pytest.approx([31, 30, 31], rel=0.05)
+
+
+@pytest.mark.parametrize("strays", [0, 1])
+@pytest.mark.parametrize("months", [1, 2, 8, 12])
+def test_a_young_flat_series_is_forecast_flat(spark, months, strays):
+    start = shift_month(CUTOFF, -months)
+    days = (shift_month(CUTOFF, 6) - start).days
+    day = F.date_add(F.lit(start), (F.col("id") % days).cast("int")).cast("timestamp_ntz")
+    flat = spark.range(150 * days).select(F.col("id").cast("string"), *[F.lit(1)] * 3, day)
+    txns = frame(spark, LEDGER, [("stray", 1, 1, 100, "1970-01-01")] * strays).union(flat)
+    result = forecast.monthly_inflow_forecast(frame(spark, PLANS, []), txns, CUTOFF)
+    _, _, predicted, actual = columns_of(result)
+    assert np.abs(predicted - actual).sum() < 0.02 * actual.sum()

@@ -1,14 +1,19 @@
-"""Published outputs change in one step and never lose a file."""
+"""Published tables are plain Parquet with every row once, and state changes in one step."""
 
-from datetime import date
-from pathlib import Path
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from stashlens.jobs import all_jobs
+from stashlens.ledger.totals import LedgerTotals
 from stashlens.sources.literals import from_rows
-from stashlens.sources.published import KeyedTable, Output, PartitionedTable, Table
-from tests.support import Stopped, in_any_order, stored_rows
+from stashlens.sources.published import has_partition, replace_partitions, replace_table
+from stashlens.sources.state import Start, State
+from stashlens.sources.tables import LEDGER, TXN_CHANGES
+from stashlens.sources.versions import Versions
+from tests.plans import executed_plans, scans_of
+from tests.support import Stopped, in_any_order, on_sample_dates, stored_rows
 
 
 @pytest.fixture
@@ -16,76 +21,82 @@ def pairs(spark):
     return lambda *rows: from_rows(spark, rows, "key int, value string")
 
 
-def test_nothing_can_be_read_before_the_first_commit(spark, tmp_path, pairs, stop_before_commit):
-    table = Table(spark, str(tmp_path))
-    stop_before_commit("_commits")
+def test_a_stopped_write_stays_invisible_and_nothing_is_lost(tmp_path, pairs, stop_before_commit):
+    table = tmp_path / "table"
+    replace_table(pairs((1, "old")), str(table))
+    stop_before_commit("table")
     with pytest.raises(Stopped):
-        table.replace(pairs((1, "a")))
-    with pytest.raises(FileNotFoundError):
-        table.read()
+        replace_table(pairs((1, "lost")), str(table))
+    assert stored_rows(table) == [(1, "old")]
 
+    assert in_any_order(replace_table(pairs((1, "new")), str(table))) == [(1, "new")]
+    assert stored_rows(table) == [(1, "new")]
+    assert stored_rows(tmp_path / "_replaced") == [(1, "old")]
 
-def test_a_stopped_write_stays_invisible(spark, tmp_path, pairs, stop_before_commit):
-    table = Table(spark, str(tmp_path))
-    table.replace(pairs((1, "old")))
-    stop_before_commit("_commits")
-    with pytest.raises(Stopped):
-        table.replace(pairs((1, "lost")))
-    assert in_any_order(Table(spark, str(tmp_path)).read()) == [(1, "old")]
 
-    table.replace(pairs((1, "new")))
-    assert in_any_order(table.read()) == [(1, "new")]
-    assert in_any_order(table.read(version=1)) == [(1, "old")]
-    unused = [stored_rows(Path(folder)) for folder in table.unused_folders()]
-    assert unused == [[(1, "old")], [(1, "lost")]]
+def test_replacing_partitions_leaves_the_others(spark, tmp_path, pairs):
+    table = f"{tmp_path}/table"
+    replace_partitions(pairs((1, "a"), (2, "a"), (3, "a")), table, "key", [1, 2, 3])
+    replace_partitions(pairs((2, "b")), table, "key", [2, 3])
+    assert in_any_order(spark.read.parquet(table)) == [("a", 1), ("b", 2)]
+    assert [has_partition(spark, table, "key", key) for key in (3, 4)] == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("customer_directory", ""),
+        ("ledger_validate_publish", ""),
+        ("daily_report_run", "customer_lifetime_value"),
+    ],
+)
+def test_any_reader_sees_each_row_once_after_a_rerun(spark, odd_dir, tmp_path, job, table):
+    seen = []
+    for _ in range(2):
+        on_sample_dates(all_jobs()[job])(spark, odd_dir, output_dir=str(tmp_path))
+        seen.append(in_any_order(spark.read.parquet(f"{tmp_path}/{job}/{table}")))
+    assert seen[0] == seen[1]
+    assert len(stored_rows(tmp_path / job / table)) == len(set(seen[1])) > 0
+
+
+def test_nothing_can_be_read_before_the_first_version(spark, tmp_path, pairs, stop_before_commit):
+    versions = Versions(spark, str(tmp_path))
+    stop_before_commit("_current")
+    with pytest.raises(Stopped):
+        versions.add(pairs((1, "a")).write.parquet)
+    with pytest.raises(FileNotFoundError):
+        versions.current_folder()
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
+    fast = []
+
     def overtaken(_folder):
-        Output(spark, str(tmp_path)).publish(lambda _: None, {"writer": "fast"})
+        fast.append(Versions(spark, str(tmp_path)).add(lambda _: None))
 
     with pytest.raises(FileExistsError):
-        Output(spark, str(tmp_path)).publish(overtaken, {"writer": "slow"})
-    assert Output(spark, str(tmp_path)).head().marks == {"writer": "fast"}
-
+        Versions(spark, str(tmp_path)).add(overtaken)
+    assert [Versions(spark, str(tmp_path)).current_folder()] == fast
 
-def test_appends_can_be_followed_until_the_table_is_replaced(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), ["key"])
-    for rows in (pairs((1, "a")), pairs(), pairs((1, "b"), (None, "c"))):
-        table.append(rows)
-    assert in_any_order(table.read()) == [(None, "c"), (1, "a"), (1, "b")]
-    assert in_any_order(table.appended_since(1)) == [(None, "c"), (1, "b")]
-    assert in_any_order(table.appended_since(3)) == []
-    table.replace(table.read())
-    with pytest.raises(ValueError, match="replaced"):
-        table.appended_since(1)
 
-
-def test_replacing_partitions_leaves_the_others(spark, tmp_path, pairs):
-    table = PartitionedTable(spark, str(tmp_path), "key")
-    table.replace_partitions(pairs((1, "a"), (2, "a"), (3, "a")), [1, 2, 3])
-    table.replace_partitions(pairs((2, "b")), [2, 3])
-    assert in_any_order(table.read()) == [(1, "a"), (2, "b")]
-    assert [table.has(key) for key in (3, 4)] == [True, False]
-
-
-def test_one_partition_keeps_its_order_across_files(spark, tmp_path):
-    rows = spark.range(1000).repartitionByRange(4, F.desc("id")).sortWithinPartitions(F.desc("id"))
-    PartitionedTable(spark, str(tmp_path), "day").replace_partition(rows, date(2025, 3, 1))
-    assert stored_rows(tmp_path) == [(number,) for number in reversed(range(1000))]
-
-
-def test_upserts_replace_remove_and_revive_across_rewrites(spark, tmp_path, pairs):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=2), {}
-    batches = [
-        {1: "a", 2: "a", 3: None},
-        {2: "b", 4: "b"},
-        {1: None, 4: "c"},
-        {1: "d", 9: None},
-        {2: None},
-    ]
-    for batch in batches:
-        table.upsert(pairs(*batch.items()), remove_if=F.isnull("value"))
+def test_upserts_replace_remove_and_revive(spark, tmp_path, pairs):
+    state, expected = State(spark, f"{tmp_path}/it's here", rows=Start.empty(pairs(), "key")), {}
+    for batch in ({1: "a", 2: "a", 3: None}, {1: None, 2: "b", 4: "b"}, {1: "d", 9: None}, {}):
+        state.upsert(rows=pairs(*batch.items()).withColumn("removes", F.isnull("value")))
         expected = {key: value for key, value in (expected | batch).items() if value}
-        assert in_any_order(table.read()) == sorted(expected.items())
-        assert len(table.head().folders) <= 3
+        assert in_any_order(state.read("rows")) == sorted(expected.items())
+    assert not spark.catalog.listTables()
+
+
+def test_a_batch_scans_the_stored_ledger_once_and_does_not_shuffle_it(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    totals = LedgerTotals(LEDGER.read(session, odd_dir), str(tmp_path), "plan_id", ["txn_count"])
+    with executed_plans(session) as plans:
+        totals.apply(TXN_CHANGES.read(session, odd_dir))
+    (scan,) = scans_of(plans, f"{tmp_path.name}/snapshot")
+    assert "Bucketed: true" in scan
+    (with_ledger,) = (plan for plan in plans if scan in plan)
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", with_ledger)
+    assert "max#" in shuffled, "only the aggregation of the changes may shuffle"

@@ -1,9 +1,12 @@
-"""Jobs that keep state give the same result however often they are stopped and rerun."""
+"""Jobs that keep state give the same result however often they are stopped and rerun.
+
+The second delivery of each feed comes in a file that is a month older than the first.
+"""
 
 import inspect
 import random
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
+from itertools import chain, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +15,7 @@ from stashlens.jobs import all_jobs, plain_sql
 from stashlens.sources.files import Location
 from stashlens.sources.tables import LEDGER, PLAN_CHANGES, TXN_CHANGES
 from tests import odd_tables
-from tests.support import Stopped, assert_matches_sql, deliver, write_tables
+from tests.support import Stopped, assert_matches_sql, deliver, on_sample_dates, write_tables
 
 JOBS = all_jobs()
 
@@ -44,17 +47,21 @@ WRITERS = [
 @pytest.fixture(scope="module")
 def commits_left():
     """Per output folder, the commits that a job may make before it is stopped just after one."""
-    create_text, budgets = Location.create_text, {}
+    budgets = {}
+
+    def then_stop(commit):
+        def commit_then_stop(location, argument):
+            commit(location, argument)
+            for folder in [folder for folder in list(budgets) if str(location).startswith(folder)]:
+                budgets[folder] -= 1
+                if budgets[folder] == 0:
+                    raise Stopped(folder)
 
-    def create_then_stop(location, text):
-        create_text(location, text)
-        for folder in [folder for folder in list(budgets) if str(location).startswith(folder)]:
-            budgets[folder] -= 1
-            if budgets[folder] == 0:
-                raise Stopped(folder)
+        return commit_then_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "create_text", create_then_stop)
+        patch.setattr(Location, "create_text", then_stop(Location.create_text))
+        patch.setattr(Location, "move_to", then_stop(Location.move_to))
         yield budgets
 
 
@@ -63,10 +70,11 @@ def outcomes(request, spark, tmp_path_factory, commits_left):
     """Puts all selected jobs through their stops at once; gives each result and data folder."""
 
     def run_with_stops(name, data_dir, output_dir):
-        for allowed in count(1):
+        job = on_sample_dates(JOBS[name])
+        for allowed in chain(range(1, 9), count(9, 8)):
             commits_left[output_dir] = allowed
             try:
-                return JOBS[name](spark, data_dir, output_dir=output_dir).toArrow()
+                return job(spark, data_dir, output_dir=output_dir).toArrow()
             except (Stopped, StreamingQueryException):
                 if commits_left[output_dir] > 0:
                     raise
@@ -79,7 +87,7 @@ def outcomes(request, spark, tmp_path_factory, commits_left):
             draw.shuffle(rows)
         for half in (0, 1):
             for table, rows in feeds.items():
-                deliver(folder / "data", table, rows[half::2])
+                deliver(folder / "data", table, rows[half::2], days_old=30 * half)
             result = run_with_stops(name, data_dir, f"{folder}/output")
         return result, data_dir
 

@@ -7,7 +7,6 @@ from datetime import timedelta
 import pytest
 
 from stashlens.ledger import sketches
-from stashlens.sources.published import Table
 from stashlens.sources.tables import LEDGER, PLANS
 from tests.support import at, in_any_order, rows_of, sample_dir, sql_result, write_tables
 
@@ -52,7 +51,7 @@ def test_active_savers(spark, data_dir, tmp_path):
     for found, true in side_by_side(estimates, exact, data_dir):
         assert found[:2] == true[:2]
         assert found[2:] == pytest.approx(true[2:], rel=0.03, abs=2)
-    stored = Table(spark, f"{tmp_path}/approx_active_savers").read()
+    stored = spark.read.parquet(f"{tmp_path}/approx_active_savers")
     assert all(len(sketch) < 33_000 for (sketch,) in rows_of(stored.select("owners")))
 
 

@@ -23,12 +23,22 @@ def test_conform_renames_and_widens(spark):
 
 
 def test_conform_names_every_problem(spark):
-    theirs = spark.sql("SELECT 'a' AS txn_id, 1 AS plan_id, 1.5D AS amount_minor, now() AS txn_at")
-    problems = "owner_id is missing.*amount_minor is double.*txn_at is timestamp, not"
+    theirs = spark.sql("SELECT 'a' AS txn_id, 1 AS plan_id, 1.5D AS amount_minor, 'x' AS txn_at")
+    problems = "owner_id is missing.*amount_minor is double.*txn_at is string, not"
     with pytest.raises(InvalidSource, match=problems):
         LEDGER.conform(theirs)
 
 
+def test_conform_keeps_text_ids_and_fractions_and_takes_zoned_times_in_utc(spark):
+    # The session's zone has this hour twice.
+    theirs = spark.sql(
+        "SELECT 'a' AS txn_id, '007' AS plan_id, 7BD AS owner_id, 0.25BD AS amount_minor,"
+        " TIMESTAMP '2024-11-03 06:30:00.000001Z' AS txn_at"
+    )
+    expected = ("a", "007", 7, Decimal("0.25"), at("2024-11-03 06:30:00.000001"))
+    assert rows_of(LEDGER.conform(theirs)) == [expected]
+
+
 def test_delimited_text_reads_back_unchanged(spark, tmp_path):
     # Names made up to trouble a text format.
     names = [None, " ", "  padded  ", "a,b", '"', '""', 'say "hi",', "\\", '\\"', "x\\", "#first"]

@@ -17,11 +17,11 @@ from stashlens.sources.tables import (
     InvalidSource,
 )
 from stashlens.streaming.alerts import run_stream_inactivity_alerts
-from stashlens.streaming.feeds import POLL_INTERVAL, drain, open_feed
+from stashlens.streaming.feeds import BATCH_BYTES, POLL_INTERVAL, drain, open_feed
 from stashlens.streaming.openings import run_stream_new_plan_funding
 from stashlens.streaming.owners import run_stream_clv_leaders, run_stream_multi_product_owners
 from tests.example import TABLES
-from tests.support import at, deliver, in_any_order, rows_of, write_tables
+from tests.support import at, deliver, in_any_order, on_sample_dates, rows_of, write_tables
 
 
 @pytest.fixture
@@ -31,6 +31,7 @@ def after_delivery(spark, tmp_path):
     def resume(job, table, *rows, **options):
         if rows:
             deliver(tmp_path, table, rows)
+        job = on_sample_dates(job)
         return in_any_order(job(spark, str(tmp_path), output_dir=f"{tmp_path}/output", **options))
 
     return resume
@@ -50,6 +51,17 @@ def test_one_file_is_streamed_whole_in_several_batches(spark, tmp_path):
         open_feed(spark, data_dir, LEDGER, folder)
 
 
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    sizes, folder = [], f"{tmp_path}/output"
+    for txn_id in "abcde":
+        deliver(tmp_path, LEDGER, [(txn_id,)])
+    two_files = 5 * next(tmp_path.glob("*/*.parquet")).stat().st_size // 2
+    with preferring(spark, {BATCH_BYTES: str(two_files)}):
+        feed = open_feed(spark, str(tmp_path), LEDGER, folder, batches=1)
+    drain(feed, folder, lambda batch: sizes.append(batch.count()))
+    assert sizes == [2, 2, 1]
+
+
 def test_with_a_poll_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     sizes, folder = Queue(), f"{tmp_path}/output"
     deliver(tmp_path, LEDGER, [("a",)])
