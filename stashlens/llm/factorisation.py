@@ -59,7 +59,8 @@ class FactorisationMachine:
         batches = -(-len(rows) // _BATCH_ROWS)
         for _ in range(max(epochs, _MIN_STEPS // batches) if rows else 0):
             for batch in np.array_split(random.permutation(len(rows)), batches):
-                used, slope = machine.gradient([rows[n] for n in batch], labels[batch], weights[batch])
+                some = [rows[n] for n in batch]
+                used, slope = machine.gradient(some, labels[batch], weights[batch])
                 squares[used] += np.square(slope)
                 machine.parameters[used] -= _LEARNING_RATE * slope / np.sqrt(squares[used])
         return machine

@@ -65,7 +65,7 @@ def _lines() -> Column:
 
 
 def _windows(lines: Column, width: int) -> Column:
-    """``hash``, ``check``, ``start`` and ``end`` of every run of ``width`` lines that are filled."""
+    """``hash``, ``check``, ``start`` and ``end`` of every run of ``width`` filled lines."""
 
     def trimmed(line: Column, number: Column) -> Column:
         return F.struct(F.btrim(line, F.lit(_PADDING)).alias("line"), number.alias("number"))

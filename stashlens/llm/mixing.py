@@ -132,7 +132,7 @@ def _targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFr
     """Add ``target``: the lesser of a source's cap and its weight times one common level.
 
     Sources reach their caps in order of size per weight. Capping all before some place and sharing
-    the rest gives a trial level. None exceeds the true level and one equals it, so it is the largest.
+    the rest gives a trial level. None exceeds the true level and one, the largest, equals it.
     """
     cap, weight = F.col("source_size") * max_copies, F.col("weight")
     words, all_weight = sources.agg(

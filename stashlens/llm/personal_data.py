@@ -120,8 +120,8 @@ class Recognizer:
                     yield Span(self.kind, start, end, self._score_at(text, start, end))
 
     def _score_at(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(start - _CONTEXT_CHARS, 0) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        words = set(_LETTERS.findall(around.lower()))
+        before = text[max(start - _CONTEXT_CHARS, 0) : start]
+        words = set(_LETTERS.findall(f"{before} {text[end : end + _CONTEXT_CHARS]}".lower()))
         support = _SUPPORT * bool(words.intersection(self.support_words.split()))
         return round(min(self.score + support - _DOUBT * bool(words & _DOUBT_WORDS), 1.0), 2)
 

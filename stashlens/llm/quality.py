@@ -27,7 +27,8 @@ CLASS_ROWS = 3000
 CLASS_BYTES = 12 << 20
 
 _CUTS = 12
-_SIGN_CLASSES = (string.ascii_uppercase, string.digits, ".!?", ",;:", "#$%&*+<=>@\\^_`{|}~[]/", " \t")
+_SYMBOLS = "#$%&*+/<=>@[\\]^_`{|}~"
+_SIGN_CLASSES = (string.ascii_uppercase, string.digits, ".!?", ",;:", _SYMBOLS, " \t")
 _IS_IN_CLASS = np.array([[chr(byte) in signs for byte in range(256)] for signs in _SIGN_CLASSES])
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 

@@ -98,7 +98,8 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id in its group of near duplicates."""
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return near_duplicate_groups(tables.documents(spark, data_dir)).withColumn("fingerprint", in_hex)
+    groups = near_duplicate_groups(tables.documents(spark, data_dir))
+    return groups.withColumn("fingerprint", in_hex)
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +133,4 @@ def run_shard_assignment(
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the runs of three or more lines that occurred earlier."""
     cleaned = drop_repeated_lines(tables.documents(spark, data_dir))
-    return cleaned.select("doc_id", "text", "removed_lines", "removed_spans")
+    return cleaned.select("doc_id", "text", "removed_lines")

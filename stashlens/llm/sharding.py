@@ -23,6 +23,9 @@ from stashlens.sources.files import Location
 from stashlens.sources.literals import from_rows
 
 SLOTS = 4096
+# One task sorts a slot, so a first map gets more slots if they would be larger than this.
+SLOT_BYTES = 1 << 30
+MAX_SLOTS = 1 << 18
 
 _MAP_FILE = re.compile(r"slot-map-(\d+)\.json")
 
@@ -45,6 +48,12 @@ class SlotLoad:
             rows[slot], sizes[slot] = count, size
         return cls(rows, sizes)
 
+    @classmethod
+    def in_enough_slots(cls, docs: DataFrame, slots: int = SLOTS) -> SlotLoad:
+        load = cls.of(docs, slots)
+        needed = min(1 << (sum(load.sizes) // SLOT_BYTES).bit_length(), MAX_SLOTS)
+        return cls.of(docs, needed) if needed > slots else load
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -107,16 +116,20 @@ def with_shards(docs: DataFrame, shards: int, map_folder: str, slots: int = SLOT
     """Add ``virtual_slot``, ``shard``, the gapless ``position`` in the shard, and ``map_version``.
 
     The latest map in ``map_folder`` is rebalanced for these documents and stored as a new version
-    if that changed it. ``slots`` only matters for the first map. One task sorts one slot, so give
-    a large corpus enough of them: about one per gigabyte, and a hundred or more per shard.
+    if that changed it. ``slots`` is the least number for a first map, which all later ones keep.
+    Allow a hundred or more per shard.
 
     Positions follow slot, id and text hash. Rows with one id share a slot, and repeated rows take
     neighbouring positions. A row without an id is placed by its text.
     """
     store = SlotMapStore(docs.sparkSession, map_folder)
     known = store.load(versions[-1]) if (versions := store.versions()) else None
-    load = SlotLoad.of(docs, len(known.shard_of_slot) if known else slots)
-    slot_map = known.rebalanced(load, shards) if known else SlotMap.balanced(load, shards)
+    if known:
+        load = SlotLoad.of(docs, len(known.shard_of_slot))
+        slot_map = known.rebalanced(load, shards)
+    else:
+        load = SlotLoad.in_enough_slots(docs, slots)
+        slot_map = SlotMap.balanced(load, shards)
     if slot_map is not known:
         store.save(slot_map)
 
@@ -127,6 +140,7 @@ def with_shards(docs: DataFrame, shards: int, map_folder: str, slots: int = SLOT
     places = from_rows(docs.sparkSession, places, "virtual_slot int, shard int, offset long")
     rows = packed(docs, virtual_slot=_virtual_slot(len(load.rows)), key=document_key())
     number = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key"))
+    # The broadcast has one row per slot.
     return unpacked(
         rows.withColumn("number", number).join(F.broadcast(places), "virtual_slot"),
         virtual_slot=F.col("virtual_slot"),

@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-A text is cut into windows of a few words, and each is compressed with a zstandard dictionary trained
-on toxic text and with one trained on ordinary text. A window counts as evidence if the toxic
+A text is cut into windows of words, and each is compressed with a zstandard dictionary trained on
+toxic text and with one trained on ordinary text. A window counts as evidence if the toxic
 dictionary saves at least a threshold number of bytes. The threshold, and the curve from evidence to
 probability, are calibrated on documents that the dictionaries were not trained on. Only the text is
 used, and all of it. Its worst passage decides, so length does not dilute toxicity.
@@ -78,7 +78,7 @@ def fit_on_sample(sample: LabelledSample, window_words: int = WINDOW_WORDS) -> T
 
 
 def toxicity(model: ToxicityModel) -> Column:
-    """The probability that ``text`` is toxic. A null or empty text scores as one without evidence."""
+    """The probability that ``text`` is toxic. A null or empty text has no evidence."""
     return per_row(model.scorer, "double", text_bytes())
 
 
@@ -104,7 +104,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def _window_savings(dictionaries: DictionaryPair, words: int) -> Callable[[bytes], np.ndarray]:
-    """A function from a text to the bytes that the toxic dictionary saves in each of its windows."""
+    """A function from a text to the bytes that the toxic dictionary saves in each window."""
     as_toxic, as_ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
 
     def savings(text: bytes) -> np.ndarray:

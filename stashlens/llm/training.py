@@ -26,7 +26,7 @@ class LabelledSample:
 
 
 def is_held_out(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id does not."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return remainder.eqNullSafe(fold)
 
@@ -87,7 +87,7 @@ def labelled_sample(
 
 
 def _fitting(drawn: DataFrame, class_rows: int, class_bytes: int) -> DataFrame:
-    """The ``turn`` of each row that fits its class's bounds. One that is too long is passed over."""
+    """The ``turn`` of each row that fits its class's bounds, passing over those too long."""
     sizes = drawn.select("turn", "label", F.length("text")).orderBy("turn").limit(2 * class_rows)
     room, chosen = [class_bytes, class_bytes], ([], [])
     for turn, label, size in sizes.collect():

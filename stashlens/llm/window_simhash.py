@@ -89,13 +89,13 @@ def _running_totals(hashes: Column, stride: int) -> Column:
 
 
 def _every(number: Column, period: int, shift: int, width: int = 1) -> Column:
-    """The ``width`` bits at ``shift`` in every ``period`` bits, each moved to its period's start."""
+    """The ``width`` bits at ``shift`` in every ``period`` bits, moved to the period's start."""
     mask = sum((1 << width) - 1 << bit for bit in range(0, FINGERPRINT_BITS, period))
     return (F.shiftright(number, shift) if shift else number).bitwiseAND(mask)
 
 
 def _majority(before: Column, after: Column, size: Column) -> Column:
-    """Lift every counter so that its top bit comes on just above half the size, and gather those."""
+    """Lift every counter so that its top bit comes on above half the size, and gather those."""
     top = _COUNTER_BITS - 1
     lift = ((1 << top) - 1 - F.shiftright(size, 1)) * _ONES
     bits = (

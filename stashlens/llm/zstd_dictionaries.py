@@ -38,7 +38,7 @@ class DictionaryPair:
 
 
 def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Respell each letter as a running sum since its word began; also give the words' boundaries."""
+    """Respell each letter as a running sum since its word began; also give where spaces are."""
     signs = np.frombuffer(b" " + text.translate(_PLAIN) + b" ", np.uint8)
     is_space = signs == _SPACE
     signs = signs[np.append(True, ~(is_space[1:] & is_space[:-1]))]
@@ -70,7 +70,7 @@ class ContrastTrainer:
         self._alphabetical = np.argsort(spelt)
         self._stems, self._first_word, self._end_word = _stems(spelt[self._alphabetical])
 
-    def train(self, is_used: np.ndarray, dictionary_bytes: int = DICTIONARY_BYTES) -> DictionaryPair:
+    def train(self, is_used: np.ndarray) -> DictionaryPair:
         """Dictionaries from the texts that ``is_used`` marks, the most telling stems first."""
         (ordinary, all_ordinary), (toxic, all_toxic) = (
             self._stem_uses(is_used & (self._labels == value)) for value in (0, 1)
@@ -82,7 +82,7 @@ class ContrastTrainer:
         telling = np.flatnonzero(is_mostly_toxic & (strength >= _MIN_LOG_LIKELIHOOD_RATIO))
         marks = self._stems[telling[np.argsort(-strength[telling], kind="stable")]]
         spent = np.cumsum(np.char.str_len(marks) + 2) * _STEPS.itemsize
-        marks = marks[spent <= dictionary_bytes // 2].tolist()
+        marks = marks[spent <= DICTIONARY_BYTES // 2].tolist()
 
         beginnings = {mark[:length] for mark in marks for length in range(1, len(mark))}
         background = _content(beginnings.difference(marks))
@@ -118,7 +118,7 @@ def _log_likelihood_ratio(
 
 
 def _content(stems: set[bytes]) -> bytes:
-    """The stems that begin no other one, as texts spell them. A stem that ends a word has a space."""
+    """The stems that begin no other one, as texts spell them. A whole word keeps its space."""
     longest = sorted(stems - {stem[:-1] for stem in stems})
     gap = b"\xff\xff"
     return gap.join(anchored(stem)[0][: len(stem) + 1].tobytes() for stem in longest) + gap * 4
