@@ -14,7 +14,7 @@ from stashlens.llm.near_duplicates import drop_near_duplicates
 from stashlens.llm.queries import SHARDS, SOURCE_WEIGHTS, toxicity_model
 from stashlens.llm.sharding import with_shards
 from stashlens.llm.toxicity import drop_toxic
-from stashlens.workspace import materialize, scratch_folder
+from stashlens.workspace import Passes, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each reading the Parquet table of the one before."""
-    docs = tables.documents(spark, sf_dir)
+    """Apply the stages to a folder's documents, each reading what the one before wrote."""
+    docs, passes = tables.documents(spark, sf_dir), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = passes.store(stage(spark, docs, sf_dir))
     return docs
