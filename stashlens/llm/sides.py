@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from stashlens.workspace import materialize
 
-BROADCAST_BYTES = 64 << 20
+# A session setting for the largest side that is broadcast.
+BROADCAST_BYTES = "spark.stashlens.broadcastBytes"
 
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 96
 
 
@@ -19,4 +21,5 @@ def measured_side(rows: DataFrame, payload_bytes: Column | None = None) -> DataF
     stored = materialize(rows)
     payload = F.lit(0) if payload_bytes is None else F.zeroifnull(payload_bytes)
     size = stored.agg(F.sum(payload.cast("long") + _ROW_BYTES)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(stored) if size <= limit else stored

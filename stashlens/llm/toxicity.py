@@ -64,7 +64,7 @@ def fit_toxicity(
 
 
 def fit_on_sample(sample: LabelledSample, window_words: int = WINDOW_WORDS) -> ToxicityModel:
-    trainer = ContrastTrainer(sample.texts, sample.labels, sample.weights)
+    trainer = ContrastTrainer(sample.texts, sample.labels)
     fold_of = np.arange(len(sample.texts)) % _FOLDS
     measures = [_window_savings(trainer.train(fold_of != n), window_words) for n in range(_FOLDS)]
     unseen = [measures[n](text) for n, text in zip(fold_of, sample.texts[:_CALIBRATION_ROWS])]

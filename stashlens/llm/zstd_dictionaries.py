@@ -2,9 +2,9 @@
 
 The stock trainer keeps what is frequent, and that is the same everyday language in both classes. It
 would leave the difference in compressed length to chance. These dictionaries are trained by
-contrast instead. The toxic one gets the words and word beginnings that mark toxic text. The
-ordinary one gets the beginnings of ordinary words that look like those. They are the toxic
-dictionary's background too, so a harmless look-alike compresses equally well under both.
+contrast instead: each gets the words and word beginnings that are far more common in its own class.
+The shorter beginnings of those, which both classes use, go into both dictionaries, so that a
+harmless look-alike compresses equally well under either.
 
 Texts pass through a reversible filter that lets matches start only where words do. Otherwise every
 word that happens to contain a piece of an insult would compress better.
@@ -14,10 +14,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-DICTIONARY_BYTES = 1 << 16
+MARK_BYTES = 1 << 15
 
 _SPACE = ord(" ")
 # Lower case for A to Z, and a space for every other ASCII sign that is no letter or digit.
@@ -25,7 +26,7 @@ _PLAIN = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in
 _STEPS = np.random.RandomState(0).permutation(np.arange(1, 1 << 16))[:256].astype("<u2")
 
 _STEM_BYTES = range(3, 17)
-_MIN_TOXIC_SHARE = 0.55
+_MIN_RATE_RATIO = 10
 _MIN_LOG_LIKELIHOOD_RATIO = 11.0
 
 
@@ -37,6 +38,13 @@ class DictionaryPair:
     ordinary: bytes
 
 
+class StemUses(NamedTuple):
+    """How often one class uses each stem, and how many words it has in all."""
+
+    counts: np.ndarray
+    words: int
+
+
 def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Respell each letter as a running sum since its word began; also give where spaces are."""
     signs = np.frombuffer(b" " + text.translate(_PLAIN) + b" ", np.uint8)
@@ -50,7 +58,7 @@ def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 class ContrastTrainer:
     """Indexes labelled texts once, and then trains dictionaries on any subset of them."""
 
-    def __init__(self, texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray):
+    def __init__(self, texts: Sequence[bytes], labels: np.ndarray):
         numbering = defaultdict(count().__next__)
         numbered = [
             np.fromiter(map(numbering.__getitem__, text.translate(_PLAIN).split()), np.int32)
@@ -64,7 +72,6 @@ class ContrastTrainer:
             uses = uses * (len(numbering) | 1) + np.roll(words, shift)
         firsts = np.unique(uses, return_index=True)[1]
         self._words, self._rows, self._labels = words[firsts], rows[firsts], labels
-        self._class_weights = [weights[labels == value].max(initial=0) for value in (0, 1)]
 
         spelt = np.array([word + b" " for word in numbering], f"S{_STEM_BYTES[-1]}")
         self._alphabetical = np.argsort(spelt)
@@ -72,26 +79,25 @@ class ContrastTrainer:
 
     def train(self, is_used: np.ndarray) -> DictionaryPair:
         """Dictionaries from the texts that ``is_used`` marks, the most telling stems first."""
-        (ordinary, all_ordinary), (toxic, all_toxic) = (
-            self._stem_uses(is_used & (self._labels == value)) for value in (0, 1)
-        )
-        ordinary_weight, toxic_weight = self._class_weights
-        weighed = toxic * toxic_weight
-        is_mostly_toxic = weighed > _MIN_TOXIC_SHARE * (weighed + ordinary * ordinary_weight)
-        strength = _log_likelihood_ratio(toxic, ordinary, all_toxic, all_ordinary)
-        telling = np.flatnonzero(is_mostly_toxic & (strength >= _MIN_LOG_LIKELIHOOD_RATIO))
+        ordinary, toxic = (self._stem_uses(is_used & (self._labels == value)) for value in (0, 1))
+        toxic_marks, ordinary_marks = self._marks(toxic, ordinary), self._marks(ordinary, toxic)
+        marks = toxic_marks | ordinary_marks
+        shared = _content({mark[:end] for mark in marks for end in range(1, len(mark))} - marks)
+        return DictionaryPair(_content(toxic_marks) + shared, _content(ordinary_marks) + shared)
+
+    def _marks(self, own: StemUses, other: StemUses) -> set[bytes]:
+        """The stems that one class uses much more than the other, and more than by chance."""
+        is_typical = own.counts * other.words > _MIN_RATE_RATIO * other.counts * own.words
+        strength = _log_likelihood_ratio(own, other)
+        telling = np.flatnonzero(is_typical & (strength >= _MIN_LOG_LIKELIHOOD_RATIO))
         marks = self._stems[telling[np.argsort(-strength[telling], kind="stable")]]
         spent = np.cumsum(np.char.str_len(marks) + 2) * _STEPS.itemsize
-        marks = marks[spent <= DICTIONARY_BYTES // 2].tolist()
-
-        beginnings = {mark[:length] for mark in marks for length in range(1, len(mark))}
-        background = _content(beginnings.difference(marks))
-        return DictionaryPair(toxic=_content(set(marks)) + background, ordinary=background)
+        return set(marks[spent <= MARK_BYTES].tolist())
 
-    def _stem_uses(self, is_counted: np.ndarray) -> tuple[np.ndarray, int]:
+    def _stem_uses(self, is_counted: np.ndarray) -> StemUses:
         uses = np.bincount(self._words[is_counted[self._rows]], minlength=len(self._alphabetical))
         before = np.append(0, np.cumsum(uses[self._alphabetical]))
-        return before[self._end_word] - before[self._first_word], before[-1]
+        return StemUses(before[self._end_word] - before[self._first_word], before[-1])
 
 
 def _stems(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,14 +112,12 @@ def _stems(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _log_likelihood_ratio(
-    toxic: np.ndarray, ordinary: np.ndarray, all_toxic: int, all_ordinary: int
-) -> np.ndarray:
+def _log_likelihood_ratio(one: StemUses, other: StemUses) -> np.ndarray:
     """How much better a stem's own split between the classes fits than that of all words."""
-    total, everything = np.maximum(toxic + ordinary, 1), all_toxic + all_ordinary + 2
+    rate = np.maximum(one.counts + other.counts, 1) / (one.words + other.words + 2)
     return sum(
-        uses * np.log(np.maximum(uses, 1) / total * everything / (of_class + 1))
-        for uses, of_class in ((toxic, all_toxic), (ordinary, all_ordinary))
+        counts * np.log(np.maximum(counts, 1) / (rate * (words + 1)))
+        for counts, words in (one, other)
     )
 
 

@@ -4,11 +4,14 @@ import random
 
 import pytest
 
-from stashlens.llm import sides
 from stashlens.llm.line_dedup import drop_repeated_lines
+from stashlens.llm.sides import BROADCAST_BYTES
+from stashlens.session import preferring
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import in_any_order, rows_of
 
+NO_BROADCASTS = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def plain_dedup(rows):
     seen = set()
@@ -24,15 +27,16 @@ def plain_dedup(rows):
         yield doc_id, kept if covered else text, len(covered)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, sides.BROADCAST_BYTES])
-def test_later_occurrences_go(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(sides, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_later_occurrences_go(spark, settings):
     draw, lines = random.Random(0), [*"abcdefghé", "", " ", " a\r"]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(15))) for _ in range(300)]
     texts += [f"own {n}\nhot\nfooter\nlines" for n in range(600)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "same\n" * 5000]))
-    result = drop_repeated_lines(with_clashing_columns(corpus(spark, draw.sample(rows, len(rows)))))
-    assert in_any_order(result.select("doc_id", "text", "removed_lines")) == list(plain_dedup(rows))
+    docs = with_clashing_columns(corpus(spark, draw.sample(rows, len(rows))))
+    with preferring(spark, settings):
+        result = in_any_order(drop_repeated_lines(docs).select("doc_id", "text", "removed_lines"))
+    assert result == list(plain_dedup(rows))
 
 
 def test_covered_lines_merge_into_spans(spark):
