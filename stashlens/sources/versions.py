@@ -7,15 +7,19 @@ from pyspark.sql import SparkSession
 
 from stashlens.sources.files import Location
 
+KEPT_VERSIONS = 3
+
 
 class Versions:
     """Each version is a folder. The highest-numbered file in ``_current`` names the latest.
 
-    Of two writers that start from the same version, the slower is refused.
+    Of two writers that start from the same version, the slower is refused. A writer that goes on
+    adding keeps its last ``KEPT_VERSIONS`` and releases its own earlier ones, never anyone else's.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path, self._seen = spark, path, 0
+        self._written: list[Location] = []
 
     def exists(self) -> bool:
         return self._number() > 0
@@ -31,6 +35,9 @@ class Versions:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         write(f"{self._path}/{name}")
         self._pointer(number).create_text(name)
+        self._written.append(Location(self._spark, f"{self._path}/{name}"))
+        if len(self._written) > KEPT_VERSIONS:
+            self._written.pop(0).remove()
         return f"{self._path}/{name}"
 
     def _number(self) -> int:

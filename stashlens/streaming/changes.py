@@ -1,7 +1,6 @@
 """Streams over the ledger's change log: landing it, daily inflows and live plan balances."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from stashlens.sources.bucketed import bucketed_copy
 from stashlens.sources.published import append_rows, read_like
 from stashlens.sources.state import Start, State
 from stashlens.sources.tables import LEDGER, PLANS, TXN_CHANGES
-from stashlens.streaming.feeds import BATCHES, drain, open_feed
+from stashlens.streaming.feeds import BATCHES, drain, drain_numbered, open_feed
 from stashlens.workspace import job_folder, materialize
 
 LATE_AFTER = timedelta(hours=24)
@@ -30,73 +29,68 @@ def _with_commit_date(changes: DataFrame) -> DataFrame:
     return changes.select("change_id", "change_kind", "committed_at", commit_date, *LEDGER.columns)
 
 
-def _append_unseen(table: str, batch: DataFrame) -> DataFrame:
-    """Append the changes that the table lacks, and return its rows of the batch's commit dates.
+def _unseen(batch: DataFrame, table: str) -> DataFrame:
+    """The changes that the table lacks, which makes a repeated or half-written batch harmless.
 
-    That makes a repeated or half-written batch harmless. A repeat may come at any distance, so a
-    state store would have to keep every id for ever. It has its original's commit date, though, so
-    only those dates of the table need searching.
+    A repeat may come at any distance, so a state store would have to keep every id for ever. It
+    has its original's commit date, though, so only those dates of the table need searching.
     """
     dates = batch.agg(F.collect_set("commit_date")).first()[0]
     is_nearby = F.col("commit_date").isin([as_of_date(day) for day in dates])
     seen = read_like(batch, table).filter(is_nearby)
-    append_rows(batch.distinct().join(seen, "change_id", "left_anti"), table, ["commit_date"])
-    return read_like(batch, table).filter(is_nearby)
+    return batch.distinct().join(seen, "change_id", "left_anti")
 
 
 def land_changes(changes: DataFrame, folder: str) -> DataFrame:
     """Append each change once to a table partitioned by commit date, and return that table."""
     dated, table = _with_commit_date(changes), f"{folder}/landed"
-    drain(dated, folder, partial(_append_unseen, table))
+    drain(dated, folder, lambda batch: append_rows(_unseen(batch, table), table, ["commit_date"]))
     return read_like(dated, table)
 
 
 def daily_inflows(plans: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Deposits per day, product and commit date, and those among them that were booked late."""
-    amount, day = F.col("amount_minor"), F.to_date("txn_at").alias("txn_date")
+    """Booked deposits per day and product, and those among them that were booked late."""
+    amount = F.col("amount_minor")
     is_late = F.col("committed_at") > F.col("txn_at") + duration(LATE_AFTER)
-    plan_days = deposits.groupBy("plan_id", "commit_date", day).agg(
+    plan_days = deposits.groupBy("plan_id", F.to_date("txn_at").alias("txn_date")).agg(
         F.count("*").alias("inflow_count"),
         to_major_units(exact_sum(amount)).alias("deposits"),
         F.count_if(is_late).alias("late_count"),
         to_major_units(exact_sum(F.when(is_late, amount))).alias("late_deposits"),
     )
-    # With its rows reduced to days, no plan is hot any more.
-    return _added_up(with_plan_type(plan_days, plans, hot={}), "commit_date")
-
-
-def _added_up(figures: DataFrame, *by: str) -> DataFrame:
-    return figures.groupBy(*_DAY_KEY, *by).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
+    # With one row per day, no plan is hot any more.
+    return (
+        with_plan_type(plan_days, plans, hot={})
+        .groupBy(*_DAY_KEY)
+        .agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
+    )
 
 
 def track_daily_inflows(plans: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Keep ``daily_inflows`` of a change stream's inserts, over all commit dates; return them.
-
-    A batch counts its commit dates afresh from the landed rows, so handling it twice does no harm.
-    """
+    """Keep a table of ``daily_inflows`` over the inserts in a change stream, and return it."""
     booked = _with_commit_date(changes).filter(
         is_insert() & rules.is_inflow() & rules.has("txn_at")
     )
-    plans = bucketed_copy(plans, "plan_id")
-    figures = daily_inflows(plans, booked)
-    state = State(
-        changes.sparkSession,
-        f"{folder}/state",
-        by_commit_date=Start.empty(figures, *_DAY_KEY, "commit_date"),
-        days=Start.empty(figures.drop("commit_date"), *_DAY_KEY),
-    )
-
-    def add_batch(batch: DataFrame) -> None:
-        fresh = materialize(daily_inflows(plans, _append_unseen(f"{folder}/deposits", batch)))
-        others = (
-            state.read("by_commit_date")
-            .join(fresh, [*_DAY_KEY, "commit_date"], "left_anti")
-            .join(fresh, _DAY_KEY, "left_semi")
+    plans, deposits = bucketed_copy(plans, "plan_id"), f"{folder}/deposits"
+    days = daily_inflows(plans, booked).withColumn("last_batch", F.lit(0).cast("bigint"))
+    state = State(changes.sparkSession, f"{folder}/state", days=Start.empty(days, *_DAY_KEY))
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        # Deposits are counted before they are landed. If a stop falls between the two, the days
+        # know the batch by its number when it comes again.
+        new = materialize(_unseen(batch, deposits))
+        stored = state.read("days").select(*_DAY_KEY, F.struct("*").alias("stored"))
+        sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _DAY_FIGURES}
+        state.upsert(
+            days=daily_inflows(plans, new)
+            .join(stored, _DAY_KEY, "left")
+            .filter(~F.col("stored.last_batch").eqNullSafe(number))
+            .withColumns({**sums, "last_batch": F.lit(number)})
         )
-        state.upsert(by_commit_date=fresh, days=_added_up(fresh.unionByName(others)))
+        append_rows(new, deposits, ["commit_date"])
 
-    drain(booked, folder, add_batch)
-    return state.read("days")
+    drain_numbered(booked, folder, add_batch)
+    return state.read("days").drop("last_batch")
 
 
 def track_plan_balances(snapshot: DataFrame, changes: DataFrame, folder: str) -> DataFrame:

@@ -72,10 +72,20 @@ def drain(
 
     After a failure the last batch comes again, so ``handle_batch`` must cope with a repeat.
     """
+    drain_numbered(stream, folder, lambda batch, _: handle_batch(batch), mode)
+
+
+def drain_numbered(
+    stream: DataFrame,
+    folder: str,
+    handle_batch: Callable[[DataFrame, int], None],
+    mode: str = "append",
+) -> None:
+    """``drain``, also passing each batch's number, which is the same when a batch comes again."""
     interval = stream.sparkSession.conf.get(POLL_INTERVAL, None)
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle_batch(batch))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

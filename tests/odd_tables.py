@@ -78,6 +78,10 @@ ODD_TIMES += ["2023-02-29", "2024-02-29", "2024-04-31", "2024-13-01", "0000-00-0
 ODD_TIMES += ["2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T00:00:00", "2024-01-01\n"]
 ODD_TIMES += ["2024-01-01 00:00", "2024-01-01 00:00:00.5", "2024-01-01  00:00:00"]
 ODD_TIMES += ["01/02/2024", "now"]
+IN_AND_OUT = [
+    ("paid in", 300, 1, LARGEST, at("2024-03-03 02:30:00")),
+    ("taken out a week later", 300, 1, SMALLEST, at("2024-03-10 02:30:00")),
+]
 
 
 def build(seed: int = 0) -> dict:
@@ -88,7 +92,7 @@ def build(seed: int = 0) -> dict:
     return {
         CUSTOMERS: [(owner, *maker.choices(NAMES, k=2), maker.time()) for owner in OWNERS[:-4]],
         PLANS: [(plan, *maker.plan()) for plan in PLAN_IDS[:-15]],
-        LEDGER: ledger,
+        LEDGER: ledger + IN_AND_OUT,
         TXN_CHANGES: maker.change_log(txn_ids, txn_ids[0], maker.txn, 450),
         PLAN_CHANGES: maker.change_log(PLAN_IDS, HOT_PLAN, maker.plan, 180),
         IMPORT_LINES: maker.import_lines(ledger),

@@ -1,5 +1,6 @@
 """Published tables are plain Parquet with every row once, and state changes in one step."""
 
+import os
 import re
 
 import pytest
@@ -79,6 +80,14 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert [Versions(spark, str(tmp_path)).current_folder()] == fast
 
 
+def test_a_writer_releases_only_its_own_old_versions(spark, tmp_path):
+    Versions(spark, str(tmp_path)).add(os.mkdir)
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(5):
+        versions.add(os.mkdir)
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.glob("0*")) == [1, 4, 5, 6]
+
+
 def test_upserts_replace_remove_and_revive(spark, tmp_path, pairs):
     state, expected = State(spark, f"{tmp_path}/it's here", rows=Start.empty(pairs(), "key")), {}
     for batch in ({1: "a", 2: "a", 3: None}, {1: None, 2: "b", 4: "b"}, {1: "d", 9: None}, {}):
