@@ -9,7 +9,7 @@ to find them, and a window that millions of documents share is reduced within ea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stashlens.llm.columns import bind, document_key, packed, unpacked, whole_text
+from stashlens.llm.columns import bind, count_below, document_key, packed, unpacked, whole_text
 from stashlens.llm.sides import measured_side
 from stashlens.operators.skew import lookup
 from stashlens.workspace import materialize
@@ -51,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
     rows = packed(docs, key=document_key(), text=F.col("text")).join(covered, "key", "left")
     spans = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
-    remaining = bind(_lines(), lambda lines: F.array_join(_outside(lines, spans), "\n"))
+    remaining = F.array_join(_outside(_lines(), spans), "\n")
     return unpacked(
         rows,
         text=F.when(F.isnull("spans"), F.col("text")).otherwise(remaining),
@@ -72,7 +72,7 @@ def _windows(lines: Column, width: int) -> Column:
 
     def windows_of(filled: Column) -> Column:
         def window(first: Column, index: Column) -> Column:
-            content = F.array_join(F.slice(filled, index + 1, width)["line"], "\n")
+            content = F.concat_ws("\n", *(filled[index + n]["line"] for n in range(width)))
             return F.struct(
                 F.xxhash64(content).alias("hash"),
                 F.xxhash64(F.lit(1), content).alias("check"),
@@ -103,7 +103,9 @@ def _merged(windows: Column) -> Column:
 
 
 def _outside(lines: Column, spans: Column) -> Column:
-    """The lines before, between and after the spans."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.flatten(gaps)
+    """The lines that an even number of the spans' starts and ends lead up to."""
+
+    def keep(edges: Column) -> Column:
+        return F.filter(lines, lambda _, number: count_below(edges, number + 1) % 2 == 0)
+
+    return bind(F.sort_array(F.concat(spans["start"], spans["end"])), keep)

@@ -39,6 +39,12 @@ def test_later_occurrences_go(spark, settings):
     assert result == list(plain_dedup(rows))
 
 
+def test_a_text_with_very_many_lines_and_spans(spark):
+    rows = [(1, "".join(f"own {n}\na\nb\nc\n" for n in range(25_000)))]
+    result = drop_repeated_lines(corpus(spark, rows)).select("doc_id", "text", "removed_lines")
+    assert rows_of(result) == list(plain_dedup(rows))
+
+
 def test_covered_lines_merge_into_spans(spark):
     docs = corpus(spark, [(1, "a\nb\nc\nd"), (2, "x\na\nb\n\nc\nd\ny\nb\nc\nd")])
     assert rows_of(drop_repeated_lines(docs).orderBy("doc_id").select("text", "removed_spans")) == [
