@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -39,5 +39,5 @@ def plain_sql(job: Job) -> str | None:
 
     It lies in the ``sql`` folder beside the job's module, and the tests hold the job to it.
     """
-    source = resources.files(job.__module__) / "sql" / f"{job.__name__.removeprefix(_PREFIX)}.sql"
+    source = Path(inspect.getfile(job)).parent / f"sql/{job.__name__.removeprefix(_PREFIX)}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None

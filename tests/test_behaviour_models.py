@@ -171,12 +171,13 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     txns.append(("amount", 1, 1, 400_000, morning(70)))
     txns.append(("timing", 2, 2, 4000, "2024-05-01 03:00"))
     txns.append(("plan", 9, 3, 9000, morning(70)))
+    txns.append(("date", 4, 4, 16000, morning(100_000)))
     plans = frame(spark, PLANS, [(owner, owner) for owner in range(1, 41)])
     scores = anomalies.transaction_anomaly_scores(plans, frame(spark, LEDGER, txns))
     ranked = sorted(rows_of(scores.select("anomaly_score", "txn_id", "main_reason", "is_flagged")))
-    planted = {(kind, kind) for kind in ("amount", "timing", "plan")}
-    assert {row[1:3] for row in ranked[-3:]} == planted
-    assert ranked[-1][3] and not any(row[3] for row in ranked[:-3])
+    planted = {(kind, kind) for kind in ("amount", "timing", "plan", "date")}
+    assert {row[1:3] for row in ranked[-4:]} == planted
+    assert ranked[-1][3] and not any(row[3] for row in ranked[:-4])
 
 
 def test_every_owned_transaction_gets_one_finite_score(spark, odd_dir, empty_dir):
