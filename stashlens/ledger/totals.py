@@ -74,10 +74,10 @@ class LedgerTotals:
 
     def apply(self, changes: DataFrame) -> None:
         """Take in one batch of the change log."""
-        entries = materialize(self.effects_of(changes))
+        entries = materialize(self._effects_of(changes))
         self._state.upsert(applied=entries, totals=self._adjusted_rows(entries))
 
-    def effects_of(self, changes: DataFrame) -> DataFrame:
+    def _effects_of(self, changes: DataFrame) -> DataFrame:
         """The changes that would take effect, with the row ``before`` and ``after``, or null."""
         before = F.when(F.isnull("applied_id"), F.col("original")).otherwise(F.col("after"))
         return (

@@ -83,8 +83,9 @@ class BucketedTable:
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """A new table gets one bucket per shuffle partition, and keeps that number."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One per shuffle partition if the user has chosen their number, and else one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def bucketed_copy(rows: DataFrame, key: str) -> DataFrame:
