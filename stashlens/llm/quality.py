@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 
 from stashlens.llm.columns import per_row, text_bytes
 from stashlens.llm.factorisation import FactorisationMachine, SparseRow
-from stashlens.llm.training import LabelledSample, labelled_sample, numbers, sigmoid
+from stashlens.llm.training import labelled_sample, numbers, sigmoid
 
 GOOD_FROM = 0.7
 WORD_FEATURES = 1 << 16
@@ -61,19 +61,19 @@ def fit_quality(
     one half.
     """
     sample = labelled_sample(docs, labels, "quality", class_rows, class_bytes, metadata)
-    return fit_on_sample(sample, metadata, rank)
-
-
-def fit_on_sample(
-    sample: LabelledSample, metadata: Sequence[str] = (), rank: int = RANK
-) -> QualityModel:
-    measured = list(map(_measure, sample.texts, sample.metadata))
+    examples = sorted(
+        (row.place, row.label, row.weight, _measure(bytes(row.text), row.metadata))
+        for row in sample.toLocalIterator()
+    )
+    classes, weights, measured = ([example[n] for example in examples] for n in (1, 2, 3))
     blank = _measure(b"", [0.0] * len(metadata))
     statistics = np.array([values for _, values in (blank, *measured)])
     cuts = np.nanquantile(statistics, np.linspace(0, 1, _CUTS), axis=0).T
     rows = [_encode(words, values, cuts) for words, values in measured]
     features = WORD_FEATURES + cuts.size + 1
-    machine = FactorisationMachine.fit(rows, sample.labels, sample.weights, features, rank, EPOCHS)
+    machine = FactorisationMachine.fit(
+        rows, np.array(classes), np.array(weights), features, rank, EPOCHS
+    )
     return QualityModel(machine, cuts, tuple(metadata))
 
 

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stashlens.llm.columns import per_row, text_bytes
-from stashlens.llm.training import LabelledSample, labelled_sample, sigmoid
-from stashlens.llm.zstd_dictionaries import ContrastTrainer, DictionaryPair, anchored
+from stashlens.llm.training import labelled_sample, sigmoid
+from stashlens.llm.zstd_dictionaries import DictionaryPair, anchored, train_dictionaries
 
 TOXIC_FROM = 0.5
 WINDOW_WORDS = 32
@@ -24,7 +25,6 @@ CLASS_ROWS = 3000
 CLASS_BYTES = 12 << 20
 
 _FOLDS = 5
-_CALIBRATION_ROWS = 2000
 _THRESHOLDS = range(1, 13)
 _PASSAGE_WINDOWS = 12
 # zstandard stores a block as it is unless it saves enough. This run makes sure that it always does.
@@ -58,23 +58,24 @@ def fit_toxicity(
     Without examples of both classes nothing is evidence, and every text gets the smoothed share of
     toxic labels; without any labels that is below ``TOXIC_FROM``.
     """
-    return fit_on_sample(
-        labelled_sample(docs, labels, "toxic", class_rows, class_bytes), window_words
-    )
-
-
-def fit_on_sample(sample: LabelledSample, window_words: int = WINDOW_WORDS) -> ToxicityModel:
-    trainer = ContrastTrainer(sample.texts, sample.labels)
-    fold_of = np.arange(len(sample.texts)) % _FOLDS
-    measures = [_window_savings(trainer.train(fold_of != n), window_words) for n in range(_FOLDS)]
-    unseen = [measures[n](text) for n, text in zip(fold_of, sample.texts[:_CALIBRATION_ROWS])]
-    labels, weights = sample.labels[: len(unseen)], sample.weights[: len(unseen)]
+    sample = labelled_sample(docs, labels, "toxic", class_rows, class_bytes)
+    sample = sample.withColumn("fold", F.col("place") % _FOLDS)
+    *without_fold, dictionaries = train_dictionaries(sample, _FOLDS)
+
+    def out_of_fold() -> Callable[[bytes, int], list[int]]:
+        measures = [_window_savings(pair, window_words) for pair in without_fold]
+        return lambda text, fold: measures[fold](text).tolist()
+
+    savings = per_row(out_of_fold, "array<int>", F.col("text"), F.col("fold")).alias("savings")
+    unseen = sorted(sample.select("place", "label", "weight", savings).collect())
+    classes, weights = [row.label for row in unseen], [row.weight for row in unseen]
+    saved = [np.array(row.savings, np.int64) for row in unseen]
     curves = {
-        threshold: _logistic_fit([_evidence(saved, threshold) for saved in unseen], labels, weights)
+        threshold: _logistic_fit([_evidence(each, threshold) for each in saved], classes, weights)
         for threshold in _THRESHOLDS
     }
     best = min(curves, key=curves.get)
-    return ToxicityModel(trainer.train(fold_of >= 0), window_words, best, curves[best][1])
+    return ToxicityModel(dictionaries, window_words, best, curves[best][1])
 
 
 def toxicity(model: ToxicityModel) -> Column:
@@ -126,7 +127,7 @@ def _evidence(savings: np.ndarray, min_saving: int) -> list[float]:
 
 
 def _logistic_fit(
-    evidence: Sequence[list[float]], labels: np.ndarray, weights: np.ndarray
+    evidence: Sequence[list[float]], labels: Sequence[int], weights: Sequence[float]
 ) -> tuple[float, tuple[float, ...]]:
     """Loss and coefficients of a lightly penalised logistic curve, by damped Newton steps."""
     # One ordinary document without evidence keeps the fit defined when there are no labels.

@@ -1,7 +1,6 @@
 """What the classifiers share: a held-out fold and a bounded sample of labelled documents."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,19 +11,6 @@ from stashlens.sources.literals import from_rows
 from stashlens.workspace import materialize
 
 
-@dataclass(frozen=True)
-class LabelledSample:
-    """Texts in UTF-8 with their labels, in a fixed random order.
-
-    A row's weight is how many labelled documents it stands for, scaled to a mean of 1.
-    """
-
-    texts: list[bytes]
-    labels: np.ndarray
-    weights: np.ndarray
-    metadata: list[list[float | None]]
-
-
 def is_held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -47,11 +33,15 @@ def labelled_sample(
     class_rows: int,
     class_bytes: int,
     metadata: Sequence[str] = (),
-) -> LabelledSample:
+) -> DataFrame:
     """At most ``class_rows`` whole documents and ``class_bytes`` of text from either class.
 
-    Documents are taken in order of a hash of their id, so reruns agree. Labels other than 0 and 1
-    are ignored, a document labelled both ways counts as 1, and a repeated row counts once.
+    The columns are ``text`` in UTF-8, ``metadata``, ``label``, the ``place`` in a fixed random
+    order, and a ``weight`` that restores each class's share of all labels.
+
+    Documents are drawn by a hash of their id, so reruns agree, and one that no longer fits is
+    skipped. Labels other than 0 and 1 are ignored, a document labelled both ways counts as 1, and a
+    repeated row counts once.
     """
     known = materialize(
         labels.select("doc_id", F.col(label).try_cast("int").alias("label"))
@@ -59,9 +49,9 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    turn = F.xxhash64("doc_id")
     negative, positive = (
-        known.filter(F.col("label") == value).orderBy(turn).limit(class_rows) for value in (0, 1)
+        known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(class_rows)
+        for value in (0, 1)
     )
     drawn = materialize(
         docs.select(
@@ -73,25 +63,16 @@ def labelled_sample(
         .join(F.broadcast(negative.union(positive)), "doc_id")
         .dropDuplicates(["turn"])
     )
-    rows = drawn.join(F.broadcast(_fitting(drawn, class_rows, class_bytes)), "turn").toArrow()
-    rows = rows.sort_by("turn")
-    classes = rows["label"].to_numpy().astype(np.int64)
-    totals = np.array(known.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
-    weights = (totals / np.maximum(np.bincount(classes, minlength=2), 1))[classes]
-    return LabelledSample(
-        texts=rows["text"].to_pylist(),
-        labels=classes,
-        weights=weights * len(weights) / max(weights.sum(), 1),
-        metadata=rows["metadata"].to_pylist(),
-    )
-
-
-def _fitting(drawn: DataFrame, class_rows: int, class_bytes: int) -> DataFrame:
-    """The ``turn`` of each row that fits its class's bounds, passing over those too long."""
+    totals = known.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
     sizes = drawn.select("turn", "label", F.length("text")).orderBy("turn").limit(2 * class_rows)
-    room, chosen = [class_bytes, class_bytes], ([], [])
-    for turn, label, size in sizes.collect():
-        if size <= room[label] and len(chosen[label]) < class_rows:
-            room[label] -= size
-            chosen[label].append((turn,))
-    return from_rows(drawn.sparkSession, chosen[0] + chosen[1], "turn long")
+    room, taken, chosen = [class_bytes, class_bytes], [0, 0], []
+    for turn, value, size in sizes.collect():
+        if size <= room[value] and taken[value] < class_rows:
+            room[value], taken[value] = room[value] - size, taken[value] + 1
+            chosen.append((turn, value))
+    places = (
+        (turn, place, totals[value] / taken[value] * len(chosen) / sum(totals))
+        for place, (turn, value) in enumerate(chosen)
+    )
+    places = from_rows(docs.sparkSession, places, "turn long, place int, weight double")
+    return drawn.join(F.broadcast(places), "turn").drop("turn", "doc_id")

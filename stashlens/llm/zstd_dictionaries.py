@@ -10,15 +10,16 @@ Texts pass through a reversible filter that lets matches start only where words
 word that happens to contain a piece of an insult would compress better.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-MARK_BYTES = 1 << 15
+from stashlens.llm.columns import per_row
+from stashlens.workspace import materialize
+
+MARKS_PER_CLASS = 1000
 
 _SPACE = ord(" ")
 # Lower case for A to Z, and a space for every other ASCII sign that is no letter or digit.
@@ -38,13 +39,6 @@ class DictionaryPair:
     ordinary: bytes
 
 
-class StemUses(NamedTuple):
-    """How often one class uses each stem, and how many words it has in all."""
-
-    counts: np.ndarray
-    words: int
-
-
 def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Respell each letter as a running sum since its word began; also give where spaces are."""
     signs = np.frombuffer(b" " + text.translate(_PLAIN) + b" ", np.uint8)
@@ -55,70 +49,70 @@ def anchored(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return sums - np.repeat(sums[spaces], np.diff(spaces, append=len(signs))), spaces
 
 
-class ContrastTrainer:
-    """Indexes labelled texts once, and then trains dictionaries on any subset of them."""
-
-    def __init__(self, texts: Sequence[bytes], labels: np.ndarray):
-        numbering = defaultdict(count().__next__)
-        numbered = [
-            np.fromiter(map(numbering.__getitem__, text.translate(_PLAIN).split()), np.int32)
-            for text in texts
-        ]
-        words = np.concatenate([np.empty(0, np.int32), *numbered])
-        rows = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, numbered)))
-        # A word counts once between the same neighbours, so copies of a text add no evidence.
-        uses = labels[rows]
-        for shift in (-1, 0, 1):
-            uses = uses * (len(numbering) | 1) + np.roll(words, shift)
-        firsts = np.unique(uses, return_index=True)[1]
-        self._words, self._rows, self._labels = words[firsts], rows[firsts], labels
-
-        spelt = np.array([word + b" " for word in numbering], f"S{_STEM_BYTES[-1]}")
-        self._alphabetical = np.argsort(spelt)
-        self._stems, self._first_word, self._end_word = _stems(spelt[self._alphabetical])
-
-    def train(self, is_used: np.ndarray) -> DictionaryPair:
-        """Dictionaries from the texts that ``is_used`` marks, the most telling stems first."""
-        ordinary, toxic = (self._stem_uses(is_used & (self._labels == value)) for value in (0, 1))
-        toxic_marks, ordinary_marks = self._marks(toxic, ordinary), self._marks(ordinary, toxic)
-        marks = toxic_marks | ordinary_marks
-        shared = _content({mark[:end] for mark in marks for end in range(1, len(mark))} - marks)
-        return DictionaryPair(_content(toxic_marks) + shared, _content(ordinary_marks) + shared)
-
-    def _marks(self, own: StemUses, other: StemUses) -> set[bytes]:
-        """The stems that one class uses much more than the other, and more than by chance."""
-        is_typical = own.counts * other.words > _MIN_RATE_RATIO * other.counts * own.words
-        strength = _log_likelihood_ratio(own, other)
-        telling = np.flatnonzero(is_typical & (strength >= _MIN_LOG_LIKELIHOOD_RATIO))
-        marks = self._stems[telling[np.argsort(-strength[telling], kind="stable")]]
-        spent = np.cumsum(np.char.str_len(marks) + 2) * _STEPS.itemsize
-        return set(marks[spent <= MARK_BYTES].tolist())
-
-    def _stem_uses(self, is_counted: np.ndarray) -> StemUses:
-        uses = np.bincount(self._words[is_counted[self._rows]], minlength=len(self._alphabetical))
-        before = np.append(0, np.cumsum(uses[self._alphabetical]))
-        return StemUses(before[self._end_word] - before[self._first_word], before[-1])
-
-
-def _stems(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every beginning of the sorted words, with the range of the words that have it."""
-    found = []
-    for length in _STEM_BYTES:
-        cut = words.astype(f"S{length}")
-        firsts = np.flatnonzero(cut != np.append(b"", cut[:-1]))
-        is_full = np.char.str_len(cut[firsts]) == length
-        ends = np.append(firsts, len(words))[1:]
-        found.append((cut[firsts][is_full], firsts[is_full], ends[is_full]))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def _log_likelihood_ratio(one: StemUses, other: StemUses) -> np.ndarray:
-    """How much better a stem's own split between the classes fits than that of all words."""
-    rate = np.maximum(one.counts + other.counts, 1) / (one.words + other.words + 2)
-    return sum(
-        counts * np.log(np.maximum(counts, 1) / (rate * (words + 1)))
-        for counts, words in (one, other)
+def train_dictionaries(sample: DataFrame, folds: int) -> list[DictionaryPair]:
+    """For each ``fold`` of a labelled sample, a pair trained without it; last, one on all rows."""
+    counts = materialize(_word_counts(sample))
+    trials = [(left_out, label) for left_out in range(folds + 1) for label in (0, 1)]
+    sums = [
+        F.sum(F.when((F.col("fold") != left_out) & (F.col("label") == label), F.col("count")))
+        for left_out, label in trials
+    ]
+    uses = F.array(*map(F.zeroifnull, sums)).alias("uses")
+    words = counts.agg(uses).first()[0]
+
+    # The two classes of one training are neighbours, so flipping the last bit gives the other.
+    strengths = (
+        _strength(F.col("uses")[trial], words[trial], F.col("uses")[trial ^ 1], words[trial ^ 1])
+        for trial in range(len(trials))
     )
+    strongest_first = Window.partitionBy("trial").orderBy(F.desc("strength"), "stem")
+    chosen = (
+        counts.withColumn("length", F.explode(F.lit(list(_STEM_BYTES))))
+        .filter(F.col("length") <= F.length("word"))
+        .groupBy(F.substring("word", 1, "length").alias("stem"))
+        .agg(uses)
+        .select("stem", F.posexplode(F.array(*strengths)).alias("trial", "strength"))
+        .filter(F.col("strength") >= _MIN_LOG_LIKELIHOOD_RATIO)
+        .withColumn("place", F.row_number().over(strongest_first))
+        .filter(F.col("place") <= MARKS_PER_CLASS)
+        .collect()
+    )
+    marks = [{bytes(row.stem) for row in chosen if row.trial == n} for n in range(len(trials))]
+    return list(map(_pair, marks[::2], marks[1::2]))
+
+
+def _plain_words(text: bytes) -> list[bytes]:
+    return [word + b" " for word in text.translate(_PLAIN).split()]
+
+
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Count a word once between the same neighbours, so that copies of a text add no evidence."""
+    words, at = per_row(lambda: _plain_words, "array<binary>", F.col("text")), F.col("at")
+    neighbours = F.xxhash64(F.get("words", at - 1), F.get("words", at + 1))
+    return (
+        sample.withColumn("words", words)
+        .select("label", "fold", "words", F.posexplode("words").alias("at", "word"))
+        .groupBy("word", "label", neighbours)
+        .agg(F.min("fold").alias("fold"))
+        .groupBy("word", "label", "fold")
+        .count()
+    )
+
+
+def _strength(own: Column, own_words: int, other: Column, other_words: int) -> Column:
+    """The log likelihood ratio against chance of a stem that its own class uses far more."""
+    rate = F.greatest(own + other, F.lit(1)) / (own_words + other_words + 2)
+    ratio = sum(
+        uses * F.log(F.greatest(uses, F.lit(1)) / (rate * (words + 1)))
+        for uses, words in ((own, own_words), (other, other_words))
+    )
+    return F.when(own * other_words > other * own_words * _MIN_RATE_RATIO, ratio)
+
+
+def _pair(ordinary_marks: set[bytes], toxic_marks: set[bytes]) -> DictionaryPair:
+    marks = toxic_marks | ordinary_marks
+    shared = _content({mark[:end] for mark in marks for end in range(1, len(mark))} - marks)
+    return DictionaryPair(_content(toxic_marks) + shared, _content(ordinary_marks) + shared)
 
 
 def _content(stems: set[bytes]) -> bytes:

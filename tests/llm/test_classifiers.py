@@ -74,9 +74,9 @@ def test_scores_are_defined_whatever_the_labels(spark, known):
 def test_the_sample_keeps_its_bounds_and_the_share_of_each_class(spark):
     docs = corpus(spark, [(n, "x" * (5000 if n == 0 else 10)) for n in range(100)] * 2)
     labels = labels_of(spark, [(n, int(n < 10)) for n in range(100)])
-    sample = labelled_sample(docs, labels, "toxic", class_rows=30, class_bytes=200)
-    assert list(np.bincount(sample.labels)) == [20, 9]
-    assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)
+    sample = labelled_sample(docs, labels, "toxic", class_rows=30, class_bytes=200).toPandas()
+    assert list(np.bincount(sample.label)) == [20, 9]
+    assert np.average(sample.label, weights=sample.weight) == pytest.approx(0.1)
 
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
