@@ -71,9 +71,9 @@ def drop_near_duplicates(
 
     Among equal ids the text's hash decides, and among equal texts the hash of the whole row.
     """
+    grouped = materialize(_grouped(docs, shingle_words, radius))
     firsts = (
-        _grouped(docs, shingle_words, radius)
-        .filter(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
+        grouped.filter(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("root", "key")
         .count()
         .groupBy("root")
@@ -81,7 +81,9 @@ def drop_near_duplicates(
     )
     firsts = materialize(firsts.select("first.*"))
     keyed = packed(docs, key=document_key())
-    kept = keyed.join(measured_side(firsts.filter("count = 1")), "key", "left_semi")
+    # Far fewer documents go than stay, so it is they that are sent to the texts.
+    others = grouped.select("key").distinct().join(firsts.filter("count = 1"), "key", "left_anti")
+    kept = keyed.join(measured_side(others), "key", "left_anti")
     repeated = firsts.filter("count > 1")
     if not repeated.isEmpty():
         rows = keyed.join(measured_side(repeated), "key", "left_semi")
