@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, in built-in Spark functions only.
 
 1. Every document is covered with windows the size of the items, and each window gets a SimHash.
-   Document windows start at every sixth word. To make up for that, an item's window is five to
-   ten words shorter than the item and is taken at every word, so a verbatim copy always shares a
-   whole window with it. Items longer than the largest window are covered by many.
+   Document windows start at every sixth word. To make up for that, an item's window is six to
+   eleven words shorter than the item and is taken at every word, so a verbatim copy always shares
+   a whole window with it. Items longer than the largest window are covered by many.
 2. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that lie within the radius differ by at
    most one bit in some block, so an index of the items' blocks and their one-bit neighbours finds
    every such pair with an equality join.
@@ -131,9 +131,9 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     longest = MAX_WINDOW_WORDS + _STRIDE
     capped = F.least("length", F.lit(longest))
     lengths = [row[0] for row in items.select(capped).distinct().collect()]
-    stride = min([_STRIDE, *((length + 1) // 2 for length in lengths)])
+    stride = min([_STRIDE, *(max(length // 2, 1) for length in lengths)])
     size_by_length = [
-        min(length - stride + 1, MAX_WINDOW_WORDS) // stride * stride
+        min(max(length - stride, 1), MAX_WINDOW_WORDS) // stride * stride
         for length in range(longest + 1)
     ]
     own_size = F.lit(size_by_length)[capped]
@@ -203,7 +203,7 @@ def _compare(words: Column, item_words: Column, start: Column, width: int) -> Co
 
         marks = F.transform(around, lambda shingle, at: F.when(F.array_contains(item, shingle), at))
         best = bind(F.array_compact(marks), lambda places: _densest(places, F.size(item)))
-        return bind(best, describe)
+        return F.when(F.arrays_overlap(around, item), bind(best, describe))
 
     around, item = _shingles(words, width), _shingles(item_words, width)
     return bind(F.struct(around.alias("around"), item.alias("item")), measure)

@@ -4,6 +4,9 @@ A window's fingerprint has the bits that are set in over half of its words' hash
 behind it are packed seven to a number, nine bits each, and summed cumulatively along the text. The
 counters of any window are then one subtraction away, whatever its size. Texts are walked in
 overlapping segments short enough that no counter overflows.
+
+A very short word is hashed together with the word after it. Such words are so frequent that they
+would otherwise outvote the rest, and make unrelated windows look alike.
 """
 
 from functools import reduce
@@ -16,6 +19,7 @@ from stashlens.llm.columns import bind
 
 FINGERPRINT_BITS = 63
 MAX_WINDOW_WORDS = 128
+SHORT_WORD_BYTES = 3
 
 # The words of one stride are first counted in fewer bits, which takes a third of the operations.
 _NARROW_BITS = 3
@@ -37,11 +41,11 @@ def window_fingerprints(texts: DataFrame, sizes: Column, stride: int) -> DataFra
     offset, step, size, totals = map(F.col, ("offset", "step", "size", "totals"))
 
     offsets = F.sequence(F.lit(0), F.size("words"), F.lit(steps * stride))
-    segment = F.slice("words", offset + 1, (steps - 1) * stride + F.array_max(sizes))
+    segment = F.slice("words", offset + 1, (steps - 1) * stride + F.array_max(sizes) + 1)
     segments = texts.withColumn("offset", F.explode(offsets)).select(
         *kept, "offset", F.explode(F.array(segment)).alias("words")
     )
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    hashes = F.transform("words", _word_hash)
     summed = segments.select(
         *kept, "offset", bind(hashes, lambda bound: _running_totals(bound, stride)).alias("totals")
     )
@@ -61,6 +65,11 @@ def window_fingerprints(texts: DataFrame, sizes: Column, stride: int) -> DataFra
     return windows.select(*kept, start.alias("start"), "size", fingerprint.alias("fingerprint"))
 
 
+def _word_hash(word: Column, index: Column) -> Column:
+    is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+    return F.xxhash64(word, F.when(is_short, F.get("words", index + 1)))
+
+
 def _running_totals(hashes: Column, stride: int) -> Column:
     """The packed counters of the first 0, ``stride``, 2 × ``stride``, … hashes."""
 

@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable, Sequence
 from itertools import product
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,14 @@ CLASHING = (
 ).split()
 
 
+def chained_hash(*parts: bytes) -> int:
+    """What Spark's ``xxhash64`` makes of several values."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value
+
+
 def prose(seed: object, words: int) -> str:
     return " ".join(random.Random(str(seed)).choices(_WORDS, k=words))
 

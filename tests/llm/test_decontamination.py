@@ -4,13 +4,12 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from stashlens.llm.decontamination import benchmark_leaks, drop_contaminated, hamming_matches
 from stashlens.llm.window_simhash import window_fingerprints
 from stashlens.sources.literals import from_rows
-from tests.llm.support import ODD_TEXTS, corpus, prose
+from tests.llm.support import ODD_TEXTS, chained_hash, corpus, prose
 from tests.plans import executed_plans
 from tests.support import in_any_order, rows_of
 
@@ -27,10 +26,12 @@ def weighted_jaccard(left: list[str], right: list[str]) -> float:
 
 @pytest.mark.parametrize(("stride", "sizes"), [(6, [6, 30, 126]), (1, [5, 128])])
 def test_every_window_gets_the_majority_of_its_words(spark, stride, sizes):
-    texts = [prose(0, 900).split(), ["same"] * 520, prose(1, 6).split(), ["few"], []]
+    varied = prose(0, 700).replace("a ", "a of ").split()
+    texts = [varied, ["same"] * 520, ["a", "b"] * 270, prose(1, 6).split(), ["few"], []]
     expected = []
     for number, words in enumerate(texts):
-        bits = [f"{xxhash.xxh64_intdigest(word.encode(), 42):064b}"[1:] for word in words]
+        features = (words[n : n + 1 + (len(word.encode()) <= 3)] for n, word in enumerate(words))
+        bits = [f"{chained_hash(*map(str.encode, feature)):064b}"[1:] for feature in features]
         columns = list(map("".join, zip(*bits, strict=True)))
         for size in sizes:
             for start in range(0, len(words) - size + 1, stride):
@@ -59,9 +60,9 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(spark, radius):
     }
 
 
-@pytest.mark.parametrize("lengths", [(5, 9, 40), (11, 16, 17, 60, 133, 500)])
+@pytest.mark.parametrize("lengths", [(5, 9, 40), (12, 17, 18, 60, 133, 500)])
 def test_verbatim_items_are_found_at_every_offset_without_python(spark, lengths):
-    items = {length: prose(f"item {length}", length) for length in lengths}
+    items = {length: prose(f"item {length}", length - 1) + " of" for length in lengths}
     offsets = [*range(7), *range(370, 386), 5000]
     cases = list(enumerate((length, offset) for length in lengths for offset in offsets))
     rows = [(n, f"{prose(n, at)} {items[size]} {prose(-n, n % 3 * 9)}") for n, (size, at) in cases]

@@ -5,21 +5,13 @@ import struct
 from collections import Counter
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from stashlens.llm.fingerprints import likeness, with_fingerprints
-from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, chained_hash, corpus, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def chained_hash(*parts: bytes) -> int:
-    value = 42
-    for part in parts:
-        value = xxhash.xxh64_intdigest(part, value)
-    return value
-
-
 def plain_fingerprint(text: str | None) -> str:
     tokens, seen, keys = [*(text or "").encode().split(), b""], Counter(), []
     for position in range(max(len(tokens) - 2, 1)):
