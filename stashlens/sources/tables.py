@@ -91,6 +91,8 @@ class SourceTable:
         Text ids and decimal amounts stay as they are, and zoned times become wall-clock times in
         UTC. ``stored_as`` gives the name of each column that ``rows`` spells differently.
         """
+        if rows.dtypes == list(self.columns.items()) and not stored_as:
+            return rows
         found = {column.name.lower(): column.dataType for column in rows.schema}
         columns, problems = [], []
         for name, kind in self.columns.items():
