@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -65,8 +67,12 @@ def count_below(ascending: Column, value: Column) -> Column:
 def per_row(prepare: Callable[[], Callable], result_type: str, *inputs: Column) -> Column:
     """Apply the Python function that ``prepare`` makes, once per task, to every row's inputs.
 
-    Rows travel in Arrow batches, and only one at a time is turned into Python objects.
+    Rows travel in Arrow batches, and only one at a time is turned into Python objects. A batch is
+    held several times outside the heap, so the session gets small ones unless it has chosen a size.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "2m")
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
