@@ -119,7 +119,9 @@ def _leaks(
             F.slice("words", start + 1, F.col("place.length") + 2 * margin).alias("words"),
         )
     )
-    passage = _compare(F.col("words"), F.col("item_words"), F.col("start"), shingle_words)
+    passage = _best_passage(
+        F.col("words"), F.col("item_words"), F.col("start"), shingle_words, min_similarity
+    )
     compared = surroundings.join(items, "item").select("key", "item_id", F.inline(F.array(passage)))
     return compared.filter(F.col("similarity") >= min_similarity)
 
@@ -175,34 +177,75 @@ def _jaccard(left: Column, right: Column) -> Column:
     return bind(_shared_weight(left, right), lambda shared: shared / (both - shared))
 
 
+def _run(rank: Column, first: Column, last: Column) -> Column:
+    """Consecutive shingles. The least of several has the lowest ``rank``, and then comes first."""
+    return F.struct(rank.cast("double").alias("rank"), first.alias("first"), last.alias("last"))
+
+
 def _densest(places: Column, span: Column) -> Column:
-    """The ``first`` and ``last`` of the most ascending places that lie within ``span``."""
+    """The run over the most ascending places that lie within ``span``."""
 
     def run_from(first: Column, index: Column) -> Column:
-        def until(end: Column) -> Column:
-            return F.struct(index - end, first.alias("first"), places[end - 1].alias("last"))
-
-        return bind(count_below(places, first + span), until)
+        end = count_below(places, first + span)
+        return bind(end, lambda end: _run(index - end, first, places[end - 1]))
 
     return F.array_min(F.transform(places, run_from))
 
 
-def _compare(words: Column, item_words: Column, start: Column, width: int) -> Column:
-    """The passage no longer than an item that has most of its shingles, and their similarity."""
+def _cheapest(costs: Column) -> Column:
+    """The run whose costs have the lowest sum, in one scan."""
+
+    def extend(runs: Column, cost: Column) -> Column:
+        rank, first, last = (runs["open"][name] for name in ("rank", "first", "last"))
+        longer, fresh = _run(rank + cost, first, last + 1), _run(cost, last + 1, last + 1)
+        run = F.when(rank < 0, longer).otherwise(fresh)
+        return F.struct(run.alias("open"), F.least(runs["best"], run).alias("best"))
+
+    empty = _run(F.lit(0), F.lit(0), F.lit(-1))
+    return F.aggregate(costs, F.struct(empty.alias("open"), empty.alias("best")), extend)["best"]
+
+
+def _likely_passages(around: Column, item: Column, min_similarity: float) -> Column:
+    """The ``first`` and ``last`` shingle of the one or two runs that can be most like the item.
+
+    A run reaches the similarity if its shared weight, less ``min_similarity`` times its other
+    weight, is high enough. The run that maximises this allows for inserted words, but would span
+    all repeats of an item. The densest run of the item's own length covers that case.
+    """
+
+    def from_marks(is_shared: Column) -> Column:
+        def cost(shingle: Column, at: Column) -> Column:
+            return F.length(shingle) * F.when(is_shared[at], -1.0).otherwise(min_similarity)
+
+        places = F.array_compact(F.transform(is_shared, lambda mark, at: F.when(mark, at)))
+        densest = bind(places, lambda bound: _densest(bound, F.size(item)))
+        return F.array(densest, _cheapest(F.transform(around, cost)))
+
+    runs = bind(F.transform(around, lambda shingle: F.array_contains(item, shingle)), from_marks)
+    return F.array_distinct(F.transform(runs, lambda run: run.dropFields("rank")))
+
+
+def _best_passage(
+    words: Column, item_words: Column, start: Column, width: int, min_similarity: float
+) -> Column:
+    """``similarity``, ``start_word`` and ``end_word``, or null if no shingle is shared."""
 
     def measure(sides: Column) -> Column:
         around, item = sides["around"], sides["item"]
 
-        def describe(run: Column) -> Column:
+        def ranked(run: Column) -> Column:
             passage = F.slice(around, run["first"] + 1, run["last"] - run["first"] + 1)
+            similarity = bind(passage, lambda shingles: _jaccard(shingles, item))
+            return _run(-similarity, run["first"], run["last"])
+
+        def describe(run: Column) -> Column:
             return F.struct(
-                bind(passage, lambda shingles: _jaccard(shingles, item)).alias("similarity"),
+                (-run["rank"]).alias("similarity"),
                 (start + run["first"]).alias("start_word"),
                 (start + run["last"] + width).alias("end_word"),
             )
 
-        marks = F.transform(around, lambda shingle, at: F.when(F.array_contains(item, shingle), at))
-        best = bind(F.array_compact(marks), lambda places: _densest(places, F.size(item)))
+        best = F.array_min(F.transform(_likely_passages(around, item, min_similarity), ranked))
         return F.when(F.arrays_overlap(around, item), bind(best, describe))
 
     around, item = _shingles(words, width), _shingles(item_words, width)

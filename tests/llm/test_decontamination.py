@@ -107,3 +107,39 @@ def test_an_item_repeated_back_to_back_is_found(spark):
     item = prose("item", 14)
     leaks = benchmark_leaks(corpus(spark, [(1, f"{item} " * 3)]), benchmark(spark, [(1, item)]))
     assert rows_of(leaks) == [(1, 1, 1.0, 0, 14)]
+
+
+def test_a_passage_may_be_longer_than_its_item(spark):
+    item = prose("item", 50).split()
+    passage = [*item[:25], "so", *item[25:]]
+    docs = corpus(spark, [(1, f"{prose(1, 12)} {' '.join(passage)} {prose(2, 12)}")])
+    leaks = benchmark_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    assert rows_of(leaks) == [(1, 1, pytest.approx(weighted_jaccard(passage, item)), 12, 63)]
+
+
+def edited(words: list[str], draw: random.Random) -> list[str]:
+    """The words with an end cut off, or with about one in sixty replaced, inserted or left out."""
+    if draw.random() < 0.4:
+        cut = draw.randint(1, len(words) // 5)
+        return draw.choice([words[cut:], words[:-cut]])
+    words = list(words)
+    for _ in range(max(len(words) // 60, 1)):
+        at, (gone, new) = draw.randrange(len(words)), draw.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + gone] = ["other"] * new
+    return words
+
+
+def test_recall_of_edited_items_against_their_plain_similarity(spark):
+    draw, lengths = random.Random(0), (20, 45, 50, 60, 100, 150, 300)
+    items = {length: prose(f"item {length}", length).split() for length in lengths}
+    cases = list(enumerate((length, edited(items[length], draw)) for length in lengths * 60))
+    docs = [(n, f"{prose(n, n % 29)} {' '.join(words)} {prose(-n, 9)}") for n, (_, words) in cases]
+    texts = [(length, " ".join(words)) for length, words in items.items()]
+    leaks = benchmark_leaks(corpus(spark, docs), benchmark(spark, texts)).collect()
+    for leak in leaks:
+        passage = docs[leak.doc_id][1].split()[leak.start_word : leak.end_word]
+        assert leak.similarity == pytest.approx(weighted_jaccard(passage, items[leak.item_id]))
+    for item_id, item in items.items():
+        own = ((n, words) for n, (length, words) in cases if length == item_id)
+        due = {n for n, words in own if weighted_jaccard(words, item) >= 0.8}
+        assert len(due & {leak.doc_id for leak in leaks}) >= 0.9 * len(due) > 10
