@@ -8,7 +8,9 @@ from stashlens.llm import queries
 
 _OPTION_HELP = {
     "context_tokens": "most tokens that fit the model's context",
+    "model_file": "stored model to score with; if there is none, one is fitted and saved there",
     "output_dir": "folder that keeps the versions of the slot map",
+    "proof_file": "stored vocabulary to count with; if there is none, it is proved and saved there",
     "shards": "number of shards",
     "tokenizer_file": "SentencePiece model; else the default one in the folder TOKENIZER_DIR",
 }

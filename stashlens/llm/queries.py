@@ -1,5 +1,7 @@
 """Each operator as a job over a corpus folder, returning a compact report of what it found."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from stashlens.llm.decontamination import benchmark_leaks
 from stashlens.llm.fingerprints import with_fingerprints
 from stashlens.llm.line_dedup import drop_repeated_lines
 from stashlens.llm.mixing import repeating_weights, with_copies
+from stashlens.llm.model_files import load_or_make
 from stashlens.llm.near_duplicates import near_duplicate_groups
 from stashlens.llm.personal_data import with_personal_data
-from stashlens.llm.quality import GOOD_FROM, fit_quality, quality
+from stashlens.llm.quality import GOOD_FROM, QualityModel, fit_quality, quality
 from stashlens.llm.sharding import record_size, with_shards
-from stashlens.llm.token_counts import prove_vocabulary, with_token_counts
+from stashlens.llm.token_counts import ProvedVocabulary, prove_vocabulary, with_token_counts
 from stashlens.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, toxicity
 from stashlens.llm.training import is_held_out
 from stashlens.workspace import job_folder
@@ -35,23 +38,33 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(tables.documents(spark, data_dir), labels)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that a corpus folder's labels give, leaving out the held-out fold."""
+    labels = tables.labels(spark, data_dir).filter(~is_held_out(*QUALITY_HOLD_OUT))
+    return fit_quality(tables.documents(spark, data_dir), labels, metadata=["n_chars"])
+
+
 def _scores(docs: DataFrame, score: Column, hold_out: tuple[int, int], cut: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out(*hold_out).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))
 
 
-def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_toxicity_scores(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels training never saw."""
-    score = toxicity(toxicity_model(spark, data_dir))
+    fit = partial(toxicity_model, spark, data_dir)
+    score = toxicity(load_or_make(spark, model_file, ToxicityModel, fit))
     return _scores(tables.documents(spark, data_dir), score, TOXICITY_HOLD_OUT, TOXIC_FROM)
 
 
-def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_quality_scores(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Score every document for quality, and mark those whose labels training never saw."""
-    docs = tables.documents(spark, data_dir)
-    labels = tables.labels(spark, data_dir).filter(~is_held_out(*QUALITY_HOLD_OUT))
-    model = fit_quality(docs, labels, metadata=["n_chars"])
-    return _scores(docs, quality(model), QUALITY_HOLD_OUT, GOOD_FROM)
+    fit = partial(quality_model, spark, data_dir)
+    score = quality(load_or_make(spark, model_file, QualityModel, fit))
+    return _scores(tables.documents(spark, data_dir), score, QUALITY_HOLD_OUT, GOOD_FROM)
 
 
 def run_token_counts(
@@ -59,10 +72,12 @@ def run_token_counts(
     data_dir: str,
     tokenizer_file: str | None = None,
     context_tokens: int = CONTEXT_TOKENS,
+    proof_file: str | None = None,
 ) -> DataFrame:
     """Count every document's bytes and tokens, and mark those too long for the model's context."""
-    counted = with_token_counts(tables.documents(spark, data_dir), prove_vocabulary(tokenizer_file))
-    return counted.select(
+    prove = partial(prove_vocabulary, tokenizer_file)
+    vocabulary = load_or_make(spark, proof_file, ProvedVocabulary, prove)
+    return with_token_counts(tables.documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         "n_tokens",
