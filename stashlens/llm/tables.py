@@ -1,7 +1,11 @@
 """The tables of a corpus folder, each ``<name>.parquet`` and read with its stored columns."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stashlens.sources.files import Location
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -16,3 +20,11 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id`` and ``text`` of the evaluation items that must not be trained on."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def stamp(spark: SparkSession, data_dir: str) -> str:
+    """A name for the corpus that stays the same until one of its tables is written again."""
+    names = ("documents", "labels", "benchmark")
+    stored = (Location(spark, f"{data_dir}/{name}.parquet") for name in names)
+    stamps = [(table.qualified(), table.stamp()) for table in stored]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
