@@ -3,17 +3,26 @@
 Toxic documents go first, so that a clean near copy of one can still represent its group. Mixing
 follows all filters, so that the source weights hold for what is really trained on. Every stage but
 the last returns the columns that it was given, and works on all rows that the one before it kept.
+
+As a job that can be stopped and resumed: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stashlens.llm import tables
 from stashlens.llm.decontamination import drop_contaminated
 from stashlens.llm.mixing import mix
 from stashlens.llm.near_duplicates import drop_near_duplicates
 from stashlens.llm.queries import SHARDS, SOURCE_WEIGHTS, toxicity_model
-from stashlens.llm.sharding import with_shards
+from stashlens.llm.sharding import with_shards, write_shards
 from stashlens.llm.toxicity import drop_toxic
+from stashlens.session import build_session
+from stashlens.sources.files import Location
+from stashlens.sources.published import publish, replace_table
 from stashlens.workspace import Passes, scratch_folder
 
 
@@ -57,3 +66,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = passes.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish_shards(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write ``shards`` and a ``summary`` of the rows that each stage left, and return the latter.
+
+    Every stage's table is kept under ``stages``. A later run starts after the last finished one,
+    unless a table of the corpus has been written again since.
+    """
+    finished = f"{output_dir}/stages/{tables.stamp(spark, data_dir)}"
+    docs, counts = tables.documents(spark, data_dir), []
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        folder = f"{finished}/{number}-{name}"
+        if not Location(spark, folder).exists():
+            publish(spark, folder, stage(spark, docs, data_dir).write.parquet)
+        docs = spark.read.parquet(folder)
+        label = (F.lit(number).alias("number"), F.lit(name).alias("stage"))
+        counts.append(docs.agg(*label, F.count("*").alias("rows")))
+    publish(spark, f"{output_dir}/shards", partial(write_shards, docs))
+    summary = replace_table(reduce(DataFrame.unionByName, counts), f"{output_dir}/summary")
+    return summary.orderBy("number")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder to store the shards in, and to resume from")
+    arguments = parser.parse_args()
+    publish_shards(build_session(), arguments.data_dir, arguments.output_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
