@@ -10,7 +10,7 @@ from stashlens.llm.cli import main
 from stashlens.sources.literals import from_rows
 from stashlens.workspace import materialize
 from tests.llm.support import corpus, insulting, prose, with_clashing_columns
-from tests.support import assert_same_table, in_any_order, rows_of, sample_dir, stored_rows
+from tests.support import Stopped, assert_same_table, in_any_order, rows_of, sample_dir, stored_rows
 
 ITEM = prose("item", 30)
 LONG = prose("long", 20_000)
@@ -51,6 +51,31 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert result.isEmpty() and "shard" in result.columns
 
 
+def test_a_stopped_run_resumes_and_a_changed_corpus_starts_anew(
+    spark, tmp_path, monkeypatch, stop_before_commit
+):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs.filter("doc_id % 2 = 0")
+
+    stages = [("even", keep_even), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir, output_dir = write_corpus(spark, tmp_path / "in", CLEAN[:6]), f"{tmp_path}/out"
+    stop_before_commit("2-sharding")
+    with pytest.raises(Stopped):
+        corpus_pipeline.publish_shards(spark, data_dir, output_dir)
+    summary = corpus_pipeline.publish_shards(spark, data_dir, output_dir)
+    assert rows_of(summary) == [(1, "even", 3), (2, "sharding", 3)] and len(calls) == 1
+
+    added = with_clashing_columns(corpus(spark, CLEAN[6:8]))
+    added.write.parquet(f"{data_dir}/documents.parquet", "append")
+    corpus_pipeline.publish_shards(spark, data_dir, output_dir)
+    shards = spark.read.parquet(f"{output_dir}/shards")
+    assert in_any_order(shards.select("doc_id")) == [(0,), (2,), (4,), (6,)]
+
+
 def test_reports_run_from_the_command_line(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, CLEAN[:20])
     main(["shard_assignment", data_dir, "--shards", "3", "--save", f"{tmp_path}/report"])
