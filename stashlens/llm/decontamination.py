@@ -3,7 +3,8 @@
 1. Every document is covered with windows the size of the items, and each window gets a SimHash.
    Document windows start at every sixth word. To make up for that, an item's window is six to
    eleven words shorter than the item and is taken at every word, so a verbatim copy always shares
-   a whole window with it. Items longer than the largest window are covered by many.
+   a whole window with it. An item longer than the largest window gets such a set of windows every
+   64 words.
 2. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that lie within the radius differ by at
    most one bit in some block, so an index of the items' blocks and their one-bit neighbours finds
    every such pair with an equality join.
@@ -13,18 +14,22 @@
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stashlens.llm.columns import bind, count_below, document_key, packed, unpacked, whole_text
-from stashlens.llm.sides import measured_side
+from stashlens.llm.sides import measured_side, measured_slices
 from stashlens.llm.window_simhash import FINGERPRINT_BITS, MAX_WINDOW_WORDS, window_fingerprints
+from stashlens.workspace import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 7
 
 _STRIDE = 6
+_LONG_ITEM_STEP = MAX_WINDOW_WORDS // 2
 
 
 def benchmark_leaks(
@@ -63,7 +68,8 @@ def drop_contaminated(
 def hamming_matches(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Join rows of equal ``size`` whose ``fingerprint`` and ``item_fingerprint`` are within radius.
 
-    No such pair is missed. A pair appears once for each block that finds it.
+    No such pair is missed. A pair appears once for each block that finds it. Windows outweigh their
+    texts many times, so rather than shuffle them, a large index visits them a slice at a time.
     """
     count = max(2, radius // 2 + 1)
     edges = [FINGERPRINT_BITS * block // count for block in range(count + 1)]
@@ -82,8 +88,13 @@ def hamming_matches(windows: DataFrame, indexed: DataFrame, radius: int) -> Data
     index = indexed.withColumn("block", F.explode(F.concat(*map(with_neighbours, range(count)))))
     probes = F.explode(F.array(*(key("fingerprint", number) for number in range(count))))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    pairs = windows.withColumn("block", probes).join(measured_side(index), "block")
-    return pairs.filter(distance <= radius).drop("block")
+    probing = windows.withColumn("block", probes)
+    passes = [
+        probing.join(part, "block").filter(distance <= radius).drop("block")
+        for part in measured_slices(index)
+    ]
+    # Storing each pass makes them run in turn, so that a task needs only one slice in memory.
+    return reduce(DataFrame.unionByName, map(materialize, passes) if len(passes) > 1 else passes)
 
 
 def _words(text: Column) -> Column:
@@ -141,8 +152,10 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     own_size = F.lit(size_by_length)[capped]
     all_sizes = sorted({size_by_length[length] for length in lengths})
 
-    indexed = window_fingerprints(items, F.array(own_size), stride=1).withColumnsRenamed(
-        {"start": "item_start", "fingerprint": "item_fingerprint"}
+    indexed = (
+        window_fingerprints(items, F.array(own_size), stride=1)
+        .filter(F.col("start") % _LONG_ITEM_STEP < 2 * _STRIDE)
+        .withColumnsRenamed({"start": "item_start", "fingerprint": "item_fingerprint"})
     )
     words = texts.select("key", _words(F.col("text")).alias("words"))
     windows = window_fingerprints(words, F.lit(all_sizes).cast("array<int>"), stride)

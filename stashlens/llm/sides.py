@@ -1,25 +1,61 @@
 """Preparing the small side of a join whose other side carries the texts."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stashlens.workspace import materialize
 
-# A session setting for the largest side that is broadcast.
+# A session setting for the largest side that is broadcast, in bytes or as a size such as "512m".
 BROADCAST_BYTES = "spark.stashlens.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+_HEAP_SETTINGS = ("spark.driver.memory", "spark.executor.memory")
+_HEAP_PER_BROADCAST = 16
+_LEAST_LIMIT, _GREATEST_LIMIT = 64 << 20, 2 << 30
 _ROW_BYTES = 96
+# Hashing deals rows a little unevenly, so slices are not planned to be full.
+_SLICE_FILL = 0.8
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``BROADCAST_BYTES`` if set, else a sixteenth of the smallest heap, from 64 MB to 2 GB."""
+    if chosen := spark.conf.get(BROADCAST_BYTES, None):
+        return _in_bytes(chosen, "b")
+    heap = min(_in_bytes(spark.conf.get(name, "1g"), "m") for name in _HEAP_SETTINGS)
+    return min(max(heap // _HEAP_PER_BROADCAST, _LEAST_LIMIT), _GREATEST_LIMIT)
 
 
 def measured_side(rows: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
-    """Store ``rows``, and mark them for broadcast if they measure at most ``BROADCAST_BYTES``.
+    """Store ``rows``, and mark them for broadcast if they measure at most ``broadcast_limit``.
 
     ``payload_bytes`` is the size of a row's strings and arrays. A larger side is left to a shuffle
     join, whose oversized partitions adaptive execution splits. The result is the same either way.
     """
+    return _measure(rows, payload_bytes)[0]
+
+
+def measured_slices(rows: DataFrame) -> list[DataFrame]:
+    """Deal rows without payload into sides that each fit a broadcast; one if the limit is 0."""
+    whole, size = _measure(rows, None)
+    limit = broadcast_limit(rows.sparkSession)
+    if not 0 < limit < size:
+        return [whole]
+    count = ceil(size / (limit * _SLICE_FILL))
+    turn = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+    return [measured_side(whole.filter(turn == number)) for number in range(count)]
+
+
+def _measure(rows: DataFrame, payload_bytes: Column | None) -> tuple[DataFrame, int]:
     stored = materialize(rows)
     payload = F.lit(0) if payload_bytes is None else F.zeroifnull(payload_bytes)
     size = stored.agg(F.sum(payload.cast("long") + _ROW_BYTES)).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if size <= broadcast_limit(rows.sparkSession) else stored, size
+
+
+def _in_bytes(size: str, default_unit: str) -> int:
+    found = re.fullmatch(r"(\d+)(?:([bkmgt])b?)?", size.strip().lower())
+    if not found:
+        raise ValueError(f"{size!r} is not a size such as '512m'.")
+    return int(found[1]) << 10 * "bkmgt".index(found[2] or default_unit)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stashlens.llm.decontamination import benchmark_leaks, drop_contaminated, hamming_matches
+from stashlens.llm.sides import BROADCAST_BYTES
 from stashlens.llm.window_simhash import window_fingerprints
+from stashlens.session import preferring
 from stashlens.sources.literals import from_rows
 from tests.llm.support import ODD_TEXTS, chained_hash, corpus, prose
 from tests.plans import executed_plans
@@ -60,6 +62,21 @@ def test_the_index_finds_exactly_the_pairs_within_the_radius(spark, radius):
     }
 
 
+def test_a_large_index_finds_the_same_pairs_without_shuffling_windows(spark):
+    draw = random.Random(0)
+    items = [draw.getrandbits(63) for _ in range(40)]
+    pairs = {(item ^ sum(1 << bit for bit in draw.sample(range(63), 7)), item) for item in items}
+    both = from_rows(spark, pairs, "fingerprint long, item_fingerprint long")
+    both = both.withColumn("size", F.lit(6))
+    settings = {BROADCAST_BYTES: "128k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with preferring(spark, settings), executed_plans(spark) as plans:
+        found = hamming_matches(both.drop("item_fingerprint"), both.drop("fingerprint"), 7)
+        assert set(rows_of(found.select("fingerprint", "item_fingerprint"))) == pairs
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 3
+    assert all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in joins)
+
+
 @pytest.mark.parametrize("lengths", [(5, 9, 40), (12, 17, 18, 60, 133, 500)])
 def test_verbatim_items_are_found_at_every_offset_without_python(spark, lengths):
     items = {length: prose(f"item {length}", length - 1) + " of" for length in lengths}
