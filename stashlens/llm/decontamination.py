@@ -91,7 +91,7 @@ def hamming_matches(windows: DataFrame, indexed: DataFrame, radius: int) -> Data
     probing = windows.withColumn("block", probes)
     passes = [
         probing.join(part, "block").filter(distance <= radius).drop("block")
-        for part in measured_slices(index)
+        for part in measured_slices(index.drop("size"))
     ]
     # Storing each pass makes them run in turn, so that a task needs only one slice in memory.
     return reduce(DataFrame.unionByName, map(materialize, passes) if len(passes) > 1 else passes)

@@ -134,6 +134,14 @@ def test_a_passage_may_be_longer_than_its_item(spark):
     assert rows_of(leaks) == [(1, 1, pytest.approx(weighted_jaccard(passage, item)), 12, 63)]
 
 
+def test_a_benchmark_in_slices_loses_no_item(spark):
+    items = [(n, prose(f"item {n}", 24)) for n in range(4)]
+    docs = corpus(spark, [(n, f"{prose(n, n)} {text}") for n, text in items])
+    with preferring(spark, {BROADCAST_BYTES: "128k"}):
+        leaks = in_any_order(benchmark_leaks(docs, benchmark(spark, items)))
+    assert leaks == [(n, n, 1.0, n, n + 24) for n, _ in items]
+
+
 def edited(words: list[str], draw: random.Random) -> list[str]:
     """The words with an end cut off, or with about one in sixty replaced, inserted or left out."""
     if draw.random() < 0.4:
