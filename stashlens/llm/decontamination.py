@@ -1,35 +1,30 @@
 """Finding benchmark items inside documents, in built-in Spark functions only.
 
-1. Every document is covered with windows the size of the items, and each window gets a SimHash.
-   Document windows start at every sixth word. To make up for that, an item's window is six to
-   eleven words shorter than the item and is taken at every word, so a verbatim copy always shares
-   a whole window with it. An item longer than the largest window gets such a set of windows every
-   64 words.
-2. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that lie within the radius differ by at
-   most one bit in some block, so an index of the items' blocks and their one-bit neighbours finds
-   every such pair with an equality join.
-3. Each candidate is verified against the whole item by exact weighted Jaccard similarity of word
-   shingles. A shingle weighs its length in characters times its number of occurrences.
+A passage leaks an item if the weighted Jaccard similarity of their word shingles is high enough. A
+shingle weighs its length in characters times its number of occurrences. No such passage is missed:
+
+1. Each item is indexed by its rarest shingles, so many that the others together weigh too little
+   to reach the similarity. Every leak therefore holds an indexed shingle.
+2. The shingle at every word of every document is looked up in that index.
+3. Around each hit, as far as a leak can reach, the passage most like the item is found exactly.
 
 Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stashlens.llm.columns import bind, count_below, document_key, packed, unpacked, whole_text
+from stashlens.llm.columns import bind, document_key, packed, unpacked, whole_text
 from stashlens.llm.sides import measured_side, measured_slices
-from stashlens.llm.window_simhash import FINGERPRINT_BITS, MAX_WINDOW_WORDS, window_fingerprints
 from stashlens.workspace import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 7
 
-_STRIDE = 6
-_LONG_ITEM_STEP = MAX_WINDOW_WORDS // 2
+# More words than an array can hold, yet few enough that three times as many fit an integer.
+_WHOLE_TEXT = 1 << 29
 
 
 def benchmark_leaks(
@@ -37,7 +32,6 @@ def benchmark_leaks(
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) found in it; clean documents have none.
 
@@ -46,7 +40,7 @@ def benchmark_leaks(
     that are null or shorter than a shingle match nothing. Repeated rows count once on either side,
     and null ids are reported as they are.
     """
-    leaks = _leaks(docs, benchmark, min_similarity, shingle_words, radius)
+    leaks = _leaks(docs, benchmark, min_similarity, shingle_words)
     rank = F.struct(-F.col("similarity"), "start_word", "end_word")
     best = F.min_by(F.struct("similarity", "start_word", "end_word"), rank).alias("best")
     return leaks.groupBy("key", "item_id").agg(best).select("key.doc_id", "item_id", "best.*")
@@ -57,52 +51,19 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
 ) -> DataFrame:
     """The rows in which ``benchmark_leaks`` finds nothing, unchanged."""
-    leaks = _leaks(docs, benchmark, min_similarity, shingle_words, radius)
+    leaks = _leaks(docs, benchmark, min_similarity, shingle_words)
     contaminated = measured_side(leaks.select("key").distinct())
     return unpacked(packed(docs, key=document_key()).join(contaminated, "key", "left_anti"))
 
 
-def hamming_matches(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Join rows of equal ``size`` whose ``fingerprint`` and ``item_fingerprint`` are within radius.
-
-    No such pair is missed. A pair appears once for each block that finds it. Windows outweigh their
-    texts many times, so rather than shuffle them, a large index visits them a slice at a time.
-    """
-    count = max(2, radius // 2 + 1)
-    edges = [FINGERPRINT_BITS * block // count for block in range(count + 1)]
-    blocks = [range(low, high) for low, high in zip(edges, edges[1:])]
-    widest = max(map(len, blocks))
-
-    def key(fingerprint: str, number: int) -> Column:
-        block = blocks[number]
-        bits = F.shiftright(fingerprint, block.start).bitwiseAND((1 << len(block)) - 1)
-        return F.shiftleft(F.col("size").cast("long") * count + number, widest).bitwiseOR(bits)
-
-    def with_neighbours(number: int) -> Column:
-        flips = F.lit([0, *(1 << bit for bit in range(len(blocks[number])))])
-        return F.transform(flips, lambda flip: key("item_fingerprint", number).bitwiseXOR(flip))
-
-    index = indexed.withColumn("block", F.explode(F.concat(*map(with_neighbours, range(count)))))
-    probes = F.explode(F.array(*(key("fingerprint", number) for number in range(count))))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    probing = windows.withColumn("block", probes)
-    passes = [
-        probing.join(part, "block").filter(distance <= radius).drop("block")
-        for part in measured_slices(index.drop("size"))
-    ]
-    # Storing each pass makes them run in turn, so that a task needs only one slice in memory.
-    return reduce(DataFrame.unionByName, map(materialize, passes) if len(passes) > 1 else passes)
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float, shingle_words: int, radius: int
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float, shingle_words: int
 ) -> DataFrame:
     """Every verified passage, with the ``key`` of its document."""
     items = benchmark.select("item_id", _words(whole_text()).alias("item_words")).distinct()
@@ -113,12 +74,9 @@ def _leaks(
         payload_bytes=F.octet_length(F.array_join("item_words", "")) + 16 * F.size("item_words"),
     )
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    candidates = _candidates(texts, items, radius)
+    candidates = _candidates(texts, _index(items, shingle_words, min_similarity), shingle_words)
     candidates = measured_side(candidates, payload_bytes=48 * F.size("places"))
 
-    # A fingerprint ignores word order, so a candidate may lie a little off the passage.
-    margin = F.shiftright("place.length", 2) + 2 * _STRIDE
-    start = F.greatest(F.col("place.start") - margin, F.lit(0))
     surroundings = (
         texts.join(candidates, "key")
         .select("key", "places", _words(F.col("text")).alias("words"))
@@ -126,8 +84,8 @@ def _leaks(
         .select(
             "key",
             "place.item",
-            start.alias("start"),
-            F.slice("words", start + 1, F.col("place.length") + 2 * margin).alias("words"),
+            "place.start",
+            F.slice("words", F.col("place.start") + 1, F.col("place.length")).alias("words"),
         )
     )
     passage = _best_passage(
@@ -137,32 +95,56 @@ def _leaks(
     return compared.filter(F.col("similarity") >= min_similarity)
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per document ``key``, the ``places`` at which an item would start, going by fingerprints."""
-    items = items.select("item", F.col("item_words").alias("words")).distinct()
-    items = items.withColumn("length", F.size("words"))
-    longest = MAX_WINDOW_WORDS + _STRIDE
-    capped = F.least("length", F.lit(longest))
-    lengths = [row[0] for row in items.select(capped).distinct().collect()]
-    stride = min([_STRIDE, *(max(length // 2, 1) for length in lengths)])
-    size_by_length = [
-        min(max(length - stride, 1), MAX_WINDOW_WORDS) // stride * stride
-        for length in range(longest + 1)
-    ]
-    own_size = F.lit(size_by_length)[capped]
-    all_sizes = sorted({size_by_length[length] for length in lengths})
+def _index(items: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """Per ``item``, shingle hashes of which each leak has one, and a leak's greatest ``reach``."""
+    shingles = (
+        items.select("item", "item_words")
+        .distinct()
+        .select("item", F.explode(_shingles(F.col("item_words"), width)).alias("shingle"))
+    )
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    weight, own = F.length("shingle"), Window.partitionBy("item")
+    total = F.sum(weight).over(own)
+    # The similarity that a passage can have at most without any rarer shingle than this one.
+    attainable = F.sum(weight).over(own.orderBy(F.desc("uses"), weight, "shingle")) / total
+    # A leak has room for the most foreign shingles when all their words are single letters.
+    foreign = F.try_divide(total * (1 - min_similarity), F.lit(min_similarity * (2 * width - 1)))
+    reach = F.least(F.count("*").over(own) + F.ceil(foreign), F.lit(_WHOLE_TEXT)).cast("int")
+    return (
+        shingles.join(uses, "shingle")
+        .withColumns({"attainable": attainable, "reach": reach})
+        .filter(F.col("attainable") >= min_similarity)
+        .select("item", "reach", _hash_at(F.split("shingle", " "), F.lit(0), width).alias("hash"))
+        .distinct()
+    )
+
 
-    indexed = (
-        window_fingerprints(items, F.array(own_size), stride=1)
-        .filter(F.col("start") % _LONG_ITEM_STEP < 2 * _STRIDE)
-        .withColumnsRenamed({"start": "item_start", "fingerprint": "item_fingerprint"})
+def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """Per document ``key``, the ``places`` to verify: runs of words, one around each whole leak.
+
+    Shingles outweigh their texts, so rather than shuffle them, a large index visits them in slices.
+    """
+    words, at, reach = map(F.col, ("words", "at", "reach"))
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+    shingles = (
+        texts.select("key", _words(F.col("text")).alias("words"))
+        .withColumn("at", F.explode(starts))
+        .select("key", "at", _hash_at(words, at, width).alias("hash"))
     )
-    words = texts.select("key", _words(F.col("text")).alias("words"))
-    windows = window_fingerprints(words, F.lit(all_sizes).cast("array<int>"), stride)
-    start = F.round((F.col("start") - F.col("item_start")) / _STRIDE).cast("int") * _STRIDE
-    place = F.struct("item", start.alias("start"), "length")
-    matches = hamming_matches(windows, indexed, radius)
-    return matches.groupBy("key").agg(F.collect_set(place).alias("places"))
+    # Hits in one stretch of ``reach`` shingles share a place: that stretch and both its neighbours.
+    start = F.greatest(at - at % reach - reach, F.lit(0))
+    place = F.struct("item", start.alias("start"), (3 * reach + width - 1).alias("length"))
+    passes = [
+        shingles.join(part, "hash").select("key", place.alias("place"))
+        for part in measured_slices(index)
+    ]
+    # Storing each pass makes them run in turn, so that a task needs only one slice in memory.
+    hits = reduce(DataFrame.unionByName, map(materialize, passes) if len(passes) > 1 else passes)
+    return hits.groupBy("key").agg(F.collect_set("place").alias("places"))
+
+
+def _hash_at(words: Column, at: Column, width: int) -> Column:
+    return F.xxhash64(*(words[at + n] for n in range(width)))
 
 
 def _shingles(words: Column, width: int) -> Column:
@@ -175,91 +157,92 @@ def _weight(shingles: Column) -> Column:
     return F.length(F.array_join(shingles, ""))
 
 
+def _times(shingles: Column, shingle: Column) -> Column:
+    return F.size(shingles) - F.size(F.array_remove(shingles, shingle))
+
+
 def _shared_weight(left: Column, right: Column) -> Column:
     """The weight of the shingles in both lists, each as often as the poorer list has it."""
 
     def add_shingle(total: Column, shingle: Column) -> Column:
-        times = (F.size(side) - F.size(F.array_remove(side, shingle)) for side in (left, right))
-        return total + F.least(*times) * F.length(shingle)
+        return total + F.least(_times(left, shingle), _times(right, shingle)) * F.length(shingle)
 
     return F.aggregate(F.array_intersect(left, right), F.lit(0), add_shingle)
 
 
-def _jaccard(left: Column, right: Column) -> Column:
-    both = _weight(left) + _weight(right)
-    return bind(_shared_weight(left, right), lambda shared: shared / (both - shared))
-
-
 def _run(rank: Column, first: Column, last: Column) -> Column:
     """Consecutive shingles. The least of several has the lowest ``rank``, and then comes first."""
     return F.struct(rank.cast("double").alias("rank"), first.alias("first"), last.alias("last"))
 
 
-def _densest(places: Column, span: Column) -> Column:
-    """The run over the most ascending places that lie within ``span``."""
+def _marks(around: Column, item: Column) -> Column:
+    """Each shingle's place and weight, and in which runs it counts as shared with the item.
 
-    def run_from(first: Column, index: Column) -> Column:
-        end = count_below(places, first + span)
-        return bind(end, lambda end: _run(index - end, first, places[end - 1]))
-
-    return F.array_min(F.transform(places, run_from))
+    It does in runs that begin at ``shared_from`` or later; one that begins earlier has already used
+    up the item's copies of it. It is ``sure`` if the item has enough copies for any run.
+    """
 
+    def mark(shingle: Column, at: Column) -> Column:
+        def marked(shared_from: Column, sure: bool) -> Column:
+            return F.struct(
+                at.alias("at"),
+                F.length(shingle).alias("weight"),
+                shared_from.alias("shared_from"),
+                F.lit(sure).alias("sure"),
+            )
 
-def _cheapest(costs: Column) -> Column:
-    """The run whose costs have the lowest sum, in one scan."""
+        copies = _times(item, shingle)
+        so_far = F.filter(F.sequence(F.lit(0), at), lambda place: around[place] == shingle)
+        return (
+            F.when(~F.array_contains(item, shingle), marked(at + 1, False))
+            .when(_times(around, shingle) <= copies, marked(F.lit(0), True))
+            .otherwise(marked(F.coalesce(F.get(F.reverse(so_far), copies) + 1, F.lit(0)), False))
+        )
 
-    def extend(runs: Column, cost: Column) -> Column:
-        rank, first, last = (runs["open"][name] for name in ("rank", "first", "last"))
-        longer, fresh = _run(rank + cost, first, last + 1), _run(cost, last + 1, last + 1)
-        run = F.when(rank < 0, longer).otherwise(fresh)
-        return F.struct(run.alias("open"), F.least(runs["best"], run).alias("best"))
+    return F.transform(around, mark)
 
-    empty = _run(F.lit(0), F.lit(0), F.lit(-1))
-    return F.aggregate(costs, F.struct(empty.alias("open"), empty.alias("best")), extend)["best"]
 
+def _best_run(marks: Column, item_weight: Column) -> Column:
+    """The run most like the item, ranked by its negated similarity."""
 
-def _likely_passages(around: Column, item: Column, min_similarity: float) -> Column:
-    """The ``first`` and ``last`` shingle of the one or two runs that can be most like the item.
+    def can_begin(mark: Column) -> Column:
+        # Any other run gains by dropping its first shingle or by taking in the one before.
+        follows_sure = F.get(marks, mark["at"] - 1)["sure"].eqNullSafe(True)
+        return (mark["shared_from"] <= mark["at"]) & ~follows_sure
 
-    A run reaches the similarity if its shared weight, less ``min_similarity`` times its other
-    weight, is high enough. The run that maximises this allows for inserted words, but would span
-    all repeats of an item. The densest run of the item's own length covers that case.
-    """
+    def state(shared: Column, either: Column, best: Column) -> Column:
+        return F.struct(shared.alias("shared"), either.alias("either"), best.alias("best"))
 
-    def from_marks(is_shared: Column) -> Column:
-        def cost(shingle: Column, at: Column) -> Column:
-            return F.length(shingle) * F.when(is_shared[at], -1.0).otherwise(min_similarity)
+    def best_from(first: Column) -> Column:
+        def extend(scan: Column, mark: Column) -> Column:
+            gain = F.when(mark["shared_from"] <= first, mark["weight"]).otherwise(0)
+            shared, either = scan["shared"] + gain, scan["either"] + mark["weight"] - gain
+            run = _run(-shared / either, first, mark["at"])
+            return state(shared, either, F.least(scan["best"], run))
 
-        places = F.array_compact(F.transform(is_shared, lambda mark, at: F.when(mark, at)))
-        densest = bind(places, lambda bound: _densest(bound, F.size(item)))
-        return F.array(densest, _cheapest(F.transform(around, cost)))
+        empty = state(F.lit(0), item_weight, _run(F.lit(0), first, first))
+        return F.aggregate(F.slice(marks, first + 1, F.size(marks)), empty, extend)["best"]
 
-    runs = bind(F.transform(around, lambda shingle: F.array_contains(item, shingle)), from_marks)
-    return F.array_distinct(F.transform(runs, lambda run: run.dropFields("rank")))
+    return F.array_min(F.transform(F.filter(marks, can_begin), lambda mark: best_from(mark["at"])))
 
 
 def _best_passage(
     words: Column, item_words: Column, start: Column, width: int, min_similarity: float
 ) -> Column:
-    """``similarity``, ``start_word`` and ``end_word``, or null if no shingle is shared."""
+    """``similarity``, ``start_word`` and ``end_word``, or null if too little is shared to leak."""
+
+    def describe(run: Column) -> Column:
+        return F.struct(
+            (-run["rank"]).alias("similarity"),
+            (start + run["first"]).alias("start_word"),
+            (start + run["last"] + width).alias("end_word"),
+        )
 
     def measure(sides: Column) -> Column:
         around, item = sides["around"], sides["item"]
-
-        def ranked(run: Column) -> Column:
-            passage = F.slice(around, run["first"] + 1, run["last"] - run["first"] + 1)
-            similarity = bind(passage, lambda shingles: _jaccard(shingles, item))
-            return _run(-similarity, run["first"], run["last"])
-
-        def describe(run: Column) -> Column:
-            return F.struct(
-                (-run["rank"]).alias("similarity"),
-                (start + run["first"]).alias("start_word"),
-                (start + run["last"] + width).alias("end_word"),
-            )
-
-        best = F.array_min(F.transform(_likely_passages(around, item, min_similarity), ranked))
-        return F.when(F.arrays_overlap(around, item), bind(best, describe))
+        best = bind(_marks(around, item), lambda marks: _best_run(marks, _weight(item)))
+        attainable = _shared_weight(around, item) / _weight(item)
+        return F.when(attainable >= min_similarity, bind(best, describe))
 
     around, item = _shingles(words, width), _shingles(item_words, width)
     return bind(F.struct(around.alias("around"), item.alias("item")), measure)

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from stashlens.llm.decontamination import benchmark_leaks, drop_contaminated, hamming_matches
+from stashlens.llm.decontamination import benchmark_leaks, drop_contaminated
 from stashlens.llm.sides import BROADCAST_BYTES
-from stashlens.llm.window_simhash import window_fingerprints
+from stashlens.llm.window_simhash import hamming_matches, window_fingerprints
 from stashlens.session import preferring
 from stashlens.sources.literals import from_rows
 from tests.llm.support import ODD_TEXTS, chained_hash, corpus, prose
@@ -168,3 +169,62 @@ def test_recall_of_edited_items_against_their_plain_similarity(spark):
         own = ((n, words) for n, (length, words) in cases if length == item_id)
         due = {n for n, words in own if weighted_jaccard(words, item) >= 0.8}
         assert len(due & {leak.doc_id for leak in leaks}) >= 0.9 * len(due) > 10
+
+
+def test_edits_of_several_words_are_found_at_every_offset(spark):
+    # The items and their corrupted copies are made up for the test.
+    draw = random.Random(0)
+    items = {n: prose(f"item {n}", n).split() for n in (*range(20, 60, 2), 100, 150)}
+    passages = []
+    for (item_id, item), count in product(items.items(), (2, 3, 5, 8)):
+        new, at = prose(draw.random(), count).split(), draw.randrange(len(item) - count)
+        before, after = item[:at], item[at + count :]
+        replaced = [new + item[count:], before + new + after, item[:-count] + new]
+        edits = [*replaced, item[count:], before + new + item[at:], before + after]
+        passages += [(item_id, edit) for edit in edits if weighted_jaccard(edit, item) >= 0.8]
+    cases = list(enumerate(product(passages, range(6))))
+    docs = [(n, f"{prose(n, at)} {' '.join(edit)} {prose(-n, 9)}") for n, ((_, edit), at) in cases]
+    docs = corpus(spark, docs)
+    texts = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items.items()])
+    found = set(rows_of(benchmark_leaks(docs, texts).select("doc_id", "item_id")))
+    assert len(found) == len(cases) > 1000
+    assert found == {(n, item_id) for n, ((item_id, _), _) in cases}
+    assert drop_contaminated(docs, texts).count() == 0
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 1.0])
+def test_the_best_of_all_passages_is_reported(spark, min_similarity):
+    # Made-up texts, corrupted and repeated so that shingles occur more often than in their item.
+    draw = random.Random(0)
+    items = [prose("item", 48).split(), prose("short", 6).split(), ["la"] * 9]
+    items += [draw.choices(["a", "longer"], k=length) for length in (8, 14)]
+    texts = [edited(item, draw) + edited(item, draw) for item in items * 4]
+    texts.append([*items[0][:24], "so", *items[0][24:]] * 2)
+    expected = []
+    for (n, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        spans = combinations(range(len(words) + 1), 2) if set(words) & set(item) else [(0, 0)]
+        rank, start, end = min((-weighted_jaccard(words[a:b], item), a, b) for a, b in spans)
+        if -rank >= min_similarity:
+            expected.append((n, item_id, -rank, start, end))
+    docs, listed = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    leaks = benchmark_leaks(corpus(spark, docs), benchmark(spark, listed), min_similarity)
+    assert in_any_order(leaks) == in_any_order(expected)
+
+
+def test_a_long_insertion_of_short_words_stays_within_the_passage(spark):
+    # The item and its padded copies are made up for the test.
+    item = [word * 8 for word in prose("item", 80).split()]
+    passage = [*item[:40], *["a"] * 150, *item[40:]]
+    offsets = range(0, 900, 75)
+    docs = corpus(spark, [(at, f"{prose(at, at)} {' '.join(passage)} end") for at in offsets])
+    leaks = benchmark_leaks(docs, benchmark(spark, [(1, " ".join(item))]))
+    similarity = weighted_jaccard(passage, item)
+    assert in_any_order(leaks) == [(at, 1, similarity, at, at + 230) for at in offsets]
+
+
+def test_a_shingle_index_beyond_the_broadcast_limit_loses_no_item(spark):
+    items = [(n, f"{prose('opening', 12)} {prose(f'item {n}', 24)}") for n in range(12)]
+    docs = corpus(spark, [(n, f"{prose(n, n)} {text}") for n, text in items])
+    with preferring(spark, {BROADCAST_BYTES: "4k"}):
+        leaks = in_any_order(benchmark_leaks(docs, benchmark(spark, items)))
+    assert leaks == [(n, n, 1.0, n, n + 36) for n, _ in items]
