@@ -1,8 +1,9 @@
 """Money in and out, by calendar period and by sliding window."""
 
 from datetime import timedelta
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stashlens.functions import rules
@@ -14,41 +15,26 @@ from stashlens.plans.funding import with_plan_type
 from stashlens.sources.literals import from_rows
 from stashlens.sources.tables import LEDGER, PLANS, read_tables
 
+_LEVELS = ("type", "tx_year", "tx_month")
 # The grain of each grouping id in a rollup over type, year and month.
 _GRAINS = {0b000: "month", 0b001: "year", 0b011: "type"}
 
 
 def net_flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
-    """Flows and exact depositor counts per product and month, with subtotals and a grand total."""
-    levels = ["type", "tx_year", "tx_month"]
-    monthly = txns.groupBy(
-        "plan_id",
-        "owner_id",
-        F.year("txn_at").alias("tx_year"),
-        F.month("txn_at").alias("tx_month"),
-    ).agg(
-        F.count("*").alias("txn_count"),
-        exact_sum(rules.inflow_amount()).alias("paid_in"),
-        (-exact_sum(rules.withdrawal_amount())).alias("paid_out"),
-    )
-    sums = [F.sum(name).alias(name) for name in ("txn_count", "paid_in", "paid_out")]
-    rolled_up = (
-        with_plan_type(monthly, plans, hot_keys(txns, "plan_id"))
-        .groupBy(*levels, "owner_id")
-        .agg(*sums)
-        .rollup(*levels)
-        .agg(
-            rules.relabel(F.grouping_id(), _GRAINS, "total").alias("grain"),
-            *sums,
-            F.count_distinct(F.when(F.col("paid_in") > 0, F.col("owner_id"))).alias("depositors"),
-        )
-    )
+    """Flows and exact depositor counts per product and month, with subtotals and a grand total.
+
+    The two are rolled up apart. Beside a distinct count, Spark would hold every sum once for each
+    owner at each grain.
+    """
+    txns = txns.withColumns({"tx_year": F.year("txn_at"), "tx_month": F.month("txn_at")})
     # A rollup of no rows has no grand total, so an empty one is added in.
     empty_total = from_rows(txns.sparkSession, [("total",)], "grain string")
     paid_in, paid_out = F.zeroifnull(F.sum("paid_in")), F.zeroifnull(F.sum("paid_out"))
     return (
-        rolled_up.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("grain", *levels)
+        _flow_rollup(plans, txns)
+        .unionByName(_depositor_rollup(plans, txns), allowMissingColumns=True)
+        .unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", *_LEVELS)
         .agg(
             F.zeroifnull(F.sum("txn_count")).alias("txn_count"),
             to_major_units(paid_in).alias("deposits"),
@@ -59,6 +45,67 @@ def net_flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
     )
 
 
+def _flow_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
+    """Counts and sums at each grain. A plan is reduced to one row a month, so none is hot."""
+    plan_months = txns.groupBy("plan_id", "tx_year", "tx_month").agg(
+        F.count("*").alias("txn_count"),
+        exact_sum(rules.inflow_amount()).alias("paid_in"),
+        (-exact_sum(rules.withdrawal_amount())).alias("paid_out"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("txn_count", "paid_in", "paid_out")]
+    return (
+        with_plan_type(plan_months, plans, hot={})
+        .groupBy(*_LEVELS)
+        .agg(*sums)
+        .rollup(*_LEVELS)
+        .agg(rules.relabel(F.grouping_id(), _GRAINS, "total").alias("grain"), *sums)
+    )
+
+
+def _depositor_rollup(plans: DataFrame, txns: DataFrame) -> DataFrame:
+    """Counts that add up to the exact number of different depositors in each group.
+
+    An owner has one row per product and year, with its months as bits and bit 0 for no date. Only
+    the first row of a product counts towards that product, and the first of all towards the total.
+    """
+
+    def count(grain: str, counted: Column, *group: Column) -> Column:
+        levels = zip_longest(_LEVELS, group, fillvalue=F.lit(None))
+        return F.struct(
+            F.lit(grain).alias("grain"),
+            *(value.alias(name) for name, value in levels),
+            F.count_if(counted).alias("depositors"),
+        )
+
+    product, year = F.col("type"), F.col("tx_year")
+    counts = [
+        count("total", F.isnull("previous_type")),
+        count("type", ~product.eqNullSafe(F.col("previous_type")), product),
+        count("year", F.lit(True), product, year),
+        *(
+            count("month", F.bit_get("months", F.lit(bit)) == 1, product, year, F.lit(bit or None))
+            for bit in range(13)
+        ),
+    ]
+    month_bit = F.call_function("shiftleft", F.lit(1), F.zeroifnull("tx_month"))
+    payer_years = (
+        txns.filter(rules.is_inflow() & rules.has("owner_id"))
+        .groupBy("plan_id", "owner_id", "tx_year")
+        .agg(F.bit_or(month_bit).alias("months"))
+    )
+    own_rows = Window.partitionBy("owner_id").orderBy("type", "tx_year")
+    return (
+        with_plan_type(payer_years, plans, hot_keys(txns, "plan_id"))
+        .groupBy("owner_id", "type", "tx_year")
+        .agg(F.bit_or("months").alias("months"))
+        .withColumn("previous_type", F.lag("type").over(own_rows))
+        .groupBy("type", "tx_year")
+        .agg(F.array(*counts).alias("counts"))
+        .select(F.inline("counts"))
+        .filter(F.col("depositors") > 0)
+    )
+
+
 def peak_inflow_velocity(txns: DataFrame, window_days: int = 30) -> DataFrame:
     """Each owner's sliding window with the most money paid in, the earliest of equals.
 

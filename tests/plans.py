@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -26,3 +26,19 @@ def scans_of(plans: list[str], path: str) -> list[str]:
     """The descriptions of the scans that read any column from a path."""
     scans = (node for plan in plans for node in plan.split("\n\n") if ") Scan parquet" in node)
     return [scan for scan in scans if path in scan and "ReadSchema: struct<>" not in scan]
+
+
+def rows_per_step(result: DataFrame) -> list[int]:
+    """Compute a result, and list how many rows each step of its plan gave out."""
+    result.collect()
+    steps, counts = [result._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.metrics().contains("numOutputRows"):
+            counts.append(step.metrics().apply("numOutputRows").value())
+        steps += map(step.children().apply, range(step.children().size()))
+    return counts
